@@ -1,7 +1,8 @@
 """Strict readers for numbers and dates held as text. Unreadable text gives null.
 
 Spark's own casts are too generous for a warehouse: they skip tabs and take ``2024-1`` for a date.
-A pattern therefore vets the text before it is cast.
+A pattern therefore vets the text. Patterns are slow, so the usual case goes without: text whose
+value has as many digits as the text has bytes can hold nothing but those digits.
 """
 
 from __future__ import annotations
@@ -13,27 +14,32 @@ _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 _DIGIT_DATE = r"\A(?!0000)[0-9]{8} *\z"
 
+_POWERS_OF_TEN = f"array({', '.join(str(10**exponent) for exponent in range(10))})"
+
 
 def to_int(text: str) -> Column:
     """An optional sign and ASCII digits that fit 32 bits; surrounding spaces are allowed."""
-    return _cast_if_shaped(text, _INTEGER, text, "int")
+    return _integer(text, "int")
 
 
 def to_bigint(text: str) -> Column:
     """An optional sign and ASCII digits that fit 64 bits; surrounding spaces are allowed."""
-    return _cast_if_shaped(text, _INTEGER, text, "bigint")
+    return _integer(text, "bigint")
 
 
 def iso_date(text: str) -> Column:
     """A real date written ``yyyy-MM-dd``; surrounding spaces are allowed."""
-    return _cast_if_shaped(text, _ISO_DATE, text, "date")
+    return F.expr(f"IF({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)")
 
 
 def digit_date(text: str) -> Column:
     """A real date written ``yyyyMMdd``; trailing spaces are allowed."""
-    # Adding dashes and casting is much faster than parsing with a format pattern.
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return _cast_if_shaped(text, _DIGIT_DATE, dashed, "date")
+    number = f"try_cast({text} AS int)"
+    all_digits = f"{number} >= 10000000 AND octet_length({text}) = 8"
+    # Arithmetic is several times faster than parsing with a format.
+    year_month_day = f"{number} DIV 10000, {number} DIV 100 % 100, {number} % 100"
+    day = f"date(try_make_timestamp_ntz({year_month_day}, 0, 0, 0))"
+    return F.expr(f"IF({all_digits} OR {text} RLIKE r'{_DIGIT_DATE}', {day}, NULL)")
 
 
 def evaluated_once(value: Column) -> Column:
@@ -41,10 +47,12 @@ def evaluated_once(value: Column) -> Column:
 
     Spark pushes a filter below a projection by pasting the projected expressions into it. For rules
     stacked on parsed columns that means dozens of parses per row. It leaves expressions alone that
-    depend on the partition, which the always-true test here does.
+    depend on the partition, which the always-null fallback here does.
     """
-    return F.when(F.expr("spark_partition_id() >= 0"), value)
+    return F.coalesce(value, F.expr("IF(spark_partition_id() < 0, NULL, NULL)"))
 
 
-def _cast_if_shaped(text: str, pattern: str, value: str, data_type: str) -> Column:
-    return F.expr(f"IF({text} RLIKE r'{pattern}', try_cast({value} AS {data_type}), NULL)")
+def _integer(text: str, data_type: str) -> Column:
+    number = f"try_cast({text} AS {data_type})"
+    all_digits = f"{number} >= get({_POWERS_OF_TEN}, octet_length({text}) - 1)"
+    return F.expr(f"IF({all_digits} OR {text} RLIKE r'{_INTEGER}', {number}, NULL)")

@@ -5,12 +5,16 @@ The star schema renumbers its keys with every load. These keys are for systems t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.functions import to_bigint
 from smeltery.incremental.batches import Deliveries
-from smeltery.operators.joins import hot_keys, lacking_keys, lookup
+from smeltery.operators.joins import lacking_keys, lookup
 from smeltery.operators.numbering import number_rows
+from smeltery.operators.skew import hot_keys
 from smeltery.sources.feeds import SALES
 from smeltery.sources.scratch import materialize
 from smeltery.warehouse import GOLD, StoredTable, Warehouse
@@ -18,50 +22,54 @@ from smeltery.warehouse import GOLD, StoredTable, Warehouse
 CUSTOMER_KEYS = "customer_keys"
 KEYED_SALES = "keyed_sales"
 
+_KEY_COLUMNS = ("customer_id", "customer_key", "batch_no AS first_batch")
+
 
-def maintain_customer_keys(warehouse: Warehouse, extract: DataFrame, delta: DataFrame) -> StoredTable:
-    """Give a key to each customer id that has none: the extract's ids first, then batch by batch."""
-    keys = _seeded_keys(warehouse, extract)
-    for batch, raw in Deliveries(delta).pending(keys):
-        _add_keys(keys, raw, batch)
+def maintain_customer_keys(
+    warehouse: Warehouse, extract: DataFrame, deliveries: Deliveries
+) -> StoredTable:
+    """Give a key to each customer id that has none: the extract's first, then batch by batch."""
+    keys = warehouse.table(GOLD, CUSTOMER_KEYS)
+    if not keys.exists:
+        extracted = extract.selectExpr("cst_id", "int(NULL) AS batch_no")
+        keys.append(_new_keys(keys, extracted).selectExpr(*_KEY_COLUMNS))
+    for batch, new in deliveries.prepared(keys, partial(_new_keys, keys)):
+        keys.append(new.selectExpr(*_KEY_COLUMNS), batch)
     return keys
 
 
 def link_late_customers(
-    warehouse: Warehouse, sales: DataFrame, extract: DataFrame, delta: DataFrame
+    warehouse: Warehouse, sales: DataFrame, extract: DataFrame, deliveries: Deliveries
 ) -> StoredTable:
     """Store cleansed ``sales`` with stable keys, and fill in missing ones as customers arrive.
 
     A line that gets its key late records the batch in ``resolved_batch``. Each batch looks at the
     orphaned lines only, and rewrites only those that it resolves.
     """
-    keys = maintain_customer_keys(warehouse, extract, delta).read()
-    keys = keys.toDF("sls_cust_id", "customer_key", "resolved_batch")
+    customer = ["sls_cust_id"]
+    keys = maintain_customer_keys(warehouse, extract, deliveries).read()
+    keys = keys.toDF(*customer, "customer_key", "resolved_batch")
     table = warehouse.table(GOLD, KEYED_SALES)
     if not table.exists:
         first_keys = keys.where("resolved_batch IS NULL")
-        table.replace(lookup(sales, first_keys, ["sls_cust_id"], hot=hot_keys(sales, "sls_cust_id")))
+        table.replace(lookup(sales, first_keys, customer, hot=hot_keys(sales, *customer)))
 
-    orphans = materialize(table.read().where("customer_key IS NULL").selectExpr(*SALES.columns))
-    hot = hot_keys(orphans, "sls_cust_id")
-    for batch, _ in Deliveries(delta).pending(table):
-        arrived = keys.where(f"resolved_batch = {batch}")
-        resolved = lookup(orphans, arrived, ["sls_cust_id"], how="inner", hot=hot)
-        table.merge(resolved, ["sls_cust_id"], batch)
+    if pending := deliveries.pending(table):
+        orphans = materialize(table.read().where("customer_key IS NULL").selectExpr(*SALES.columns))
+        hot = hot_keys(orphans, *customer)
+        for batch in pending:
+            arrived = keys.where(f"resolved_batch = {batch}")
+            table.merge(lookup(orphans, arrived, customer, how="inner", hot=hot), customer, batch)
     return table
 
 
-def _seeded_keys(warehouse: Warehouse, extract: DataFrame) -> StoredTable:
-    keys = warehouse.table(GOLD, CUSTOMER_KEYS)
-    if not keys.exists:
-        _add_keys(keys, extract, None)
-    return keys
-
-
-def _add_keys(keys: StoredTable, raw: DataFrame, batch: int | None) -> None:
-    ids = raw.select(to_bigint("cst_id").alias("customer_id")).dropna().distinct()
+def _new_keys(keys: StoredTable, raw: DataFrame) -> DataFrame:
+    """The next keys for the ids that ``keys`` lacks, in order of their first batch and then id."""
+    ids = (
+        raw.groupBy(to_bigint("cst_id").alias("customer_id"))
+        .agg(F.expr("min(batch_no) AS batch_no"))
+        .where("customer_id IS NOT NULL")
+    )
     if keys.exists:
         ids = lacking_keys(ids, keys.read().select("customer_id"))
-    numbered = number_rows(ids, ["customer_id"], "customer_key", first=keys.row_count() + 1)
-    first_batch = f"int({'NULL' if batch is None else batch}) AS first_batch"
-    keys.append(numbered.selectExpr("customer_id", "customer_key", first_batch), batch)
+    return number_rows(ids, ["batch_no", "customer_id"], "customer_key", keys.row_count() + 1)

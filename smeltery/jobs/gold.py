@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.jobs.landing import unpack_archive
 from smeltery.plans import gold, history
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse, cleanse_customers, cleanse_extras
+from smeltery.sources.delivery import unpack_archive
 from smeltery.sources.extracts import read_extracts, read_extracts_with_deltas
 from smeltery.sources.feeds import CUSTOMERS, EXTRAS
-from smeltery.warehouse import Warehouse, loads, publishing
+from smeltery.warehouse import Warehouse, glossary, loads, publishing
 from smeltery.warehouse.publishing import publish_table
 from smeltery.warehouse.run_log import Run
 
@@ -41,25 +41,33 @@ def warehouse_end_to_end(
     )
 
 
-def dim_customers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the customer dimension: CRM customers with their ERP attributes and surrogate keys."""
+def dim_customers(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the customer dimension: CRM customers with ERP attributes and surrogate keys."""
     rows = gold.customer_dimension(cleanse(read_extracts(spark, source_dir)))
     return publish_table(warehouse or Warehouse.scratch(spark), "dim_customers", rows)
 
 
-def dim_products(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def dim_products(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the product dimension: current products with their categories and surrogate keys."""
     rows = gold.product_dimension(cleanse(read_extracts(spark, source_dir)))
     return publish_table(warehouse or Warehouse.scratch(spark), "dim_products", rows)
 
 
-def fact_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def fact_sales(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the sales fact: cleansed lines under the surrogate keys of both dimensions."""
     star = gold.star_schema(cleanse(read_extracts(spark, source_dir)))
     return publish_table(warehouse or Warehouse.scratch(spark), "fact_sales", star.fact_sales)
 
 
-def gold_quality_gate(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def gold_quality_gate(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Check the star schema's keys and links, and release it to readers only if all hold."""
     star = gold.star_schema(cleanse(read_extracts(spark, source_dir)))
     return publishing.release(warehouse or Warehouse.scratch(spark), star)
@@ -81,14 +89,23 @@ def gold_adhoc_sql(
     return publishing.query_gold(warehouse, statement)
 
 
-def dim_customers_loose_keys(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The customer dimension with customer numbers matched regardless of case and trailing spaces."""
+def gold_data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the star schema with its type, meaning, nulls and range of values."""
+    return glossary.data_catalog(gold.star_schema(cleanse(read_extracts(spark, source_dir))))
+
+
+def dim_customers_loose_keys(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The customer dimension with numbers matched regardless of case and trailing spaces."""
     bronze = read_extracts(spark, source_dir)
     extras = cleanse_extras(bronze[EXTRAS], as_of, loose_keys=True)
     return gold.customer_dimension(cleanse(bronze).replacing(EXTRAS, extras), loose_keys=True)
 
 
-def dim_products_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def dim_products_history(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish every product version with its validity interval, current flag and own key."""
     rows = history.product_history(cleanse(read_extracts(spark, source_dir)))
     return publish_table(warehouse or Warehouse.scratch(spark), "dim_products_history", rows)

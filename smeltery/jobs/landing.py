@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans import bronze
-from smeltery.sources.delivery import write_delivery
+from smeltery.sources.delivery import unpack_archive
 from smeltery.sources.extracts import read_line_archive
-from smeltery.sources.scratch import scratch_path
 from smeltery.warehouse import AUDIT, Warehouse, loads
 from smeltery.warehouse.run_log import Run
 
 
-def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def load_bronze(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Unpack the archived CSV files, land them, and return all rows of the six bronze tables."""
     warehouse = warehouse or Warehouse.scratch(spark)
     loads.load_bronze(Run(warehouse), unpack_archive(spark, source_dir))
     return bronze.side_by_side(warehouse.bronze())
 
 
-def bronze_rejects(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def bronze_rejects(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Quarantine the archived lines with too few or too many fields, for the source to correct."""
     quarantine = (warehouse or Warehouse.scratch(spark)).table(AUDIT, loads.REJECTED_LINES)
     quarantine.replace(bronze.rejects(bronze.data_lines(read_line_archive(spark, source_dir))))
@@ -35,11 +38,6 @@ def bronze_file_gate(
     """Land only the archived files with a right header and few rejects; return every verdict."""
     lines = read_line_archive(spark, source_dir)
     run = Run(warehouse or Warehouse.scratch(spark))
-    return loads.land_accepted_files(run, lambda feed: lines.where(f"feed = '{feed.name}'"), max_rejects)
-
-
-def unpack_archive(spark: SparkSession, source_dir: str) -> str:
-    """Write the archived lines out as a delivery in the scratch folder, and return its path."""
-    folder = scratch_path(spark, "delivery")
-    write_delivery(read_line_archive(spark, source_dir), folder)
-    return folder
+    return loads.land_accepted_files(
+        run, lambda feed: lines.where(f"feed = '{feed.name}'"), max_rejects
+    )

@@ -8,35 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.models import customers, forecast, products
 from smeltery.models.periods import DEFAULT_HOLDOUT, Holdout
-from smeltery.plans.gold import flat_sales, product_dimension
+from smeltery.plans.gold import product_dimension
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse
 from smeltery.sources.extracts import read_extracts
+from smeltery.sources.feeds import Layer
 
 
-def customer_segments(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Four customer segments, learned from recency, order frequency and spending."""
-    return customers.segments(_flat(spark, source_dir), as_of)
+    return customers.segments(_silver(spark, source_dir), as_of)
 
 
-def repeat_purchase_model(spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT
+) -> DataFrame:
     """Each customer's probability of ordering in the held-out months, and whether they did."""
-    return customers.repeat_purchase(_flat(spark, source_dir), holdout)
+    return customers.repeat_purchase(_silver(spark, source_dir), holdout)
 
 
-def category_sales_forecast(spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
+def category_sales_forecast(
+    spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT
+) -> DataFrame:
     """Forecast sales per category for the held-out months, beside what was really sold."""
-    return forecast.category_forecast(_flat(spark, source_dir), holdout)
+    return forecast.category_forecast(_silver(spark, source_dir), holdout)
 
 
 def product_line_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Proposed lines for products that lack one, and for held-out products to judge them by."""
-    return products.impute_product_lines(product_dimension(cleanse(read_extracts(spark, source_dir))))
+    return products.impute_product_lines(product_dimension(_silver(spark, source_dir)))
 
 
-def product_recommendations(spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT
+) -> DataFrame:
     """Five new products for each customer, and whether they bought them in the held-out months."""
-    return products.tested_recommendations(_flat(spark, source_dir), holdout)
+    return products.tested_recommendations(_silver(spark, source_dir), holdout)
 
 
-def _flat(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flat_sales(cleanse(read_extracts(spark, source_dir)))
+def _silver(spark: SparkSession, source_dir: str) -> Layer:
+    return cleanse(read_extracts(spark, source_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from smeltery.quality import audits, checks, profiles, suite
 from smeltery.quality.checks import Layers
 from smeltery.session import in_parallel
 from smeltery.sources.extracts import read_delta, read_extracts, read_extracts_with_deltas
-from smeltery.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES
+from smeltery.sources.feeds import CRM_FEEDS, CUSTOMERS, FEEDS, PRODUCTS, SALES
+from smeltery.sources.scratch import materialize
 from smeltery.warehouse import AUDIT, SILVER, Warehouse
 
 
-def silver_quality_suite(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def silver_quality_suite(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """All pass-or-fail checks of a silver load, with the number of violations of each."""
     return suite.silver_checks(_layers(spark, source_dir, as_of))
 
@@ -56,6 +60,11 @@ def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.product_date_order(_layers(spark, source_dir))
 
 
+def check_product_version_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which a product number has several valid versions, and so no single cost."""
+    return checks.product_version_overlap(_layers(spark, source_dir))
+
+
 def check_sales_unknown_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed sales lines whose product is in no product version."""
     return checks.sales_unknown_product(_layers(spark, source_dir))
@@ -91,7 +100,9 @@ def check_unused_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.unused_categories(_layers(spark, source_dir))
 
 
-def check_birthdate_range(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def check_birthdate_range(
+    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Birth dates in the distant past or after ``as_of``, before and after cleansing."""
     return checks.birthdate_range(_layers(spark, source_dir, as_of))
 
@@ -99,7 +110,9 @@ def check_birthdate_range(spark: SparkSession, source_dir: str, as_of: date = DE
 def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows that fail to link to the customer or the product dimension."""
     star = gold.star_schema(_layers(spark, source_dir).silver)
-    return suite.fact_links(star).where("missing_link IS NOT NULL")
+    # This fact has just taken its keys from these dimensions, so only a null key can fail.
+    suspects = materialize(star.fact_sales.where("customer_key IS NULL OR product_key IS NULL"))
+    return suite.fact_orphans(replace(star, fact_sales=suspects))
 
 
 def check_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,6 +140,22 @@ def key_overlap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.key_overlap(_layers(spark, source_dir).silver)
 
 
+def key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer number and category id of each silver table, with its number of rows."""
+    return profiles.key_inventory(_layers(spark, source_dir).silver)
+
+
+def delivery_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each delivery's share of null or unreadable values per column, against the extract's."""
+    deltas = {feed: read_delta(spark, source_dir, feed) for feed in CRM_FEEDS}
+    return profiles.delivery_drift(read_extracts(spark, source_dir), deltas)
+
+
+def orphan_product_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold product numbers that match no product, with the product that was probably meant."""
+    return audits.orphan_product_matches(_layers(spark, source_dir).silver)
+
+
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rows and amounts in bronze, silver and gold, month by month."""
     return audits.reconcile_layers(_layers(spark, source_dir))
@@ -157,12 +186,17 @@ def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.fact_fanout(_layers(spark, source_dir).silver)
 
 
-def sales_quarantine_split(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def sales_quarantine_split(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store sound and faulty sales lines apart, and return the faulty ones with their reasons."""
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = audits.sales_faults(_layers(spark, source_dir).silver)
-    sound, quarantine = warehouse.table(SILVER, "sound_sales"), warehouse.table(AUDIT, "faulty_sales")
-    quarantine.replace(sound.replace_sifting(lines, "reasons = ''", SALES.columns))
+    sound = warehouse.table(SILVER, "sound_sales")
+    quarantine = warehouse.table(AUDIT, "faulty_sales")
+    commit_sound, faulty = sound.stage_sifted(lines, "reasons = ''", SALES.columns)
+    quarantine.replace(faulty)
+    commit_sound()
     return quarantine.read()
 
 

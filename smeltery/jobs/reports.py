@@ -10,46 +10,50 @@ from smeltery.plans.gold import flat_sales
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse
 from smeltery.reports import baskets, customers, estimates, sales
 from smeltery.sources.extracts import read_extracts
-from smeltery.sources.feeds import CUSTOMERS, SALES, Layer
+from smeltery.sources.feeds import SALES, Layer
 from smeltery.warehouse import Warehouse
 from smeltery.warehouse.publishing import publish_table
 
 
-def sales_flat_table(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def sales_flat_table(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish every fact row with the attributes of its customer and product, as one table."""
     rows = flat_sales(_silver(spark, source_dir))
     return publish_table(warehouse or Warehouse.scratch(spark), "sales_flat", rows)
 
 
-def sales_monthly_aggregate(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def sales_monthly_aggregate(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish sales by month, country and product category."""
-    rows = sales.monthly_aggregate(flat_sales(_silver(spark, source_dir)))
+    rows = sales.monthly_aggregate(_silver(spark, source_dir))
     return publish_table(warehouse or Warehouse.scratch(spark), "sales_monthly", rows)
 
 
 def sales_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales down the product hierarchy, with subtotals and each level's share of its parent."""
-    return sales.category_rollup(flat_sales(_silver(spark, source_dir)))
+    return sales.category_rollup(_silver(spark, source_dir))
 
 
 def sales_demographic_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and buyers by every combination of country, gender, marital status and birth decade."""
-    return customers.demographic_cube(flat_sales(_silver(spark, source_dir)))
+    return customers.demographic_cube(_silver(spark, source_dir))
 
 
 def sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product line's monthly sales, running total and growth over the previous year."""
-    return sales.trend(flat_sales(_silver(spark, source_dir)))
+    return sales.trend(_silver(spark, source_dir))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling products of each category and year."""
-    return sales.top_products(flat_sales(_silver(spark, source_dir)))
+    return sales.top_products(_silver(spark, source_dir))
 
 
 def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from order to shipping by country and year, and lines shipped after they were due."""
-    return sales.shipping_performance(flat_sales(_silver(spark, source_dir)))
+    return sales.shipping_performance(_silver(spark, source_dir))
 
 
 def product_margin_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,16 +63,17 @@ def product_margin_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_report(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every customer's orders, spending, recency and rank by revenue."""
-    silver = _silver(spark, source_dir)
-    return customers.customer_report(flat_sales(silver), silver[CUSTOMERS].select("cst_id"), as_of)
+    return customers.customer_report(_silver(spark, source_dir), as_of)
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of each month's first-time buyers order again in later months."""
-    return customers.cohort_retention(flat_sales(_silver(spark, source_dir)))
+    return customers.cohort_retention(_silver(spark, source_dir))
 
 
-def products_bought_together(spark: SparkSession, source_dir: str, min_orders: int = baskets.MIN_ORDERS) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, source_dir: str, min_orders: int = baskets.MIN_ORDERS
+) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with their lift."""
     return baskets.bought_together(_silver(spark, source_dir), min_orders)
 
@@ -78,9 +83,11 @@ def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame
     return estimates.column_cardinality(read_extracts(spark, source_dir))
 
 
-def approx_active_customers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store a sketch of each country's monthly buyers, and estimate longer periods from those."""
-    sketches = estimates.buyer_sketches(flat_sales(_silver(spark, source_dir)))
+    sketches = estimates.buyer_sketches(_silver(spark, source_dir))
     stored = publish_table(warehouse or Warehouse.scratch(spark), "buyer_sketches", sketches)
     return estimates.active_customers(stored)
 

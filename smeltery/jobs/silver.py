@@ -5,14 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from smeltery.functions import total
-from smeltery.jobs.landing import unpack_archive
-from smeltery.operators.rows import labelled, stack
-from smeltery.plans.silver import DEFAULT_AS_OF, LOAD_TIME, rows_to_store
+from smeltery.plans.silver import DEFAULT_AS_OF, rows_to_store
+from smeltery.sources.delivery import unpack_archive
 from smeltery.sources.extracts import read_extracts
-from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, FEEDS, LOCATIONS, PRODUCTS, SALES, Feed
+from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES, Feed
 from smeltery.warehouse import SILVER, Warehouse, loads
 from smeltery.warehouse.publishing import refresh_views
 from smeltery.warehouse.run_log import Run
@@ -24,30 +21,15 @@ def load_silver(
     warehouse: Warehouse | None = None,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Load all six silver tables, and report what was read, what was stored and how long it took."""
+    """Load all six silver tables, and report what was read and stored, and how long it took."""
     run, bronze = Run(warehouse or Warehouse.scratch(spark)), read_extracts(spark, source_dir)
     loads.load_silver(run, bronze, as_of)
+    return loads.silver_report(run, bronze)
 
-    def tallies(feed: Feed) -> DataFrame:
-        stored = run.warehouse.table(SILVER, feed.name).read()
-        nulls = " + ".join(f"int({name} IS NULL)" for name in stored.columns)
-        written = stored.selectExpr(
-            "0 AS rows_read",
-            "1 AS rows_written",
-            f"{nulls} AS null_cells",
-            f"int({LOAD_TIME} IS NOT NULL) AS stamped_rows",
-        )
-        return labelled(written.union(bronze[feed].selectExpr("1", "0", "0", "0")), table_name=feed.name)
-
-    rows = stack(map(tallies, FEEDS))
-    measures = rows.columns[1:]
-    counts = rows.groupBy("table_name").agg(*(total(name).alias(name) for name in measures))
-    logged = run.entries().where(F.col("layer") == SILVER).dropna(subset="step")
-    report = logged.join(counts, "table_name", "left").fillna(0, measures)
-    return report.select("table_name", "step", *measures, "status", "duration_s")
-
-
-def full_refresh_run_log(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+
+def full_refresh_run_log(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Refresh bronze and silver from the archived files, then from the extracts; return the log."""
     warehouse = warehouse or Warehouse.scratch(spark)
     from_files = Run(warehouse)
@@ -61,17 +43,23 @@ def full_refresh_run_log(spark: SparkSession, source_dir: str, warehouse: Wareho
     )
 
 
-def silver_customers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_customers(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each customer's latest row, with trimmed names and spelt-out codes."""
     return _store(spark, source_dir, CUSTOMERS, warehouse)
 
 
-def silver_products(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_products(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the product versions with split keys, and end dates derived from their successors."""
     return _store(spark, source_dir, PRODUCTS, warehouse)
 
 
-def silver_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_sales(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the sales lines with typed dates and repaired amounts and prices."""
     return _store(spark, source_dir, SALES, warehouse)
 
@@ -86,12 +74,16 @@ def silver_customer_extras(
     return _store(spark, source_dir, EXTRAS, warehouse, as_of)
 
 
-def silver_locations(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_locations(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the ERP's countries, standardized, under the CRM's customer numbers."""
     return _store(spark, source_dir, LOCATIONS, warehouse)
 
 
-def silver_categories(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def silver_categories(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the ERP's product categories with trimmed texts."""
     return _store(spark, source_dir, CATEGORIES, warehouse)
 

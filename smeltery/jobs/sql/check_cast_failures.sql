@@ -1,27 +1,5 @@
 -- Raw values that are not null but read as null.
-WITH readings AS (
-    SELECT *,
-    TRY_CAST(regexp_extract(raw_value, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS as_bigint,
-    TRY_CAST(regexp_extract(raw_value, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER) AS as_int,
-    CASE WHEN regexp_full_match(raw_value, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} *')
-          AND trim(raw_value) >= '0001'
-         THEN TRY_CAST(trim(raw_value) AS DATE) END AS as_iso_date,
-    CASE WHEN regexp_full_match(raw_value, '[0-9]{8} *') AND raw_value >= '0001'
-         THEN try_strptime(trim(raw_value), '%Y%m%d')::DATE END AS as_digit_date
-    FROM {{bronze_cells}}
-    WHERE raw_value IS NOT NULL
-)
-SELECT table_name, column_name, raw_value,
-       CASE WHEN column_name IN ('cst_id', 'prd_id', 'sls_cust_id')
-                 AND as_bigint IS NULL THEN 'bigint'
-            WHEN column_name IN ('prd_cost', 'sls_sales', 'sls_quantity', 'sls_price')
-                 AND as_int IS NULL THEN 'int'
-            WHEN column_name IN ('cst_create_date', 'prd_start_dt', 'bdate')
-                 AND as_iso_date IS NULL THEN 'date'
-            WHEN column_name IN ('sls_order_dt', 'sls_ship_dt', 'sls_due_dt')
-                 AND as_digit_date IS NULL THEN 'date'
-       END AS target_type,
-       count(*) AS row_count
-FROM readings
-WHERE target_type IS NOT NULL
+SELECT table_name, column_name, raw_value, target_type, count(*) AS row_count
+FROM {{typed_cells}}
+WHERE raw_value IS NOT NULL AND NOT is_readable
 GROUP BY ALL

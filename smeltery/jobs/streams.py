@@ -17,7 +17,9 @@ from smeltery.streaming import customers, landing, sales
 from smeltery.warehouse import AUDIT, GOLD, SILVER, Warehouse
 
 
-def stream_file_landing(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_file_landing(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Land each arriving CSV line exactly once, and account for the lines of every file."""
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = read_line_archive(spark, source_dir, stream=True)
@@ -25,7 +27,9 @@ def stream_file_landing(spark: SparkSession, source_dir: str, warehouse: Warehou
     return landing.landed_files(warehouse)
 
 
-def stream_silver_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_silver_sales(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Cleanse arriving sales lines, and store each change once however often it is delivered."""
     warehouse = warehouse or Warehouse.scratch(spark)
     delta = read_delta(spark, source_dir, SALES, stream=True)
@@ -34,7 +38,9 @@ def stream_silver_sales(spark: SparkSession, source_dir: str, warehouse: Warehou
     return changes.select("change_id", "received_at", *SALES.columns)
 
 
-def stream_fact_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_fact_sales(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Turn arriving sales lines into fact rows, keyed by the dimensions of the full extracts."""
     warehouse = warehouse or Warehouse.scratch(spark)
     dimensions = gold.dimensions(cleanse(read_extracts(spark, source_dir)))
@@ -43,7 +49,9 @@ def stream_fact_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse
     return warehouse.table(GOLD, sales.FACT_CHANGES).read().drop("received_on")
 
 
-def stream_daily_sales(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep daily sales totals that absorb late lines and take back corrected ones."""
     warehouse = warehouse or Warehouse.scratch(spark)
     delta = read_delta(spark, source_dir, SALES, stream=True)
@@ -51,7 +59,9 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, warehouse: Warehous
     return warehouse.table(GOLD, sales.DAILY_SALES).read()
 
 
-def stream_quality_monitor(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Count redelivered and faulty sales lines by the hour in which they arrive."""
     warehouse = warehouse or Warehouse.scratch(spark)
     delta = read_delta(spark, source_dir, SALES, stream=True)
@@ -59,7 +69,9 @@ def stream_quality_monitor(spark: SparkSession, source_dir: str, warehouse: Ware
     return warehouse.table(AUDIT, sales.HOURLY_QUALITY).read()
 
 
-def stream_latest_customers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_latest_customers(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep each customer's latest cleansed row, whatever the order in which changes arrive."""
     warehouse = warehouse or Warehouse.scratch(spark)
     delta = read_delta(spark, source_dir, CUSTOMERS, stream=True)

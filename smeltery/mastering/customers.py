@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import NOT_AVAILABLE, to_bigint
 from smeltery.operators.components import connected_components
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import lookup
 from smeltery.operators.similarity import similar_texts
-from smeltery.plans.gold import counted_customer_rows
+from smeltery.operators.skew import hot_keys
+from smeltery.plans.gold import customer_rows
 from smeltery.sources.feeds import Layer
 from smeltery.sources.scratch import materialize
 
-SURVIVING_ATTRIBUTES = ("first_name", "last_name", "country", "marital_status", "gender", "birthdate")
+ATTRIBUTES = ("first_name", "last_name", "country", "marital_status", "gender", "birthdate")
+
+# Sorts lowest for the row created last; among those, in the order of the dimension's keys.
+_NEWEST_FIRST = (
+    "struct(create_date IS NULL, -unix_date(create_date), customer_id, country, gender, birthdate)"
+)
 
 # Only people who agree in these are compared by name.
 _BLOCK = ("birthdate", "country")
@@ -35,13 +41,13 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
 
 def duplicate_candidates(silver: Layer) -> DataFrame:
     """Pairs of accounts with one birth date and country, and names at most two edits apart."""
-    people = materialize(_people(counted_customer_rows(silver)))
+    people = materialize(_people(customer_rows(silver)).distinct())
     namesakes = people.groupBy(*_IDENTITY).count().where("count > 1")
     name_pairs = similar_texts(people, _BLOCK, "full_name").unionByName(
         namesakes.selectExpr(*_BLOCK, "full_name AS text_a", "full_name AS text_b", "0 AS distance")
     )
     return (
-        _with_ids(name_pairs, people)
+        _with_ids(name_pairs, people, fan_out=True)
         .where("id_a != id_b")
         .groupBy(
             F.expr("least(id_a, id_b) AS customer_id_a"),
@@ -56,26 +62,26 @@ def golden_records(raw: DataFrame, silver: Layer) -> DataFrame:
 
     Each attribute is the newest known value in the group, so one record can draw on many accounts.
     """
-    accounts = materialize(counted_customer_rows(silver).drop("customer_number", "copies"))
+    accounts = materialize(customer_rows(silver).drop("customer_number"))
     links = _number_links(raw).union(_likeness_links(accounts))
     masters = connected_components(links).toDF("customer_id", "master_id")
-    newest_first = "struct(create_date IS NULL, -unix_date(create_date), customer_id, country, gender, birthdate)"
     survivors = (
         F.expr(
-            f"min_by({name}, {newest_first}) "
+            f"min_by({name}, {_NEWEST_FIRST}) "
             f"FILTER (WHERE string({name}) NOT IN ('', '{NOT_AVAILABLE}')) AS {name}"
         )
-        for name in SURVIVING_ATTRIBUTES
+        for name in ATTRIBUTES
     )
     return (
-        lookup(accounts, masters, ["customer_id"])
+        lookup(accounts, masters, ["customer_id"], hot=hot_keys(accounts, "customer_id"))
         .groupBy(F.expr("coalesce(master_id, customer_id) AS master_id"))
         .agg(F.expr("count(DISTINCT customer_id) AS account_count"), *survivors)
     )
 
 
 def _numbers(raw: DataFrame) -> DataFrame:
-    return raw.select(to_bigint("cst_id").alias("customer_id"), "cst_key").dropna(subset="customer_id")
+    typed = raw.select(to_bigint("cst_id").alias("customer_id"), "cst_key")
+    return typed.where("customer_id IS NOT NULL")
 
 
 def _number_links(raw: DataFrame) -> DataFrame:
@@ -83,6 +89,7 @@ def _number_links(raw: DataFrame) -> DataFrame:
 
 
 def _likeness_links(accounts: DataFrame) -> DataFrame:
+    """Namesakes are linked among themselves, so one of them can stand for all in a similar pair."""
     people = _people(accounts)
     first_ids = people.groupBy(*_IDENTITY).agg(F.expr("min(customer_id) AS customer_id"))
     similar = _with_ids(similar_texts(people, _BLOCK, "full_name"), first_ids)
@@ -108,8 +115,9 @@ def _people(accounts: DataFrame) -> DataFrame:
     return comparable.selectExpr(*_BLOCK, full_name, "customer_id")
 
 
-def _with_ids(name_pairs: DataFrame, people: DataFrame) -> DataFrame:
+def _with_ids(name_pairs: DataFrame, people: DataFrame, *, fan_out: bool = False) -> DataFrame:
     for side in "ab":
-        holders = people.toDF(*_BLOCK, f"text_{side}", f"id_{side}")
-        name_pairs = lookup(name_pairs, holders, [*_BLOCK, f"text_{side}"], how="inner")
+        identity = [*_BLOCK, f"text_{side}"]
+        holders = people.toDF(*identity, f"id_{side}")
+        name_pairs = lookup(name_pairs, holders, identity, how="inner", fan_out=fan_out)
     return name_pairs

@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import total
 from smeltery.models.periods import Holdout
+from smeltery.plans.lines import counted_customers, of_known_customers, sales_lines, with_products
+from smeltery.sources.feeds import Layer
 from smeltery.sources.scratch import materialize
 
 
-def segments(flat: DataFrame, as_of: date, count: int = 4) -> DataFrame:
-    """Cluster buyers with k-means on the standardized logarithms of recency, orders and spending."""
+def segments(silver: Layer, as_of: date, count: int = 4) -> DataFrame:
+    """Cluster buyers by k-means on the standardized logarithms of recency, orders and spending."""
     buyers = materialize(
-        flat.where(f"customer_id IS NOT NULL AND order_date <= DATE '{as_of}'")
-        .groupBy("customer_id")
+        with_products(sales_lines(silver).where(f"order_date <= DATE '{as_of}'"), silver)
+        .groupBy(F.expr("sls_cust_id AS customer_id"))
         .agg(
             F.expr(f"datediff(DATE '{as_of}', max(order_date)) AS recency_days"),
             F.expr("count(DISTINCT order_number) AS order_count"),
-            total("sales_amount").alias("sales_amount"),
+            total("sales_amount").alias("amount"),
         )
+        .join(counted_customers(silver), "customer_id")
+        .selectExpr("customer_id", "recency_days", "order_count", "amount * copies AS sales_amount")
     )
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
@@ -38,14 +42,14 @@ def segments(flat: DataFrame, as_of: date, count: int = 4) -> DataFrame:
     return Pipeline(stages=stages).fit(points).transform(points).drop("logs", "features")
 
 
-def repeat_purchase(flat: DataFrame, holdout: Holdout) -> DataFrame:
+def repeat_purchase(silver: Layer, holdout: Holdout) -> DataFrame:
     """Each earlier buyer's probability of ordering in ``holdout``, and whether they did.
 
     A logistic regression learns from the two periods before the holdout how the habits known at the
     start of a period predict an order in it. Two periods even out the seasons.
     """
     periods = [holdout.shifted(-back * holdout.months) for back in range(3)]
-    habits = materialize(_habits(flat, periods)).withColumn(
+    habits = materialize(_habits(silver, periods)).withColumn(
         "features", _logarithms("recency_days", "tenure_days", "order_days", "recent_order_days")
     )
     earlier = habits.where(F.col("cutoff") < holdout.cutoff)
@@ -64,13 +68,12 @@ def repeat_purchase(flat: DataFrame, holdout: Holdout) -> DataFrame:
     )
 
 
-def _habits(flat: DataFrame, periods: list[Holdout]) -> DataFrame:
-    """Per period and earlier buyer: what was known at its cutoff, and whether they ordered in it."""
+def _habits(silver: Layer, periods: list[Holdout]) -> DataFrame:
+    """Per period and earlier buyer: what was known at its cutoff, and if they ordered in it."""
+    order_days = sales_lines(silver).selectExpr("sls_cust_id AS customer_id", "order_date")
     bounds = ", ".join(f"(DATE '{period.cutoff}', DATE '{period.last_day}')" for period in periods)
     return (
-        flat.select("customer_id", "order_date")
-        .dropna()
-        .distinct()
+        of_known_customers(order_days.dropna().distinct(), silver)
         .selectExpr("*", f"inline(array({bounds})) AS (cutoff, last_day)")
         .selectExpr("*", "IF(order_date <= cutoff, datediff(cutoff, order_date), NULL) AS days_ago")
         .groupBy("customer_id", "cutoff")
@@ -86,4 +89,4 @@ def _habits(flat: DataFrame, periods: list[Holdout]) -> DataFrame:
 
 
 def _logarithms(*names: str) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(f'log1p(greatest({name}, 0))' for name in names)})"))
+    return array_to_vector(F.array(*(F.expr(f"log1p(greatest({name}, 0))") for name in names)))

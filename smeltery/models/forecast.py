@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import total
 from smeltery.models.periods import Holdout
+from smeltery.plans.lines import attributed_lines
+from smeltery.sources.feeds import Layer
 from smeltery.sources.scratch import materialize
 
 HISTORY_START = date(2021, 1, 1)
 
 
-def category_forecast(flat: DataFrame, holdout: Holdout, since: date = HISTORY_START) -> DataFrame:
+def category_forecast(silver: Layer, holdout: Holdout, since: date = HISTORY_START) -> DataFrame:
     """Each category's forecast for the months of ``holdout``, with actual and prior-year sales.
 
     One category's months are too noisy to show growth or seasons. So a trend and a seasonal index
@@ -26,12 +28,14 @@ def category_forecast(flat: DataFrame, holdout: Holdout, since: date = HISTORY_S
         raise ValueError("A seasonal forecast needs at least twelve months of history")
     month_no = f"(year(order_date) - {since.year}) * 12 + month(order_date) - {since.month}"
     monthly = materialize(
-        flat.where(F.isnotnull("category") & F.col("order_date").between(since, holdout.last_day))
+        attributed_lines(silver, product=["category"])
+        .where(F.isnotnull("category") & F.col("order_date").between(since, holdout.last_day))
         .groupBy("category", F.expr(f"{month_no} AS month_no"))
         .agg(total("sales_amount").alias("amount"))
     )
     totals = dict(monthly.where(f"month_no < {known}").groupBy("month_no").sum("amount").collect())
-    curve = _seasonal_trend(np.array([totals.get(month, 0) for month in range(known)]), holdout.months)
+    history = np.array([totals.get(month, 0) for month in range(known)])
+    curve = _seasonal_trend(history, holdout.months)
     shares = curve[known:] / (curve[known - 12 : known].sum() or 1)
 
     categories = monthly.groupBy("category").agg(
@@ -40,7 +44,8 @@ def category_forecast(flat: DataFrame, holdout: Holdout, since: date = HISTORY_S
         total(f"IF(month_no BETWEEN {known - 12} AND {known - 1}, amount, 0)").alias("last_year"),
     )
     months = F.posexplode(F.lit(shares.tolist())).alias("ahead", "share")
-    return categories.where(f"first_month < {known}").select("*", months).selectExpr(
+    per_month = categories.where(f"first_month < {known}").select("*", months)
+    return per_month.selectExpr(
         "category",
         f"add_months(DATE '{holdout.first_day}', ahead) AS order_month",
         f"coalesce(amounts[{known} + ahead], 0) AS actual_amount",
@@ -50,7 +55,7 @@ def category_forecast(flat: DataFrame, holdout: Holdout, since: date = HISTORY_S
 
 
 def _seasonal_trend(totals: np.ndarray, ahead: int) -> np.ndarray:
-    """A straight trend times an index per calendar month, continued ``ahead`` months. Never negative."""
+    """A straight trend times an index per calendar month, continued for ``ahead`` months."""
     known, months = np.arange(len(totals)), np.arange(len(totals) + ahead)
     trend = np.polyval(np.polyfit(known, totals, deg=1), months).clip(min=0)
     observed, expected = np.bincount(known % 12, totals), np.bincount(known % 12, trend[known])

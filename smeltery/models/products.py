@@ -13,6 +13,8 @@ from smeltery.models.periods import Holdout
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
 from smeltery.operators.rows import repeat_rows, top_per_key
+from smeltery.plans.gold import link_sales, product_rows
+from smeltery.sources.feeds import CUSTOMERS, SALES, Layer
 from smeltery.sources.scratch import materialize
 
 # Every fifth product with a known line is held out, to show how far the proposals can be trusted.
@@ -56,15 +58,21 @@ def impute_product_lines(products: DataFrame) -> DataFrame:
     return asked.select("product_key", "product_number", "product_line", "split", predicted)
 
 
-def tested_recommendations(flat: DataFrame, holdout: Holdout, count: int = 5) -> DataFrame:
-    """:func:`recommend` from the purchases before ``holdout``, and whether each was bought in it."""
+def tested_recommendations(silver: Layer, holdout: Holdout, count: int = 5) -> DataFrame:
+    """:func:`recommend` from the purchases before ``holdout``, and if each was bought in it."""
     pair = ["customer_id", "product_number"]
-    in_history = f"order_date <= DATE '{holdout.cutoff}'"
+    lines = link_sales(
+        silver[SALES].where(f"sls_order_dt <= DATE '{holdout.last_day}'"),
+        silver[CUSTOMERS].selectExpr("cst_id AS customer_id"),
+        product_rows(silver).select("product_number", "category").distinct(),
+    )
     purchases = materialize(
-        flat.dropna(subset=pair)
-        .where(F.col("order_date") <= holdout.last_day)
+        lines.dropna(subset=pair)
         .groupBy(*pair, "category")
-        .agg(F.expr(f"bool_or({in_history}) AS earlier"), F.expr(f"bool_or(NOT {in_history}) AS later"))
+        .agg(
+            F.expr(f"min(sls_order_dt) <= DATE '{holdout.cutoff}' AS earlier"),
+            F.expr(f"max(sls_order_dt) > DATE '{holdout.cutoff}' AS later"),
+        )
     )
     later = purchases.where("later").select(*pair, "later").distinct()
     return lookup(recommend(purchases.where("earlier"), count), later, pair).selectExpr(
@@ -75,17 +83,16 @@ def tested_recommendations(flat: DataFrame, holdout: Holdout, count: int = 5) ->
 def recommend(history: DataFrame, count: int) -> DataFrame:
     """The ``count`` best products that each customer has not bought, best first.
 
-    ``history`` holds distinct rows of ``customer_id``, ``product_number`` and ``category``. A product
-    scores its share of a category's purchases for each purchase that the customer made there, plus
-    ``POPULARITY_WEIGHT`` times its share of all purchases.
+    ``history`` holds distinct rows of ``customer_id``, ``product_number`` and ``category``. A
+    product scores its share of a category's purchases for each purchase that the customer made
+    there, plus ``POPULARITY_WEIGHT`` times its share of all purchases.
 
     Customers are not paired with all products. Products stand on shelves in order of popularity:
     one shelf per category, and one for everything. The best new products on a shelf are among its
     first ``count`` plus as many as the customer has from it, so scoring those is exact.
     """
-    shelved = history.selectExpr(
-        "customer_id", "product_number", "explode(array('all', concat_ws(':', 'category', category))) AS shelf"
-    )
+    shelf = "explode(array('all', concat_ws(':', 'category', category))) AS shelf"
+    shelved = history.selectExpr("customer_id", "product_number", shelf)
     popularity = shelved.groupBy("shelf", "product_number").agg(F.expr("count(*) AS buyers"))
     places = number_rows(popularity, ["shelf", F.desc("buyers"), "product_number"], "place")
     shelves = places.groupBy("shelf").agg(
@@ -94,12 +101,12 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
         F.expr("sum(buyers) AS purchases"),
     )
     owned = shelved.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owned"))
-    all_purchases = history.count() or 1
+    popularity_weight = f"{POPULARITY_WEIGHT} / {history.count() or 1}"
     interests = lookup(owned, shelves, ["shelf"], how="inner").selectExpr(
         "customer_id",
         "first_place",
         f"least(owned + {count}, products) AS depth",
-        f"IF(shelf = 'all', 0, owned / purchases) + {POPULARITY_WEIGHT} / {all_purchases} AS weight",
+        f"IF(shelf = 'all', 0, owned / purchases) + {popularity_weight} AS weight",
     )
     slots = repeat_rows(interests, "depth", ["customer_id", "first_place"]).selectExpr(
         "customer_id", "weight", "first_place + copy_no - 1 AS place"
@@ -114,5 +121,6 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
         .agg(F.expr("max(score) AS score"), F.expr("bool_or(bought) AS bought"))
         .where("NOT bought")
     )
-    best = top_per_key(new, ["customer_id"], ["score DESC", "product_number"], count, "recommendation_rank")
+    best_first = ["score DESC", "product_number"]
+    best = top_per_key(new, ["customer_id"], best_first, count, "recommendation_rank")
     return best.select("customer_id", "recommendation_rank", "product_number")

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import lookup
+from smeltery.operators.skew import hot_keys
 from smeltery.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -58,7 +59,8 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
         share = list(batches)
         if not share:
             return
-        a, b, a_place, b_place = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
+        columns = pa.Table.from_batches(share).columns
+        a, b, a_place, b_place = (column.to_numpy() for column in columns)
         # The hash of a bigint is one-to-one, so sorting by place also numbers the nodes.
         _, first, ends = np.unique(np.r_[a_place, b_place], return_index=True, return_inverse=True)
         nodes, ends = np.r_[a, b][first], ends.reshape(2, -1)

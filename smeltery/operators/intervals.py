@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import lookup
+from smeltery.operators.skew import hot_keys
 
 
 def close_intervals(
@@ -17,14 +18,18 @@ def close_intervals(
 
     Rows are ordered by ``start`` and then ``tie_break``, nulls first; null keys form one group.
 
-    A single window per key would sort a dominant key in one task. But a row that is followed by one
-    with the same start needs to look no further, so such rows are settled first: within their input
-    partition, then across partitions. The window per key then sees one row per calendar day.
+    This is one window per key, unless that would sort a hot key in one task. A row that is followed
+    by one with the same start needs to look no further, so then such rows are settled first: within
+    their input partition, and next across partitions. That leaves a key one row per calendar day.
     """
-    order = ", ".join(tie_break or [start])
+    order = f"ORDER BY {', '.join([start, *tie_break])}"
+    if not hot_keys(rows, key):
+        next_start = f"lead({start}) OVER (PARTITION BY {key} {order})"
+        return rows.withColumn(end, F.expr(f"date_sub({next_start}, 1)"))
+
     rows = rows.selectExpr("*", "spark_partition_id() AS _origin", "int(NULL) AS _settled_in")
     for scope in ("_origin", "_settled_in"):
-        followed = f"lead(true) OVER (PARTITION BY {key}, {start}, {scope} ORDER BY {order})"
+        followed = f"lead(true) OVER (PARTITION BY {key}, {start}, {scope} {order})"
         rows = rows.withColumn("_settled_in", F.expr(f"IF({followed}, _origin, _settled_in)"))
     next_start = f"lead({start}) OVER (PARTITION BY {key}, _settled_in ORDER BY {start})"
     last_day = F.expr(f"date_sub(IF(_settled_in IS NULL, {next_start}, {start}), 1)")
@@ -47,7 +52,7 @@ def carry_forward(points: DataFrame, versions: DataFrame, key: str, day: str) ->
         starts, allowMissingColumns=True
     )
     in_force = F.expr(
-        f"last(version) IGNORE NULLS OVER "
+        "last(version) IGNORE NULLS OVER "
         f"(PARTITION BY {key} ORDER BY {day}, _is_point ROWS UNBOUNDED PRECEDING)"
     )
     return timeline.withColumn("version", in_force).where("_is_point").drop("_is_point")

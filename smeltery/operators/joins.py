@@ -10,32 +10,14 @@ Nothing is broadcast by force. Spark broadcasts a side when it finds it small en
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.skew import hot_keys, is_hot
 from smeltery.session import shuffle_partitions
 
-# Hot keys are looked for in a sample of about this size; smaller inputs cannot overload a task.
-SAMPLE_BYTES = 4 * 2**20
-HOT_SHARE = 0.002
-
-
-def hot_keys(rows: DataFrame, *key: str, sample_bytes: int = SAMPLE_BYTES) -> list[int]:
-    """Hashes of the keys that hold at least ``HOT_SHARE`` of the rows, so 500 at most.
-
-    The sample only steers how a join is spread over tasks. It has no effect on results.
-    """
-    hashes = rows.selectExpr(f"xxhash64({', '.join(key)}) AS key_hash")
-    size = int(hashes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size <= sample_bytes:
-        return []
-    counts = hashes.sample(sample_bytes / size, seed=0).rollup("key_hash").count()
-    commonest = dict(counts.orderBy(F.desc("count")).take(int(1 / HOT_SHARE) + 1))
-    sampled = commonest.pop(None, 0)
-    return [key_hash for key_hash, count in commonest.items() if count >= HOT_SHARE * sampled]
-
 
 def lookup(
     rows: DataFrame,
@@ -43,39 +25,52 @@ def lookup(
     on: Mapping[str, str] | Sequence[str],
     *,
     how: str = "left",
-    hot: Sequence[int] = (),
+    hot: Collection[int] = (),
+    fan_out: bool = False,
 ) -> DataFrame:
     """Attach every matching row of ``table`` to each of ``rows``. Null matches nothing.
 
-    ``on`` maps columns of ``rows`` to columns of ``table``, or lists names that both share, which
-    then appear once. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``hot`` comes
-    from :func:`hot_keys`.
+    Args:
+        on: Columns of ``rows`` mapped to columns of ``table``, or a list of names that both
+            share, which then appear once.
+        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        hot: The ``hot_keys`` of ``rows``, or of the table that they were derived from.
+        fan_out: Whether one key may fill much of ``table`` too. Its hot keys are then looked for,
+            so ``table`` should be cheap to read twice. Only for left and inner joins.
     """
     if not isinstance(on, Mapping):
         renamed = {name: f"_table_{name}" for name in on}
-        joined = lookup(rows, table.withColumnsRenamed(renamed), renamed, how=how, hot=hot)
+        table = table.withColumnsRenamed(renamed)
+        joined = lookup(rows, table, renamed, how=how, hot=hot, fan_out=fan_out)
         return joined.drop(*renamed.values())
-    if hot and any(rows.schema[a].dataType != table.schema[b].dataType for a, b in on.items()):
-        raise TypeError(f"Salted join columns must have the same type on both sides: {dict(on)}")
+    if fan_out and how not in ("left", "inner"):
+        raise ValueError(f"A {how} join does not fan out; give it distinct keys instead")
+
+    key, table_key = list(on), list(on.values())
+    hot_in_table = set(hot_keys(table, *table_key)).difference(hot) if fan_out else set()
+    if hot or hot_in_table:
+        _require_same_types(rows, table, on)
+
+    lacks_key = " OR ".join(f"{name} IS NULL" for name in key)
+    repeated = f"NOT ({lacks_key}) AND {is_hot(key, hot_in_table)}" if hot_in_table else None
+    rows = _salted(rows, "_salt", f"{lacks_key} OR {is_hot(key, hot)}", repeated)
+    table = _salted(table, "_table_salt", is_hot(table_key, hot_in_table), is_hot(table_key, hot))
 
-    salts = shuffle_partitions(rows.sparkSession)
-    crowded = " OR ".join([*(f"{name} IS NULL" for name in on), _is_hot(list(on), hot)])
-    # The input partition is the salt: it separates exact copies and is the same on a task retry.
-    salted = rows.selectExpr("*", f"IF({crowded}, spark_partition_id() % {salts}, 0) AS _salt")
-    last_salt = f"IF({_is_hot(list(on.values()), hot)}, {salts - 1}, 0)"
-    repeated = table.selectExpr("*", f"explode(sequence(0, {last_salt})) AS _table_salt")
     equal = [f"{name} = {table_name}" for name, table_name in on.items()]
-    condition = F.expr(" AND ".join([*equal, "_salt = _table_salt"]))
-    return salted.join(repeated, condition, how).drop("_salt", "_table_salt")
+    joined = rows.join(table, F.expr(" AND ".join([*equal, "_salt = _table_salt"])), how)
+    if repeated:
+        # A repeated row has matches, but not necessarily under every salt.
+        joined = joined.where(f"_table_salt IS NOT NULL OR NOT ({repeated})")
+    return joined.drop("_salt", "_table_salt")
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns. Null equals null."""
+    """The rows that agree with one of the distinct ``keys`` in all columns. Null equals null."""
     return _match_keys(rows, keys, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with no row of ``keys`` in all its columns. Null equals null."""
+    """The rows that agree with none of the distinct ``keys`` in all columns. Null equals null."""
     return _match_keys(rows, keys, "left_anti")
 
 
@@ -89,18 +84,30 @@ def not_in(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataF
     # Null when the list is empty.
     list_has_null = table.selectExpr(f"bool_or({table_key} IS NULL)").scalar()
     decidable = F.when(list_has_null.isNull(), True).otherwise(~list_has_null & F.isnotnull(key))
-    unmatched = lookup(rows, listed, {key: "_listed"}, how="left_anti", hot=hot_keys(rows, key))
-    return unmatched.where(decidable)
+    hot = hot_keys(rows, key)
+    return lookup(rows.where(decidable), listed, {key: "_listed"}, how="left_anti", hot=hot)
+
+
+def _salted(rows: DataFrame, salt: str, scattered: str, repeated: str | None) -> DataFrame:
+    """Add ``salt``: any one salt where ``scattered``, every salt where ``repeated``, else 0."""
+    salts = shuffle_partitions(rows.sparkSession)
+    # The input partition is the salt: it separates exact copies and is the same on a task retry.
+    one = f"IF({scattered}, spark_partition_id() % {salts}, 0)"
+    if repeated is None:
+        return rows.selectExpr("*", f"{one} AS {salt}")
+    every = f"sequence(0, {salts - 1})"
+    return rows.selectExpr("*", f"explode(IF({repeated}, {every}, array({one}))) AS {salt}")
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> None:
+    """Equal values of different types hash differently, and would get different salts."""
+    for name, table_name in on.items():
+        if rows.schema[name].dataType != table.schema[table_name].dataType:
+            raise TypeError(f"Cannot salt a join of {name} and {table_name}: their types differ")
 
 
 def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     # Null-safe equality joins on derived keys, so here too each side has a shuffle of its own.
-    listed = keys.toDF(*(f"_listed_{name}" for name in keys.columns)).distinct()
+    listed = keys.toDF(*(f"_listed_{name}" for name in keys.columns))
     condition = " AND ".join(f"{name} <=> _listed_{name}" for name in keys.columns)
     return rows.join(listed, F.expr(condition), how)
-
-
-def _is_hot(key: Sequence[str], hot: Sequence[int]) -> str:
-    if not hot:
-        return "false"
-    return f"xxhash64({', '.join(key)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"

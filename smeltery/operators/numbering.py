@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import lookup
+from smeltery.operators.skew import hot_keys
 from smeltery.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the position within a partition in its lower 33 bits.

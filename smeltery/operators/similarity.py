@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import lookup
+from smeltery.operators.skew import hot_keys
 
 MAX_EDITS = 2
 SEGMENTS = 5

@@ -1,22 +1,24 @@
 """Gold: the star schema of two dimensions and the sales fact, and its flat form.
 
 Numbering a dimension runs Spark jobs at once (see ``number_rows``). Work that needs attributes but
-no surrogate keys starts from ``customer_rows``, ``product_rows`` or ``flat_sales``, which are lazy.
+no surrogate keys starts from ``customer_rows`` or ``product_rows`` instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import loose_key, survivor
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
-from smeltery.operators.rows import count_copies, repeat_rows
+from smeltery.operators.skew import hot_keys
 from smeltery.session import in_parallel
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES, Layer
+from smeltery.sources.scratch import materialize
 
 FACT_COLUMNS = (
     "sls_ord_num AS order_number",
@@ -31,6 +33,15 @@ FACT_COLUMNS = (
 )
 SURROGATE_KEYS = ("product_key", "customer_key")
 
+_FLAT_PRODUCT_COLUMNS = (
+    "product_number",
+    "product_name",
+    "category",
+    "subcategory",
+    "product_line",
+    "cost",
+)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -62,22 +73,16 @@ def customer_rows(silver: Layer, *, loose_keys: bool = False) -> DataFrame:
     The CRM's gender wins unless it is unknown. With ``loose_keys``, customer numbers match
     regardless of ASCII case and trailing spaces.
     """
-    counted = counted_customer_rows(silver, loose_keys=loose_keys)
-    spread_by = ["customer_id", "country", "birthdate"]
-    return repeat_rows(counted, "copies", spread_by).drop("copies", "copy_no")
-
-
-def counted_customer_rows(silver: Layer, *, loose_keys: bool = False) -> DataFrame:
-    """``customer_rows`` with a count of ``copies`` in place of repeated ERP rows.
-
-    The ERP rows are counted before the join, so a number that fills an ERP feed adds few rows.
-    """
-    match_key = loose_key if loose_keys else F.col
+    match_key = loose_key if loose_keys else F.expr
     customers = silver[CUSTOMERS].withColumn("cid", match_key("cst_key"))
-    for feed, copies in ((EXTRAS, "extra_copies"), (LOCATIONS, "location_copies")):
-        erp_rows = silver[feed].withColumn("cid", match_key("cid"))
-        customers = lookup(customers, count_copies(erp_rows, copies), ["cid"])
-    return customers.withColumn("gender", survivor("cst_gndr", "gen")).selectExpr(
+    extras = silver[EXTRAS].withColumn("cid", match_key("cid"))
+    locations = silver[LOCATIONS].withColumn("cid", match_key("cid"))
+
+    hot = hot_keys(customers, "cid")
+    with_extras = lookup(customers, extras, ["cid"], hot=hot, fan_out=True)
+    hot += hot_keys(extras, "cid")
+    combined = lookup(with_extras, locations, ["cid"], hot=hot, fan_out=True)
+    return combined.withColumn("gender", survivor("cst_gndr", "gen")).selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
         "cst_firstname AS first_name",
@@ -87,7 +92,6 @@ def counted_customer_rows(silver: Layer, *, loose_keys: bool = False) -> DataFra
         "gender",
         "bdate AS birthdate",
         "cst_create_date AS create_date",
-        "coalesce(extra_copies, 1) * coalesce(location_copies, 1) AS copies",
     )
 
 
@@ -129,15 +133,16 @@ def product_dimension(silver: Layer) -> DataFrame:
 def sales_fact(
     sales: DataFrame, customers: DataFrame, products: DataFrame, *carried: str
 ) -> DataFrame:
-    """Cleansed sales lines with surrogate keys in place of business keys.
+    """Cleansed sales lines with the surrogate keys of stored dimensions in place of business keys.
 
     A line without a match keeps a null key, and one with several matches appears for each. Lines
     link to the current product whatever their date. ``carried`` columns of ``sales`` come first.
     """
     linked = link_sales(
         sales,
-        customers.select("customer_id", "customer_key"),
-        products.select("product_number", "product_key"),
+        customers.selectExpr("customer_id", "customer_key"),
+        products.selectExpr("product_number", "product_key"),
+        fan_out=True,
     )
     return linked.selectExpr(*carried, *FACT_COLUMNS)
 
@@ -148,31 +153,49 @@ def flat_sales(silver: Layer) -> DataFrame:
     Surrogate keys are unique, so linking by business key gives the same rows as going through the
     fact, with half the joins and no numbering.
     """
-    customers = customer_rows(silver).drop("customer_number", "create_date")
-    products = product_rows(silver).select(
-        "product_number", "product_name", "category", "subcategory", "product_line", "cost"
+    customers, products = in_parallel(
+        silver[SALES].sparkSession,
+        lambda: materialize(customer_rows(silver).drop("customer_number", "create_date")),
+        lambda: materialize(product_rows(silver).selectExpr(*_FLAT_PRODUCT_COLUMNS)),
     )
     measures = (column for column in FACT_COLUMNS if column not in SURROGATE_KEYS)
-    linked = link_sales(silver[SALES], customers, products)
+    linked = link_sales(silver[SALES], customers, products, fan_out=True)
     return linked.selectExpr(*measures, *customers.columns, *products.columns)
 
 
 def fact_with_attributes(
-    star: Star, customer_columns: list[str], product_columns: list[str]
+    star: Star,
+    customer_columns: Sequence[str],
+    product_columns: Sequence[str],
+    *,
+    fact_is_stored: bool = False,
 ) -> DataFrame:
-    """The fact with columns of both dimensions, found by surrogate key."""
+    """The fact with columns of both dimensions, found by surrogate key.
+
+    A stored fact is searched for hot keys first. Searching a view would mean computing it twice,
+    so there they are left to adaptive execution.
+    """
     rows = star.fact_sales
     for dimension, key, columns in (
         (star.dim_customers, "customer_key", customer_columns),
         (star.dim_products, "product_key", product_columns),
     ):
-        attributes = dimension.selectExpr(key, *columns)
-        rows = lookup(rows, attributes, [key])
+        hot = hot_keys(star.fact_sales, key) if fact_is_stored else []
+        rows = lookup(rows, dimension.selectExpr(key, *columns), [key], hot=hot)
     return rows
 
 
-def link_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales lines with every matching row by ``customer_id`` and by ``product_number``."""
-    best_sellers, big_accounts = hot_keys(sales, "sls_prd_key"), hot_keys(sales, "sls_cust_id")
-    with_products = lookup(sales, products, {"sls_prd_key": "product_number"}, hot=best_sellers)
-    return lookup(with_products, customers, {"sls_cust_id": "customer_id"}, hot=big_accounts)
+def link_sales(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, *, fan_out: bool = False
+) -> DataFrame:
+    """Sales lines with every matching row by ``product_number`` and by ``customer_id``.
+
+    Best sellers and catch-all accounts are spread over many tasks. See ``lookup`` for ``fan_out``.
+    """
+    lines = sales
+    for table, key, table_key in (
+        (products, "sls_prd_key", "product_number"),
+        (customers, "sls_cust_id", "customer_id"),
+    ):
+        lines = lookup(lines, table, {key: table_key}, hot=hot_keys(sales, key), fan_out=fan_out)
+    return lines

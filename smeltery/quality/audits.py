@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions import NOT_AVAILABLE, breaks_amount_rule, month_of, survivor, to_int, total
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.functions import (
+    NOT_AVAILABLE,
+    ascii_lower,
+    breaks_amount_rule,
+    month_of,
+    survivor,
+    to_int,
+    total,
+)
+from smeltery.operators.joins import lookup
 from smeltery.operators.rows import count_copies, labelled, repeat_rows, stack
-from smeltery.plans.gold import counted_customer_rows, link_sales, product_rows
+from smeltery.operators.skew import hot_keys
+from smeltery.plans.gold import link_sales, product_rows
+from smeltery.plans.lines import counted_customers, counted_products
 from smeltery.plans.silver import cleanse_customers, cleanse_sales, latest_customers
 from smeltery.quality.checks import LACKS_A_DATE, ORDERED_TOO_LATE, SALES_FIGURES, Layers
 from smeltery.sources.feeds import CUSTOMERS, EXTRAS, PRODUCTS, SALES, Layer
@@ -19,9 +29,10 @@ def reconcile_layers(layers: Layers) -> DataFrame:
 
     The lines are read once. Each stands for as many fact rows as it has matching dimension rows.
     """
-    silver = layers.silver
     lines = link_sales(
-        _with_delivered_figures(layers.bronze), _rows_per_customer(silver), _rows_per_product(silver)
+        _with_delivered_figures(layers.bronze),
+        counted_customers(layers.silver).withColumnRenamed("copies", "customer_rows"),
+        counted_products(layers.silver).withColumnRenamed("copies", "product_rows"),
     )
     fact_rows = "coalesce(customer_rows, 1) * coalesce(product_rows, 1)"
     return lines.groupBy(month_of("sls_order_dt").alias("order_month")).agg(
@@ -106,7 +117,8 @@ def dropped_customer_rows(raw: DataFrame) -> DataFrame:
              ELSE 'older'
         END AS reason
     """
-    return dropped.selectExpr(*CUSTOMERS.columns, "kept.cst_create_date AS kept_create_date", reason)
+    kept_date = "kept.cst_create_date AS kept_create_date"
+    return dropped.selectExpr(*CUSTOMERS.columns, kept_date, reason)
 
 
 def gender_survivorship(silver: Layer) -> DataFrame:
@@ -128,12 +140,9 @@ def gender_survivorship(silver: Layer) -> DataFrame:
 def fact_fanout(silver: Layer) -> DataFrame:
     """Business keys with several dimension rows, and the fact rows and amount that they add."""
 
-    def fanout(rows_per_key: DataFrame, sales_key: str) -> DataFrame:
-        repeated = rows_per_key.toDF(sales_key, "dimension_rows").dropna().where("dimension_rows > 1")
-        sold = silver[SALES].groupBy(sales_key).agg(
-            F.expr("count(*) AS lines"), F.expr("sum(sls_sales) AS amount")
-        )
-        return lookup(repeated, sold, [sales_key]).selectExpr(
+    def fanout(counted: DataFrame, sales_key: str) -> DataFrame:
+        repeated = counted.toDF(sales_key, "dimension_rows").dropna().where("dimension_rows > 1")
+        return repeated.join(_sold_by(silver, sales_key), sales_key, "left").selectExpr(
             f"string({sales_key}) AS business_key",
             "dimension_rows",
             "coalesce(lines, 0) AS line_count",
@@ -141,11 +150,33 @@ def fact_fanout(silver: Layer) -> DataFrame:
             "coalesce(amount, 0) * (dimension_rows - 1) AS extra_amount",
         )
 
-    customers = labelled(fanout(_rows_per_customer(silver), "sls_cust_id"), dimension="customer")
-    products = labelled(fanout(_rows_per_product(silver), "sls_prd_key"), dimension="product")
+    customers = labelled(fanout(counted_customers(silver), "sls_cust_id"), dimension="customer")
+    products = labelled(fanout(counted_products(silver), "sls_prd_key"), dimension="product")
     return customers.union(products)
 
 
+def orphan_product_matches(silver: Layer) -> DataFrame:
+    """The product numbers in sales that match no current product, and what each probably meant.
+
+    A candidate differs only in ASCII case and surrounding spaces. It is suggested if it is the only
+    one. Lines and amount show what a correction in the source would link to the fact.
+    """
+    current = product_rows(silver).selectExpr("product_number AS sls_prd_key").dropna().distinct()
+    spelling = ascii_lower("trim(sls_prd_key)")
+    candidates = current.groupBy(spelling.alias("spelling")).agg(
+        F.expr("count(*) AS candidates"), F.expr("min(sls_prd_key) AS candidate")
+    )
+    sold = _sold_by(silver, "sls_prd_key").where("sls_prd_key IS NOT NULL")
+    orphans = sold.join(current, "sls_prd_key", "left_anti").withColumn("spelling", spelling)
+    return lookup(orphans, candidates, ["spelling"]).selectExpr(
+        "sls_prd_key",
+        "lines AS line_count",
+        "coalesce(amount, 0) AS sales_amount",
+        "coalesce(candidates, 0) AS candidate_count",
+        "IF(candidates = 1, candidate, NULL) AS suggested_product_number",
+    )
+
+
 def key_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """Customers that a renumbered dimension adds or shifts, and who holds their old key now."""
     old_keys = old.groupBy("customer_id").agg(F.expr("min(customer_key) AS old_key"))
@@ -165,7 +196,8 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that occur a different number of times in two versions of a table."""
     both = stack([labelled(old, _side="old"), labelled(new, _side="new")])
     counted = both.groupBy(*old.columns).agg(
-        F.expr("count_if(_side = 'old') AS old_count"), F.expr("count_if(_side = 'new') AS new_count")
+        F.expr("count_if(_side = 'old') AS old_count"),
+        F.expr("count_if(_side = 'new') AS new_count"),
     )
     return counted.where("old_count != new_count")
 
@@ -175,10 +207,6 @@ def _with_delivered_figures(bronze: Layer) -> DataFrame:
     return cleanse_sales(bronze[SALES].withColumns(delivered))
 
 
-def _rows_per_customer(silver: Layer) -> DataFrame:
-    customers = counted_customer_rows(silver)
-    return customers.groupBy("customer_id").agg(F.expr("sum(copies) AS customer_rows"))
-
-
-def _rows_per_product(silver: Layer) -> DataFrame:
-    return product_rows(silver).groupBy("product_number").agg(F.expr("count(*) AS product_rows"))
+def _sold_by(silver: Layer, key: str) -> DataFrame:
+    measures = F.expr("count(*) AS lines"), F.expr("sum(sls_sales) AS amount")
+    return silver[SALES].groupBy(key).agg(*measures)

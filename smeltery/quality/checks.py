@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.functions import (
     breaks_amount_rule,
     digit_date,
+    evaluated_once,
     is_untrimmed,
     iso_date,
     repaired_price,
@@ -56,7 +57,9 @@ _DESCRIPTIVE_COLUMNS = {
     PRODUCTS: ("prd_nm",),
     CATEGORIES: ("cat", "subcat", "maintenance"),
 }
-_READERS = {
+
+# The columns that cleansing types, each with the function that reads it.
+READERS = {
     CUSTOMERS: {"cst_id": to_bigint, "cst_create_date": iso_date},
     PRODUCTS: {"prd_id": to_bigint, "prd_cost": to_int, "prd_start_dt": iso_date},
     SALES: {
@@ -106,7 +109,7 @@ def text_length(layers: Layers) -> DataFrame:
 
 def cast_failures(layers: Layers) -> DataFrame:
     """Bronze values that typing turns into nulls."""
-    found = stack(_unreadable(layers.bronze, feed, list(_READERS[feed])) for feed in _READERS)
+    found = stack(_unreadable(layers.bronze, feed, list(READERS[feed])) for feed in READERS)
     return count_copies(found, "row_count")
 
 
@@ -124,7 +127,9 @@ def require_readable(bronze: Layer, feed: Feed) -> None:
 def duplicate_keys(layers: Layers) -> DataFrame:
     """Null and repeated primary keys of the master tables, in both layers."""
     keys = stack(
-        labelled(layer[feed].selectExpr(f"string({key}) AS key_value"), layer=name, table_name=feed.name)
+        labelled(
+            layer[feed].selectExpr(f"string({key}) AS key_value"), layer=name, table_name=feed.name
+        )
         for name, layer in layers.by_name().items()
         for feed, key in _PRIMARY_KEYS.items()
     )
@@ -148,8 +153,8 @@ def product_cost(layers: Layers) -> DataFrame:
 
 def product_date_order(layers: Layers) -> DataFrame:
     """Product versions that end before they start, as delivered and as derived."""
-    readers = {"prd_id": to_bigint, "prd_start_dt": iso_date, "prd_end_dt": iso_date}
-    delivered = layers.bronze[PRODUCTS].withColumns({name: read(name) for name, read in readers.items()})
+    dates = {name: iso_date(name) for name in ("prd_start_dt", "prd_end_dt")}
+    delivered = layers.bronze[PRODUCTS].withColumns({"prd_id": to_bigint("prd_id"), **dates})
     versions = stack(
         labelled(rows.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt"), layer=name)
         for name, rows in (("bronze", delivered), ("silver", layers.silver[PRODUCTS]))
@@ -157,6 +162,31 @@ def product_date_order(layers: Layers) -> DataFrame:
     return versions.where("prd_end_dt < prd_start_dt")
 
 
+def product_version_overlap(layers: Layers) -> DataFrame:
+    """The periods in which several versions of one product number are valid at once.
+
+    End dates are derived per whole source key, so a number that is listed under two categories has
+    two histories, and no single cost. Versions are not paired up: a running count goes through the
+    days on which any of them starts or stops.
+    """
+    versions = layers.silver[PRODUCTS].dropna(subset=["prd_key", "prd_start_dt"])
+    steps = "stack(2, prd_start_dt, 1, date_add(prd_end_dt, 1), -1) AS (day, step)"
+    in_time = "OVER (PARTITION BY prd_key ORDER BY day)"
+    return (
+        versions.selectExpr("prd_key", steps)
+        .groupBy("prd_key", "day")
+        .agg(F.expr("sum(step) AS step"))
+        .where("day IS NOT NULL AND step != 0")
+        .selectExpr(
+            "prd_key",
+            "day AS valid_from",
+            f"date_sub(lead(day) {in_time}, 1) AS valid_to",
+            f"sum(step) {in_time} AS version_count",
+        )
+        .where("version_count > 1")
+    )
+
+
 def sales_unknown_product(layers: Layers) -> DataFrame:
     """Silver sales lines whose product is certainly in no product version."""
     return not_in(layers.silver[SALES], "sls_prd_key", layers.silver[PRODUCTS], "prd_key")
@@ -169,11 +199,15 @@ def sales_unknown_customer(layers: Layers) -> DataFrame:
 
 
 def sales_date_digits(layers: Layers) -> DataFrame:
-    """Bronze sales dates that are not eight-digit numbers within the plausible range."""
-    values = cells(layers.bronze[SALES], SALES_DATES, "raw_value").where("raw_value IS NOT NULL")
-    in_range = F.zeroifnull(to_bigint("raw_value")).between(EARLIEST_DATE_DIGITS, LATEST_DATE_DIGITS)
-    plausible = F.expr("length(rtrim(raw_value)) = 8") & in_range
-    return count_copies(values.where(~plausible), "row_count")
+    """Bronze sales dates that are not eight-digit numbers within the plausible range.
+
+    There are few different dates, so they are counted first and each is judged once.
+    """
+    values = count_copies(cells(layers.bronze[SALES], SALES_DATES, "raw_value"), "row_count")
+    numbers = values.dropna().withColumn("number", evaluated_once(to_bigint("raw_value")))
+    in_range = f"number BETWEEN {EARLIEST_DATE_DIGITS} AND {LATEST_DATE_DIGITS}"
+    plausible = f"length(rtrim(raw_value)) = 8 AND {in_range}"
+    return numbers.where(f"({plausible}) IS NOT TRUE").drop("number")
 
 
 def sales_date_order(layers: Layers) -> DataFrame:
@@ -182,7 +216,7 @@ def sales_date_order(layers: Layers) -> DataFrame:
 
 
 def sales_amounts(layers: Layers) -> DataFrame:
-    """Silver figures that still break sales = quantity x price, as a second repair would set them."""
+    """Silver figures that still break sales = quantity x price, as a second repair sets them."""
     broken = layers.silver[SALES].where(breaks_amount_rule(*SALES_FIGURES))
     proposals = broken.select(
         repaired_sales(*SALES_FIGURES, absent="sls_sales IS NULL").alias("proposed_sales"),
@@ -220,9 +254,9 @@ def unused_categories(layers: Layers) -> DataFrame:
 
 
 def _unreadable(bronze: Layer, feed: Feed, columns: Sequence[str]) -> DataFrame:
-    readers = {name: _READERS[feed][name] for name in columns}
+    readers = {name: READERS[feed][name] for name in columns}
     lost = {name: F.when(F.isnull(read(name)), F.expr(name)) for name, read in readers.items()}
-    types = " ".join(f"WHEN '{name}' THEN '{_TARGET_TYPES[read]}'" for name, read in readers.items())
+    types = ", ".join(f"'{name}', '{_TARGET_TYPES[read]}'" for name, read in readers.items())
     values = cells(bronze[feed].withColumns(lost), columns, "raw_value").dropna()
-    typed = values.selectExpr("*", f"CASE column_name {types} END AS target_type")
+    typed = values.selectExpr("*", f"map({types})[column_name] AS target_type")
     return labelled(typed, table_name=feed.name)

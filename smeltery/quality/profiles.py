@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from smeltery.functions import is_untrimmed
 from smeltery.operators.rows import cells, count_copies, labelled, stack
 from smeltery.plans.bronze import side_by_side
 from smeltery.plans.silver import SPELLINGS, standard_value
-from smeltery.quality.checks import Layers
+from smeltery.quality.checks import READERS, Layers
 from smeltery.session import small_frame
 from smeltery.sources.feeds import (
     CATEGORIES,
@@ -19,6 +21,7 @@ from smeltery.sources.feeds import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    Feed,
     Layer,
 )
 
@@ -31,6 +34,15 @@ RELATIONS = {
     "product_category": ((PRODUCTS, "cat_id"), (CATEGORIES, "id")),
 }
 
+# The keys that tie the two source systems together, and the silver columns that hold them.
+SHARED_KEYS = {
+    "customer_number": {CUSTOMERS: "cst_key", EXTRAS: "cid", LOCATIONS: "cid"},
+    "category_id": {PRODUCTS: "cat_id", CATEGORIES: "id"},
+}
+
+# Chance alone puts about one delivered column in 30,000 this many standard errors above its past.
+DRIFT_SCORE = 4
+
 
 def preview(bronze: Layer, rows: int = 10) -> DataFrame:
     """Any ``rows`` rows of each bronze table."""
@@ -93,7 +105,8 @@ def key_overlap(silver: Layer) -> DataFrame:
         [(relation, None, None) for relation in RELATIONS],
         "relation string, key string, side string",
     )
-    counted = stack([*keys, empty_relations]).groupBy("relation", "key").agg(
+    per_key = stack([*keys, empty_relations]).groupBy("relation", "key")
+    counted = per_key.agg(
         F.expr("count_if(side = 'left') AS lefts"), F.expr("count_if(side = 'right') AS rights")
     )
     return counted.groupBy("relation").agg(
@@ -106,6 +119,57 @@ def key_overlap(silver: Layer) -> DataFrame:
     )
 
 
+def key_inventory(silver: Layer) -> DataFrame:
+    """Every value of the ``SHARED_KEYS`` with its rows in each table, to compare how they look."""
+    keys = stack(
+        labelled(
+            silver[feed].selectExpr(f"{column} AS key_value"), key_name=name, table_name=feed.name
+        )
+        for name, columns in SHARED_KEYS.items()
+        for feed, column in columns.items()
+    )
+    return count_copies(keys, "row_count")
+
+
+def delivery_drift(bronze: Layer, deltas: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per delivery and typed column: is it null or unreadable more often than in the extract?
+
+    Cleansing turns bad values into nulls without complaint, so this is how a source that changed a
+    format gets noticed. ``z_score`` is that of the pooled test for two proportions.
+    """
+
+    def faults(feed: Feed, delta: DataFrame) -> DataFrame:
+        rows = delta.unionByName(bronze[feed], allowMissingColumns=True)
+        readable = (F.count(read(name)).alias(name) for name, read in READERS[feed].items())
+        counts = rows.groupBy("batch_no").agg(F.expr("count(*) AS row_count"), *readable)
+        per_column = counts.unpivot(["batch_no", "row_count"], None, "column_name", "readable")
+        return labelled(per_column, table_name=feed.name)
+
+    def of_extract(count: str) -> str:
+        return f"max(IF(batch_no IS NULL, {count}, 0)) OVER (PARTITION BY table_name, column_name)"
+
+    pooled = "(faulty_rows + extract_faults) / (row_count + extract_rows)"
+    variance = f"{pooled} * (1 - {pooled}) * (1 / row_count + try_divide(1, extract_rows))"
+    return (
+        stack(faults(feed, delta) for feed, delta in deltas.items())
+        .withColumn("faulty_rows", F.expr("row_count - readable"))
+        .withColumn("extract_rows", F.expr(of_extract("row_count")))
+        .withColumn("extract_faults", F.expr(of_extract("faulty_rows")))
+        .where("batch_no IS NOT NULL")
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "batch_no",
+            "row_count",
+            "faulty_rows",
+            "faulty_rows / row_count AS fault_rate",
+            "try_divide(extract_faults, extract_rows) AS extract_fault_rate",
+            f"try_divide(fault_rate - extract_fault_rate, sqrt({variance})) AS z_score",
+            f"(z_score > {DRIFT_SCORE}) IS TRUE AS has_drifted",
+        )
+    )
+
+
 def _coded_cells(layer: Layer, value: str) -> DataFrame:
     coded = {feed: [name for name in feed.columns if name in SPELLINGS] for feed in FEEDS}
     return stack(cells(layer[feed], columns, value) for feed, columns in coded.items() if columns)

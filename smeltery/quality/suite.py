@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.rows import labelled, stack
-from smeltery.plans.gold import Star, fact_with_attributes
+from smeltery.plans.gold import SURROGATE_KEYS, Star, fact_with_attributes
 from smeltery.quality import checks
 from smeltery.quality.checks import Layers
 from smeltery.session import small_frame
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES
+from smeltery.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,9 @@ def failing_rows(layers: Layers, check_name: str) -> DataFrame:
 
 def silver_checks(layers: Layers) -> DataFrame:
     """One row per check and subject, also when nothing is found. All run as a single query."""
-    expected = [(name, subject, 0) for name, check in SILVER_CHECKS.items() for subject in check.subjects]
+    expected = [
+        (name, subject, 0) for name, check in SILVER_CHECKS.items() for subject in check.subjects
+    ]
     spark = layers.bronze[PRODUCTS].sparkSession
     nothing_found = small_frame(spark, expected, "check_name string, subject string, found int")
     found = (
@@ -81,10 +84,13 @@ def silver_checks(layers: Layers) -> DataFrame:
     )
 
 
-def fact_links(star: Star) -> DataFrame:
-    """Every fact row with the business keys it leads to, and ``missing_link`` where one fails."""
+def fact_orphans(star: Star) -> DataFrame:
+    """The rows of a stored fact that fail to link, with the business keys that they do lead to."""
     linked = fact_with_attributes(
-        star, ["customer_id", "true AS has_customer"], ["product_number", "true AS has_product"]
+        star,
+        ["customer_id", "true AS has_customer"],
+        ["product_number", "true AS has_product"],
+        fact_is_stored=True,
     )
     missing_link = """
         CASE WHEN has_customer IS NULL AND has_product IS NULL THEN 'both'
@@ -92,7 +98,8 @@ def fact_links(star: Star) -> DataFrame:
              WHEN has_product IS NULL THEN 'product'
         END AS missing_link
     """
-    return linked.selectExpr(*star.fact_sales.columns, missing_link, "customer_id", "product_number")
+    columns = [*star.fact_sales.columns, missing_link, "customer_id", "product_number"]
+    return linked.selectExpr(*columns).where("missing_link IS NOT NULL")
 
 
 def gold_checks(star: Star) -> DataFrame:
@@ -100,9 +107,8 @@ def gold_checks(star: Star) -> DataFrame:
     customer_keys = star.dim_customers.groupBy("customer_key").agg(F.expr("count(*) AS customers"))
     product_keys = star.dim_products.groupBy("product_key").agg(F.expr("count(*) AS products"))
     # Linking to distinct keys keeps a repeated key from inflating the fact's row count.
-    links = fact_with_attributes(
-        Star(customer_keys, product_keys, star.fact_sales), ["customers"], ["products"]
-    )
+    keys = Star(customer_keys, product_keys, materialize(star.fact_sales.select(*SURROGATE_KEYS)))
+    links = fact_with_attributes(keys, ["customers"], ["products"], fact_is_stored=True)
 
     def result(name: str, rows: DataFrame, weight: str, violated: str) -> DataFrame:
         counts = rows.selectExpr(

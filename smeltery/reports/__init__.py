@@ -1 +1,5 @@
-"""Reports on the gold layer. Most take the flat sales table, stored or computed on the fly."""
+"""Reports on what the star schema shows.
+
+They take a silver layer, stored or computed on the fly, and join only what they need (see
+``smeltery.plans.lines``). The results are those of aggregating the flat sales table.
+"""

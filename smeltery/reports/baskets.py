@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import hot_keys, lookup
+from smeltery.operators.joins import lookup
+from smeltery.operators.skew import hot_keys
 from smeltery.sources.feeds import PRODUCTS, SALES, Layer
 from smeltery.sources.scratch import materialize
 
@@ -32,7 +33,8 @@ def bought_together(
     lines = silver[SALES].selectExpr("sls_ord_num AS basket", "sls_prd_key AS product").dropna()
     known = silver[PRODUCTS].selectExpr("prd_key AS product").distinct()
     best_sellers = hot_keys(lines, "product")
-    items = materialize(lookup(lines, known, ["product"], how="left_semi", hot=best_sellers).distinct())
+    of_known_products = lookup(lines, known, ["product"], how="left_semi", hot=best_sellers)
+    items = materialize(of_known_products.distinct())
     sizes = materialize(items.groupBy("basket").agg(F.expr("count(*) AS size")))
 
     largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_orders - 1, _MAX_SET_ASIDE))
@@ -70,4 +72,5 @@ def _pairs(items: DataFrame, sizes: DataFrame, products_per_tile: int) -> DataFr
         return tiled.selectExpr("basket", f"tile AS tile_{own}", every_tile, *fields)
 
     meeting = ["basket", "tile_a", "tile_b"]
-    return side("a", "b").join(side("b", "a"), meeting).where("product_a < product_b").drop(*meeting)
+    met = side("a", "b").join(side("b", "a"), meeting)
+    return met.where("product_a < product_b").drop(*meeting)

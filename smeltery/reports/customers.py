@@ -1,4 +1,8 @@
-"""Sales by customer, by cohort and by demographic group."""
+"""Sales by customer, by cohort and by demographic group.
+
+Lines are summed per customer before they meet the dimension, so a catch-all account is one row by
+then.
+"""
 
 from __future__ import annotations
 
@@ -9,38 +13,50 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import month_of, null_if_future, total
 from smeltery.operators.numbering import rank_descending
+from smeltery.plans.lines import counted_customers, of_known_customers, sales_lines, with_products
+from smeltery.sources.feeds import Layer
 
 
-def customer_report(flat: DataFrame, customer_ids: DataFrame, as_of: date) -> DataFrame:
-    """Orders, spending, recency and revenue rank of each of ``customer_ids``, buyer or not."""
-    purchases = flat.where("customer_id IS NOT NULL").withColumn(
-        "order_date", null_if_future("order_date", as_of)
-    )
-    totals = (
-        purchases.unionByName(customer_ids.toDF("customer_id"), allowMissingColumns=True)
-        .groupBy("customer_id")
+def customer_report(silver: Layer, as_of: date) -> DataFrame:
+    """Orders, spending, recency and revenue rank of every customer, buyer or not."""
+    purchases = (
+        with_products(sales_lines(silver), silver, "product_number")
+        .withColumn("order_date", null_if_future("order_date", as_of))
+        .groupBy(F.expr("sls_cust_id AS customer_id"))
         .agg(
-            F.expr("count(DISTINCT order_number) AS order_count"),
-            F.expr("count(DISTINCT product_number) AS product_count"),
-            total("sales_amount").alias("sales_amount"),
+            F.expr("count(DISTINCT order_number) AS orders"),
+            F.expr("count(DISTINCT product_number) AS products"),
+            F.expr("sum(sales_amount) AS amount"),
             F.expr("min(order_date) AS first_order_date"),
             F.expr("max(order_date) AS last_order_date"),
         )
+    )
+    report = (
+        counted_customers(silver)
+        .join(purchases, "customer_id", "left")
         .selectExpr(
-            "*",
+            "customer_id",
+            "coalesce(orders, 0) AS order_count",
+            "coalesce(products, 0) AS product_count",
+            "coalesce(amount * copies, 0) AS sales_amount",
+            "first_order_date",
+            "last_order_date",
             f"datediff(DATE '{as_of}', last_order_date) AS recency_days",
             "try_divide(sales_amount, order_count) AS average_order_value",
         )
     )
-    return rank_descending(totals, "sales_amount", "sales_rank")
+    return rank_descending(report, "sales_amount", "sales_rank")
 
 
-def cohort_retention(flat: DataFrame) -> DataFrame:
+def cohort_retention(silver: Layer) -> DataFrame:
     """For each month's first-time buyers, the share who order in each later month."""
-    # After this, a customer or a cohort has at most one row per calendar month.
-    active = flat.select("customer_id", month_of("order_date").alias("month")).dropna().distinct()
+    months = sales_lines(silver).select(
+        F.expr("sls_cust_id AS customer_id"), month_of("order_date").alias("month")
+    )
+    # From here on, a customer or a cohort has at most one row per calendar month.
     counted = (
-        active.selectExpr("month", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
+        of_known_customers(months.dropna().distinct(), silver)
+        .selectExpr("month", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
         .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
         .agg(F.expr("count(*) AS active_customers"))
     )
@@ -50,25 +66,30 @@ def cohort_retention(flat: DataFrame) -> DataFrame:
     return sized.selectExpr("*", "active_customers / cohort_size AS retention")
 
 
-def demographic_cube(flat: DataFrame) -> DataFrame:
+def demographic_cube(silver: Layer) -> DataFrame:
     """Lines, buyers and sales for every combination of country, gender, status and birth decade.
 
     Nearly all customers have a single profile and can simply be added up. Only the few whom
     repeated ERP rows give several are counted by id in each of the sixteen groupings.
     """
-    profile = ["country", "gender", "marital_status", "birth_decade"]
-    per_customer = (
-        flat.withColumn("birth_decade", F.expr("year(birthdate) - year(birthdate) % 10"))
-        .groupBy("customer_id", *profile)
-        .agg(F.expr("count(*) AS lines"), F.expr("sum(sales_amount) AS amount"))
-        .selectExpr("*", "count(*) OVER (PARTITION BY customer_id) > 1 AS is_split")
+    traits = ["country", "gender", "marital_status"]
+    birth_decade = "year(birthdate) - year(birthdate) % 10 AS birth_decade"
+    profiles = counted_customers(silver, *traits, birth_decade).selectExpr(
+        "*", "count(*) OVER (PARTITION BY customer_id) > 1 AS is_split"
     )
-    per_profile = per_customer.groupBy(*profile, F.expr("IF(is_split, customer_id, NULL) AS split_id")).agg(
-        F.expr("sum(lines) AS lines"),
-        F.expr("count(customer_id) FILTER (WHERE NOT is_split) AS customers"),
-        F.expr("sum(amount) AS amount"),
+    per_profile = (
+        with_products(sales_lines(silver), silver)
+        .groupBy("sls_cust_id")
+        .agg(F.expr("sum(line_count) AS lines"), F.expr("sum(sales_amount) AS amount"))
+        .join(profiles, F.expr("sls_cust_id = customer_id"), "left")
+        .groupBy(*traits, "birth_decade", F.expr("IF(is_split, customer_id, NULL) AS split_id"))
+        .agg(
+            F.expr("sum(lines * coalesce(copies, 1)) AS lines"),
+            F.expr("count_if(NOT is_split) AS customers"),
+            F.expr("sum(amount * coalesce(copies, 1)) AS amount"),
+        )
     )
-    cube = per_profile.cube(*profile).agg(
+    cube = per_profile.cube(*traits, "birth_decade").agg(
         F.expr("int(grouping_id()) AS rolled_up"),
         F.expr("sum(lines) AS line_count"),
         F.expr("sum(customers) + count(DISTINCT split_id) AS customer_count"),

@@ -14,15 +14,17 @@ from smeltery.operators.intervals import carry_forward
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import top_per_key
 from smeltery.plans.history import cost_versions
+from smeltery.plans.lines import attributed_lines
 from smeltery.session import small_frame
 from smeltery.sources.feeds import PRODUCTS, SALES, Layer
 from smeltery.sources.scratch import materialize
 
 
-def monthly_aggregate(flat: DataFrame) -> DataFrame:
+def monthly_aggregate(silver: Layer) -> DataFrame:
     """Lines, orders, buyers, units and sales per month, country and category."""
-    return flat.groupBy(month_of("order_date").alias("order_month"), "country", "category").agg(
-        F.expr("count(*) AS line_count"),
+    lines = attributed_lines(silver, customer=["customer_id", "country"], product=["category"])
+    return lines.groupBy(month_of("order_date").alias("order_month"), "country", "category").agg(
+        F.expr("sum(line_count) AS line_count"),
         F.expr("count(DISTINCT order_number) AS order_count"),
         F.expr("count(DISTINCT customer_id) AS customer_count"),
         total("quantity").alias("quantity"),
@@ -30,21 +32,24 @@ def monthly_aggregate(flat: DataFrame) -> DataFrame:
     )
 
 
-def category_rollup(flat: DataFrame) -> DataFrame:
-    """Sales from the grand total (depth 0) down to products (depth 3), with shares of the parent."""
+def category_rollup(silver: Layer) -> DataFrame:
+    """Sales from the grand total (depth 0) to products (depth 3), with shares of the parent."""
     hierarchy = ["category", "subcategory", "product_number"]
+    lines = attributed_lines(silver, product=hierarchy)
     levels = materialize(
-        flat.rollup(*hierarchy).agg(
+        lines.rollup(*hierarchy).agg(
             F.expr("3 - bit_count(grouping_id()) AS depth"),
             F.expr("count(DISTINCT order_number) AS order_count"),
             total("sales_amount").alias("sales_amount"),
         )
     )
     if levels.isEmpty():
-        levels = small_frame(flat.sparkSession, [(None, None, None, 0, 0, 0)], levels.schema.toDDL())
+        grand_total = (None, None, None, 0, 0, 0)
+        levels = small_frame(lines.sparkSession, [grand_total], levels.schema.toDDL())
     # Arrays compare their nulls as equal, so a null category finds its own subtotal.
     path = "slice(array(category, subcategory), 1, {}) AS parent"
-    parents = levels.where("depth < 3").selectExpr(path.format("depth"), "sales_amount AS parent_amount")
+    subtotals = levels.where("depth < 3")
+    parents = subtotals.selectExpr(path.format("depth"), "sales_amount AS parent_amount")
     children = levels.selectExpr("*", path.format("nullif(depth, 0) - 1"))
     return lookup(children, parents, ["parent"]).selectExpr(
         "depth",
@@ -55,10 +60,11 @@ def category_rollup(flat: DataFrame) -> DataFrame:
     )
 
 
-def trend(flat: DataFrame) -> DataFrame:
+def trend(silver: Layer) -> DataFrame:
     """Monthly sales per product line, with a running total and growth over the year before."""
     monthly = (
-        flat.where("order_date IS NOT NULL")
+        attributed_lines(silver, product=["product_line"])
+        .where("order_date IS NOT NULL")
         .groupBy("product_line", month_of("order_date").alias("order_month"))
         .agg(total("sales_amount").alias("sales_amount"))
     )
@@ -74,10 +80,11 @@ def trend(flat: DataFrame) -> DataFrame:
     )
 
 
-def top_products(flat: DataFrame, count: int = 10) -> DataFrame:
+def top_products(silver: Layer, count: int = 10) -> DataFrame:
     """The best-selling products of each year and category."""
     yearly = (
-        flat.dropna(subset=["order_date", "product_number"])
+        attributed_lines(silver, product=["category", "product_number"])
+        .dropna(subset=["order_date", "product_number"])
         .groupBy(F.expr("year(order_date) AS order_year"), "category", "product_number")
         .agg(total("sales_amount").alias("sales_amount"))
     )
@@ -118,16 +125,20 @@ def product_margins(silver: Layer) -> DataFrame:
     return yearly.selectExpr("*", "try_divide(margin, costed_amount) AS margin_rate")
 
 
-def shipping_performance(flat: DataFrame) -> DataFrame:
+def shipping_performance(silver: Layer) -> DataFrame:
     """Days from order to shipping per country and year. Percentiles are exact, from a histogram."""
     histogram = (
-        flat.where("shipping_date >= order_date")
+        attributed_lines(silver, customer=["country"])
+        .where("shipping_date >= order_date")
         .groupBy(
             "country",
             F.expr("year(order_date) AS order_year"),
             F.expr("datediff(shipping_date, order_date) AS days"),
         )
-        .agg(F.expr("count(*) AS lines"), F.expr("count_if(shipping_date > due_date) AS overdue"))
+        .agg(
+            F.expr("sum(line_count) AS lines"),
+            F.expr("sum(IF(shipping_date > due_date, line_count, 0)) AS overdue"),
+        )
     )
     cumulative = histogram.selectExpr(
         "*",

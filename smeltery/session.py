@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,10 +22,18 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master and resources come from ``spark-submit`` or ``settings``."""
@@ -41,9 +50,7 @@ def local_session(
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": (
-            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
     }
     return build_session({**sizing, **(settings or {})})
 
@@ -53,12 +60,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def started(
+    spark: SparkSession, actions: Sequence[Callable[[], Result]]
+) -> Iterator[list[Future[Result]]]:
+    """Start independent Spark actions side by side. The block ends when all of them have."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        yield [pool.submit(inheriting(action)) for action in actions]
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, and return their results in order."""
-    inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheriting(action)) for action in actions]
-    return [future.result() for future in futures]
+    with started(spark, actions) as futures:
+        return [future.result() for future in futures]
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.sources.extracts import read_line_archive
 from smeltery.sources.feeds import FEEDS, Feed
 from smeltery.sources.files import Files
+from smeltery.sources.scratch import scratch_path
 
 LINES_PER_PART = 2_000_000
 
@@ -70,6 +72,13 @@ def write_delivery(lines: DataFrame, folder: str, lines_per_part: int = LINES_PE
         files.make_folder(f"{folder}/feed={feed.name}")
 
 
+def unpack_archive(spark: SparkSession, source_dir: str) -> str:
+    """Replay a source folder's archived lines as a delivery in scratch space; return its path."""
+    folder = scratch_path(spark, "delivery")
+    write_delivery(read_line_archive(spark, source_dir), folder)
+    return folder
+
+
 def _mark_headers(lines: DataFrame) -> DataFrame:
     """Flag the first line of each file while the files are scanned.
 

@@ -15,6 +15,9 @@ DELIVERY_SCHEMA = "change_id bigint, batch_no int, received_at timestamp_ntz"
 LINE_ARCHIVE = "feed_lines"
 LINE_SCHEMA = "feed string, file_name string, line_no bigint, raw_line string"
 
+# A backlog is worked off in steps of this size, so that a restart repeats one step at most.
+MICRO_BATCH_BYTES = 256 * 2**30
+
 
 def read_extracts(spark: SparkSession, source_dir: str) -> Layer:
     """The six full extracts, which serve as a bronze layer."""
@@ -50,6 +53,7 @@ def _read(
     spark: SparkSession, source_dir: str, table: str, schema: str, stream: bool = False
 ) -> DataFrame:
     if stream:
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
         # A stream accepts a folder or a glob. The one-name glob also matches a single file.
-        return spark.readStream.schema(schema).parquet(f"{source_dir}/{{{table}}}.parquet")
+        return reader.parquet(f"{source_dir}/{{{table}}}.parquet")
     return spark.read.schema(schema).parquet(f"{source_dir}/{table}.parquet")

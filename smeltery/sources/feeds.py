@@ -93,8 +93,10 @@ CATEGORIES = Feed(
     silver_schema="id string, cat string, subcat string, maintenance string",
 )
 
-# Load order: the CRM feeds, then the ERP feeds.
-FEEDS = (CUSTOMERS, PRODUCTS, SALES, EXTRAS, LOCATIONS, CATEGORIES)
+# The feeds of each source system, in load order.
+CRM_FEEDS = (CUSTOMERS, PRODUCTS, SALES)
+ERP_FEEDS = (EXTRAS, LOCATIONS, CATEGORIES)
+FEEDS = CRM_FEEDS + ERP_FEEDS
 
 
 class Layer:

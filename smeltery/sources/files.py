@@ -28,6 +28,12 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(location))
         return sorted(name for name in names if not name.startswith("."))
 
+    def last_name(self, folder: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others one by one."""
+        # Unlike a listing, the matches of a glob come sorted.
+        entries = self._system.globStatus(self._path(f"{folder}/[^.]*"))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
     def matches(self, pattern: str) -> bool:
         """Whether any file or folder matches the glob ``pattern``."""
         return bool(self._system.globStatus(self._path(pattern)))

@@ -18,14 +18,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(_shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in the shared folder.
 
     This cuts the lineage like a checkpoint, and later readers also get column pruning and a true
     size for choosing a join strategy.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions import to_bigint
 from smeltery.operators.joins import having_keys, lacking_keys, lookup
 from smeltery.operators.rows import stack
+from smeltery.operators.skew import hot_keys
 from smeltery.plans.silver import CUSTOMER_ATTRIBUTES, cleanse_customers, stamped
 from smeltery.streaming.runner import start
 from smeltery.warehouse import SILVER, Warehouse
@@ -19,6 +20,12 @@ CURRENT_CUSTOMERS = "current_customers"
 EARLY_SALES = "early_sales"
 MAX_WAIT = timedelta(hours=48)
 
+_WAIT = """
+    CASE status WHEN 'known' THEN 0
+                WHEN 'waited' THEN bigint(arrived_at - received_at)
+    END AS wait_s
+"""
+
 
 def keep_latest(warehouse: Warehouse, delta: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each customer's winning row in the silver table ``CURRENT_CUSTOMERS``.
@@ -73,15 +80,17 @@ def match_early_sales(
     def apply(events: DataFrame, batch: int) -> None:
         if matches.has_batch(batch):
             return
-        customers = events.where("NOT is_sale").selectExpr("customer_id", "received_at AS arrived_at")
+        customer_rows = events.where("NOT is_sale").withColumnRenamed("received_at", "arrived_at")
+        customers = _first_arrivals(customer_rows)
         if not arrivals.has_batch(batch):
-            arrivals.append(_first_arrivals(customers), batch)
+            arrivals.append(customers, batch)
 
         overdue = deadline < events.selectExpr("max(received_at)").scalar()
         undecided = [lacking_keys(events.where("is_sale"), known)]
         if matches.exists:
-            undecided.append(having_keys(matches.read(), customers.select("customer_id")))
-            undecided.append(matches.read().where("status = 'waiting'").where(overdue))
+            stored = matches.read()
+            undecided.append(having_keys(stored, customers.select("customer_id")))
+            undecided.append(stored.where("status = 'waiting'").where(overdue))
         sales = stack(rows.select(*sale) for rows in undecided).distinct()
         status = (
             F.when(F.expr("arrived_at <= received_at"), "known")
@@ -89,16 +98,17 @@ def match_early_sales(
             .when(F.isnotnull("arrived_at") | overdue, "expired")
             .otherwise("waiting")
         )
-        wait = "CASE status WHEN 'known' THEN 0 WHEN 'waited' THEN bigint(arrived_at - received_at) END"
-        timed = lookup(sales, _first_arrivals(arrivals.read()), ["customer_id"])
-        decided = timed.withColumn("status", status).selectExpr(*sale, "status", f"{wait} AS wait_s")
+        hot = hot_keys(events, "customer_id")
+        timed = lookup(sales, _first_arrivals(arrivals.read()), ["customer_id"], hot=hot)
+        decided = timed.withColumn("status", status).selectExpr(*sale, "status", _WAIT)
         matches.merge(decided, ["change_id"], batch)
 
-    events = _events(sales_delta, "sls_cust_id", True).union(_events(customer_delta, "cst_id", False))
-    return start(warehouse, EARLY_SALES, events, apply, every)
+    sale_events = _events(sales_delta, "sls_cust_id", is_sale=True)
+    customer_events = _events(customer_delta, "cst_id", is_sale=False)
+    return start(warehouse, EARLY_SALES, sale_events.union(customer_events), apply, every)
 
 
-def _events(delta: DataFrame, customer_id: str, is_sale: bool) -> DataFrame:
+def _events(delta: DataFrame, customer_id: str, *, is_sale: bool) -> DataFrame:
     typed = delta.withColumn("customer_id", to_bigint(customer_id)).where("customer_id IS NOT NULL")
     return typed.selectExpr("change_id", "customer_id", "received_at", f"{is_sale} AS is_sale")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.operators.rows import stack
+from smeltery.operators.rows import labelled, stack
 from smeltery.plans.bronze import WELL_FORMED, data_lines, rejects, with_fields
 from smeltery.session import in_parallel
 from smeltery.sources.feeds import FEEDS, Feed
@@ -27,8 +27,9 @@ def land_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None)
     def apply(data: DataFrame, batch: int) -> None:
         targets = {warehouse.table(AUDIT, REJECTED_LINES): rejects(data)}
         for feed in FEEDS:
-            landed = with_fields(data.where(WELL_FORMED), feed).selectExpr(*feed.columns, "file_name")
-            targets[warehouse.table(BRONZE, feed.name)] = landed
+            landed = with_fields(data.where(WELL_FORMED), feed)
+            table = warehouse.table(BRONZE, feed.name)
+            targets[table] = landed.selectExpr(*feed.columns, "file_name")
         appends = (partial(append_once, table, rows, batch) for table, rows in targets.items())
         in_parallel(warehouse.spark, *appends)
 
@@ -41,7 +42,8 @@ def landed_files(warehouse: Warehouse) -> DataFrame:
     def landed(feed: Feed) -> DataFrame:
         nulls = " + ".join(f"int({column} IS NULL)" for column in feed.columns)
         rows = warehouse.table(BRONZE, feed.name).read()
-        return rows.selectExpr(f"'{feed.name}' AS feed", "file_name", "true AS landed", f"{nulls} AS nulls")
+        counted = rows.selectExpr("file_name", "true AS landed", f"{nulls} AS nulls")
+        return labelled(counted, feed=feed.name)
 
     quarantine = warehouse.table(AUDIT, REJECTED_LINES).read()
     rejected = quarantine.selectExpr("feed", "file_name", "false AS landed", "0 AS nulls")

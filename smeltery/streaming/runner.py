@@ -45,8 +45,8 @@ def start(
 def first_deliveries(rows: DataFrame, seen: StoredTable) -> DataFrame:
     """The delta rows whose ``change_id`` is not in ``seen``, once each, with ``received_on`` added.
 
-    A redelivered row is an exact copy, so only stored rows of the same days need to be read, however
-    long ago those days are. ``seen`` must keep ``change_id`` and ``received_on``.
+    A redelivered row is an exact copy, so only stored rows of the same days need to be read,
+    however long ago those days are. ``seen`` must keep ``change_id`` and ``received_on``.
     """
     arrived = rows.distinct().withColumn("received_on", F.expr("date(received_at)"))
     if not seen.exists:

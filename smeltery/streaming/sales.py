@@ -22,7 +22,9 @@ DAILY_SALES = "daily_sales"
 HOURLY_QUALITY = "hourly_sales_quality"
 
 
-def store_changes(warehouse: Warehouse, delta: DataFrame, every: str | None = None) -> StreamingQuery:
+def store_changes(
+    warehouse: Warehouse, delta: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append each delivered change once, cleansed, to the silver table ``SALES_CHANGES``."""
     table = warehouse.table(SILVER, SALES_CHANGES)
 
@@ -51,7 +53,9 @@ def store_facts(
     return start(warehouse, FACT_CHANGES, delta, apply, every)
 
 
-def total_by_day(warehouse: Warehouse, delta: DataFrame, every: str | None = None) -> StreamingQuery:
+def total_by_day(
+    warehouse: Warehouse, delta: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep totals per order date in the gold table ``DAILY_SALES``.
 
     Of the rows for one order and product only the last received counts. A second table remembers
@@ -85,7 +89,9 @@ def total_by_day(warehouse: Warehouse, delta: DataFrame, every: str | None = Non
     return start(warehouse, DAILY_SALES, lines, apply, every)
 
 
-def monitor_quality(warehouse: Warehouse, delta: DataFrame, every: str | None = None) -> StreamingQuery:
+def monitor_quality(
+    warehouse: Warehouse, delta: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Count deliveries and faulty lines per hour of arrival in the audit table ``HOURLY_QUALITY``.
 
     ``delivered_rows`` includes redelivered copies; all other counts take each change once.

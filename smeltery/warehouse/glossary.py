@@ -1,5 +1,13 @@
 """What each column of the star schema means. Published views carry these texts as comments."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from smeltery.functions.text import sql_text
+from smeltery.operators.rows import labelled, stack
+from smeltery.plans.gold import Star
+
 GLOSSARY = {
     "dim_customers": {
         "customer_key": "Surrogate key. It is renumbered by every load.",
@@ -38,3 +46,25 @@ GLOSSARY = {
         "price": "Unit price in whole currency units, after repair.",
     },
 }
+
+
+def data_catalog(star: Star) -> DataFrame:
+    """Each gold column with its type, meaning, nulls and range, from one scan of each table."""
+
+    def entry(table: str, position: int, column: str, data_type: str) -> str:
+        return f"""
+            struct(
+                '{column}' AS column_name, {position} AS position, '{data_type}' AS data_type,
+                count(*) AS row_count, count(*) - count({column}) AS null_count,
+                string(min({column})) AS min_value, string(max({column})) AS max_value,
+                {sql_text(GLOSSARY[table][column])} AS description
+            )
+        """
+
+    def entries(table: str) -> DataFrame:
+        rows = getattr(star, table)
+        columns = (entry(table, place, *column) for place, column in enumerate(rows.dtypes, 1))
+        summary = rows.selectExpr(f"array({', '.join(columns)}) AS entries")
+        return labelled(summary.selectExpr("inline(entries)"), table_name=table)
+
+    return stack(map(entries, GLOSSARY))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from smeltery.plans.silver import LOAD_TIME
 from smeltery.sources.feeds import FEEDS, Layer
 from smeltery.sources.files import Files
 from smeltery.sources.scratch import scratch_path
-from smeltery.warehouse.tables import StoredTable, drop_name
+from smeltery.warehouse.catalog import drop_names
+from smeltery.warehouse.tables import StoredTable
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -31,14 +33,15 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        if not re.fullmatch(r"[a-z0-9_]*", prefix) or re.search(r"['\\]", root):
-            raise ValueError(f"Cannot use {prefix!r} and {root!r} in catalog statements")
+        if not re.fullmatch(r"[a-z0-9_]*", prefix) or re.search(r"['\\*?{\[]", root):
+            raise ValueError(f"Cannot use {prefix!r} and {root!r} in catalog statements and globs")
         self.spark, self.prefix = spark, prefix
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
         self._generation = max(map(int, self._files.names(f"{self.root}/generations")), default=0)
         self._tables: dict[tuple[str, str], StoredTable] = {}
         self._claimed: set[str] = set()
+        self._opening = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -66,12 +69,11 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> StoredTable:
         """A table of the warehouse. It need not exist yet."""
-        if (layer, name) not in self._tables:
-            path = f"{self.folder}/{layer}/{name}"
-            table = StoredTable(self.spark, f"{self.namespace(layer)}.{name}", path)
-            table.register()
-            self._tables[layer, name] = table
-        return self._tables[layer, name]
+        with self._opening:
+            if (layer, name) not in self._tables:
+                full_name, path = f"{self.namespace(layer)}.{name}", f"{self.folder}/{layer}/{name}"
+                self._tables[layer, name] = StoredTable(self.spark, full_name, path)
+            return self._tables[layer, name]
 
     def stored_tables(self) -> list[StoredTable]:
         """Open every table of the warehouse, which also makes them all reachable in SQL."""
@@ -95,8 +97,8 @@ class Warehouse:
         """Create whichever of the three layers and their twelve tables are missing."""
         self.namespace(GOLD)
         for feed in FEEDS:
-            schemas = {BRONZE: feed.bronze_schema, SILVER: f"{feed.silver_schema}, {LOAD_TIME} timestamp"}
-            for layer, schema in schemas.items():
+            silver_schema = f"{feed.silver_schema}, {LOAD_TIME} timestamp"
+            for layer, schema in ((BRONZE, feed.bronze_schema), (SILVER, silver_schema)):
                 table = self.table(layer, feed.name)
                 if not table.exists:
                     table.declare(schema)
@@ -111,9 +113,12 @@ class Warehouse:
             raise PermissionError(f"Rebuilding drops the warehouse in {self.root}; confirm it")
         catalog = self.spark.catalog
         present = [layer for layer in _ALL_LAYERS if catalog.databaseExists(self.prefix + layer)]
-        for namespace in [self.namespace(layer) for layer in present]:
-            for name in self._names_in(namespace):
-                drop_name(self.spark, f"{namespace}.`{name}`")
+        names = (
+            f"{namespace}.`{name}`"
+            for namespace in map(self.namespace, present)
+            for name in self._names_in(namespace)
+        )
+        drop_names(self.spark, *names)
         self._generation += 1
         self._tables.clear()
         self.create()

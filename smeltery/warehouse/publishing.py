@@ -18,7 +18,7 @@ from smeltery.sources.scratch import materialize
 from smeltery.warehouse.glossary import GLOSSARY
 from smeltery.warehouse.layers import AUDIT, GOLD, SILVER, Warehouse
 from smeltery.warehouse.run_log import Run
-from smeltery.warehouse.tables import StoredTable
+from smeltery.warehouse.tables import Commit, StoredTable
 
 GOLD_CHECKS = "gold_checks"
 
@@ -32,7 +32,7 @@ def publish_views(run: Run) -> None:
     them inside a view would sort them in one task on every read. Loads and merges of silver
     renumber them, so publishing once is enough.
     """
-    run.load(GOLD, {name: partial(_publish_view, run.warehouse, name) for name in GLOSSARY})
+    run.load(GOLD, [{name: partial(_stage_view, run.warehouse, name) for name in GLOSSARY}])
 
 
 def refresh_views(warehouse: Warehouse) -> None:
@@ -43,8 +43,7 @@ def refresh_views(warehouse: Warehouse) -> None:
 
 def is_published(warehouse: Warehouse) -> bool:
     """Whether SQL users of this session find the star schema, as views or as tables."""
-    gold = warehouse.namespace(GOLD)
-    return all(warehouse.spark.catalog.tableExists(f"{gold}.{name}") for name in GLOSSARY)
+    return not _missing_names(warehouse)
 
 
 def has_views(warehouse: Warehouse) -> bool:
@@ -55,22 +54,27 @@ def has_views(warehouse: Warehouse) -> bool:
 def release(warehouse: Warehouse, star: Star) -> DataFrame:
     """Check ``star``, and store it as the gold tables only if every check passes.
 
-    The results of the checks are recorded and returned either way.
+    All three tables are written before any is shown. The results of the checks are recorded and
+    returned either way.
     """
     results = materialize(gold_checks(star))
     record_checks(warehouse, GOLD_CHECKS, results)
     if results.first().released:
-        for name in GLOSSARY:
-            publish_table(warehouse, name, getattr(star, name))
+        commits = [warehouse.table(GOLD, name).stage(getattr(star, name)) for name in GLOSSARY]
+        for commit in commits:
+            commit()
+        for name in _DIMENSIONS:
+            _numbered(warehouse, name).drop()
     return results
 
 
 def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Store ``rows`` under ``name`` in the gold layer, and return them as stored."""
+    """Store ``rows`` under ``name`` in the gold layer, and return them as stored.
+
+    A table that takes the name of a published view holds it until the next load of silver.
+    """
     table = warehouse.table(GOLD, name)
     table.replace(rows)
-    if name in _DIMENSIONS:
-        _numbered(warehouse, name).drop()
     return table.read()
 
 
@@ -88,8 +92,8 @@ def published_star(warehouse: Warehouse) -> Star:
 def attach(warehouse: Warehouse) -> None:
     """Make all tables and views reachable in SQL, in a session whose catalog does not know them."""
     warehouse.stored_tables()
-    if has_views(warehouse) and not is_published(warehouse):
-        for name in GLOSSARY:
+    if has_views(warehouse):
+        for name in _missing_names(warehouse):
             _create_view(warehouse, name)
 
 
@@ -108,11 +112,22 @@ def _numbered(warehouse: Warehouse, dimension: str) -> StoredTable:
     return warehouse.table(SILVER, f"{dimension}__numbered")
 
 
-def _publish_view(warehouse: Warehouse, name: str) -> None:
-    if name in _DIMENSIONS:
-        _numbered(warehouse, name).replace(_DIMENSIONS[name](warehouse.silver()))
-    warehouse.table(GOLD, name).drop()
-    _create_view(warehouse, name)
+def _missing_names(warehouse: Warehouse) -> list[str]:
+    gold, catalog = warehouse.namespace(GOLD), warehouse.spark.catalog
+    return [name for name in GLOSSARY if not catalog.tableExists(f"{gold}.{name}")]
+
+
+def _stage_view(warehouse: Warehouse, name: str) -> Commit:
+    build = _DIMENSIONS.get(name)
+    commit_rows = _numbered(warehouse, name).stage(build(warehouse.silver())) if build else None
+
+    def commit() -> None:
+        if commit_rows:
+            commit_rows()
+        warehouse.table(GOLD, name).drop()
+        _create_view(warehouse, name)
+
+    return commit
 
 
 def _create_view(warehouse: Warehouse, name: str) -> None:

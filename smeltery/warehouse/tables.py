@@ -1,30 +1,35 @@
 """Parquet tables whose changes become visible whole or not at all.
 
-Overwriting a Parquet table in place loses its rows when the write fails. Here every change is
-written to a new folder. Only then does a small version file name the folders that make up the
-table, and the catalog is pointed at them. Nothing is deleted, so running readers are never hurt.
+Overwriting a Parquet table in place loses its rows when the write fails. So every load is staged:
+Spark writes it to a new folder, ``load_id=<n>``. Only then does a small version file list the
+folders that now make up the table, and the catalog is pointed at them. Nothing is deleted, so
+running readers are never hurt.
 """
 
 from __future__ import annotations
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.sources.files import Files
+from smeltery.warehouse import catalog
+
+# Makes a staged load visible.
+Commit = Callable[[], None]
 
 # A boolean column for ``merge``: such a row only removes the stored rows of its key.
 REMOVED = "_removed"
 
-# Merged changes are folded into one folder once they outweigh it, but never for just a few.
-MIN_FOLDERS_TO_COMPACT = 8
-MAX_FOLDERS_TO_MERGE = 256
+# Later loads are folded into the first once they outweigh it, but never for just a few.
+MIN_LOADS_TO_COMPACT = 8
+MAX_LOADS = 1_000
 
-# A merged table shows the rows that no later folder supersedes.
+# A merged table shows the rows that no later load supersedes.
 _RECONCILED = """
     SELECT {columns}
     FROM {loads} AS stored
@@ -36,9 +41,14 @@ _RECONCILED = """
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table, and the kind of change (``mode``) that led to it."""
+    """One state of a table.
+
+    ``mode`` is the kind of change that led to it, and ``key`` the columns that a merge goes by.
+    ``layout`` is the number of the version in which the mode or the columns last changed.
+    """
 
     number: int = 0
+    layout: int = 0
     mode: str = "drop"
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
@@ -57,10 +67,11 @@ class StoredTable:
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark, self.name, self.path = spark, name, path
         self._files = Files(spark, path)
-        self._registered: set[str] = set()
-        history = self._files.names(f"{path}/_versions")
-        latest = self._files.read_text(f"{path}/_versions/{history[-1]}") if history else "{}"
-        self.version = Version(**json.loads(latest))
+        latest = self._files.last_name(f"{path}/_versions")
+        text = self._files.read_text(f"{path}/_versions/{latest}") if latest else "{}"
+        self.version = Version(**json.loads(text))
+        if self.exists:
+            self._register(self.version.folders)
 
     @property
     def exists(self) -> bool:
@@ -95,25 +106,32 @@ class StoredTable:
         self._files.make_folder(f"{self.path}/{folder}")
         self._commit("replace", self._scan([folder], schema), [folder])
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Replace all rows. If the write fails, readers keep the earlier ones."""
-        self._commit("replace", rows, [self._write(rows)], batch=batch)
+    def stage(self, rows: DataFrame, batch: int | None = None) -> Commit:
+        """Write ``rows`` out of sight. Calling the result lets them replace the stored ones."""
+        return partial(self._commit, "replace", rows, [self._write(rows)], batch=batch)
 
-    def replace_sifting(self, rows: DataFrame, keep: str, columns: Sequence[str]) -> DataFrame:
-        """Replace the table by ``columns`` of the rows that satisfy ``keep``; return the others.
+    def stage_sifted(
+        self, rows: DataFrame, keep: str, columns: Sequence[str]
+    ) -> tuple[Commit, DataFrame]:
+        """:meth:`stage` ``columns`` of the rows that satisfy ``keep``, and also return the others.
 
-        ``rows`` is computed once for both results.
+        ``rows`` is computed once for both.
         """
         folder = self._write(rows.selectExpr("*", f"({keep}) IS TRUE AS kept"), "kept")
         kept, left_out = f"{folder}/kept=true", f"{folder}/kept=false"
         for part in (kept, left_out):
             self._files.make_folder(f"{self.path}/{part}")
-        self._commit("replace", rows.selectExpr(*columns), [kept])
-        return self._scan([left_out], _ddl(dict(rows.dtypes)))
+        commit = partial(self._commit, "replace", rows.selectExpr(*columns), [kept])
+        return commit, self._scan([left_out], _ddl(dict(rows.dtypes)))
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Replace all rows. If the write fails, readers keep the earlier ones."""
+        commit = self.stage(rows, batch)
+        commit()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. In SQL, the column ``load_id`` tells the appends apart."""
-        if self.version.mode == "merge":
+        """Add rows."""
+        if self.version.mode == "merge" or self._is_fragmented():
             self.compact()
         self._commit("append", rows, [*self.version.folders, self._write(rows)], batch=batch)
 
@@ -126,48 +144,25 @@ class StoredTable:
             live = rows.where(f"{REMOVED} IS NOT TRUE") if REMOVED in rows.columns else rows
             self.replace(live, batch)
             return
-        if self._should_compact_for(list(key)):
+        if not self._can_merge_by(key) or self._is_fragmented():
             self.compact()
         self._commit("merge", rows, [*self.version.folders, self._write(rows)], key, batch)
 
     def compact(self) -> None:
-        """Rewrite the table as a single folder with the same rows."""
+        """Rewrite the table as a single load with the same rows."""
         self.replace(self.read(hidden=True), self.version.batch)
 
     def drop(self) -> None:
         """Take the table out of the warehouse. Its files stay."""
         if self.exists:
             self._record(Version(self.version.number + 1))
-            self._unregister()
+            catalog.drop_names(self.spark, self.name, f"{self.name}__loads")
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. They can go once no job uses them."""
-        used = {folder.split("/")[0] for folder in self.version.folders} | {"_versions"}
+        used = {_load_of(folder) for folder in self.version.folders} | {"_versions"}
         return [f"{self.path}/{name}" for name in self._files.names(self.path) if name not in used]
 
-    def register(self) -> None:
-        """Point the table's name in the catalog at the current version."""
-        version, visible = self.version, self._columns(hidden=False)
-        new = [folder for folder in version.folders if folder not in self._registered]
-        if not new:
-            return
-        if version.mode == "replace":
-            location = f"LOCATION '{self.path}/{new[0]}'"
-            if self.spark.catalog.tableExists(self.name):
-                self.spark.sql(f"ALTER TABLE {self.name} SET {location}")
-            else:
-                self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(visible)}) USING parquet {location}")
-        elif version.mode == "append":
-            self._add_partitions(self.name, visible, new)
-        else:
-            loads = f"{self.name}__loads"
-            self._add_partitions(loads, {**version.columns, REMOVED: "boolean"}, new)
-            if not self._registered:
-                changes = f"{loads} WHERE load_id > {_load_id(version.folders[0])}"
-                query = self._reconciled(visible, loads, changes)
-                self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
-        self._registered.update(new)
-
     def _columns(self, hidden: bool) -> dict[str, str]:
         columns = self.version.columns.items()
         return {name: data_type for name, data_type in columns if hidden or name[0] != "_"}
@@ -187,18 +182,24 @@ class StoredTable:
             removed=REMOVED,
         )
 
-    def _should_compact_for(self, key: list[str]) -> bool:
-        base, *changes = self.version.folders
-        if "/" in base or (changes and key != self.version.key):
+    def _can_merge_by(self, key: Sequence[str]) -> bool:
+        """Whether the stored loads would still give the same rows when reconciled by ``key``."""
+        first, *later = self.version.folders
+        return first == _load_of(first) and (not later or list(key) == self.version.key)
+
+    def _is_fragmented(self) -> bool:
+        folders = self.version.folders
+        if len(folders) >= MAX_LOADS:
             return True
-        if len(changes) < MIN_FOLDERS_TO_COMPACT:
+        # Sizing lists every folder, so it is done only now and then.
+        if not folders or len(folders) % MIN_LOADS_TO_COMPACT:
             return False
-        base_size, *sizes = (self._files.size(f"{self.path}/{name}") for name in (base, *changes))
-        return sum(sizes) > base_size or len(changes) >= MAX_FOLDERS_TO_MERGE
+        first, *later = (self._files.size(f"{self.path}/{folder}") for folder in folders)
+        return sum(later) > first
 
     def _new_folder(self) -> str:
-        last = max(map(_load_id, self.version.folders), default=0)
-        return f"load_id={max(last + 1, time.time_ns() // 1000)}"
+        used = (int(_load_of(folder).removeprefix("load_id=")) for folder in self.version.folders)
+        return f"load_id={max(max(used, default=0) + 1, time.time_ns() // 1000)}"
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = self._new_folder()
@@ -213,46 +214,50 @@ class StoredTable:
         key: Sequence[str] = (),
         batch: int | None = None,
     ) -> None:
-        previous = self.version
+        previous, number = self.version, self.version.number + 1
         columns = {name: data_type for name, data_type in rows.dtypes if name != REMOVED}
-        self._record(Version(previous.number + 1, mode, columns, folders, list(key), batch))
-        if (mode, columns) != (previous.mode, previous.columns):
-            self._unregister()
-        self.register()
+        layout = previous.layout if (mode, columns) == (previous.mode, previous.columns) else number
+        self._record(Version(number, layout, mode, columns, folders, list(key), batch))
+        self._register(folders[-1:])
 
     def _record(self, version: Version) -> None:
         text = json.dumps(asdict(version))
         self._files.create_text(f"{self.path}/_versions", f"{version.number:010d}.json", text)
         self.version = version
 
-    def _unregister(self) -> None:
-        drop_name(self.spark, self.name)
-        drop_name(self.spark, f"{self.name}__loads")
-        self._registered.clear()
-
-    def _add_partitions(self, name: str, columns: dict[str, str], folders: list[str]) -> None:
-        if not self._registered:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(columns)}, load_id bigint) "
-                f"USING parquet PARTITIONED BY (load_id) LOCATION '{self.path}'"
-            )
-        partitions = (
-            f"PARTITION (load_id = {_load_id(folder)}) LOCATION '{self.path}/{folder}'"
-            for folder in folders
-        )
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+    def _register(self, new_folders: Sequence[str]) -> None:
+        """Bring the catalog up to date: a plain table, a partitioned one, or a view over one."""
+        spark, version, loads = self.spark, self.version, f"{self.name}__loads"
+        visible, comment = self._columns(hidden=False), f"Layout {version.layout} of {self.path}"
+        registered = catalog.comment_of(spark, self.name)
+        is_new = registered != comment
+        if is_new and (registered is not None or version.mode == "merge"):
+            catalog.drop_names(spark, self.name, loads)
 
+        if version.mode == "replace":
+            folder = f"{self.path}/{version.folders[0]}"
+            if is_new:
+                catalog.create_table(spark, self.name, _ddl(visible), folder, comment)
+            else:
+                catalog.move_table(spark, self.name, folder)
+            return
 
-def drop_name(spark: SparkSession, name: str) -> None:
-    """Drop the table or view ``name`` from the catalog, if there is one."""
-    if spark.catalog.tableExists(name):
-        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} {name}")
+        is_merged = version.mode == "merge"
+        name = loads if is_merged else self.name
+        if is_new:
+            columns = {**version.columns, REMOVED: "boolean"} if is_merged else visible
+            catalog.create_table(spark, name, _ddl(columns), self.path, comment, "load_id bigint")
+        folders = version.folders if is_new else new_folders
+        catalog.add_partitions(spark, name, {_load_of(f): f"{self.path}/{f}" for f in folders})
+        if is_new and is_merged:
+            query = self._reconciled(visible, loads, f"{loads} WHERE NOT {version.folders[0]}")
+            spark.sql(f"CREATE VIEW {self.name} COMMENT '{comment}' AS {query}")
 
 
 def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-def _load_id(folder: str) -> int:
-    return int(folder.split("/")[0].removeprefix("load_id="))
+def _load_of(folder: str) -> str:
+    """The ``load_id=<n>`` that ``folder`` is or lies in. In SQL it names the load's partition."""
+    return folder.split("/")[0]

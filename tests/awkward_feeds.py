@@ -13,12 +13,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from smeltery.sources.extracts import LINE_ARCHIVE
-from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, FEEDS, LOCATIONS, PRODUCTS, SALES, Feed
+from smeltery.sources.feeds import (
+    CATEGORIES,
+    CUSTOMERS,
+    EXTRAS,
+    FEEDS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    Feed,
+)
 
 BAD_INTEGERS = [None, "", " ", "x", "1.0", "\t3", "3\n", "٣", "1e1", "--1", "9223372036854775808"]
 IDS = [*map(str, range(1, 25)), *map(str, range(1, 25)), " 7", "07 ", "+7", "-2", "4000000000"]
 NUMBERS = [*(f"K{number}" for number in range(1, 30)), "k1", "K2 ", " K3", "", " ", "Ké", "KÉ"]
-NAMES = ["Ann", "Ann", "Anna", " Ann ", "ANNE", "Änn", "Bo", "Bob\t", "", " ", None, "𝒜nn", "Ｚ" * 51]
+NAMES = [
+    *["Ann", "Ann", "Anna", " Ann ", "ANNE", "Änn", "Bo", "Bob\t"],
+    *["", " ", None, "𝒜nn", "Ｚ" * 51],
+]
 ISO_DATES = [
     *["2022-01-01", "2023-03-01", "2024-02-29", "2024-09-30"] * 3,
     *[" 2023-03-01 ", "2023-02-29", "2023-3-1", "0000-01-01", "1500-03-01", "9999-12-31", "", None],
@@ -97,15 +109,25 @@ def tables(seed: int, null_keys: bool = False) -> dict[str, pa.Table]:
     return {**extracts, **deltas, LINE_ARCHIVE: _lines(draw, extracts)}
 
 
-def write(folder: Path, contents: dict[str, pa.Table]) -> None:
-    """Store tables as a source folder."""
+def write(folder: Path, contents: dict[str, pa.Table]) -> str:
+    """Store tables as a source folder with one file each, and return its path."""
     for name, table in contents.items():
         pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_part(folder: Path, contents: dict[str, pa.Table], part: int, of: int) -> str:
+    """Add one of several equal shares of each table to a source folder, and return its path."""
+    for name, table in contents.items():
+        (folder / f"{name}.parquet").mkdir(exist_ok=True)
+        share = table.take(pa.array(range(part, len(table), of), pa.int64()))
+        pq.write_table(share, folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)
 
 
 def _feed(draw: random.Random, feed: Feed, size: int, pools: dict[str, list]) -> pa.Table:
-    columns = {name: pa.array(draw.choices(pools[name], k=size), pa.string()) for name in feed.columns}
-    return _with_copies(draw, pa.table(columns))
+    columns = [pa.array(draw.choices(pools[name], k=size), pa.string()) for name in feed.columns]
+    return _with_copies(draw, pa.table(columns, names=feed.columns))
 
 
 def _with_copies(draw: random.Random, table: pa.Table) -> pa.Table:
@@ -136,15 +158,17 @@ def _lines(draw: random.Random, extracts: dict[str, pa.Table]) -> pa.Table:
         header = ",".join(feed.columns)
         rows = extracts[feed.name].to_pylist()
         body = [",".join(value or "" for value in row.values()).replace("\n", "\r") for row in rows]
-        damage = ["", "  ", "\t", "\r", header, f'"{body[0]}', f"{body[0]},", "cut", f"{body[0]}\r\r"]
+        first = body[0]
+        damage = ["", "  ", "\t", "\r", header, f'"{first}', f"{first},", "cut", f"{first}\r\r"]
+        marked = [f"\N{BYTE ORDER MARK}{header.upper()}", *body[1::3]]
         files = {
             "plain.csv": [header, *body[::3], *damage],
-            "marked & sent=1%.csv": [f"﻿{header.upper()}\r", *(f"{line}\r" for line in body[1::3])],
-            "_headless.csv": [draw.choice(["", body[0], f"{header} "]), *body[2::3]],
-            "damaged.csv": [header, body[0], *["cut"] * draw.choice([10, 11])],
+            "marked & sent=1%.csv": [f"{line}\r" for line in marked],
+            "_headless.csv": [draw.choice(["", first, f"{header} "]), *body[2::3]],
+            "damaged.csv": [header, first, *["cut"] * draw.choice([10, 11])],
             "empty.csv": [header],
         }
         for name, texts in files.items():
-            lines += [(feed.name, name, number, text) for number, text in enumerate(texts, start=1)]
+            lines += [(feed.name, name, *numbered) for numbered in enumerate(texts, start=1)]
     draw.shuffle(lines)
     return pa.table(list(zip(*lines)), names=["feed", "file_name", "line_no", "raw_line"])

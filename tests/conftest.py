@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from smeltery.operators.skew import MIN_BYTES_SETTING
 from smeltery.session import local_session
 from smeltery.warehouse import Warehouse
 from tests import awkward_feeds
@@ -11,12 +12,38 @@ from tests import awkward_feeds
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    catalog_folder = str(tmp_path_factory.mktemp("catalog"))
-    session = local_session(4, settings={"spark.sql.warehouse.dir": catalog_folder})
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.shuffle.partitions": "4",
+        # Test tables are too small to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:+UseParallelGC "
+            "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+        ),
+    }
+    session = local_session(8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session that plans small tables like large ones: salted, shuffled and never broadcast.
+
+    It also differs from the defaults in settings that results must not depend on.
+    """
+    session = spark.newSession()
+    for name, value in {
+        MIN_BYTES_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
@@ -25,6 +52,4 @@ def warehouse(spark):
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """A source folder of small tables in which nearly every row is an edge case."""
-    folder = tmp_path_factory.mktemp("awkward")
-    awkward_feeds.write(folder, awkward_feeds.tables(seed=1))
-    return str(folder)
+    return awkward_feeds.write(tmp_path_factory.mktemp("awkward"), awkward_feeds.tables(seed=1))

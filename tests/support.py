@@ -44,7 +44,9 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable
+) -> None:
     """Compare rows in any order, counting repeats. Floats must agree to twelve digits."""
     wanted = tuples(expected) if isinstance(expected, (DataFrame, pa.Table)) else expected
     found, wanted = _bag(tuples(actual)), _bag(wanted)
@@ -58,8 +60,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_matches_sql(result: DataFrame, source_dir: str, query: str) -> None:
     """Compare column names, column types and rows with those of a DuckDB query."""
     actual, expected = result.toArrow(), in_duckdb(source_dir, query)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    found, wanted = (
+        [(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)
+    )
+    assert found == wanted, f"The columns are {found}, not {wanted}"
     assert_same_rows(actual, expected)
 
 
