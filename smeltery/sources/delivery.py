@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.sources.extracts import read_line_archive
+from smeltery.operators.rows import labelled, stack
+from smeltery.sources.extracts import MICRO_BATCH_BYTES, read_line_archive
 from smeltery.sources.feeds import FEEDS, Feed
 from smeltery.sources.files import Files
 from smeltery.sources.scratch import scratch_path
@@ -28,22 +29,26 @@ def read_delivery(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     with ``erp_loc_a101``, or start with ``loc_a101`` in a folder whose name ends in ``erp``.
     A feed with no such file or folder is an error, so a lost file never empties a table.
     """
-    system, entity = feed.name.split("_", 1)
-    layouts = (f"feed={feed.name}", f"{_any_case(feed.name)}*", f"*{system}/{_any_case(entity)}*")
     files = Files(spark, folder)
-    found = [f"{folder}/{layout}" for layout in layouts if files.matches(f"{folder}/{layout}")]
+    patterns = (f"{folder}/{name}" for name in (f"feed={feed.name}", *_file_names(feed)))
+    found = [pattern for pattern in patterns if files.matches(pattern)]
     if not found:
         raise FileNotFoundError(f"{folder} holds no files of the feed {feed.name}")
+    return _as_lines(spark.read.text(found, lineSep="\n"), feed)
 
-    text = spark.read.text(found, lineSep="\n")
-    file_name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
-    lines = text.selectExpr(
-        f"string({file_name}) AS file_name",
-        "value AS raw_line",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split_id",
-        "_metadata.file_block_start = 0 AS opens_file",
-    )
-    return _mark_headers(lines).selectExpr(f"'{feed.name}' AS feed", "*")
+
+def watch_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the lines of all feeds, from files that are named after them as they arrive.
+
+    A file must be complete when it appears in ``folder``.
+    """
+
+    def watch(feed: Feed) -> DataFrame:
+        reader = spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        pattern = f"{folder}/{{{','.join(_file_names(feed))}}}"
+        return _as_lines(reader.text(pattern, lineSep="\n"), feed)
+
+    return stack(map(watch, FEEDS))
 
 
 def write_delivery(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -79,6 +84,22 @@ def unpack_archive(spark: SparkSession, source_dir: str) -> str:
     return folder
 
 
+def _file_names(feed: Feed) -> tuple[str, str]:
+    system, entity = feed.name.split("_", 1)
+    return f"{_any_case(feed.name)}*", f"*{system}/{_any_case(entity)}*"
+
+
+def _as_lines(text: DataFrame, feed: Feed) -> DataFrame:
+    file_name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
+    lines = text.selectExpr(
+        f"string({file_name}) AS file_name",
+        "value AS raw_line",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split_id",
+        "_metadata.file_block_start = 0 AS opens_file",
+    )
+    return labelled(_mark_headers(lines), feed=feed.name)
+
+
 def _mark_headers(lines: DataFrame) -> DataFrame:
     """Flag the first line of each file while the files are scanned.
 

@@ -86,11 +86,15 @@ def match_early_sales(
             arrivals.append(customers, batch)
 
         overdue = deadline < events.selectExpr("max(received_at)").scalar()
-        undecided = [lacking_keys(events.where("is_sale"), known)]
+        early = lacking_keys(events.where("is_sale"), known)
+        undecided = [early]
         if matches.exists:
             stored = matches.read()
-            undecided.append(having_keys(stored, customers.select("customer_id")))
-            undecided.append(stored.where("status = 'waiting'").where(overdue))
+            undecided = [
+                lacking_keys(early, stored.select("change_id")),
+                having_keys(stored, customers.select("customer_id")),
+                stored.where("status = 'waiting'").where(overdue),
+            ]
         sales = stack(rows.select(*sale) for rows in undecided).distinct()
         status = (
             F.when(F.expr("arrived_at <= received_at"), "known")

@@ -53,3 +53,10 @@ def warehouse(spark):
 def awkward(tmp_path_factory):
     """A source folder of small tables in which nearly every row is an edge case."""
     return awkward_feeds.write(tmp_path_factory.mktemp("awkward"), awkward_feeds.tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A source folder whose tables have no rows."""
+    tables = {name: table.slice(0, 0) for name, table in awkward_feeds.tables(seed=1).items()}
+    return awkward_feeds.write(tmp_path_factory.mktemp("empty"), tables)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,9 +12,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.jobs.specifications import specification
 from smeltery.sources.extracts import LINE_ARCHIVE
-from smeltery.sources.feeds import FEEDS
+from smeltery.sources.feeds import CUSTOMERS, FEEDS, Feed
+from smeltery.warehouse import Warehouse
 
 SOURCE_TABLES = [
     *(feed.name for feed in FEEDS),
@@ -38,6 +42,25 @@ def in_duckdb(source_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+def layer_sizes(source_dir: str, *, landed: bool) -> dict[str, dict[str, int]]:
+    """The rows per layer and table after a load of the archived files, or of the extracts."""
+
+    def count(feed: Feed, aggregate: str) -> int:
+        rows = feed.name
+        if landed:
+            rows = f"(FROM ({specification('load_bronze')}) WHERE feed = '{feed.name}')"
+        return tuples(in_duckdb(source_dir, f"SELECT {aggregate} FROM {rows}"))[0][0]
+
+    bronze = {feed.name: count(feed, "count(*)") for feed in FEEDS}
+    customers = count(CUSTOMERS, f"count(DISTINCT {as_id('field_1' if landed else 'cst_id')})")
+    return {"bronze": bronze, "silver": {**bronze, CUSTOMERS.name: customers}}
+
+
+def as_id(text: str) -> str:
+    """DuckDB SQL for the id that a text column holds; null if it is unreadable."""
+    return f"TRY_CAST(regexp_extract({text}, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT)"
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result as plain tuples, in its order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -67,6 +90,23 @@ def assert_matches_sql(result: DataFrame, source_dir: str, query: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def assert_balanced(rows: DataFrame, largest_share: float) -> None:
+    """No task of the last stage may produce more than ``largest_share`` of the rows."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= largest_share * sum(sizes), f"Tasks produced {sorted(sizes)} rows"
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more partition, whose task raises while the others write their files."""
+    faults = (f"CAST(raise_error('made-up fault') AS {data_type})" for _, data_type in rows.dtypes)
+    return rows.union(rows.sparkSession.range(1, numPartitions=1).selectExpr(*faults))
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a later application finds it: the same folder, unknown to the catalog."""
+    return Warehouse(warehouse.spark, warehouse.root, f"later_{uuid.uuid4().hex[:8]}_")
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after running ``rows``, when adaptive execution has had its say."""
     rows.collect()

@@ -15,18 +15,17 @@ CONCURRENT_JOBS = 6
 
 
 @pytest.fixture(scope="module")
-def cases(spark, as_if_large, awkward, tmp_path_factory):
+def cases(spark, as_if_large, awkward, empty, tmp_path_factory):
     """The session and the source folder of each case."""
     tables = awkward_feeds.tables(seed=2, null_keys=True)
     in_parts = tmp_path_factory.mktemp("in_parts")
     for part in range(2):
         awkward_feeds.write_part(in_parts, tables, part, of=2)
-    no_rows = {name: table.slice(0, 0) for name, table in tables.items()}
     return {
         "generated": (spark, generated("sf0.001")),
         "awkward": (spark, awkward),
         "as_if_large": (as_if_large, str(in_parts)),
-        "empty": (spark, awkward_feeds.write(tmp_path_factory.mktemp("empty"), no_rows)),
+        "empty": (spark, empty),
     }
 
 

@@ -8,14 +8,16 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
 from smeltery.jobs import models as jobs
 from smeltery.jobs.specifications import specification
 from smeltery.models import customers, forecast, products
 from smeltery.models.periods import DEFAULT_HOLDOUT, Holdout
-from smeltery.plans.silver import DEFAULT_AS_OF
+from smeltery.plans.silver import DEFAULT_AS_OF, cleanse
+from smeltery.session import small_frame
+from smeltery.sources.extracts import read_extracts
+from smeltery.sources.feeds import SALES
 from tests.support import assert_same_rows, generated, in_duckdb
 
 CUTOFF, LAST_DAY = pd.Timestamp(DEFAULT_HOLDOUT.cutoff), pd.Timestamp(DEFAULT_HOLDOUT.last_day)
@@ -27,20 +29,8 @@ def source():
 
 
 @pytest.fixture(scope="module")
-def flat_table(source):
-    return in_duckdb(source, specification("sales_flat_table"))
-
-
-@pytest.fixture(scope="module")
-def flat(spark, flat_table, tmp_path_factory):
-    path = tmp_path_factory.mktemp("flat") / "flat.parquet"
-    pq.write_table(flat_table, path)
-    return spark.read.parquet(str(path))
-
-
-@pytest.fixture(scope="module")
-def sales(flat_table):
-    return flat_table.to_pandas(date_as_object=False)
+def sales(source):
+    return in_duckdb(source, specification("sales_flat_table")).to_pandas(date_as_object=False)
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -80,7 +70,7 @@ def test_segments_are_converged_and_tighter_than_spending_quartiles(spark, sourc
 
 
 def test_repeat_purchase_beats_recency_and_a_constant(spark, source, sales):
-    result = jobs.repeat_purchase_model(spark, source).toPandas().set_index("customer_id").sort_index()
+    result = jobs.repeat_purchase_model(spark, source).toPandas().sort_values("customer_id")
 
     last_order = sales[sales.order_date <= CUTOFF].groupby("customer_id").order_date.max()
     returned = sales[(sales.order_date > CUTOFF) & (sales.order_date <= LAST_DAY)].customer_id
@@ -89,7 +79,8 @@ def test_repeat_purchase_beats_recency_and_a_constant(spark, source, sales):
 
     outcomes = result.ordered_again
     assert result.probability.between(0, 1).all()
-    assert area_under_roc(result.probability, outcomes) > area_under_roc(-result.recency_days, outcomes)
+    by_recency = area_under_roc(-result.recency_days, outcomes)
+    assert area_under_roc(result.probability, outcomes) > by_recency
     assert ((result.probability - outcomes) ** 2).mean() < outcomes.var(ddof=0)
 
 
@@ -148,7 +139,7 @@ def test_recommendations_beat_the_best_sellers(spark, source, sales):
 def test_recommendations_equal_scoring_every_product(spark):
     draw = random.Random(3)
     category = {f"P{number:02d}": draw.choice(["a", "b", "", None]) for number in range(30)}
-    history = {(customer, draw.choice(list(category))) for customer in draw.choices(range(25), k=150)}
+    history = {(buyer, draw.choice(list(category))) for buyer in draw.choices(range(25), k=150)}
     history |= {(98, product) for product in category}
     history |= {(99, product) for product in list(category)[2:]}
     buyers = Counter(product for _, product in history)
@@ -164,7 +155,7 @@ def test_recommendations_equal_scoring_every_product(spark):
         return sorted(new, key=lambda product: (-score(product), product))[:5]
 
     rows = [(customer, product, category[product]) for customer, product in history]
-    frame = spark.createDataFrame(rows, "customer_id bigint, product_number string, category string")
+    frame = small_frame(spark, rows, "customer_id bigint, product_number string, category string")
     expected = [
         (customer, rank, product)
         for customer in {customer for customer, _ in history}
@@ -181,20 +172,40 @@ def test_recommendations_equal_scoring_every_product(spark):
         (products.tested_recommendations, "bought_later"),
     ],
 )
-def test_held_out_months_do_not_change_predictions(flat, model, truth):
-    history_only = flat.where(flat.order_date <= DEFAULT_HOLDOUT.cutoff)
+def test_held_out_months_do_not_change_predictions(spark, source, model, truth):
+    silver = cleanse(read_extracts(spark, source))
+    earlier = silver[SALES].where(f"sls_order_dt <= DATE '{DEFAULT_HOLDOUT.cutoff}'")
     assert_same_rows(
-        model(flat, DEFAULT_HOLDOUT).drop(truth), model(history_only, DEFAULT_HOLDOUT).drop(truth)
+        model(silver, DEFAULT_HOLDOUT).drop(truth),
+        model(silver.replacing(SALES, earlier), DEFAULT_HOLDOUT).drop(truth),
     )
 
 
+@pytest.mark.parametrize(
+    ("job", "prediction"),
+    [
+        (jobs.customer_segments, "segment"),
+        (jobs.repeat_purchase_model, "probability"),
+        (jobs.category_sales_forecast, "forecast_amount"),
+        (jobs.product_line_imputation, "predicted_line"),
+        (jobs.product_recommendations, "product_number"),
+    ],
+)
+def test_models_cope_with_awkward_and_empty_tables(spark, awkward, empty, job, prediction):
+    predictions = job(spark, awkward).toPandas()[prediction]
+    assert len(predictions) > 0 and predictions.notna().all()
+    assert job(spark, empty).isEmpty()
+
+
 def test_held_out_lines_are_not_learned(spark):
-    rows = [(key, f"P{key}", "Tent", "AA_BB", "Road" if key % 5 else "Touring") for key in range(1, 11)]
+    rows = [
+        (key, f"P{key}", "Tent", "AA_BB", "Road" if key % 5 else "Touring") for key in range(1, 11)
+    ]
     schema = (
         "product_key bigint, product_number string, product_name string, category_id string, "
         "product_line string"
     )
-    dimension = spark.createDataFrame([*rows, (11, None, None, None, "n/a")], schema)
+    dimension = small_frame(spark, [*rows, (11, None, None, None, "n/a")], schema)
     predicted = products.impute_product_lines(dimension).select("product_key", "predicted_line")
     assert_same_rows(predicted, [(5, "Road"), (10, "Road"), (11, "Road")])
 
