@@ -1,7 +1,7 @@
 """Strict readers for numbers and dates held as text. Unreadable text gives null.
 
 Spark's own casts are too generous for a warehouse: they skip tabs and take ``2024-1`` for a date.
-A pattern therefore vets the text. Patterns are slow, so the usual case goes without: text whose
+The text is therefore vetted first. Patterns are slow, so the usual integer goes without: text whose
 value has as many digits as the text has bytes can hold nothing but those digits.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
-_DIGIT_DATE = r"\A(?!0000)[0-9]{8} *\z"
 
 _POWERS_OF_TEN = f"array({', '.join(str(10**exponent) for exponent in range(10))})"
 
@@ -34,12 +33,10 @@ def iso_date(text: str) -> Column:
 
 def digit_date(text: str) -> Column:
     """A real date written ``yyyyMMdd``; trailing spaces are allowed."""
-    number = f"try_cast({text} AS int)"
-    all_digits = f"{number} >= 10000000 AND octet_length({text}) = 8"
-    # Arithmetic is several times faster than parsing with a format.
-    year_month_day = f"{number} DIV 10000, {number} DIV 100 % 100, {number} % 100"
-    day = f"date(try_make_timestamp_ntz({year_month_day}, 0, 0, 0))"
-    return F.expr(f"IF({all_digits} OR {text} RLIKE r'{_DIGIT_DATE}', {day}, NULL)")
+    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    # The cast vets the first seven characters, but would overlook anything after a one-digit day.
+    ends_well = f"octet_length(rtrim({text})) = 8 AND contains('0123456789', substr({text}, 8, 1))"
+    return F.expr(f"IF({ends_well} AND {text} >= '0001', try_cast({dashed} AS date), NULL)")
 
 
 def evaluated_once(value: Column) -> Column:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import to_bigint
 from smeltery.incremental.batches import Deliveries
-from smeltery.operators.joins import lacking_keys, lookup
+from smeltery.operators.joins import lookup, new_to
 from smeltery.operators.numbering import number_rows
-from smeltery.operators.skew import hot_keys
 from smeltery.sources.feeds import SALES
 from smeltery.sources.scratch import materialize
 from smeltery.warehouse import GOLD, StoredTable, Warehouse
@@ -52,14 +51,14 @@ def link_late_customers(
     table = warehouse.table(GOLD, KEYED_SALES)
     if not table.exists:
         first_keys = keys.where("resolved_batch IS NULL")
-        table.replace(lookup(sales, first_keys, customer, hot=hot_keys(sales, *customer)))
+        table.replace(lookup(sales, first_keys, customer, hot_in=sales))
 
     if pending := deliveries.pending(table):
         orphans = materialize(table.read().where("customer_key IS NULL").selectExpr(*SALES.columns))
-        hot = hot_keys(orphans, *customer)
         for batch in pending:
             arrived = keys.where(f"resolved_batch = {batch}")
-            table.merge(lookup(orphans, arrived, customer, how="inner", hot=hot), customer, batch)
+            resolved = lookup(orphans, arrived, customer, how="inner", hot_in=orphans)
+            table.merge(resolved, customer, batch)
     return table
 
 
@@ -71,5 +70,5 @@ def _new_keys(keys: StoredTable, raw: DataFrame) -> DataFrame:
         .where("customer_id IS NOT NULL")
     )
     if keys.exists:
-        ids = lacking_keys(ids, keys.read().select("customer_id"))
+        ids = new_to(keys.read(), ids, "customer_id")
     return number_rows(ids, ["batch_no", "customer_id"], "customer_key", keys.row_count() + 1)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from smeltery.functions import month_of, total
 from smeltery.incremental.merges import SALES_KEY, merge_sales
-from smeltery.operators.joins import having_keys
 from smeltery.sources.feeds import SALES
+from smeltery.sources.scratch import materialized
 from smeltery.warehouse import GOLD, SILVER, StoredTable, Warehouse
 from smeltery.warehouse.tables import REMOVED
 
@@ -32,14 +32,20 @@ def add_to_totals(
     if totals.has_batch(batch):
         return
     measures = [name for name in added.columns if name not in key]
-    parts = added.selectExpr(*key, *measures, "1 AS touched")
+    changes = added.selectExpr(*key, *measures)
     if taken_back is not None:
         negated = (f"-bigint({name})" for name in measures)
-        parts = parts.union(taken_back.selectExpr(*key, *negated, "1"))
-    if totals.exists:
-        parts = parts.union(totals.read().selectExpr(*key, *measures, "0"))
-    changed = _summed(parts, key).where("touched > 0")
-    totals.merge(changed.selectExpr(*key, *measures, f"{measures[0]} = 0 AS {REMOVED}"), key, batch)
+        changes = changes.union(taken_back.selectExpr(*key, *negated))
+
+    def store(parts: DataFrame) -> None:
+        groups = _summed(parts, key).selectExpr("*", f"{measures[0]} = 0 AS {REMOVED}")
+        totals.merge(groups, key, batch)
+
+    if not totals.exists:
+        store(changes)
+        return
+    with materialized(_summed(changes, key)) as net:
+        store(net.unionByName(totals.read(having=net.select(*key))))
 
 
 def refresh_monthly_sales(warehouse: Warehouse, delta: DataFrame) -> StoredTable:
@@ -53,7 +59,7 @@ def refresh_monthly_sales(warehouse: Warehouse, delta: DataFrame) -> StoredTable
     key = ["order_month", "product_number"]
 
     def apply(batch: int, arriving: DataFrame) -> None:
-        replaced = having_keys(lines.read(), arriving.select(*SALES_KEY))
+        replaced = lines.read(having=arriving.select(*SALES_KEY))
         add_to_totals(totals, key, batch, _monthly_measures(arriving), _monthly_measures(replaced))
 
     merged = lines.version.batch

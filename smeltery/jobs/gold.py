@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans import gold, history
+from smeltery.plans.conformed import conformed_star
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse, cleanse_customers, cleanse_extras
 from smeltery.sources.delivery import unpack_archive
 from smeltery.sources.extracts import read_extracts, read_extracts_with_deltas
@@ -73,6 +74,15 @@ def gold_quality_gate(
     return publishing.release(warehouse or Warehouse.scratch(spark), star)
 
 
+def fact_sales_conformed(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Release a star schema without orphans or double counting, and return its fact."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publishing.release(warehouse, conformed_star(cleanse(read_extracts(spark, source_dir))))
+    return publishing.published_star(warehouse).fact_sales
+
+
 def gold_adhoc_sql(
     spark: SparkSession,
     source_dir: str,

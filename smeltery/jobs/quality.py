@@ -90,6 +90,16 @@ def check_sales_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.sales_amounts(_layers(spark, source_dir))
 
 
+def check_sales_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed sales lines priced far from what their product usually cost that year."""
+    return checks.sales_price_outliers(_layers(spark, source_dir))
+
+
+def check_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose lines disagree on the customer or the order date."""
+    return checks.order_consistency(_layers(spark, source_dir))
+
+
 def check_erp_unknown_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP rows that match no CRM customer even after their keys are aligned."""
     return checks.erp_unknown_customers(_layers(spark, source_dir))
@@ -130,6 +140,11 @@ def landing_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.column_profile(read_extracts(spark, source_dir))
 
 
+def landing_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shapes of the values of every bronze column, to discover how a source writes them."""
+    return profiles.format_profile(read_extracts(spark, source_dir))
+
+
 def code_rule_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw code or country spelling beside the value that it becomes."""
     return profiles.rule_preview(read_extracts(spark, source_dir))
@@ -161,6 +176,11 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.reconcile_layers(_layers(spark, source_dir))
 
 
+def silver_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checksums of the silver tables, to prove that another warehouse holds the same rows."""
+    return audits.fingerprints(_layers(spark, source_dir).silver)
+
+
 def sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many amounts and prices the repairs changed, and what that did to revenue."""
     return audits.sales_repairs(read_extracts(spark, source_dir))

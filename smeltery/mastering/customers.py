@@ -9,7 +9,6 @@ from smeltery.functions import NOT_AVAILABLE, to_bigint
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.operators.similarity import similar_texts
-from smeltery.operators.skew import hot_keys
 from smeltery.plans.gold import customer_rows
 from smeltery.sources.feeds import Layer
 from smeltery.sources.scratch import materialize
@@ -31,7 +30,7 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
     ids = _numbers(raw).select("customer_id").distinct()
     linked = materialize(connected_components(_number_links(raw)).toDF("customer_id", "master_id"))
     sizes = linked.groupBy("master_id").agg(F.expr("count(*) AS cluster_size"))
-    sized = lookup(linked, sizes, ["master_id"], hot=hot_keys(linked, "master_id"))
+    sized = lookup(linked, sizes, ["master_id"], hot_in=linked)
     return ids.join(sized, "customer_id", "left").selectExpr(
         "customer_id",
         "coalesce(master_id, customer_id) AS master_id",
@@ -73,7 +72,7 @@ def golden_records(raw: DataFrame, silver: Layer) -> DataFrame:
         for name in ATTRIBUTES
     )
     return (
-        lookup(accounts, masters, ["customer_id"], hot=hot_keys(accounts, "customer_id"))
+        lookup(accounts, masters, ["customer_id"], hot_in=accounts)
         .groupBy(F.expr("coalesce(master_id, customer_id) AS master_id"))
         .agg(F.expr("count(DISTINCT customer_id) AS account_count"), *survivors)
     )
@@ -102,7 +101,7 @@ def _links_within(members: DataFrame, group: tuple[str, ...]) -> DataFrame:
         F.expr("min(customer_id) AS first_id"), F.expr("max(customer_id) AS last_id")
     )
     shared = extremes.where("first_id < last_id")
-    linked = lookup(members, shared, group, how="inner", hot=hot_keys(members, *group))
+    linked = lookup(members, shared, group, how="inner", hot_in=members)
     return linked.select("customer_id", "first_id")
 
 

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import total
 from smeltery.models.periods import Holdout
-from smeltery.plans.lines import counted_customers, of_known_customers, sales_lines, with_products
+from smeltery.plans.lines import (
+    counted_customers,
+    lines_with_products,
+    of_known_customers,
+    sales_lines,
+)
 from smeltery.sources.feeds import Layer
 from smeltery.sources.scratch import materialize
 
@@ -22,7 +27,8 @@ from smeltery.sources.scratch import materialize
 def segments(silver: Layer, as_of: date, count: int = 4) -> DataFrame:
     """Cluster buyers by k-means on the standardized logarithms of recency, orders and spending."""
     buyers = materialize(
-        with_products(sales_lines(silver).where(f"order_date <= DATE '{as_of}'"), silver)
+        lines_with_products(silver)
+        .where(F.col("order_date") <= as_of)
         .groupBy(F.expr("sls_cust_id AS customer_id"))
         .agg(
             F.expr(f"datediff(DATE '{as_of}', max(order_date)) AS recency_days"),

@@ -15,7 +15,7 @@ from smeltery.operators.numbering import number_rows
 from smeltery.operators.rows import repeat_rows, top_per_key
 from smeltery.plans.gold import link_sales, product_rows
 from smeltery.sources.feeds import CUSTOMERS, SALES, Layer
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, materialize_all
 
 # Every fifth product with a known line is held out, to show how far the proposals can be trusted.
 TEST_EVERY = 5
@@ -64,7 +64,7 @@ def tested_recommendations(silver: Layer, holdout: Holdout, count: int = 5) -> D
     lines = link_sales(
         silver[SALES].where(f"sls_order_dt <= DATE '{holdout.last_day}'"),
         silver[CUSTOMERS].selectExpr("cst_id AS customer_id"),
-        product_rows(silver).select("product_number", "category").distinct(),
+        materialize(product_rows(silver).select("product_number", "category").distinct()),
     )
     purchases = materialize(
         lines.dropna(subset=pair)
@@ -95,14 +95,16 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
     shelved = history.selectExpr("customer_id", "product_number", shelf)
     popularity = shelved.groupBy("shelf", "product_number").agg(F.expr("count(*) AS buyers"))
     places = number_rows(popularity, ["shelf", F.desc("buyers"), "product_number"], "place")
-    shelves = places.groupBy("shelf").agg(
-        F.expr("min(place) AS first_place"),
-        F.expr("count(*) AS products"),
-        F.expr("sum(buyers) AS purchases"),
+    shelves, owned = materialize_all(
+        places.groupBy("shelf").agg(
+            F.expr("min(place) AS first_place"),
+            F.expr("count(*) AS products"),
+            F.expr("sum(buyers) AS purchases"),
+        ),
+        shelved.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owned")),
     )
-    owned = shelved.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owned"))
     popularity_weight = f"{POPULARITY_WEIGHT} / {history.count() or 1}"
-    interests = lookup(owned, shelves, ["shelf"], how="inner").selectExpr(
+    interests = lookup(owned, shelves, ["shelf"], how="inner", hot_in=owned).selectExpr(
         "customer_id",
         "first_place",
         f"least(owned + {count}, products) AS depth",
@@ -111,7 +113,7 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
     slots = repeat_rows(interests, "depth", ["customer_id", "first_place"]).selectExpr(
         "customer_id", "weight", "first_place + copy_no - 1 AS place"
     )
-    candidates = lookup(slots, places, ["place"], how="inner").selectExpr(
+    candidates = lookup(slots, places, ["place"], how="inner", hot_in=slots).selectExpr(
         "customer_id", "product_number", "weight * buyers AS score", "false AS bought"
     )
     bought = history.selectExpr("customer_id", "product_number", "0D", "true")

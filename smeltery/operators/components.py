@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.skew import hot_keys
 from smeltery.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -34,12 +33,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if tasks == 0:
             break
         moves = materialize(_moves(remaining.repartitionByRange(tasks, "a", "b"), seed=pass_no))
-        labels = materialize(_moved(labels, "label", moves)) if pass_no else moves
+        labels = materialize(_moved(labels, moves, "label")) if pass_no else moves
         if tasks == 1:
             break
-        remaining = materialize(_simplified(_moved(_moved(remaining, "a", moves), "b", moves)))
+        remaining = materialize(_simplified(_moved(remaining, moves, "a", "b")))
     names = labels.groupBy("label").agg(F.expr("min(node) AS component"))
-    return lookup(labels, names, ["label"], hot=hot_keys(labels, "label")).drop("label")
+    return lookup(labels, names, ["label"], hot_in=labels).drop("label")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -47,9 +46,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    joined = lookup(rows, moves.toDF("_from", "_to"), {column: "_from"})
-    return joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+def _moved(stored: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+    rows = stored
+    for column in columns:
+        joined = lookup(rows, moves.toDF("_from", "_to"), {column: "_from"}, hot_in=stored)
+        rows = joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+    return rows
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.skew import hot_keys
+from smeltery.sources.scratch import materialize
+
+# Up to this many versions of a key, comparing a row with each is cheaper than sorting the rows.
+SHORT_HISTORY = 64
 
 
 def close_intervals(
@@ -43,11 +47,7 @@ def carry_forward(points: DataFrame, versions: DataFrame, key: str, day: str) ->
     on one day the greatest wins. ``points`` must hold at most one row per key and day, and no null
     in either. The window per key is then bounded by the calendar, and no pairs are formed.
     """
-    starts = (
-        versions.where(f"{key} IS NOT NULL AND {day} IS NOT NULL")
-        .groupBy(key, day)
-        .agg(F.expr("max(version) AS version"), F.expr("false AS _is_point"))
-    )
+    starts = _one_per_day(versions, key, day).selectExpr("*", "false AS _is_point")
     timeline = points.selectExpr("*", "true AS _is_point").unionByName(
         starts, allowMissingColumns=True
     )
@@ -58,8 +58,31 @@ def carry_forward(points: DataFrame, versions: DataFrame, key: str, day: str) ->
     return timeline.withColumn("version", in_force).where("_is_point").drop("_is_point")
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
-    """:func:`carry_forward` for any rows. None is lost or multiplied; ``version`` may be null."""
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, short_history: int = SHORT_HISTORY
+) -> DataFrame:
+    """:func:`carry_forward` for any rows. None is lost or multiplied; ``version`` may be null.
+
+    If all histories are short, this is a single join on the key and the period of validity.
+    Otherwise each distinct key and day is resolved first, so that a key with many rows and many
+    versions does not cost their product.
+    """
+    in_time = f"OVER (PARTITION BY {key} ORDER BY {day})"
+    periods = materialize(
+        _one_per_day(versions, key, day).selectExpr(
+            "*", f"lead({day}) {in_time} AS _until", f"row_number() {in_time} AS _version_no"
+        )
+    )
+    if periods.where(f"_version_no > {short_history}").isEmpty():
+        dated = periods.selectExpr(key, "version", f"{day} AS _since", "_until")
+        in_force = f"{day} >= _since AND (_until IS NULL OR {day} < _until)"
+        return lookup(rows, dated, [key], condition=in_force, hot_in=rows).drop("_since", "_until")
+
     points = rows.select(key, day).dropna().distinct()
-    resolved = carry_forward(points, versions, key, day).where("version IS NOT NULL")
-    return lookup(rows, resolved, [key, day], hot=hot_keys(rows, key, day))
+    resolved = carry_forward(points, periods, key, day).where("version IS NOT NULL")
+    return lookup(rows, resolved, [key, day], hot_in=rows)
+
+
+def _one_per_day(versions: DataFrame, key: str, day: str) -> DataFrame:
+    dated = versions.where(f"{key} IS NOT NULL AND {day} IS NOT NULL")
+    return dated.groupBy(key, day).agg(F.expr("max(version) AS version"))

@@ -1,22 +1,24 @@
 """Joins that stay balanced when one key, or null, holds a large share of the rows.
 
-Two things work together. Rows with a null key or a known hot key are salted, and the matching rows
-of the other side are repeated for each salt. And since the salt is part of the join key, both sides
-always get a shuffle of their own, which adaptive execution needs in order to split any other skewed
-partition: it skips joins that reuse the partitioning of an aggregate or a window.
+Nothing is broadcast by force. A table within ``spark.sql.autoBroadcastJoinThreshold`` is left to
+Spark to broadcast, and needs nothing more.
 
-Nothing is broadcast by force. Spark broadcasts a side when it finds it small enough.
+Beyond that, two things work together. Rows with a null key or a known hot key are salted, and the
+matching rows of the other side are repeated for each salt. And since the salt is part of the join
+key, both sides get a shuffle of their own, which adaptive execution needs in order to split any
+other skewed partition: it skips joins that reuse the partitioning of an aggregate or a window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import hot_keys, is_hot
+from smeltery.operators.skew import can_broadcast, hot_keys, is_hot
 from smeltery.session import shuffle_partitions
+from smeltery.sources.scratch import materialize
 
 
 def lookup(
@@ -25,53 +27,75 @@ def lookup(
     on: Mapping[str, str] | Sequence[str],
     *,
     how: str = "left",
-    hot: Collection[int] = (),
+    null_safe: bool = False,
+    condition: str | None = None,
+    hot_in: DataFrame | None = None,
     fan_out: bool = False,
 ) -> DataFrame:
-    """Attach every matching row of ``table`` to each of ``rows``. Null matches nothing.
+    """Attach every matching row of ``table`` to each of ``rows``.
 
     Args:
         on: Columns of ``rows`` mapped to columns of ``table``, or a list of names that both
             share, which then appear once.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        hot: The ``hot_keys`` of ``rows``, or of the table that they were derived from.
+        null_safe: Whether null matches null. Otherwise it matches nothing.
+        condition: SQL that a pair of rows must satisfy too in order to match.
+        hot_in: Where to look for the hot keys of ``rows``: the stored table that they were read or
+            derived from. Without it, hot keys are left to adaptive execution.
         fan_out: Whether one key may fill much of ``table`` too. Its hot keys are then looked for,
-            so ``table`` should be cheap to read twice. Only for left and inner joins.
+            so ``table`` should be cheap to read twice.
     """
-    if not isinstance(on, Mapping):
-        renamed = {name: f"_table_{name}" for name in on}
-        table = table.withColumnsRenamed(renamed)
-        joined = lookup(rows, table, renamed, how=how, hot=hot, fan_out=fan_out)
-        return joined.drop(*renamed.values())
-    if fan_out and how not in ("left", "inner"):
-        raise ValueError(f"A {how} join does not fan out; give it distinct keys instead")
-
+    if fan_out and (how not in ("left", "inner") or condition):
+        raise ValueError("Only a left or inner join on the key alone can be spread by fan_out")
+    shared = {} if isinstance(on, Mapping) else {name: f"_table_{name}" for name in on}
+    table, on = table.withColumnsRenamed(shared), shared or on
     key, table_key = list(on), list(on.values())
+    equal = [f"{name} {'<=>' if null_safe else '='} {on[name]}" for name in key]
+    matches = " AND ".join([*equal, f"({condition or 'true'})"])
+    if can_broadcast(table):
+        return rows.join(table, F.expr(matches), how).drop(*shared.values())
+
+    hot = [] if hot_in is None else hot_keys(hot_in, *key)
     hot_in_table = set(hot_keys(table, *table_key)).difference(hot) if fan_out else set()
     if hot or hot_in_table:
         _require_same_types(rows, table, on)
 
-    lacks_key = " OR ".join(f"{name} IS NULL" for name in key)
-    repeated = f"NOT ({lacks_key}) AND {is_hot(key, hot_in_table)}" if hot_in_table else None
-    rows = _salted(rows, "_salt", f"{lacks_key} OR {is_hot(key, hot)}", repeated)
+    hopeless = "false" if null_safe else " OR ".join(f"{name} IS NULL" for name in key)
+    repeated = f"NOT ({hopeless}) AND {is_hot(key, hot_in_table)}" if hot_in_table else None
+    rows = _salted(rows, "_salt", f"{hopeless} OR {is_hot(key, hot)}", repeated)
     table = _salted(table, "_table_salt", is_hot(table_key, hot_in_table), is_hot(table_key, hot))
 
-    equal = [f"{name} = {table_name}" for name, table_name in on.items()]
-    joined = rows.join(table, F.expr(" AND ".join([*equal, "_salt = _table_salt"])), how)
+    joined = rows.join(table, F.expr(f"{matches} AND _salt = _table_salt"), how)
     if repeated:
         # A repeated row has matches, but not necessarily under every salt.
         joined = joined.where(f"_table_salt IS NOT NULL OR NOT ({repeated})")
-    return joined.drop("_salt", "_table_salt")
+    return joined.drop("_salt", "_table_salt", *shared.values())
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with one of the distinct ``keys`` in all columns. Null equals null."""
-    return _match_keys(rows, keys, "left_semi")
+    return lookup(rows, keys, keys.columns, how="left_semi", null_safe=True, hot_in=rows)
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with none of the distinct ``keys`` in all columns. Null equals null."""
-    return _match_keys(rows, keys, "left_anti")
+    return lookup(rows, keys, keys.columns, how="left_anti", null_safe=True, hot_in=rows)
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table`` without rows that a join with a batch, whose key columns are ``keys``, can skip.
+
+    An outer or anti join cannot broadcast its left side, so a small batch would have all of a large
+    table shuffled for it. Filtering by the keys of the batch only scans the table.
+    """
+    if can_broadcast(keys) and not can_broadcast(table):
+        return having_keys(table, keys.distinct())
+    return table
+
+
+def new_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` is not yet in ``table``, which may be far larger."""
+    return lacking_keys(batch, narrowed(table.select(key), batch.select(key)))
 
 
 def not_in(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
@@ -79,13 +103,21 @@ def not_in(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataF
 
     Null means unknown: a null in the list leaves no row, and a null key passes only an empty list.
     Spark's own ``NOT IN`` has the same rules but always broadcasts the list.
+
+    A long list is compared with the distinct keys alone. As a rule few of them are missing, and
+    their rows can then be picked out without a shuffle.
     """
     listed = table.selectExpr(f"{table_key} AS _listed").distinct()
     # Null when the list is empty.
     list_has_null = table.selectExpr(f"bool_or({table_key} IS NULL)").scalar()
     decidable = F.when(list_has_null.isNull(), True).otherwise(~list_has_null & F.isnotnull(key))
-    hot = hot_keys(rows, key)
-    return lookup(rows.where(decidable), listed, {key: "_listed"}, how="left_anti", hot=hot)
+
+    def unlisted(candidates: DataFrame) -> DataFrame:
+        return candidates.where(decidable).join(listed, F.expr(f"{key} = _listed"), "left_anti")
+
+    if can_broadcast(listed):
+        return unlisted(rows)
+    return having_keys(rows, materialize(unlisted(rows.select(key).distinct())))
 
 
 def _salted(rows: DataFrame, salt: str, scattered: str, repeated: str | None) -> DataFrame:
@@ -104,10 +136,3 @@ def _require_same_types(rows: DataFrame, table: DataFrame, on: Mapping[str, str]
     for name, table_name in on.items():
         if rows.schema[name].dataType != table.schema[table_name].dataType:
             raise TypeError(f"Cannot salt a join of {name} and {table_name}: their types differ")
-
-
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    # Null-safe equality joins on derived keys, so here too each side has a shuffle of its own.
-    listed = keys.toDF(*(f"_listed_{name}" for name in keys.columns))
-    condition = " AND ".join(f"{name} <=> _listed_{name}" for name in keys.columns)
-    return rows.join(listed, F.expr(condition), how)

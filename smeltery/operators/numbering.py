@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.skew import hot_keys
 from smeltery.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the position within a partition in its lower 33 bits.
@@ -48,4 +47,4 @@ def rank_descending(rows: DataFrame, score: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a greater ``score``, which must not be null."""
     numbered = number_rows(rows, [F.desc(score)], "_row_no")
     ranks = numbered.groupBy(score).agg(F.expr(f"min(_row_no) AS {name}"))
-    return lookup(numbered.drop("_row_no"), ranks, [score], hot=hot_keys(numbered, score))
+    return lookup(numbered.drop("_row_no"), ranks, [score], hot_in=numbered)

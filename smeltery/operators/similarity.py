@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.skew import hot_keys
 
 MAX_EDITS = 2
 SEGMENTS = 5
@@ -57,7 +56,7 @@ def similar_texts(
     """
     texts = rows.select(*block, text).distinct()
     sizes = texts.groupBy(*block).agg(F.expr("count(*) AS _block_size")).where("_block_size > 1")
-    sized = lookup(texts, sizes, block, how="inner", hot=hot_keys(rows, *block))
+    sized = lookup(texts, sizes, block, how="inner", hot_in=rows)
 
     def keyed(alias: str, as_longer: bool) -> DataFrame:
         by_length, by_segments = (

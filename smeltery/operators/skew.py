@@ -1,4 +1,4 @@
-"""Finding the keys that hold so many rows that a single task should not get them all."""
+"""Sizing up a table: whether it can be broadcast, and which keys hold too many rows for a task."""
 
 from __future__ import annotations
 
@@ -9,22 +9,28 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 0.002
 
-# A key column that Spark estimates at fewer bytes than this cannot overload a task.
+# A key column that Spark estimates at no more bytes than this cannot overload a task.
 MIN_BYTES_SETTING = "spark.smeltery.skew.minBytes"
-DEFAULT_MIN_BYTES = 2 * 2**20
+DEFAULT_MIN_BYTES = 2**18
 
 # About 100,000 keys of a compressed Parquet table.
 _SAMPLE_BYTES = 2**17
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within the session's limit for broadcast joins. This reads no data."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, *key: str) -> list[int]:
     """Hashes of the keys that hold at least ``HOT_SHARE`` of the rows, so 500 at most.
 
-    This reads the key columns once, so ``rows`` should be a scan rather than the result of a join.
-    The keys come from a sample. They steer how work is spread over tasks, never what it returns.
+    This computes the key columns once, so ``rows`` should be cheap to read. The keys come from a
+    sample. They steer how work is spread over tasks, never what it returns.
     """
     hashes = rows.selectExpr(f"{_key_hash(key)} AS key_hash")
-    size = _estimated_bytes(hashes)
+    # Spark takes a join for as large as the product of its sides, which would leave no sample.
+    size = min(_estimated_bytes(hashes), _input_bytes(hashes))
     if size <= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
         return []
     counts = hashes.sample(min(_SAMPLE_BYTES / size, 1.0), seed=0).rollup("key_hash").count()
@@ -48,3 +54,9 @@ def _key_hash(key: Sequence[str]) -> str:
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` prints. PySpark has no public way to ask for it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` are computed from."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))

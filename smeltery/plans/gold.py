@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from smeltery.functions import loose_key, survivor
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
-from smeltery.operators.skew import hot_keys
 from smeltery.session import in_parallel
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES, Layer
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize_all
 
 FACT_COLUMNS = (
     "sls_ord_num AS order_number",
@@ -78,10 +77,9 @@ def customer_rows(silver: Layer, *, loose_keys: bool = False) -> DataFrame:
     extras = silver[EXTRAS].withColumn("cid", match_key("cid"))
     locations = silver[LOCATIONS].withColumn("cid", match_key("cid"))
 
-    hot = hot_keys(customers, "cid")
-    with_extras = lookup(customers, extras, ["cid"], hot=hot, fan_out=True)
-    hot += hot_keys(extras, "cid")
-    combined = lookup(with_extras, locations, ["cid"], hot=hot, fan_out=True)
+    with_extras = lookup(customers, extras, ["cid"], hot_in=customers, fan_out=True)
+    numbers = customers.select("cid").union(extras.select("cid"))
+    combined = lookup(with_extras, locations, ["cid"], hot_in=numbers, fan_out=True)
     return combined.withColumn("gender", survivor("cst_gndr", "gen")).selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
@@ -103,7 +101,8 @@ def customer_dimension(silver: Layer, *, loose_keys: bool = False) -> DataFrame:
 
 def product_versions(silver: Layer) -> DataFrame:
     """Every product version with its category and ``end_date``, once per matching category row."""
-    return lookup(silver[PRODUCTS], silver[CATEGORIES], {"cat_id": "id"}).selectExpr(
+    versions = silver[PRODUCTS]
+    return lookup(versions, silver[CATEGORIES], {"cat_id": "id"}, hot_in=versions).selectExpr(
         "prd_id AS product_id",
         "prd_key AS product_number",
         "prd_nm AS product_name",
@@ -153,10 +152,9 @@ def flat_sales(silver: Layer) -> DataFrame:
     Surrogate keys are unique, so linking by business key gives the same rows as going through the
     fact, with half the joins and no numbering.
     """
-    customers, products = in_parallel(
-        silver[SALES].sparkSession,
-        lambda: materialize(customer_rows(silver).drop("customer_number", "create_date")),
-        lambda: materialize(product_rows(silver).selectExpr(*_FLAT_PRODUCT_COLUMNS)),
+    customers, products = materialize_all(
+        customer_rows(silver).drop("customer_number", "create_date"),
+        product_rows(silver).select(*_FLAT_PRODUCT_COLUMNS),
     )
     measures = (column for column in FACT_COLUMNS if column not in SURROGATE_KEYS)
     linked = link_sales(silver[SALES], customers, products, fan_out=True)
@@ -176,12 +174,12 @@ def fact_with_attributes(
     so there they are left to adaptive execution.
     """
     rows = star.fact_sales
+    searched = rows if fact_is_stored else None
     for dimension, key, columns in (
         (star.dim_customers, "customer_key", customer_columns),
         (star.dim_products, "product_key", product_columns),
     ):
-        hot = hot_keys(star.fact_sales, key) if fact_is_stored else []
-        rows = lookup(rows, dimension.selectExpr(key, *columns), [key], hot=hot)
+        rows = lookup(rows, dimension.selectExpr(key, *columns), [key], hot_in=searched)
     return rows
 
 
@@ -197,5 +195,5 @@ def link_sales(
         (products, "sls_prd_key", "product_number"),
         (customers, "sls_cust_id", "customer_id"),
     ):
-        lines = lookup(lines, table, {key: table_key}, hot=hot_keys(sales, key), fan_out=fan_out)
+        lines = lookup(lines, table, {key: table_key}, hot_in=sales, fan_out=fan_out)
     return lines

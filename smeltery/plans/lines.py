@@ -8,16 +8,17 @@ dimension does not inflate the lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import count_copies
-from smeltery.operators.skew import hot_keys
 from smeltery.plans.gold import customer_rows, product_rows
+from smeltery.session import in_parallel
 from smeltery.sources.feeds import CUSTOMERS, SALES, Layer
+from smeltery.sources.scratch import materialize
 
 MEASURES = ("line_count", "quantity", "sales_amount")
 
@@ -41,23 +42,18 @@ def attributed_lines(
     silver: Layer, *, customer: Sequence[str] = (), product: Sequence[str] = ()
 ) -> DataFrame:
     """``sales_lines`` with some columns of each dimension. They add up to the flat sales table."""
-    lines = sales_lines(silver)
-    # A dimension without wanted columns is small. Joined last, it can usually be broadcast.
-    if product:
-        return with_customers(with_products(lines, silver, *product), silver, *customer)
-    return with_products(with_customers(lines, silver, *customer), silver)
-
-
-def with_customers(lines: DataFrame, silver: Layer, *columns: str) -> DataFrame:
-    """Add ``columns`` of the customer dimension, and weigh each line by the rows it matches."""
-    counted = counted_customers(silver, *columns)
-    return _weighed(lines, counted, "sls_cust_id", columns, hot_keys(silver[SALES], "sls_cust_id"))
+    add_customers, add_products = in_parallel(
+        silver[SALES].sparkSession,
+        lambda: _weighing(silver, counted_customers(silver, *customer), "sls_cust_id", customer),
+        lambda: _weighing(silver, counted_products(silver, *product), "sls_prd_key", product),
+    )
+    return sales_lines(silver).transform(add_customers).transform(add_products)
 
 
-def with_products(lines: DataFrame, silver: Layer, *columns: str) -> DataFrame:
-    """Add ``columns`` of the product dimension, and weigh each line by the rows it matches."""
-    counted = counted_products(silver, *columns)
-    return _weighed(lines, counted, "sls_prd_key", columns, hot_keys(silver[SALES], "sls_prd_key"))
+def lines_with_products(silver: Layer, *columns: str) -> DataFrame:
+    """``attributed_lines`` for reports that sum per customer before they meet that dimension."""
+    add_products = _weighing(silver, counted_products(silver, *columns), "sls_prd_key", columns)
+    return sales_lines(silver).transform(add_products)
 
 
 def counted_customers(silver: Layer, *columns: str) -> DataFrame:
@@ -77,13 +73,21 @@ def of_known_customers(rows: DataFrame, silver: Layer) -> DataFrame:
     return rows.join(known, "customer_id", "left_semi")
 
 
-def _weighed(
-    lines: DataFrame, counted: DataFrame, line_key: str, columns: Sequence[str], hot: list[int]
-) -> DataFrame:
-    if not columns:
-        # A line counts once whether it matches one row or none.
-        counted = counted.where("copies > 1")
+def _weighing(
+    silver: Layer, counted: DataFrame, line_key: str, columns: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``columns`` of a counted dimension, and weighs lines by the rows they match.
+
+    The dimension is stored first. Spark would otherwise shuffle all lines before it learns whether
+    the dimension can be broadcast, as one without wanted columns nearly always can.
+    """
     key = counted.columns[0]
-    linked = lookup(lines, counted, {line_key: key}, hot=hot)
-    measures = {name: F.expr(f"{name} * coalesce(copies, 1)") for name in MEASURES}
-    return linked.withColumns(measures).drop("copies", *{key}.difference(columns))
+    # A line counts once whether it matches one row or none.
+    stored = materialize(counted if columns else counted.where("copies > 1"))
+
+    def weigh(lines: DataFrame) -> DataFrame:
+        linked = lookup(lines, stored, {line_key: key}, hot_in=silver[SALES])
+        measures = {name: F.expr(f"{name} * coalesce(copies, 1)") for name in MEASURES}
+        return linked.withColumns(measures).drop("copies", *{key}.difference(columns))
+
+    return weigh

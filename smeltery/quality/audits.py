@@ -16,12 +16,12 @@ from smeltery.functions import (
 )
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import count_copies, labelled, repeat_rows, stack
-from smeltery.operators.skew import hot_keys
 from smeltery.plans.gold import link_sales, product_rows
 from smeltery.plans.lines import counted_customers, counted_products
 from smeltery.plans.silver import cleanse_customers, cleanse_sales, latest_customers
 from smeltery.quality.checks import LACKS_A_DATE, ORDERED_TOO_LATE, SALES_FIGURES, Layers
-from smeltery.sources.feeds import CUSTOMERS, EXTRAS, PRODUCTS, SALES, Layer
+from smeltery.sources.feeds import CUSTOMERS, EXTRAS, FEEDS, PRODUCTS, SALES, Feed, Layer
+from smeltery.sources.scratch import materialize_all
 
 
 def reconcile_layers(layers: Layers) -> DataFrame:
@@ -29,11 +29,11 @@ def reconcile_layers(layers: Layers) -> DataFrame:
 
     The lines are read once. Each stands for as many fact rows as it has matching dimension rows.
     """
-    lines = link_sales(
-        _with_delivered_figures(layers.bronze),
+    customers, products = materialize_all(
         counted_customers(layers.silver).withColumnRenamed("copies", "customer_rows"),
         counted_products(layers.silver).withColumnRenamed("copies", "product_rows"),
     )
+    lines = link_sales(_with_delivered_figures(layers.bronze), customers, products)
     fact_rows = "coalesce(customer_rows, 1) * coalesce(product_rows, 1)"
     return lines.groupBy(month_of("sls_order_dt").alias("order_month")).agg(
         F.expr("count(*) AS bronze_rows"),
@@ -109,7 +109,7 @@ def dropped_customer_rows(raw: DataFrame) -> DataFrame:
     customers = cleanse_customers(raw)
     whole_row = f"struct({', '.join(CUSTOMERS.columns)})"
     kept = latest_customers(customers).selectExpr("cst_id", f"{whole_row} AS kept")
-    compared = lookup(count_copies(customers), kept, ["cst_id"], hot=hot_keys(customers, "cst_id"))
+    compared = lookup(count_copies(customers), kept, ["cst_id"], hot_in=customers)
     dropped = repeat_rows(compared, f"copies - int(kept <=> {whole_row})", CUSTOMERS.columns)
     reason = """
         CASE WHEN cst_id IS NULL THEN 'no_id'
@@ -125,7 +125,7 @@ def gender_survivorship(silver: Layer) -> DataFrame:
     """Customers per combination of CRM and ERP gender, with the survivor and its source."""
     crm = silver[CUSTOMERS].selectExpr("cst_key AS cid", "cst_gndr AS crm_gender")
     erp = silver[EXTRAS].selectExpr("cid", "gen AS erp_gender").distinct()
-    combinations = count_copies(lookup(crm, erp, ["cid"]).drop("cid"), "customer_count")
+    combinations = count_copies(lookup(crm, erp, ["cid"], hot_in=crm).drop("cid"), "customer_count")
     crm_knows, erp_knows = (f"{name} != '{NOT_AVAILABLE}'" for name in ("crm_gender", "erp_gender"))
     return combinations.withColumn("gender", survivor("crm_gender", "erp_gender")).selectExpr(
         "crm_gender",
@@ -202,6 +202,31 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return counted.where("old_count != new_count")
 
 
+def fingerprints(silver: Layer) -> DataFrame:
+    """Row counts and checksums that are equal wherever two silver layers hold the same rows.
+
+    They depend neither on the order of rows nor on Spark: any database with MD5 can compute them,
+    so a migrated or restored warehouse can be compared without moving its rows. Each table is split
+    into sixteen buckets by the last digit of a row's hash, to narrow a difference down.
+    """
+
+    def hashes(feed: Feed) -> DataFrame:
+        # The lengths keep null, empty and adjoining values apart.
+        fields = (
+            f"coalesce(length(string({name})) || ':' || string({name}), '-')"
+            for name in feed.silver_columns
+        )
+        hashed = silver[feed].selectExpr(f"md5(concat({', '.join(fields)})) AS hash")
+        return labelled(hashed, table_name=feed.name)
+
+    number = F.conv(F.substring("hash", 1, 15), 16, 10).cast("decimal(28, 0)")
+    return (
+        stack(map(hashes, FEEDS))
+        .groupBy("table_name", F.substring("hash", -1, 1).alias("bucket"))
+        .agg(F.count("*").alias("row_count"), F.sum(number).cast("string").alias("checksum"))
+    )
+
+
 def _with_delivered_figures(bronze: Layer) -> DataFrame:
     delivered = {"delivered_sales": to_int("sls_sales"), "delivered_price": to_int("sls_price")}
     return cleanse_sales(bronze[SALES].withColumns(delivered))

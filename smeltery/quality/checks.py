@@ -20,8 +20,8 @@ from smeltery.functions import (
     to_bigint,
     to_int,
 )
-from smeltery.operators.joins import not_in
-from smeltery.operators.rows import cells, count_copies, labelled, stack
+from smeltery.operators.joins import lookup, not_in
+from smeltery.operators.rows import cells, count_copies, first_per_key, labelled, stack
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse
 from smeltery.sources.feeds import (
     CATEGORIES,
@@ -34,12 +34,17 @@ from smeltery.sources.feeds import (
     Feed,
     Layer,
 )
+from smeltery.sources.scratch import materialize
 
 # The limits of plausible values: text width, earliest birth date, and the range of digit dates.
 MAX_TEXT_LENGTH = 50
 EARLIEST_BIRTHDATE = date(1925, 1, 1)
 EARLIEST_DATE_DIGITS, LATEST_DATE_DIGITS = 19000101, 20500101
 
+# A price is usual once this many lines have it, and an outlier if it is off by over this factor.
+USUAL_PRICE_LINES = 3
+OUTLIER_FACTOR = 3
+
 SALES_FIGURES = ("sls_sales", "sls_quantity", "sls_price")
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 LACKS_A_DATE = " OR ".join(f"{name} IS NULL" for name in SALES_DATES)
@@ -226,6 +231,44 @@ def sales_amounts(layers: Layers) -> DataFrame:
     return count_copies(proposals, "line_count").orderBy(*proposals.columns)
 
 
+def sales_price_outliers(layers: Layers) -> DataFrame:
+    """Silver sales lines priced far from the commonest price of their product in that year.
+
+    The amount repair trusts the price, so a mistyped price becomes consistent but wrong revenue,
+    which no other check finds.
+    """
+    period = ["sls_prd_key", "order_year"]
+    priced = layers.silver[SALES].where("sls_price > 0")
+    lines = priced.withColumn("order_year", F.year("sls_order_dt"))
+    prices = count_copies(lines.selectExpr(*period, "sls_price AS usual_price"))
+    common = prices.where(f"copies >= {USUAL_PRICE_LINES}")
+    usual = first_per_key(common, period, ["copies DESC", "usual_price"]).drop("copies")
+    compared = lookup(lines, materialize(usual), period, how="inner", hot_in=lines)
+    ratio = F.greatest("sls_price", "usual_price") / F.least("sls_price", "usual_price")
+    return compared.where(ratio > OUTLIER_FACTOR).drop("order_year")
+
+
+def order_consistency(layers: Layers) -> DataFrame:
+    """Orders whose silver lines name several customers or several order dates.
+
+    The feed has no order table, so every line repeats what belongs to its order. Reports by
+    customer or month count such an order more than once.
+    """
+    return (
+        layers.silver[SALES]
+        .where("sls_ord_num IS NOT NULL")
+        .groupBy("sls_ord_num")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min("sls_cust_id").alias("lowest_customer_id"),
+            F.max("sls_cust_id").alias("highest_customer_id"),
+            F.min("sls_order_dt").alias("first_order_date"),
+            F.max("sls_order_dt").alias("last_order_date"),
+        )
+        .where("lowest_customer_id < highest_customer_id OR first_order_date < last_order_date")
+    )
+
+
 def erp_unknown_customers(layers: Layers) -> DataFrame:
     """Silver ERP rows whose customer number certainly belongs to no CRM customer."""
     numbers = stack(

@@ -51,9 +51,7 @@ def preview(bronze: Layer, rows: int = 10) -> DataFrame:
 
 def column_profile(bronze: Layer) -> DataFrame:
     """Nulls, blanks, padding, exact cardinality and extremes of every bronze column."""
-    values = stack(
-        labelled(cells(bronze[feed], feed.columns, "value"), table_name=feed.name) for feed in FEEDS
-    )
+    values = _all_cells(bronze)
     empty_columns = small_frame(
         values.sparkSession,
         [(feed.name, column, None, 0) for feed in FEEDS for column in feed.columns],
@@ -72,6 +70,20 @@ def column_profile(bronze: Layer) -> DataFrame:
     )
 
 
+def format_profile(bronze: Layer) -> DataFrame:
+    """The shapes that the values of each bronze column take, such as ``AA-9999`` for ``KN-0207``.
+
+    A digit shows as ``9``, a capital as ``A`` and a run of small letters as ``a``; anything else
+    stays. Prefixes and separators that keep two systems' keys from matching stand out at once.
+    """
+    column = ["table_name", "column_name"]
+    # Hiding the digits leaves few different values, so only those have their letters hidden.
+    without_digits = F.regexp_replace("value", "[0-9]", "9").alias("value")
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{Lu}", "A"), r"\p{Ll}+", "a")
+    counted = _all_cells(bronze).dropna().groupBy(*column, without_digits).count()
+    return counted.groupBy(*column, shape.alias("shape")).agg(F.sum("count").alias("row_count"))
+
+
 def value_domains(layers: Layers) -> DataFrame:
     """The values of the standardized silver columns and the raw category texts, with counts."""
     categories = cells(layers.bronze[CATEGORIES], ["cat", "subcat", "maintenance"], "domain_value")
@@ -170,6 +182,12 @@ def delivery_drift(bronze: Layer, deltas: Mapping[Feed, DataFrame]) -> DataFrame
     )
 
 
+def _all_cells(bronze: Layer) -> DataFrame:
+    return stack(
+        labelled(cells(bronze[feed], feed.columns, "value"), table_name=feed.name) for feed in FEEDS
+    )
+
+
 def _coded_cells(layer: Layer, value: str) -> DataFrame:
     coded = {feed: [name for name in feed.columns if name in SPELLINGS] for feed in FEEDS}
     return stack(cells(layer[feed], columns, value) for feed, columns in coded.items() if columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from smeltery.operators.rows import labelled, stack
 from smeltery.plans.gold import SURROGATE_KEYS, Star, fact_with_attributes
 from smeltery.quality import checks
 from smeltery.quality.checks import Layers
-from smeltery.session import small_frame
+from smeltery.session import in_parallel, small_frame
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES
 from smeltery.sources.scratch import materialize
 
@@ -67,16 +68,18 @@ def failing_rows(layers: Layers, check_name: str) -> DataFrame:
 
 
 def silver_checks(layers: Layers) -> DataFrame:
-    """One row per check and subject, also when nothing is found. All run as a single query."""
+    """One row per check and subject, also when nothing is found. One query counts them all."""
     expected = [
         (name, subject, 0) for name, check in SILVER_CHECKS.items() for subject in check.subjects
     ]
     spark = layers.bronze[PRODUCTS].sparkSession
     nothing_found = small_frame(spark, expected, "check_name string, subject string, found int")
-    found = (
-        failing_rows(layers, name).selectExpr(f"'{name}' AS check_name", "subject", "1 AS found")
-        for name in SILVER_CHECKS
-    )
+
+    def marks(name: str) -> DataFrame:
+        findings = failing_rows(layers, name)
+        return findings.selectExpr(f"'{name}' AS check_name", "subject", "1 AS found")
+
+    found = in_parallel(spark, *(partial(marks, name) for name in SILVER_CHECKS))
     return (
         stack([nothing_found, *found])
         .groupBy("check_name", "subject")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.skew import hot_keys
 from smeltery.sources.feeds import PRODUCTS, SALES, Layer
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, materialize_all
 
 MIN_ORDERS = 3
 PRODUCTS_PER_TILE = 500
@@ -32,22 +31,21 @@ def bought_together(
     """
     lines = silver[SALES].selectExpr("sls_ord_num AS basket", "sls_prd_key AS product").dropna()
     known = silver[PRODUCTS].selectExpr("prd_key AS product").distinct()
-    best_sellers = hot_keys(lines, "product")
-    of_known_products = lookup(lines, known, ["product"], how="left_semi", hot=best_sellers)
+    of_known_products = lookup(lines, known, ["product"], how="left_semi", hot_in=lines)
     items = materialize(of_known_products.distinct())
     sizes = materialize(items.groupBy("basket").agg(F.expr("count(*) AS size")))
 
     largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_orders - 1, _MAX_SET_ASIDE))
     bits = (F.when(F.col("basket") == row.basket, 1 << place) for place, row in enumerate(largest))
     items = items.withColumn("bit", F.coalesce(*bits, F.expr("0L")))
-    frequent = (
-        items.groupBy("product")
-        .agg(F.expr("struct(product, count(*) AS orders, bit_or(bit) AS set_aside) AS item"))
-        .where(f"item.orders >= {min_orders}")
+    item = F.expr("struct(product, count(*) AS orders, bit_or(bit) AS set_aside) AS item")
+    frequent, large = materialize_all(
+        items.groupBy("product").agg(item).where(f"item.orders >= {min_orders}"),
+        sizes.where(f"size > {products_per_tile}"),
     )
-    pairable = lookup(items.where("bit = 0"), frequent, ["product"], how="inner", hot=best_sellers)
+    pairable = lookup(items.where("bit = 0"), frequent, ["product"], how="inner", hot_in=items)
 
-    pairs = _pairs(pairable, sizes, products_per_tile)
+    pairs = _pairs(pairable, large, products_per_tile)
     counted = pairs.groupBy(*pairs.columns).count()
     shared = counted.selectExpr("*", "count + bit_count(set_aside_a & set_aside_b) AS pair_orders")
     lift = f"double(pair_orders) * {sizes.count()} / (double(orders_a) * orders_b) AS lift"
@@ -56,9 +54,8 @@ def bought_together(
     )
 
 
-def _pairs(items: DataFrame, sizes: DataFrame, products_per_tile: int) -> DataFrame:
+def _pairs(items: DataFrame, large: DataFrame, products_per_tile: int) -> DataFrame:
     """The fields of two different ``item`` values of one basket, suffixed ``_a`` and ``_b``."""
-    large = sizes.where(f"size > {products_per_tile}")
     tiled = lookup(items, large, ["basket"]).selectExpr(
         "basket",
         "item",

@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import month_of, null_if_future, total
 from smeltery.operators.numbering import rank_descending
-from smeltery.plans.lines import counted_customers, of_known_customers, sales_lines, with_products
+from smeltery.plans.lines import (
+    counted_customers,
+    lines_with_products,
+    of_known_customers,
+    sales_lines,
+)
 from smeltery.sources.feeds import Layer
 
 
 def customer_report(silver: Layer, as_of: date) -> DataFrame:
     """Orders, spending, recency and revenue rank of every customer, buyer or not."""
     purchases = (
-        with_products(sales_lines(silver), silver, "product_number")
+        lines_with_products(silver, "product_number")
         .withColumn("order_date", null_if_future("order_date", as_of))
         .groupBy(F.expr("sls_cust_id AS customer_id"))
         .agg(
@@ -78,7 +83,7 @@ def demographic_cube(silver: Layer) -> DataFrame:
         "*", "count(*) OVER (PARTITION BY customer_id) > 1 AS is_split"
     )
     per_profile = (
-        with_products(sales_lines(silver), silver)
+        lines_with_products(silver)
         .groupBy("sls_cust_id")
         .agg(F.expr("sum(line_count) AS lines"), F.expr("sum(sales_amount) AS amount"))
         .join(profiles, F.expr("sls_cust_id = customer_id"), "left")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.session import in_parallel
 from smeltery.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +27,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage like a checkpoint, and later readers also get column pruning and a true
     size for choosing a join strategy.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _written(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent frames side by side."""
+    return in_parallel(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream leaves no litter."""
+    parent = _own_folder(_shared_folder(rows.sparkSession))
+    with Files(rows.sparkSession, parent).temporary_folder(parent) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions import to_bigint
-from smeltery.operators.joins import having_keys, lacking_keys, lookup
+from smeltery.operators.joins import lacking_keys, lookup, narrowed, new_to
 from smeltery.operators.rows import stack
-from smeltery.operators.skew import hot_keys
 from smeltery.plans.silver import CUSTOMER_ATTRIBUTES, cleanse_customers, stamped
+from smeltery.sources.scratch import materialized
 from smeltery.streaming.runner import start
 from smeltery.warehouse import SILVER, Warehouse
 
@@ -86,26 +86,26 @@ def match_early_sales(
             arrivals.append(customers, batch)
 
         overdue = deadline < events.selectExpr("max(received_at)").scalar()
-        early = lacking_keys(events.where("is_sale"), known)
+        early = new_to(known, events.where("is_sale"), "customer_id")
         undecided = [early]
         if matches.exists:
-            stored = matches.read()
+            redelivered = matches.read(having=early.select("change_id").distinct())
             undecided = [
-                lacking_keys(early, stored.select("change_id")),
-                having_keys(stored, customers.select("customer_id")),
-                stored.where("status = 'waiting'").where(overdue),
+                lacking_keys(early, redelivered.select("change_id")),
+                matches.read(having=customers.select("customer_id")),
+                matches.read().where("status = 'waiting'").where(overdue),
             ]
-        sales = stack(rows.select(*sale) for rows in undecided).distinct()
         status = (
             F.when(F.expr("arrived_at <= received_at"), "known")
             .when(F.col("arrived_at") <= deadline, "waited")
             .when(F.isnotnull("arrived_at") | overdue, "expired")
             .otherwise("waiting")
         )
-        hot = hot_keys(events, "customer_id")
-        timed = lookup(sales, _first_arrivals(arrivals.read()), ["customer_id"], hot=hot)
-        decided = timed.withColumn("status", status).selectExpr(*sale, "status", _WAIT)
-        matches.merge(decided, ["change_id"], batch)
+        with materialized(stack(rows.select(*sale) for rows in undecided).distinct()) as sales:
+            buyers = _first_arrivals(narrowed(arrivals.read(), sales.select("customer_id")))
+            timed = lookup(sales, buyers, ["customer_id"], hot_in=sales)
+            decided = timed.withColumn("status", status).selectExpr(*sale, "status", _WAIT)
+            matches.merge(decided, ["change_id"], batch)
 
     sale_events = _events(sales_delta, "sls_cust_id", is_sale=True)
     customer_events = _events(customer_delta, "cst_id", is_sale=False)

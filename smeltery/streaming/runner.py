@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.operators.joins import lacking_keys
-from smeltery.sources.files import Files
+from smeltery.operators.joins import new_to
+from smeltery.sources.scratch import materialized
 from smeltery.warehouse import StoredTable, Warehouse
 
 
@@ -25,17 +25,15 @@ def start(
     The position is kept in the warehouse under ``name``, so starting again resumes. A micro-batch
     is staged as Parquet first: it is computed once, and its joins can be planned by its true size.
     """
-    spark, folder = warehouse.spark, f"{warehouse.folder}/streams/{name}"
 
     def stage_and_apply(rows: DataFrame, batch: int) -> None:
-        with Files(spark, folder).temporary_folder(folder) as staging:
-            rows.write.parquet(f"{staging}/rows")
-            apply(spark.read.schema(rows.schema).parquet(f"{staging}/rows"), batch)
+        with materialized(rows) as staged:
+            apply(staged, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
+        .option("checkpointLocation", f"{warehouse.folder}/streams/{name}/checkpoint")
         .foreachBatch(stage_and_apply)
         .trigger(**trigger)
         .start()
@@ -52,5 +50,4 @@ def first_deliveries(rows: DataFrame, seen: StoredTable) -> DataFrame:
     if not seen.exists:
         return arrived
     days = [day for (day,) in rows.selectExpr("date(received_at)").distinct().collect()]
-    same_days = seen.read().where(F.col("received_on").isin(days))
-    return lacking_keys(arrived, same_days.select("change_id"))
+    return new_to(seen.read().where(F.col("received_on").isin(days)), arrived, "change_id")

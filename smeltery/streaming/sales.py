@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions import breaks_amount_rule
 from smeltery.incremental.merges import SALES_KEY
 from smeltery.incremental.totals import add_to_totals
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import lookup, narrowed
 from smeltery.operators.rows import first_per_key
 from smeltery.plans.gold import sales_fact
 from smeltery.plans.silver import cleanse_sales, stamped
 from smeltery.quality.checks import LACKS_A_DATE, ORDERED_TOO_LATE, SALES_FIGURES
+from smeltery.sources.scratch import materialized
 from smeltery.streaming.runner import first_deliveries, start
 from smeltery.warehouse import AUDIT, GOLD, SILVER, Warehouse
 
@@ -46,9 +47,12 @@ def store_facts(
     table = warehouse.table(GOLD, FACT_CHANGES)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        if not table.has_batch(batch):
-            lines = cleanse_sales(first_deliveries(rows, table))
-            table.append(sales_fact(lines, customers, products, "change_id", "received_on"), batch)
+        if table.has_batch(batch):
+            return
+        buyers = narrowed(customers, cleanse_sales(rows).selectExpr("sls_cust_id AS customer_id"))
+        sold = narrowed(products, rows.selectExpr("sls_prd_key AS product_number"))
+        lines = cleanse_sales(first_deliveries(rows, table))
+        table.append(sales_fact(lines, buyers, sold, "change_id", "received_on"), batch)
 
     return start(warehouse, FACT_CHANGES, delta, apply, every)
 
@@ -76,12 +80,13 @@ def total_by_day(
         if counting.has_batch(batch):
             return
         latest = first_per_key(rows, SALES_KEY, ["line DESC"])
-        stored = counting.read() if counting.exists else latest.limit(0)
+        keys = rows.select(*SALES_KEY).distinct()
+        stored = counting.read(having=keys) if counting.exists else latest.limit(0)
         compared = lookup(latest, stored.withColumnRenamed("line", "replaced"), SALES_KEY)
-        newer = compared.where("replaced IS NULL OR line > replaced")
-        added, taken_back = measures(newer, "line"), measures(newer, "replaced")
-        add_to_totals(totals, ["order_date"], batch, added, taken_back)
-        counting.merge(newer.drop("replaced"), SALES_KEY, batch)
+        with materialized(compared.where("replaced IS NULL OR line > replaced")) as newer:
+            added, taken_back = measures(newer, "line"), measures(newer, "replaced")
+            add_to_totals(totals, ["order_date"], batch, added, taken_back)
+            counting.merge(newer.drop("replaced"), SALES_KEY, batch)
 
     lines = cleanse_sales(delta.dropna(subset=list(SALES_KEY))).selectExpr(
         *SALES_KEY, "struct(received_at, change_id, sls_order_dt, sls_sales) AS line"

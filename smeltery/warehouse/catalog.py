@@ -26,6 +26,11 @@ def create_table(
     )
 
 
+def create_view(spark: SparkSession, name: str, query: str, comment: str) -> None:
+    """Name the result of ``query``."""
+    spark.sql(f"CREATE VIEW {name} COMMENT '{comment}' AS {query}")
+
+
 def move_table(spark: SparkSession, name: str, folder: str) -> None:
     """Point a table at other files, in a single step."""
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")

@@ -15,7 +15,9 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.operators.joins import having_keys, lookup
 from smeltery.sources.files import Files
 from smeltery.warehouse import catalog
 
@@ -29,15 +31,6 @@ REMOVED = "_removed"
 MIN_LOADS_TO_COMPACT = 8
 MAX_LOADS = 1_000
 
-# A merged table shows the rows that no later load supersedes.
-_RECONCILED = """
-    SELECT {columns}
-    FROM {loads} AS stored
-    ANTI JOIN (SELECT {key}, max(load_id) AS load_id FROM {changes} GROUP BY {key}) AS changed
-      ON {same_key} AND stored.load_id < changed.load_id
-    WHERE {removed} IS NOT TRUE
-"""
-
 
 @dataclass(frozen=True)
 class Version:
@@ -82,19 +75,26 @@ class StoredTable:
         """Whether this batch, or a later one, has been applied."""
         return self.version.batch is not None and batch <= self.version.batch
 
-    def read(self, *, hidden: bool = False) -> DataFrame:
-        """The rows of the current version. Later changes do not affect the result."""
+    def read(self, *, having: DataFrame | None = None, hidden: bool = False) -> DataFrame:
+        """The rows of the current version. Later changes do not affect the result.
+
+        ``having`` keeps only the rows that agree with one of its distinct keys. Unlike a join of
+        the result, it applies before merged loads are reconciled, so the others are never shuffled.
+        """
         if not self.exists:
             raise LookupError(f"The table {self.name} has not been loaded")
-        folders, columns = self.version.folders, self._columns(hidden)
-        if self.version.mode != "merge":
-            return self._scan(folders, _ddl(columns))
-        schema = _ddl({**self.version.columns, REMOVED: "boolean", "load_id": "bigint"})
-        return self.spark.sql(
-            self._reconciled(columns, "{loads}", "{changes}"),
-            loads=self._scan(folders, schema, basePath=self.path),
-            changes=self._scan(folders[1:], schema, basePath=self.path),
+        is_merged = self.version.mode == "merge"
+        folders, key, columns = self.version.folders, self.version.key, self._columns(hidden)
+        stored = self._loads(folders) if is_merged else self._scan(folders, _ddl(columns))
+        rows = stored if having is None else having_keys(stored, having)
+        if not is_merged:
+            return rows
+        changed = self._loads(folders[1:]).groupBy(*key).agg(F.max("load_id").alias("_last_load"))
+        superseded = "load_id < _last_load"
+        current = lookup(
+            rows, changed, key, how="left_anti", null_safe=True, condition=superseded, hot_in=stored
         )
+        return current.where(f"{REMOVED} IS NOT TRUE").selectExpr(*columns)
 
     def row_count(self) -> int:
         """The number of rows that a reader gets; 0 if the table does not exist."""
@@ -171,16 +171,24 @@ class StoredTable:
         paths = (f"{self.path}/{folder}" for folder in folders)
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
-    def _reconciled(self, columns: dict[str, str], loads: str, changes: str) -> str:
-        key = self.version.key
-        return _RECONCILED.format(
-            columns=", ".join(columns),
-            loads=loads,
-            changes=changes,
-            key=", ".join(key),
-            same_key=" AND ".join(f"stored.{name} <=> changed.{name}" for name in key),
-            removed=REMOVED,
-        )
+    def _loads(self, folders: Sequence[str]) -> DataFrame:
+        schema = _ddl({**self.version.columns, REMOVED: "boolean", "load_id": "bigint"})
+        return self._scan(folders, schema, basePath=self.path)
+
+    def _current_rows_sql(self, loads: str) -> str:
+        """What :meth:`read` does for a merged table, as a query over the catalog's ``loads``."""
+        key = ", ".join(self.version.key)
+        same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in self.version.key)
+        return f"""
+            WITH changed AS (
+                SELECT {key}, max(load_id) AS load_id
+                FROM {loads} WHERE NOT {self.version.folders[0]} GROUP BY {key}
+            )
+            SELECT {", ".join(self._columns(hidden=False))}
+            FROM {loads} AS stored
+            ANTI JOIN changed ON {same_key} AND stored.load_id < changed.load_id
+            WHERE {REMOVED} IS NOT TRUE
+        """
 
     def _can_merge_by(self, key: Sequence[str]) -> bool:
         """Whether the stored loads would still give the same rows when reconciled by ``key``."""
@@ -250,8 +258,7 @@ class StoredTable:
         folders = version.folders if is_new else new_folders
         catalog.add_partitions(spark, name, {_load_of(f): f"{self.path}/{f}" for f in folders})
         if is_new and is_merged:
-            query = self._reconciled(visible, loads, f"{loads} WHERE NOT {version.folders[0]}")
-            spark.sql(f"CREATE VIEW {self.name} COMMENT '{comment}' AS {query}")
+            catalog.create_view(spark, self.name, self._current_rows_sql(loads), comment)
 
 
 def _ddl(columns: dict[str, str]) -> str:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from smeltery.operators.joins import having_keys, lacking_keys, lookup, not_in
+from smeltery.operators.joins import having_keys, lacking_keys, lookup, new_to, not_in
 from smeltery.operators.skew import hot_keys
 from smeltery.session import small_frame
-from tests.support import assert_balanced, assert_same_rows, final_plan, settings
+from tests.support import assert_balanced, assert_same_rows, failing, final_plan, settings
 
 
 def keyed(spark, size, key, value):
@@ -28,7 +30,7 @@ def test_lookup_equals_a_plain_join(as_if_large, how):
     rows = keyed(as_if_large, 120, "IF(id % 4 < 2, id % 4, IF(id % 4 = 2, NULL, id % 62))", "a")
     table = keyed(as_if_large, 60, "IF(id < 6, 5, IF(id < 12, 0, IF(id < 18, NULL, id - 17)))", "b")
     fan_out = how in ("left", "inner")
-    salted = lookup(rows, table, ["k"], how=how, hot=hot_keys(rows, "k"), fan_out=fan_out)
+    salted = lookup(rows, table, ["k"], how=how, hot_in=rows, fan_out=fan_out)
     assert_same_rows(salted, rows.join(table, "k", how))
 
 
@@ -37,7 +39,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread(as_if_large, dominant):
     with settings(as_if_large, {"spark.sql.shuffle.partitions": "16"}):
         rows = keyed(as_if_large, 30_000, f"IF(id % 3 = 0, {dominant}, id)", "a")
         table = keyed(as_if_large, 30_000, "id", "b")
-        assert_balanced(lookup(rows, table, ["k"], hot=hot_keys(rows, "k")), 0.15)
+        assert_balanced(lookup(rows, table, ["k"], hot_in=rows), 0.15)
 
 
 def test_a_key_with_a_third_of_the_table_is_spread(as_if_large):
@@ -59,10 +61,16 @@ def test_adaptive_execution_splits_a_key_that_was_not_known_to_be_hot(as_if_larg
         assert "skew=true" in final_plan(lookup(rows, totals, ["k"]).selectExpr("sum(a + count)"))
 
 
-def test_salting_refuses_keys_of_different_types(spark):
-    rows, table = keyed(spark, 1, "int(id)", "a"), keyed(spark, 1, "id", "b")
+def test_salting_refuses_keys_of_different_types(as_if_large):
+    rows, table = keyed(as_if_large, 10, "1", "a"), keyed(as_if_large, 1, "id", "b")
     with pytest.raises(TypeError):
-        lookup(rows, table, ["k"], hot=[1])
+        lookup(rows, table, ["k"], hot_in=rows)
+
+
+def test_a_small_table_is_joined_without_a_shuffle_or_a_search_for_hot_keys(spark):
+    rows, table = keyed(spark, 100_000, "id % 3", "a"), keyed(spark, 2, "id", "b")
+    plan = final_plan(lookup(rows, table, ["k"], hot_in=failing(rows)).where("a < 5"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize("listed", [[2, 2, 3], [2, None], [None], []])
@@ -77,6 +85,22 @@ def test_not_in_has_the_null_rules_of_sql_without_a_broadcast(as_if_large, liste
     assert "Broadcast" not in final_plan(found)
 
 
+def test_not_in_shuffles_only_keys_when_the_list_is_long(spark):
+    rows, table = keyed(spark, 100_002, "id", "a"), keyed(spark, 100_000, "id", "b")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        found = not_in(rows, "k", table, "k")
+        assert "hashpartitioning" not in final_plan(found)
+    assert_same_rows(found, [(100_000, 100_000), (100_001, 100_001)])
+
+
+def test_a_large_table_is_filtered_by_a_batch_before_it_is_shuffled(spark):
+    batch, table = keyed(spark, 3, "id - 1", "a"), keyed(spark, 100_000, "id", "b")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        new = new_to(table, batch, "k")
+        assert re.search("BroadcastHashJoin .* LeftSemi", final_plan(new))
+    assert_same_rows(new, [(-1, 0)])
+
+
 def test_key_filters_take_null_for_a_key(spark):
     rows = small_frame(spark, [(1, "a"), (1, "b"), (None, "c"), (2, "d")], "k int, v string")
     keys = small_frame(spark, [(1,), (None,)], "k int")

@@ -98,7 +98,8 @@ def test_the_intervals_of_a_dominant_key_are_closed_by_many_tasks(as_if_large):
         assert_balanced(closed.where("last_day IS NOT NULL"), 0.3)
 
 
-def test_as_of_join_finds_the_version_in_force(as_if_large):
+@pytest.mark.parametrize("short_history", [1, 100])
+def test_as_of_join_finds_the_version_in_force(as_if_large, short_history):
     draw, keys, days = random.Random(2), ["a", "b", "c", None], [*DAYS, None]
     versions = [(draw.choice(keys[1:]), draw.choice(days[1:]), number) for number in range(12)]
     rows = [(draw.choice(keys), draw.choice(days)) for _ in range(100)]
@@ -116,6 +117,7 @@ def test_as_of_join_finds_the_version_in_force(as_if_large):
         small_frame(as_if_large, versions, "k string, day date, version int"),
         "k",
         "day",
+        short_history,
     )
     assert_same_rows(joined, [(key, day, in_force(key, day)) for key, day in rows])
 
