@@ -11,10 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from smeltery.jobs.registry import JOBS
+from smeltery.plans.conformed import conformed_star
+from smeltery.plans.gold import star_schema
 from smeltery.quality.checks import Layers
 from smeltery.quality.suite import SILVER_CHECKS, failing_rows, silver_checks
 from smeltery.session import build_session
+from smeltery.sources.delivery import watch_delivery
 from smeltery.sources.scratch import materialize
+from smeltery.streaming.landing import land_lines
 from smeltery.warehouse import Warehouse, loads, publishing
 from smeltery.warehouse.run_log import LoadFailed, Run
 
@@ -43,19 +47,19 @@ def init(options: argparse.Namespace) -> int:
 
 def load(options: argparse.Namespace) -> int:
     """Take a folder of CSV files through all three layers, and record the checks."""
-    attempt = Run(_open(options), options.resume)
-    try:
-        loads.load_all(
-            attempt,
-            options.delivery,
-            options.as_of,
-            strict=options.strict,
-            max_rejects=options.max_rejects,
-        )
-    except LoadFailed as failure:
-        logger.error("%s: %s", failure, failure.__cause__)
-        logger.error("Remove the cause, then load again with --resume %d", attempt.number)
-        return 1
+    return _load(options, options.delivery, options.max_rejects)
+
+
+def refresh(options: argparse.Namespace) -> int:
+    """Rebuild silver and gold from the stored bronze layer, and record the checks."""
+    return _load(options, delivery=None, max_rejects=None)
+
+
+def watch(options: argparse.Namespace) -> int:
+    """Append the CSV files that have arrived in a folder since the last time to bronze."""
+    warehouse = _open(options)
+    lines = watch_delivery(warehouse.spark, options.delivery)
+    land_lines(warehouse, lines, options.every).awaitTermination()
     return 0
 
 
@@ -71,6 +75,15 @@ def check(options: argparse.Namespace) -> int:
     return 0 if results.where("NOT passed").isEmpty() else 1
 
 
+def release(options: argparse.Namespace) -> int:
+    """Store the star schema as the gold tables if it passes its checks, and exit with 1 if not."""
+    warehouse = _open(options)
+    build = conformed_star if options.conformed else star_schema
+    results = publishing.release(warehouse, build(warehouse.silver()))
+    _emit(results, options)
+    return 0 if results.first().released else 1
+
+
 def sql(options: argparse.Namespace) -> int:
     """Answer a SQL query. Gold tables go by their plain names, others as in silver.erp_loc_a101."""
     _emit(publishing.query_gold(_open(options), options.statement), options)
@@ -108,6 +121,17 @@ def run(options: argparse.Namespace) -> int:
     return 0
 
 
+def _load(options: argparse.Namespace, delivery: str | None, max_rejects: int | None) -> int:
+    attempt, as_of = Run(_open(options), options.resume), options.as_of
+    try:
+        loads.load_all(attempt, delivery, as_of, strict=options.strict, max_rejects=max_rejects)
+    except LoadFailed as failure:
+        logger.error("%s: %s", failure, failure.__cause__)
+        logger.error("Remove the cause, then repeat the command with --resume %d", attempt.number)
+        return 1
+    return 0
+
+
 def _open(options: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(build_session(), options.warehouse, options.prefix)
     publishing.attach(warehouse)
@@ -133,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument(
         "--as-of", type=date.fromisoformat, default=date.today(), help="the day to take for today"
     )
+    cleansing = argparse.ArgumentParser(add_help=False, parents=[dated])
+    cleansing.add_argument("--strict", action="store_true", help="fail on an unreadable id or date")
+    cleansing.add_argument("--resume", type=int, metavar="RUN", help="finish a run that failed")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the whole result to this new Parquet folder")
     shown.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -148,15 +175,21 @@ def _parser() -> argparse.ArgumentParser:
         "--drop-existing", action="store_true", help="drop all tables, views and logs first"
     )
 
-    loading = add(load, stored, dated)
+    loading = add(load, stored, cleansing)
     loading.add_argument("delivery", help="the folder of CSV files")
-    loading.add_argument("--strict", action="store_true", help="fail on an unreadable id or date")
     loading.add_argument("--max-rejects", type=int, help="skip files with more, or a wrong header")
-    loading.add_argument("--resume", type=int, metavar="RUN", help="finish a run that failed")
+    add(refresh, stored, cleansing)
+
+    watching = add(watch, stored)
+    watching.add_argument("delivery", help="the folder in which CSV files arrive")
+    watching.add_argument("--every", help="keep running, and look this often, such as '1 minute'")
 
     add(check, stored, dated, shown).add_argument(
         "--rows-of", choices=SILVER_CHECKS, metavar="CHECK", help="one of: %(choices)s"
     )
+    add(release, stored, shown).add_argument(
+        "--conformed", action="store_true", help="resolve repeated and missing dimension rows"
+    )
     add(sql, stored, shown).add_argument("statement")
     add(compact, stored)
     add(jobs)

@@ -36,7 +36,7 @@ def category_sales_forecast(
 
 
 def product_line_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Proposed lines for products that lack one, and for held-out products to judge them by."""
+    """Proposed lines for products that lack one, and for held-out products to score them by."""
     return products.impute_product_lines(product_dimension(_silver(spark, source_dir)))
 
 

@@ -1,5 +1,7 @@
 -- Lines priced above three times, or below a third of, their product's commonest price that year.
-WITH lines AS (SELECT *, year(sls_order_dt) AS order_year FROM {{silver_sales}} WHERE sls_price > 0),
+WITH lines AS (
+    SELECT *, year(sls_order_dt) AS order_year FROM {{silver_sales}} WHERE sls_price > 0
+),
 usual AS (
     SELECT sls_prd_key, order_year, sls_price AS usual_price
     FROM lines

@@ -3,94 +3,89 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
-from typing import NamedTuple
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import having_keys, lacking_keys
+from smeltery.operators.rows import stack
+from smeltery.session import shuffle_partitions
+from smeltery.sources.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 5
 
-# In a block of up to this many texts, meeting by length alone is cheaper than cutting them up.
-SMALL_BLOCK = 32
+# Comparing a text with up to this many others is cheaper than telling them apart any further.
+SMALL_GROUP = 64
 
-
-class Gaps(NamedTuple):
-    """A guess at where two edits turned a text into one that is ``growth`` characters longer.
-
-    The segments before ``head`` are untouched, those from ``middle_from`` up to ``middle_to`` moved
-    by ``shift`` characters, and those from ``tail`` on moved by ``growth``.
-    """
-
-    head: int
-    middle_from: int
-    middle_to: int
-    tail: int
-    shift: int
-    growth: int
-
-
-_BY_LENGTH = [Gaps(0, 0, 0, SEGMENTS, 0, growth) for growth in range(MAX_EDITS + 1)]
-_BY_SEGMENTS = [
-    Gaps(first, first + 1, second, second + 1, shift, growth)
-    for first, second in combinations(range(SEGMENTS), MAX_EDITS)
-    for growth in range(MAX_EDITS + 1)
-    for shift in (range(growth - 1, 2) if second > first + 1 else [0])
-]
+# A text stands once as the shorter of a pair, and once as the longer for each possible difference.
+_ROLES = "inline(array((false, 0), (true, 0), (true, 1), (true, 2))) AS (_longer, _growth)"
 
 
 def similar_texts(
-    rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK
+    rows: DataFrame, block: Sequence[str], text: str, small_group: int = SMALL_GROUP
 ) -> DataFrame:
     """All pairs of different texts in one ``block`` that are at most two edits apart.
 
     The result has the ``block`` columns, ``text_a``, ``text_b`` and ``distance``, each pair once.
 
-    Two edits leave three of a text's five segments intact. So texts are joined on every choice of
-    three segments, and only those that meet are compared (the pigeonhole filter of Li, Deng, Wang
-    and Feng, 2011). A text makes a fixed number of join keys, whatever its length, and the keys
-    spread even a huge block over all tasks.
+    Texts are grouped by block and length, and compared only within small groups. Two edits leave
+    three of five segments intact, so a crowded group is split by every choice of three (the
+    pigeonhole filter of Li, Deng, Wang and Feng, 2011). That repeats on the other two segments
+    until a group is small, or its texts have so little left to differ in that all are similar.
     """
-    texts = rows.select(*block, text).distinct()
-    sizes = texts.groupBy(*block).agg(F.expr("count(*) AS _block_size")).where("_block_size > 1")
-    sized = lookup(texts, sizes, block, how="inner", hot_in=rows)
-
-    def keyed(alias: str, as_longer: bool) -> DataFrame:
-        by_length, by_segments = (
-            _literal([gaps for gaps in guesses if as_longer or gaps.shift == gaps.growth == 0])
-            for guesses in (_BY_LENGTH, _BY_SEGMENTS)
-        )
-        guessed = sized.selectExpr(
-            "*", f"explode(IF(_block_size <= {small_block}, {by_length}, {by_segments})) AS gaps"
-        )
-        return guessed.selectExpr(*block, f"{text} AS {alias}", f"{_intact_parts(text)} AS _parts")
-
-    met = keyed("text_a", as_longer=False).join(keyed("text_b", as_longer=True), [*block, "_parts"])
-    ordered = met.where("length(text_a) < length(text_b) OR text_a < text_b").drop("_parts")
+    group, tasks = [*block, "_group"], shuffle_partitions(rows.sparkSession)
+    texts = materialize(rows.selectExpr(*block, f"{text} AS _text").dropna().distinct())
+    members = texts.selectExpr("*", _ROLES).selectExpr(
+        "*", "bigint(length(_text) - _growth) AS _group", "_text AS _rest"
+    )
+    met = []
+    while True:
+        sizes = members.where(f"NOT _longer AND length(_rest) > {MAX_EDITS}").groupBy(group).count()
+        crowded = materialize(sizes.where(f"count > {small_group}").select(group))
+        settled = lacking_keys(members, crowded)
+        first = settled.where("NOT _longer").selectExpr(*group, "_text AS text_a")
+        second = settled.where("_longer").selectExpr(*group, "_text AS text_b")
+        # Spark's size estimate overlooks exploded rows, and would have them broadcast.
+        met.append(first.hint("merge").join(second, group).drop("_group"))
+        if crowded.isEmpty():
+            break
+        members = _split(materialize(having_keys(members, crowded)).repartition(tasks, "_text"))
+
+    ordered = stack(met).where("length(text_a) < length(text_b) OR text_a < text_b")
     measured = ordered.withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
     return measured.where("distance > 0").distinct()
 
 
-def _intact_parts(text: str) -> str:
-    """SQL for a hash of the shorter text's length and of the parts that ``gaps`` leaves intact."""
-    length = f"(length({text}) - gaps.growth)"
-    head, middle_from, middle_to, tail = (
-        f"int(gaps.{segment} * {length} DIV {SEGMENTS})" for segment in Gaps._fields[:4]
-    )
-    return f"""
-        xxhash64(
-            {length},
-            left({text}, {head}),
-            substr({text}, {middle_from} + gaps.shift + 1, {middle_to} - {middle_from}),
-            substr({text}, {tail} + gaps.growth + 1)
-        )
-    """
-
+def _split(members: DataFrame) -> DataFrame:
+    """Each member once per guess at the edits, in the subgroup that shares what is left intact.
 
-def _literal(guesses: Sequence[Gaps]) -> str:
-    fields = ", ".join(f"{name}: int" for name in Gaps._fields)
-    values = ", ".join(str(tuple(gaps)) for gaps in guesses)
-    return f"CAST(array({values}) AS array<struct<{fields}>>)"
+    The segments are those of the shorter text's ``_rest``, and the edits fall into the segments
+    ``_first`` and ``_second``. In the longer text, what lies between those has moved by ``_shift``
+    characters, and what follows them by its ``_growth``.
+    """
+    shifts = "IF(_longer AND _second > _first + 1, sequence(_growth - 1, 1), array(0))"
+    guesses = (
+        members.selectExpr("*", "length(_rest) - _growth AS _length")
+        .selectExpr("*", f"least({SEGMENTS}, _length) AS _segments")
+        .selectExpr("*", "explode(sequence(0, _segments - 2)) AS _first")
+        .selectExpr("*", "explode(sequence(_first + 1, _segments - 1)) AS _second")
+        .selectExpr("*", f"explode({shifts}) AS _shift")
+        .selectExpr(
+            "*",
+            "_first * _length DIV _segments AS _first_from",
+            "(_first + 1) * _length DIV _segments + _shift AS _first_to",
+            "_second * _length DIV _segments + _shift AS _second_from",
+            "(_second + 1) * _length DIV _segments + _growth AS _second_to",
+        )
+    )
+    cuts = ("0", "_first_from", "_first_to", "_second_from", "_second_to", "length(_rest)")
+    head, first, middle, second, tail = (
+        f"substr(_rest, {start} + 1, {end} - {start})" for start, end in pairwise(cuts)
+    )
+    subgroup = {
+        "_group": F.expr(f"xxhash64(_group, _first, _second, {head}, {middle}, {tail})"),
+        "_rest": F.expr(f"{first} || {second}"),
+    }
+    return guesses.withColumns(subgroup).select(*members.columns)

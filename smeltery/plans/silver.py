@@ -42,6 +42,7 @@ DEFAULT_AS_OF = date(2025, 2, 1)
 
 LOAD_TIME = "dwh_create_date"
 SOURCE_KEY = "_source_key"
+_HIDDEN_COLUMNS = {PRODUCTS: [SOURCE_KEY]}
 
 # Some ERP customer numbers carry this prefix; the CRM's never do.
 ERP_CUSTOMER_PREFIX = "NAS"
@@ -76,10 +77,16 @@ def cleanse(bronze: Layer, as_of: date = DEFAULT_AS_OF) -> Layer:
     return Layer(lambda feed: _cleansed(feed, bronze[feed], as_of).selectExpr(*feed.silver_columns))
 
 
+def stored_schema(feed: Feed) -> str:
+    """A silver table in its stored form: with what later merges need, and with the load time."""
+    hidden = (f"{name} string" for name in _HIDDEN_COLUMNS.get(feed, ()))
+    return ", ".join([feed.silver_schema, *hidden, f"{LOAD_TIME} timestamp"])
+
+
 def rows_to_store(feed: Feed, raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """A silver table in its stored form: with the load time, and with what later merges need."""
-    hidden = [SOURCE_KEY] if feed == PRODUCTS else []
-    return stamped(_cleansed(feed, raw, as_of).selectExpr(*feed.silver_columns, *hidden))
+    """The cleansed rows of a feed under its :func:`stored_schema`."""
+    columns = [*feed.silver_columns, *_HIDDEN_COLUMNS.get(feed, ())]
+    return stamped(_cleansed(feed, raw, as_of).selectExpr(*columns))
 
 
 def standard_value(column: str, text: str | None = None) -> Column:

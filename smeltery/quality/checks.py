@@ -206,7 +206,7 @@ def sales_unknown_customer(layers: Layers) -> DataFrame:
 def sales_date_digits(layers: Layers) -> DataFrame:
     """Bronze sales dates that are not eight-digit numbers within the plausible range.
 
-    There are few different dates, so they are counted first and each is judged once.
+    There are few different dates, so they are counted first and each is tested once.
     """
     values = count_copies(cells(layers.bronze[SALES], SALES_DATES, "raw_value"), "row_count")
     numbers = values.dropna().withColumn("number", evaluated_once(to_bigint("raw_value")))

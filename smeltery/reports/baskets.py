@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.rows import stack, top_per_key
 from smeltery.sources.feeds import PRODUCTS, SALES, Layer
-from smeltery.sources.scratch import materialize, materialize_all
+from smeltery.sources.scratch import materialize
 
 MIN_ORDERS = 3
-PRODUCTS_PER_TILE = 500
 
-# Orders that are set aside are recorded as the bits of a bigint.
-_MAX_SET_ASIDE = 62
+# An order with more products than this is large.
+PRODUCTS_PER_TILE = 200
+
+_PAIR = ("product_a", "product_b", "orders_a", "orders_b")
 
 
 def bought_together(
@@ -21,53 +23,81 @@ def bought_together(
 ) -> DataFrame:
     """Pairs of known products that share at least ``min_orders`` orders, with their lift.
 
-    The counts are exact for orders of any size, and three things keep large orders cheap:
+    The counts are exact for orders of any size, yet a large order does not form all its pairs:
 
     * Products in fewer than ``min_orders`` orders are in no pair.
-    * The ``min_orders - 1`` largest orders cannot make a pair frequent by themselves. They form no
-      pairs, and are only credited to the pairs that other orders form. A catch-all order number
-      thus costs no more than its lines.
-    * Other large orders are cut into tiles, so that many tasks share their pairs.
+    * A product sits out its ``min_orders - 1`` largest orders, if they are large. They cannot make
+      a pair frequent by themselves, so they are only credited to the pairs that other orders form
+      (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). A catch-all order number thus costs
+      no more than its lines.
+    * What remains of a large order is cut into tiles, so that many tasks share its pairs.
     """
     lines = silver[SALES].selectExpr("sls_ord_num AS basket", "sls_prd_key AS product").dropna()
     known = silver[PRODUCTS].selectExpr("prd_key AS product").distinct()
-    of_known_products = lookup(lines, known, ["product"], how="left_semi", hot_in=lines)
-    items = materialize(of_known_products.distinct())
-    sizes = materialize(items.groupBy("basket").agg(F.expr("count(*) AS size")))
-
-    largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_orders - 1, _MAX_SET_ASIDE))
-    bits = (F.when(F.col("basket") == row.basket, 1 << place) for place, row in enumerate(largest))
-    items = items.withColumn("bit", F.coalesce(*bits, F.expr("0L")))
-    item = F.expr("struct(product, count(*) AS orders, bit_or(bit) AS set_aside) AS item")
-    frequent, large = materialize_all(
-        items.groupBy("product").agg(item).where(f"item.orders >= {min_orders}"),
-        sizes.where(f"size > {products_per_tile}"),
-    )
-    pairable = lookup(items.where("bit = 0"), frequent, ["product"], how="inner", hot_in=items)
+    items = materialize(lookup(lines, known, ["product"], how="left_semi", hot_in=lines).distinct())
+    sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")))
+    large = materialize(sizes.where(f"size > {products_per_tile}"))
+    in_large = lookup(items, large, ["basket"], how="inner", hot_in=items)
+
+    frequent = materialize(_frequent_products(items, in_large, min_orders))
+    described = lookup(items, frequent, ["product"], how="inner", hot_in=items)
+    pairing = described.where("NOT array_contains(sat_out, basket)")
+    pairs = _pairs(lookup(pairing, large, ["basket"], hot_in=items), products_per_tile)
+    formed = pairs.groupBy(*pairs.columns).count()
+    promising = materialize(formed.where(f"count + size(sat_out_a || sat_out_b) >= {min_orders}"))
 
-    pairs = _pairs(pairable, large, products_per_tile)
-    counted = pairs.groupBy(*pairs.columns).count()
-    shared = counted.selectExpr("*", "count + bit_count(set_aside_a & set_aside_b) AS pair_orders")
     lift = f"double(pair_orders) * {sizes.count()} / (double(orders_a) * orders_b) AS lift"
-    return shared.where(f"pair_orders >= {min_orders}").selectExpr(
-        "product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift
+    return (
+        _credited(promising, in_large)
+        .where(f"pair_orders >= {min_orders}")
+        .selectExpr("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift)
     )
 
 
-def _pairs(items: DataFrame, large: DataFrame, products_per_tile: int) -> DataFrame:
-    """The fields of two different ``item`` values of one basket, suffixed ``_a`` and ``_b``."""
-    tiled = lookup(items, large, ["basket"]).selectExpr(
-        "basket",
-        "item",
+def _frequent_products(items: DataFrame, in_large: DataFrame, min_orders: int) -> DataFrame:
+    """Each ``product`` with enough ``orders``, and the few baskets that it has ``sat_out``."""
+    largest = top_per_key(in_large, ["product"], ["size DESC", "basket"], min_orders - 1, "place")
+    sat_out = largest.groupBy("product").agg(F.collect_list("basket").alias("baskets"))
+    return (
+        items.groupBy("product")
+        .agg(F.count("*").alias("orders"))
+        .where(f"orders >= {min_orders}")
+        .join(sat_out, "product", "left")
+        .selectExpr("product", "orders", "coalesce(baskets, array()) AS sat_out")
+    )
+
+
+def _pairs(items: DataFrame, products_per_tile: int) -> DataFrame:
+    """The descriptions of two different products of one basket, suffixed ``_a`` and ``_b``."""
+    tiled = items.selectExpr(
+        "*",
         f"coalesce(ceil(size / {products_per_tile}), 1) AS tiles",
         "pmod(xxhash64(product), tiles) AS tile",
     )
 
     def side(own: str, other: str) -> DataFrame:
-        fields = (f"item.{name} AS {name}_{own}" for name in items.schema["item"].dataType.names)
+        fields = (f"{name} AS {name}_{own}" for name in ("product", "orders", "sat_out"))
         every_tile = f"explode(sequence(0L, tiles - 1)) AS tile_{other}"
         return tiled.selectExpr("basket", f"tile AS tile_{own}", every_tile, *fields)
 
     meeting = ["basket", "tile_a", "tile_b"]
-    met = side("a", "b").join(side("b", "a"), meeting)
+    # Spark's size estimate overlooks exploded rows, and would have them broadcast.
+    met = side("a", "b").join(side("b", "a").hint("merge"), meeting)
     return met.where("product_a < product_b").drop(*meeting)
+
+
+def _credited(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+    """``pair_orders``: the ``count``, plus the baskets that hold both but that either sat out."""
+    both_sat_out = "size(array_intersect(sat_out_a, sat_out_b))"
+    certain = pairs.selectExpr(*_PAIR, f"count + {both_sat_out} AS count")
+    doubtful = (
+        pairs.selectExpr(
+            *_PAIR,
+            f"explode(array_except(sat_out_{own}, sat_out_{other})) AS basket",
+            f"product_{other} AS product",
+        )
+        for own, other in ("ab", "ba")
+    )
+    held = lookup(stack(doubtful), in_large, ["basket", "product"], how="left_semi")
+    counts = certain.union(held.selectExpr(*_PAIR, "1L"))
+    return counts.groupBy(*_PAIR).agg(F.sum("count").alias("pair_orders"))

@@ -31,7 +31,7 @@ def read_delivery(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """
     files = Files(spark, folder)
     patterns = (f"{folder}/{name}" for name in (f"feed={feed.name}", *_file_names(feed)))
-    found = [pattern for pattern in patterns if files.matches(pattern)]
+    found = [path for pattern in patterns for path in files.matching(pattern)]
     if not found:
         raise FileNotFoundError(f"{folder} holds no files of the feed {feed.name}")
     return _as_lines(spark.read.text(found, lineSep="\n"), feed)

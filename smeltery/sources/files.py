@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_GLOB_SYNTAX = re.compile(r"[\\*?{}\[\]]")
+
 
 class Files:
     """The Hadoop file system that holds ``root``."""
@@ -34,9 +37,10 @@ class Files:
         entries = self._system.globStatus(self._path(f"{folder}/[^.]*"))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any file or folder matches the glob ``pattern``."""
-        return bool(self._system.globStatus(self._path(pattern)))
+    def matching(self, pattern: str) -> list[str]:
+        """The files and folders that match the glob ``pattern``, escaped for Spark's readers."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return [_GLOB_SYNTAX.sub(r"\\\g<0>", entry.getPath().toString()) for entry in entries]
 
     def size(self, folder: str) -> int:
         """The bytes stored below ``folder``."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.rows import labelled, stack
-from smeltery.plans.silver import LOAD_TIME
+from smeltery.plans.silver import stored_schema
 from smeltery.sources.feeds import FEEDS, Layer
 from smeltery.sources.files import Files
 from smeltery.sources.scratch import scratch_path
@@ -97,8 +97,7 @@ class Warehouse:
         """Create whichever of the three layers and their twelve tables are missing."""
         self.namespace(GOLD)
         for feed in FEEDS:
-            silver_schema = f"{feed.silver_schema}, {LOAD_TIME} timestamp"
-            for layer, schema in ((BRONZE, feed.bronze_schema), (SILVER, silver_schema)):
+            for layer, schema in ((BRONZE, feed.bronze_schema), (SILVER, stored_schema(feed))):
                 table = self.table(layer, feed.name)
                 if not table.exists:
                     table.declare(schema)

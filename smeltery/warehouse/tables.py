@@ -130,7 +130,8 @@ class StoredTable:
         commit()
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows."""
+        """Add rows. They may bring new columns, which are null in the stored rows."""
+        self._require_stored_columns(rows)
         if self.version.mode == "merge" or self._is_fragmented():
             self.compact()
         self._commit("append", rows, [*self.version.folders, self._write(rows)], batch=batch)
@@ -144,6 +145,7 @@ class StoredTable:
             live = rows.where(f"{REMOVED} IS NOT TRUE") if REMOVED in rows.columns else rows
             self.replace(live, batch)
             return
+        self._require_stored_columns(rows)
         if not self._can_merge_by(key) or self._is_fragmented():
             self.compact()
         self._commit("merge", rows, [*self.version.folders, self._write(rows)], key, batch)
@@ -190,6 +192,11 @@ class StoredTable:
             WHERE {REMOVED} IS NOT TRUE
         """
 
+    def _require_stored_columns(self, rows: DataFrame) -> None:
+        """All loads are read with the columns of the last, which must not hide or retype any."""
+        if lacking := dict(sorted(self.version.columns.items() - set(rows.dtypes))):
+            raise TypeError(f"Rows for {self.name} must have the columns {_ddl(lacking)}")
+
     def _can_merge_by(self, key: Sequence[str]) -> bool:
         """Whether the stored loads would still give the same rows when reconciled by ``key``."""
         first, *later = self.version.folders

@@ -13,6 +13,8 @@ from tests import awkward_feeds
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[8, 2]",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
         # Test tables are too small to repay the optimizing compiler.

@@ -7,7 +7,7 @@ import pytest
 from smeltery.cli import main
 from smeltery.jobs.specifications import specification
 from tests import small_delivery
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,6 +33,21 @@ def test_a_warehouse_is_created_loaded_checked_and_queried(spark, tmp_path, caps
     assert tuples(spark.read.parquet(answer)) == [(105,)]
 
 
+def test_watched_files_are_cleansed_and_released_once_every_line_links(spark, tmp_path):
+    warehouse = [str(tmp_path / "warehouse"), "--prefix", "watched_"]
+    delivery = small_delivery.write(tmp_path / "delivery")
+    assert main(["watch", *warehouse, delivery]) == 0
+    unknown_buyer = "header\nO4,PEG-1,9,20240301,20240303,20240310,5,1,5\n"
+    (tmp_path / "delivery" / "crm_sales_details_late.csv").write_text(unknown_buyer)
+    assert main(["watch", *warehouse, delivery]) == 0
+    assert main(["refresh", *warehouse]) == 0
+
+    assert main(["release", *warehouse]) == 1
+    assert main(["release", *warehouse, "--conformed"]) == 0
+    customers = spark.table("watched_gold.dim_customers").select("customer_id", "is_inferred")
+    assert_same_rows(customers, [(None, True), (1, False), (2, False), (9, True)])
+
+
 def test_jobs_are_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "silver_locations" in capsys.readouterr().out

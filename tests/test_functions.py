@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -75,6 +76,18 @@ def test_dates_are_read_strictly(session, rule, pattern):
     assert applied(session, rule("text"), texts) == expected
 
 
+def test_no_character_of_a_digit_date_goes_unchecked(session):
+    whole, strays = "20240111", [*PADDING, "T", "/", ":", "é", "٣"]
+    texts = [
+        whole[:place] + first + second + whole[place + replaced :]
+        for place in range(len(whole) + 1)
+        for first, second in product(strays, repeat=2)
+        for replaced in range(3)
+    ]
+    expected = {text: read_date(text, r"([0-9]{4})([0-9]{2})([0-9]{2}) *") for text in texts}
+    assert applied(session, functions.digit_date("text"), expected) == expected
+
+
 def test_amounts_are_repaired_from_the_delivered_figures(session):
     examples = {
         ("20", "2", "10"): (20, 2, 10),

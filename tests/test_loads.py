@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.jobs import silver as jobs
 from smeltery.jobs.specifications import specification
@@ -23,6 +25,7 @@ from tests import small_delivery
 from tests.support import (
     assert_same_rows,
     failing,
+    final_plan,
     generated,
     in_duckdb,
     layer_sizes,
@@ -67,6 +70,24 @@ def test_a_later_session_finds_the_star_schema_by_name(loaded):
     assert all(column.description for column in columns)
 
 
+def test_a_dominant_customer_is_split_when_the_fact_view_is_read(as_if_large):
+    run = Run(Warehouse.scratch(as_if_large))
+    bronze = read_extracts(as_if_large, generated("sf0.01"))
+    one_buyer = F.expr("IF(crc32(sls_ord_num) % 3 = 0, '100001', sls_cust_id)")
+    skewed = bronze[SALES].withColumn("sls_cust_id", one_buyer)
+    loads.load_silver(run, bronze.replacing(SALES, skewed))
+    publishing.publish_views(run)
+    small_limits = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(as_if_large, small_limits):
+        fact = publishing.published_star(run.warehouse).fact_sales
+        assert re.search(r"skew=true\) \[sls_cust_id", final_plan(fact))
+
+
 def test_malformed_lines_are_quarantined(loaded):
     expected = [(SALES.name, "sales_details.csv", "O3,cut off", 2, 9, "too_few_fields")]
     assert_same_rows(loaded.table(AUDIT, loads.REJECTED_LINES).read(), expected)
@@ -186,7 +207,7 @@ def test_the_gate_lands_only_accepted_files(warehouse, tmp_path):
 
 def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path):
     lines = ["cid,cntry", *(f"K{number},DE" for number in range(300))]
-    for name in ("erp_loc_a101_a.csv", "ERP_LOC_A101_b.csv"):
+    for name in ("erp_loc_a101_a.csv", "ERP_LOC_A101 [b] 5%.csv"):
         (tmp_path / name).write_text("\n".join(lines))
     small_splits = {
         "spark.sql.files.maxPartitionBytes": "999",

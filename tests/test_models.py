@@ -1,4 +1,4 @@
-"""Models are judged on held-out data against simple baselines, and must not see that data."""
+"""Models are scored on held-out data against simple baselines, and must not see that data."""
 
 from __future__ import annotations
 

@@ -19,6 +19,7 @@ from smeltery.plans.silver import cleanse
 from smeltery.reports.baskets import bought_together
 from smeltery.session import small_frame
 from smeltery.sources.extracts import read_extracts
+from smeltery.sources.feeds import PRODUCTS, SALES, Layer
 from tests.support import (
     assert_balanced,
     assert_matches_sql,
@@ -135,8 +136,8 @@ def test_components_are_found_however_long_the_chain(spark, edges_per_task):
     assert_same_rows(found, [(node, min(group)) for group in (chain, star, ring) for node in group])
 
 
-@pytest.mark.parametrize("small_block", [0, 1_000])
-def test_similar_texts_equal_comparing_all_pairs(spark, small_block):
+@pytest.mark.parametrize("small_group", [0, 5, 1_000])
+def test_similar_texts_equal_comparing_all_pairs(spark, small_group):
     draw, letters = random.Random(4), "abé𝒜 "
 
     def misspelt(text):
@@ -154,7 +155,7 @@ def test_similar_texts_equal_comparing_all_pairs(spark, small_block):
         if (distance := edit_distance(first, second)) <= 2
     ]
     rows = small_frame(spark, texts * 2, "block int, name string")
-    found = tuples(similar_texts(rows, ["block"], "name", small_block))
+    found = tuples(similar_texts(rows, ["block"], "name", small_group))
     unordered = [(block, frozenset(pair), distance) for block, *pair, distance in found]
     assert len(expected) > 500
     assert Counter(unordered) == Counter(expected)
@@ -163,3 +164,37 @@ def test_similar_texts_equal_comparing_all_pairs(spark, small_block):
 def test_cutting_orders_into_tiles_changes_no_pair_count(spark, awkward):
     pairs = bought_together(cleanse(read_extracts(spark, awkward)), products_per_tile=2)
     assert_matches_sql(pairs, awkward, specification("products_bought_together"))
+
+
+def test_texts_with_a_long_common_start_are_not_all_compared(spark):
+    """Comparing all pairs would take over a billion comparisons in one task."""
+    name = "'walk-in customer number ' || left(md5(string(id)), 16)"
+    rows = spark.range(50_000).selectExpr("0 AS block", f"{name} AS name")
+    misspelt = spark.range(1).selectExpr("0", f"replace({name}, '-', ' ')")
+    found = similar_texts(rows.union(misspelt), ["block"], "name")
+    assert tuples(found.select("distance")) == [(1,)]
+
+
+def as_silver(lines):
+    lines = lines.toDF("sls_ord_num", "sls_prd_key")
+    return Layer({SALES: lines, PRODUCTS: lines.selectExpr("sls_prd_key AS prd_key")}.get)
+
+
+@pytest.mark.parametrize("min_orders", [1, 3])
+def test_pair_counts_equal_listing_every_pair_of_every_order(spark, min_orders):
+    draw = random.Random(5)
+    orders = [sorted(draw.sample("abcdefghijklmnop", draw.randint(1, 9))) for _ in range(25)]
+    shared = Counter(pair for order in orders for pair in combinations(order, 2))
+    lines = [(str(number), product) for number, order in enumerate(orders) for product in order]
+    silver = as_silver(small_frame(spark, lines * 2, "basket string, product string"))
+    found = bought_together(silver, min_orders, products_per_tile=4)
+    expected = [(*pair, count) for pair, count in shared.items() if count >= min_orders]
+    assert_same_rows(found.select("product_a", "product_b", "pair_orders"), expected)
+
+
+def test_many_catch_all_orders_form_no_pairs_of_their_own(spark):
+    """Listing the pairs of these ten orders would make two billion rows."""
+    catch_alls = spark.range(100_000).selectExpr("stack(2, id % 5, id, 5 + id % 5, id)")
+    ordinary = spark.range(100_000).selectExpr("10 + IF(id = 5, 0, id)", "id")
+    found = bought_together(as_silver(catch_alls.union(ordinary)))
+    assert tuples(found.select("product_a", "product_b", "pair_orders")) == [(0, 5, 3)]

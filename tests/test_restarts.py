@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from smeltery.incremental.merges import quarantine_of
+from smeltery.incremental.merges import merge_products, quarantine_of
 from smeltery.incremental.totals import add_to_totals
 from smeltery.jobs.registry import JOBS
 from smeltery.jobs.specifications import specification
@@ -74,6 +74,14 @@ def test_a_merge_resumes_and_applies_no_batch_twice(spark, warehouse, awkward, j
         assert_same_rows(quarantine_of(resumed, feed).read(), expected)
 
 
+def test_products_can_be_merged_into_a_new_warehouse(spark, warehouse, awkward):
+    warehouse.create()
+    merge_products(warehouse, read_delta(spark, awkward, PRODUCTS))
+    without_extract = "WITH crm_prd_info AS (FROM main.crm_prd_info LIMIT 0)"
+    expected = f"{without_extract} FROM ({specification('product_history_merge')})"
+    assert_matches_sql(warehouse.silver()[PRODUCTS], awkward, expected)
+
+
 def test_totals_write_only_the_groups_that_a_batch_touches(spark, warehouse):
     def lines(*rows):
         return small_frame(spark, rows, "month string, line_count int, amount int")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from smeltery.session import small_frame
 from smeltery.sources.feeds import FEEDS, LOCATIONS
-from smeltery.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from smeltery.sources.scratch import SHARED_FOLDER_SETTING, materialize, materialized
 from smeltery.warehouse import AUDIT, BRONZE, GOLD, SILVER, Warehouse, tables
-from tests.support import assert_same_rows, failing, reopened, tuples
+from tests.support import assert_balanced, assert_same_rows, failing, reopened, settings, tuples
 
 
 @pytest.fixture
@@ -76,6 +77,35 @@ def test_kinds_of_change_can_follow_each_other(table, rows):
     assert_shows(table, [(1, "b"), (3, "a"), (3, "d")])
 
 
+def test_reading_by_key_shows_no_superseded_row(table, rows):
+    table.replace(rows((1, "a"), (2, "a"), (None, "a"), (3, "b")))
+    table.merge(rows((1, "c"), (3, "a")), ["k"])
+    assert_same_rows(table.read(having=rows((0, "a")).drop("k")), [(2, "a"), (3, "a"), (None, "a")])
+    keys = rows((1, None), (None, None)).select("k")
+    assert_same_rows(table.read(having=keys), [(1, "c"), (None, "a")])
+
+
+def test_a_dominant_key_of_a_merged_table_is_read_by_many_tasks(as_if_large):
+    table = Warehouse.scratch(as_if_large).table(SILVER, "things")
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.files.minPartitionNum": "16"}
+    with settings(as_if_large, many_tasks):
+        numbers = as_if_large.range(30_000, numPartitions=16)
+        table.replace(numbers.selectExpr("IF(id % 3 = 0, NULL, id) AS k"))
+        table.merge(numbers.where("id < 9").toDF("k"), ["k"])
+        assert_balanced(table.read(), 0.15)
+
+
+@pytest.mark.parametrize("columns", [["k"], ["k", "7 AS v"]])
+def test_a_change_may_add_columns_but_not_drop_or_retype_any(table, rows, columns):
+    table.replace(rows((1, "a")))
+    with pytest.raises(TypeError, match="v string"):
+        table.append(rows((2, "b")).selectExpr(*columns))
+    with pytest.raises(TypeError, match="v string"):
+        table.merge(rows((2, "b")).selectExpr(*columns), ["k"])
+    table.append(rows((2, "b")).selectExpr("*", "true AS is_new"))
+    assert_shows(table, [(1, "a", None), (2, "b", True)])
+
+
 def test_many_small_loads_are_compacted(table, rows, monkeypatch):
     monkeypatch.setattr(tables, "MIN_LOADS_TO_COMPACT", 3)
     for batch in range(4):
@@ -135,3 +165,10 @@ def test_the_namespace_of_another_warehouse_is_refused(spark, warehouse, tmp_pat
 def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     shared_folder = spark.conf.get(SHARED_FOLDER_SETTING)
     assert all(shared_folder in path for path in materialize(rows((1, "a"))).inputFiles())
+
+
+def test_rows_materialized_for_a_block_leave_no_files(rows):
+    with materialized(rows((1, "a"))) as stored:
+        assert_same_rows(stored, [(1, "a")])
+        paths = [Path(urlparse(location).path) for location in stored.inputFiles()]
+    assert paths and not any(path.exists() for path in paths)
