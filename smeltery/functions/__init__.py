@@ -1,12 +1,13 @@
-"""Column-level rules. Each takes column names (or SQL expressions) and returns a ``Column``.
+"""Column-level rules. Each takes columns or their names and returns a ``Column``.
 
 All are built from Spark SQL functions, never raise on bad data, and give the same result whether
 or not ANSI mode is on.
 """
 
 from smeltery.functions.amounts import breaks_amount_rule, repaired_price, repaired_sales, total
+from smeltery.functions.columns import ColumnOrName, all_of, any_null, as_column, evaluated_once
 from smeltery.functions.dates import month_of, null_if_future
-from smeltery.functions.parsing import digit_date, evaluated_once, iso_date, to_bigint, to_int
+from smeltery.functions.parsing import digit_date, iso_date, to_bigint, to_int
 from smeltery.functions.text import (
     NOT_AVAILABLE,
     ascii_lower,
@@ -19,6 +20,10 @@ from smeltery.functions.text import (
 
 __all__ = [
     "NOT_AVAILABLE",
+    "ColumnOrName",
+    "all_of",
+    "any_null",
+    "as_column",
     "ascii_lower",
     "breaks_amount_rule",
     "digit_date",

@@ -8,30 +8,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import ColumnOrName, as_column
 
-def repaired_sales(sales: str, quantity: str, price: str, *, absent: str) -> Column:
+
+def repaired_sales(
+    sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName, *, absent: Column
+) -> Column:
     """The amount, recomputed where it is absent, not positive or at odds with the other figures.
 
     ``absent`` is the condition that no amount was delivered. An amount that was delivered but is
     unreadable is not made up: it stays null.
     """
-    expected = f"try_cast({quantity} * abs(bigint({price})) AS int)"
-    return F.expr(f"IF({absent} OR {sales} <= 0 OR {sales} != {expected}, {expected}, {sales})")
+    sales, quantity, price = map(as_column, (sales, quantity, price))
+    expected = (quantity * F.abs(price.cast("bigint"))).try_cast("int")
+    return F.when(absent | (sales <= 0) | (sales != expected), expected).otherwise(sales)
 
 
-def repaired_price(sales: str, quantity: str, price: str, *, absent: str) -> Column:
+def repaired_price(
+    sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName, *, absent: Column
+) -> Column:
     """The price without its sign, or sales per unit (truncated) where it is absent or zero."""
-    per_unit = f"{sales} DIV nullif({quantity}, 0)"
-    chosen = f"IF({absent} OR {price} = 0, {per_unit}, abs(bigint({price})))"
-    return F.expr(f"try_cast({chosen} AS int)")
+    price = as_column(price).cast("bigint")
+    per_unit = F.call_function("div", sales, F.nullifzero(quantity))
+    return F.when(absent | (price == 0), per_unit).otherwise(F.abs(price)).try_cast("int")
 
 
-def breaks_amount_rule(sales: str, quantity: str, price: str) -> Column:
+def breaks_amount_rule(sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:
     """True unless all three figures are positive and sales = quantity x price. Never null."""
-    holds = f"{quantity} > 0 AND {price} > 0 AND {sales} = bigint({quantity}) * {price}"
-    return F.expr(f"({holds}) IS NOT TRUE")
+    sales, quantity, price = map(as_column, (sales, quantity, price))
+    holds = (quantity > 0) & (price > 0) & (sales == quantity.cast("bigint") * price)
+    return ~holds.eqNullSafe(True)
 
 
-def total(amount: str) -> Column:
+def total(amount: ColumnOrName) -> Column:
     """A sum that skips nulls and is 0 when nothing is left."""
-    return F.expr(f"coalesce(sum({amount}), 0)")
+    return F.coalesce(F.sum(amount), F.lit(0))

@@ -7,12 +7,15 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import ColumnOrName, as_column
 
-def null_if_future(day: str, as_of: date) -> Column:
+
+def null_if_future(day: ColumnOrName, as_of: date) -> Column:
     """The date, or null if it lies after ``as_of``."""
-    return F.expr(f"IF({day} <= DATE '{as_of}', {day}, NULL)")
+    day = as_column(day)
+    return F.when(day <= as_of, day)
 
 
-def month_of(day: str) -> Column:
+def month_of(day: ColumnOrName) -> Column:
     """The first day of the date's month."""
-    return F.expr(f"trunc({day}, 'month')")
+    return F.trunc(day, "month")

@@ -7,49 +7,45 @@ value has as many digits as the text has bytes can hold nothing but those digits
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltery.functions.columns import ColumnOrName, as_column
+
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 _POWERS_OF_TEN = f"array({', '.join(str(10**exponent) for exponent in range(10))})"
 
 
-def to_int(text: str) -> Column:
+def to_int(text: ColumnOrName) -> Column:
     """An optional sign and ASCII digits that fit 32 bits; surrounding spaces are allowed."""
-    return _integer(text, "int")
+    return _integer(as_column(text), "int")
 
 
-def to_bigint(text: str) -> Column:
+def to_bigint(text: ColumnOrName) -> Column:
     """An optional sign and ASCII digits that fit 64 bits; surrounding spaces are allowed."""
-    return _integer(text, "bigint")
+    return _integer(as_column(text), "bigint")
 
 
-def iso_date(text: str) -> Column:
+def iso_date(text: ColumnOrName) -> Column:
     """A real date written ``yyyy-MM-dd``; surrounding spaces are allowed."""
-    return F.expr(f"IF({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)")
+    text = as_column(text)
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def digit_date(text: str) -> Column:
+def digit_date(text: ColumnOrName) -> Column:
     """A real date written ``yyyyMMdd``; trailing spaces are allowed."""
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    text = as_column(text)
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
     # The cast vets the first seven characters, but would overlook anything after a one-digit day.
-    ends_well = f"octet_length(rtrim({text})) = 8 AND contains('0123456789', substr({text}, 8, 1))"
-    return F.expr(f"IF({ends_well} AND {text} >= '0001', try_cast({dashed} AS date), NULL)")
-
-
-def evaluated_once(value: Column) -> Column:
-    """The same value, but computed once per row however often later filters mention it.
-
-    Spark pushes a filter below a projection by pasting the projected expressions into it. For rules
-    stacked on parsed columns that means dozens of parses per row. It leaves expressions alone that
-    depend on the partition, which the always-null fallback here does.
-    """
-    return F.coalesce(value, F.expr("IF(spark_partition_id() < 0, NULL, NULL)"))
+    ends_well = (F.octet_length(F.rtrim(text)) == 8) & F.lit(digits).contains(text.substr(8, 1))
+    return F.when(ends_well & (text >= "0001"), dashed.try_cast("date"))
 
 
-def _integer(text: str, data_type: str) -> Column:
-    number = f"try_cast({text} AS {data_type})"
-    all_digits = f"{number} >= get({_POWERS_OF_TEN}, octet_length({text}) - 1)"
-    return F.expr(f"IF({all_digits} OR {text} RLIKE r'{_INTEGER}', {number}, NULL)")
+def _integer(text: Column, data_type: str) -> Column:
+    number = text.try_cast(data_type)
+    all_digits = number >= F.get(F.expr(_POWERS_OF_TEN), F.octet_length(text) - 1)
+    return F.when(all_digits | text.rlike(_INTEGER), number)

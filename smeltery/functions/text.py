@@ -8,59 +8,50 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NOT_AVAILABLE = "n/a"
-
+from smeltery.functions.columns import ColumnOrName, as_column
 
-def sql_text(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+NOT_AVAILABLE = "n/a"
 
 
 def standardize(
-    text: str, spellings: Mapping[str, Sequence[str]], *, keep_unknown: bool = False
+    text: ColumnOrName, spellings: Mapping[str, Sequence[str]], *, keep_unknown: bool = False
 ) -> Column:
     """Replace each known spelling by its standard value, ignoring case and surrounding spaces.
 
     ``spellings`` maps a standard value to the spellings that stand for it. Null and blank text
     become ``'n/a'``. So does unknown text, unless ``keep_unknown`` keeps it, trimmed.
     """
-    branches = " ".join(
-        f"WHEN upper(trim({text})) IN ({', '.join(sql_text(code.upper()) for code in codes)}) "
-        f"THEN {sql_text(standard)}"
-        for standard, codes in spellings.items()
-    )
-    unknown = f"WHEN trim({text}) != '' THEN trim({text})" if keep_unknown else ""
-    return F.expr(f"CASE {branches} {unknown} ELSE '{NOT_AVAILABLE}' END")
+    standards = {code.upper(): standard for standard, codes in spellings.items() for code in codes}
+    table = F.create_map(*(F.lit(word) for pair in standards.items() for word in pair))
+    trimmed = F.trim(text)
+    unknown = [F.when(trimmed != "", trimmed)] if keep_unknown else []
+    return F.coalesce(F.try_element_at(table, F.upper(trimmed)), *unknown, F.lit(NOT_AVAILABLE))
 
 
-def survivor(*sources: str) -> Column:
+def survivor(*sources: ColumnOrName) -> Column:
     """The first known value among ``sources``, most trusted first; ``'n/a'`` if none knows."""
-    known = ", ".join(f"nullif({source}, '{NOT_AVAILABLE}')" for source in sources)
-    return F.expr(f"coalesce({known}, '{NOT_AVAILABLE}')")
+    unknown = F.lit(NOT_AVAILABLE)
+    return F.coalesce(*(F.nullif(source, unknown) for source in sources), unknown)
 
 
-def strip_prefix(text: str, prefix: str, *, ignore_case: bool = False) -> Column:
+def strip_prefix(text: ColumnOrName, prefix: str, *, ignore_case: bool = False) -> Column:
     """The text without one leading ``prefix``; ``ignore_case`` applies to ASCII letters."""
-    found, wanted = f"left({text}, {len(prefix)})", sql_text(prefix)
-    if ignore_case:
-        found, wanted = _ascii_lower(found), _ascii_lower(wanted)
-    return F.expr(f"IF({found} = {wanted}, substr({text}, {len(prefix) + 1}), {text})")
+    text, comparable = as_column(text), ascii_lower if ignore_case else as_column
+    has_prefix = comparable(text).startswith(comparable(F.lit(prefix)))
+    return F.when(has_prefix, F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
 
 
-def ascii_lower(text: str) -> Column:
+def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z made lower case and every other character left alone."""
-    return F.expr(_ascii_lower(text))
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def loose_key(text: str) -> Column:
+def loose_key(text: ColumnOrName) -> Column:
     """A join key that ignores ASCII case and trailing spaces, like many database collations."""
-    return ascii_lower(f"rtrim({text})")
+    return ascii_lower(F.rtrim(text))
 
 
-def is_untrimmed(text: str) -> Column:
+def is_untrimmed(text: ColumnOrName) -> Column:
     """Whether the text starts or ends with a space."""
-    return F.expr(f"startswith({text}, ' ') OR endswith({text}, ' ')")
-
-
-def _ascii_lower(text: str) -> str:
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    text = as_column(text)
+    return text.startswith(" ") | text.endswith(" ")

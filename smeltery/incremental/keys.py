@@ -54,7 +54,7 @@ def link_late_customers(
         table.replace(lookup(sales, first_keys, customer, hot_in=sales))
 
     if pending := deliveries.pending(table):
-        orphans = materialize(table.read().where("customer_key IS NULL").selectExpr(*SALES.columns))
+        orphans = materialize(table.read().where("customer_key IS NULL").select(*SALES.columns))
         for batch in pending:
             arrived = keys.where(f"resolved_batch = {batch}")
             resolved = lookup(orphans, arrived, customer, how="inner", hot_in=orphans)
@@ -66,7 +66,7 @@ def _new_keys(keys: StoredTable, raw: DataFrame) -> DataFrame:
     """The next keys for the ids that ``keys`` lacks, in order of their first batch and then id."""
     ids = (
         raw.groupBy(to_bigint("cst_id").alias("customer_id"))
-        .agg(F.expr("min(batch_no) AS batch_no"))
+        .agg(F.min("batch_no").alias("batch_no"))
         .where("customer_id IS NOT NULL")
     )
     if keys.exists:

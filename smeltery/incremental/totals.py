@@ -32,7 +32,7 @@ def add_to_totals(
     if totals.has_batch(batch):
         return
     measures = [name for name in added.columns if name not in key]
-    changes = added.selectExpr(*key, *measures)
+    changes = added.select(*key, *measures)
     if taken_back is not None:
         negated = (f"-bigint({name})" for name in measures)
         changes = changes.union(taken_back.selectExpr(*key, *negated))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import NOT_AVAILABLE, to_bigint
@@ -15,11 +15,6 @@ from smeltery.sources.scratch import materialize
 
 ATTRIBUTES = ("first_name", "last_name", "country", "marital_status", "gender", "birthdate")
 
-# Sorts lowest for the row created last; among those, in the order of the dimension's keys.
-_NEWEST_FIRST = (
-    "struct(create_date IS NULL, -unix_date(create_date), customer_id, country, gender, birthdate)"
-)
-
 # Only people who agree in these are compared by name.
 _BLOCK = ("birthdate", "country")
 _IDENTITY = (*_BLOCK, "full_name")
@@ -29,7 +24,7 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
     """Each customer id with the smallest id, and the size, of its chain of shared numbers."""
     ids = _numbers(raw).select("customer_id").distinct()
     linked = materialize(connected_components(_number_links(raw)).toDF("customer_id", "master_id"))
-    sizes = linked.groupBy("master_id").agg(F.expr("count(*) AS cluster_size"))
+    sizes = linked.groupBy("master_id").agg(F.count("*").alias("cluster_size"))
     sized = lookup(linked, sizes, ["master_id"], hot_in=linked)
     return ids.join(sized, "customer_id", "left").selectExpr(
         "customer_id",
@@ -49,10 +44,10 @@ def duplicate_candidates(silver: Layer) -> DataFrame:
         _with_ids(name_pairs, people, fan_out=True)
         .where("id_a != id_b")
         .groupBy(
-            F.expr("least(id_a, id_b) AS customer_id_a"),
-            F.expr("greatest(id_a, id_b) AS customer_id_b"),
+            F.least("id_a", "id_b").alias("customer_id_a"),
+            F.greatest("id_a", "id_b").alias("customer_id_b"),
         )
-        .agg(F.expr("min(distance) AS name_distance"))
+        .agg(F.min("distance").alias("name_distance"))
     )
 
 
@@ -64,20 +59,21 @@ def golden_records(raw: DataFrame, silver: Layer) -> DataFrame:
     accounts = materialize(customer_rows(silver).drop("customer_number"))
     links = _number_links(raw).union(_likeness_links(accounts))
     masters = connected_components(links).toDF("customer_id", "master_id")
-    survivors = (
-        F.expr(
-            f"min_by({name}, {_NEWEST_FIRST}) "
-            f"FILTER (WHERE string({name}) NOT IN ('', '{NOT_AVAILABLE}')) AS {name}"
-        )
-        for name in ATTRIBUTES
-    )
     return (
         lookup(accounts, masters, ["customer_id"], hot_in=accounts)
-        .groupBy(F.expr("coalesce(master_id, customer_id) AS master_id"))
-        .agg(F.expr("count(DISTINCT customer_id) AS account_count"), *survivors)
+        .groupBy(F.coalesce("master_id", "customer_id").alias("master_id"))
+        .agg(F.count_distinct("customer_id").alias("account_count"), *map(_best, ATTRIBUTES))
     )
 
 
+def _best(attribute: str) -> Column:
+    """The known value of the row created last; among those, of the first in the dimension."""
+    newest_first = F.isnull("create_date"), -F.unix_date("create_date")
+    rank = F.struct(*newest_first, "customer_id", "country", "gender", "birthdate")
+    is_known = ~F.col(attribute).cast("string").isin("", NOT_AVAILABLE)
+    return F.min_by(attribute, F.when(is_known, rank)).alias(attribute)
+
+
 def _numbers(raw: DataFrame) -> DataFrame:
     typed = raw.select(to_bigint("cst_id").alias("customer_id"), "cst_key")
     return typed.where("customer_id IS NOT NULL")
@@ -90,7 +86,7 @@ def _number_links(raw: DataFrame) -> DataFrame:
 def _likeness_links(accounts: DataFrame) -> DataFrame:
     """Namesakes are linked among themselves, so one of them can stand for all in a similar pair."""
     people = _people(accounts)
-    first_ids = people.groupBy(*_IDENTITY).agg(F.expr("min(customer_id) AS customer_id"))
+    first_ids = people.groupBy(*_IDENTITY).agg(F.min("customer_id").alias("customer_id"))
     similar = _with_ids(similar_texts(people, _BLOCK, "full_name"), first_ids)
     return _links_within(people, _IDENTITY).union(similar.select("id_a", "id_b"))
 
@@ -98,7 +94,7 @@ def _likeness_links(accounts: DataFrame) -> DataFrame:
 def _links_within(members: DataFrame, group: tuple[str, ...]) -> DataFrame:
     """Link each id to the smallest of its group, which connects the group without pairing it up."""
     extremes = members.groupBy(*group).agg(
-        F.expr("min(customer_id) AS first_id"), F.expr("max(customer_id) AS last_id")
+        F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id")
     )
     shared = extremes.where("first_id < last_id")
     linked = lookup(members, shared, group, how="inner", hot_in=members)

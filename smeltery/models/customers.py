@@ -29,10 +29,10 @@ def segments(silver: Layer, as_of: date, count: int = 4) -> DataFrame:
     buyers = materialize(
         lines_with_products(silver)
         .where(F.col("order_date") <= as_of)
-        .groupBy(F.expr("sls_cust_id AS customer_id"))
+        .groupBy(F.col("sls_cust_id").alias("customer_id"))
         .agg(
-            F.expr(f"datediff(DATE '{as_of}', max(order_date)) AS recency_days"),
-            F.expr("count(DISTINCT order_number) AS order_count"),
+            F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
+            F.count_distinct("order_number").alias("order_count"),
             total("sales_amount").alias("amount"),
         )
         .join(counted_customers(silver), "customer_id")
@@ -84,9 +84,9 @@ def _habits(silver: Layer, periods: list[Holdout]) -> DataFrame:
         .selectExpr("*", "IF(order_date <= cutoff, datediff(cutoff, order_date), NULL) AS days_ago")
         .groupBy("customer_id", "cutoff")
         .agg(
-            F.expr("min(days_ago) AS recency_days"),
-            F.expr("max(days_ago) AS tenure_days"),
-            F.expr("count(days_ago) AS order_days"),
+            F.min("days_ago").alias("recency_days"),
+            F.max("days_ago").alias("tenure_days"),
+            F.count("days_ago").alias("order_days"),
             F.expr("count_if(days_ago < 365) AS recent_order_days"),
             F.expr("bool_or(order_date > cutoff AND order_date <= last_day) AS ordered_again"),
         )
@@ -95,4 +95,4 @@ def _habits(silver: Layer, periods: list[Holdout]) -> DataFrame:
 
 
 def _logarithms(*names: str) -> Column:
-    return array_to_vector(F.array(*(F.expr(f"log1p(greatest({name}, 0))") for name in names)))
+    return array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in names)))

@@ -26,11 +26,11 @@ def category_forecast(silver: Layer, holdout: Holdout, since: date = HISTORY_STA
     known = (holdout.first_day.year - since.year) * 12 + holdout.first_day.month - since.month
     if known < 12:
         raise ValueError("A seasonal forecast needs at least twelve months of history")
-    month_no = f"(year(order_date) - {since.year}) * 12 + month(order_date) - {since.month}"
+    month_no = (F.year("order_date") - since.year) * 12 + F.month("order_date") - since.month
     monthly = materialize(
         attributed_lines(silver, product=["category"])
         .where(F.isnotnull("category") & F.col("order_date").between(since, holdout.last_day))
-        .groupBy("category", F.expr(f"{month_no} AS month_no"))
+        .groupBy("category", month_no.alias("month_no"))
         .agg(total("sales_amount").alias("amount"))
     )
     totals = dict(monthly.where(f"month_no < {known}").groupBy("month_no").sum("amount").collect())
@@ -38,10 +38,11 @@ def category_forecast(silver: Layer, holdout: Holdout, since: date = HISTORY_STA
     curve = _seasonal_trend(history, holdout.months)
     shares = curve[known:] / (curve[known - 12 : known].sum() or 1)
 
+    in_last_year = F.col("month_no").between(known - 12, known - 1)
     categories = monthly.groupBy("category").agg(
-        F.expr("min(month_no) AS first_month"),
-        F.expr("map_from_entries(collect_list(struct(month_no, amount))) AS amounts"),
-        total(f"IF(month_no BETWEEN {known - 12} AND {known - 1}, amount, 0)").alias("last_year"),
+        F.min("month_no").alias("first_month"),
+        F.map_from_entries(F.collect_list(F.struct("month_no", "amount"))).alias("amounts"),
+        total(F.when(in_last_year, F.col("amount"))).alias("last_year"),
     )
     months = F.posexplode(F.lit(shares.tolist())).alias("ahead", "share")
     per_month = categories.where(f"first_month < {known}").select("*", months)

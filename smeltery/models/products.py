@@ -62,7 +62,7 @@ def tested_recommendations(silver: Layer, holdout: Holdout, count: int = 5) -> D
     """:func:`recommend` from the purchases before ``holdout``, and if each was bought in it."""
     pair = ["customer_id", "product_number"]
     lines = link_sales(
-        silver[SALES].where(f"sls_order_dt <= DATE '{holdout.last_day}'"),
+        silver[SALES].where(F.col("sls_order_dt") <= holdout.last_day),
         silver[CUSTOMERS].selectExpr("cst_id AS customer_id"),
         materialize(product_rows(silver).select("product_number", "category").distinct()),
     )
@@ -70,8 +70,8 @@ def tested_recommendations(silver: Layer, holdout: Holdout, count: int = 5) -> D
         lines.dropna(subset=pair)
         .groupBy(*pair, "category")
         .agg(
-            F.expr(f"min(sls_order_dt) <= DATE '{holdout.cutoff}' AS earlier"),
-            F.expr(f"max(sls_order_dt) > DATE '{holdout.cutoff}' AS later"),
+            (F.min("sls_order_dt") <= holdout.cutoff).alias("earlier"),
+            (F.max("sls_order_dt") > holdout.cutoff).alias("later"),
         )
     )
     later = purchases.where("later").select(*pair, "later").distinct()
@@ -93,15 +93,15 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
     """
     shelf = "explode(array('all', concat_ws(':', 'category', category))) AS shelf"
     shelved = history.selectExpr("customer_id", "product_number", shelf)
-    popularity = shelved.groupBy("shelf", "product_number").agg(F.expr("count(*) AS buyers"))
+    popularity = shelved.groupBy("shelf", "product_number").agg(F.count("*").alias("buyers"))
     places = number_rows(popularity, ["shelf", F.desc("buyers"), "product_number"], "place")
     shelves, owned = materialize_all(
         places.groupBy("shelf").agg(
-            F.expr("min(place) AS first_place"),
-            F.expr("count(*) AS products"),
-            F.expr("sum(buyers) AS purchases"),
+            F.min("place").alias("first_place"),
+            F.count("*").alias("products"),
+            F.sum("buyers").alias("purchases"),
         ),
-        shelved.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owned")),
+        shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")),
     )
     popularity_weight = f"{POPULARITY_WEIGHT} / {history.count() or 1}"
     interests = lookup(owned, shelves, ["shelf"], how="inner", hot_in=owned).selectExpr(
@@ -120,9 +120,9 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
     new = (
         candidates.union(bought)
         .groupBy("customer_id", "product_number")
-        .agg(F.expr("max(score) AS score"), F.expr("bool_or(bought) AS bought"))
+        .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
         .where("NOT bought")
     )
-    best_first = ["score DESC", "product_number"]
+    best_first = [F.desc("score"), "product_number"]
     best = top_per_key(new, ["customer_id"], best_first, count, "recommendation_rank")
     return best.select("customer_id", "recommendation_rank", "product_number")

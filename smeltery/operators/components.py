@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if tasks == 1:
             break
         remaining = materialize(_simplified(_moved(remaining, moves, "a", "b")))
-    names = labels.groupBy("label").agg(F.expr("min(node) AS component"))
+    names = labels.groupBy("label").agg(F.min("node").alias("component"))
     return lookup(labels, names, ["label"], hot_in=labels).drop("label")
 
 
@@ -74,8 +74,9 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
             ends = root[ends]
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    placed = edges.selectExpr(
-        "a", "b", f"xxhash64({seed}, a) AS a_place", f"xxhash64({seed}, b) AS b_place"
-    )
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node).alias(f"{node}_place")
+
+    placed = edges.select("a", "b", place("a"), place("b"))
     roots = placed.mapInArrow(connect, "node bigint, root bigint")
-    return roots.groupBy("node").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS label"))
+    return roots.groupBy("node").agg(F.min_by("root", place("root")).alias("label"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
@@ -26,63 +26,50 @@ def close_intervals(
     by one with the same start needs to look no further, so then such rows are settled first: within
     their input partition, and next across partitions. That leaves a key one row per calendar day.
     """
-    order = f"ORDER BY {', '.join([start, *tie_break])}"
+
+    def following(column: Column, *within: str) -> Column:
+        return F.lead(column).over(Window.partitionBy(key, *within).orderBy(start, *tie_break))
+
     if not hot_keys(rows, key):
-        next_start = f"lead({start}) OVER (PARTITION BY {key} {order})"
-        return rows.withColumn(end, F.expr(f"date_sub({next_start}, 1)"))
+        return rows.withColumn(end, F.date_sub(following(F.col(start)), 1))
 
-    rows = rows.selectExpr("*", "spark_partition_id() AS _origin", "int(NULL) AS _settled_in")
+    origin, settled_in = F.col("_origin"), F.col("_settled_in")
+    rows = rows.withColumns({"_origin": F.spark_partition_id(), "_settled_in": F.lit(None)})
     for scope in ("_origin", "_settled_in"):
-        followed = f"lead(true) OVER (PARTITION BY {key}, {start}, {scope} {order})"
-        rows = rows.withColumn("_settled_in", F.expr(f"IF({followed}, _origin, _settled_in)"))
-    next_start = f"lead({start}) OVER (PARTITION BY {key}, _settled_in ORDER BY {start})"
-    last_day = F.expr(f"date_sub(IF(_settled_in IS NULL, {next_start}, {start}), 1)")
+        followed = following(F.lit(True), start, scope)
+        rows = rows.withColumn("_settled_in", F.when(followed, origin).otherwise(settled_in))
+    next_start = F.when(settled_in.isNull(), following(F.col(start), "_settled_in"))
+    last_day = F.date_sub(next_start.otherwise(F.col(start)), 1)
     return rows.withColumn(end, last_day).drop("_origin", "_settled_in")
 
 
-def carry_forward(points: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
-    """Give each of ``points`` the ``version`` of its key that started last on or before its day.
-
-    ``versions`` has the columns ``key``, ``day`` (the start) and ``version``; of several that start
-    on one day the greatest wins. ``points`` must hold at most one row per key and day, and no null
-    in either. The window per key is then bounded by the calendar, and no pairs are formed.
-    """
-    starts = _one_per_day(versions, key, day).selectExpr("*", "false AS _is_point")
-    timeline = points.selectExpr("*", "true AS _is_point").unionByName(
-        starts, allowMissingColumns=True
-    )
-    in_force = F.expr(
-        "last(version) IGNORE NULLS OVER "
-        f"(PARTITION BY {key} ORDER BY {day}, _is_point ROWS UNBOUNDED PRECEDING)"
-    )
-    return timeline.withColumn("version", in_force).where("_is_point").drop("_is_point")
-
-
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, day: str, short_history: int = SHORT_HISTORY
 ) -> DataFrame:
-    """:func:`carry_forward` for any rows. None is lost or multiplied; ``version`` may be null.
+    """Give each row the ``version`` of its key that started last on or before its day, or null.
+
+    ``versions`` has the columns ``key``, ``day`` (the start) and ``version``; of several that start
+    on one day the greatest wins. No row is lost or multiplied.
 
     If all histories are short, this is a single join on the key and the period of validity.
     Otherwise each distinct key and day is resolved first, so that a key with many rows and many
-    versions does not cost their product.
+    versions does not cost their product. Either way a window holds only a row or two per day.
     """
-    in_time = f"OVER (PARTITION BY {key} ORDER BY {day})"
-    periods = materialize(
-        _one_per_day(versions, key, day).selectExpr(
-            "*", f"lead({day}) {in_time} AS _until", f"row_number() {in_time} AS _version_no"
-        )
-    )
-    if periods.where(f"_version_no > {short_history}").isEmpty():
-        dated = periods.selectExpr(key, "version", f"{day} AS _since", "_until")
-        in_force = f"{day} >= _since AND (_until IS NULL OR {day} < _until)"
-        return lookup(rows, dated, [key], condition=in_force, hot_in=rows).drop("_since", "_until")
-
-    points = rows.select(key, day).dropna().distinct()
-    resolved = carry_forward(points, periods, key, day).where("version IS NOT NULL")
+    in_time = Window.partitionBy(key).orderBy(day)
+    dated = versions.dropna(subset=[key, day])
+    starts = dated.groupBy(key, day).agg(F.max("version").alias("version"))
+    bounds = {"_until": F.lead(day).over(in_time), "_version_no": F.row_number().over(in_time)}
+    periods = materialize(starts.withColumns(bounds))
+
+    if periods.where(F.col("_version_no") > short_history).isEmpty():
+        periods = periods.withColumnRenamed(day, "_since").drop("_version_no")
+        then = F.col(day)
+        in_force = (then >= F.col("_since")) & (F.isnull("_until") | (then < F.col("_until")))
+        joined = lookup(rows, periods, [key], condition=in_force, hot_in=rows)
+        return joined.drop("_since", "_until")
+
+    points = rows.select(key, day).dropna().distinct().withColumn("_is_point", F.lit(True))
+    timeline = points.unionByName(periods, allowMissingColumns=True)
+    carried = timeline.withColumn("version", F.last("version", ignorenulls=True).over(in_time))
+    resolved = carried.where("_is_point").select(key, day, "version").dropna()
     return lookup(rows, resolved, [key, day], hot_in=rows)
-
-
-def _one_per_day(versions: DataFrame, key: str, day: str) -> DataFrame:
-    dated = versions.where(f"{key} IS NOT NULL AND {day} IS NOT NULL")
-    return dated.groupBy(key, day).agg(F.expr("max(version) AS version"))

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions import all_of, any_null
 from smeltery.operators.skew import can_broadcast, hot_keys, is_hot
 from smeltery.session import shuffle_partitions
 from smeltery.sources.scratch import materialize
@@ -28,7 +29,7 @@ def lookup(
     *,
     how: str = "left",
     null_safe: bool = False,
-    condition: str | None = None,
+    condition: Column | None = None,
     hot_in: DataFrame | None = None,
     fan_out: bool = False,
 ) -> DataFrame:
@@ -39,36 +40,38 @@ def lookup(
             share, which then appear once.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         null_safe: Whether null matches null. Otherwise it matches nothing.
-        condition: SQL that a pair of rows must satisfy too in order to match.
+        condition: What a pair of rows must satisfy too in order to match.
         hot_in: Where to look for the hot keys of ``rows``: the stored table that they were read or
             derived from. Without it, hot keys are left to adaptive execution.
         fan_out: Whether one key may fill much of ``table`` too. Its hot keys are then looked for,
             so ``table`` should be cheap to read twice.
     """
-    if fan_out and (how not in ("left", "inner") or condition):
+    if fan_out and (how not in ("left", "inner") or condition is not None):
         raise ValueError("Only a left or inner join on the key alone can be spread by fan_out")
     shared = {} if isinstance(on, Mapping) else {name: f"_table_{name}" for name in on}
     table, on = table.withColumnsRenamed(shared), shared or on
     key, table_key = list(on), list(on.values())
-    equal = [f"{name} {'<=>' if null_safe else '='} {on[name]}" for name in key]
-    matches = " AND ".join([*equal, f"({condition or 'true'})"])
+    sides = zip(map(F.col, key), map(F.col, table_key), strict=True)
+    matches = all_of(own.eqNullSafe(other) if null_safe else own == other for own, other in sides)
+    if condition is not None:
+        matches &= condition
     if can_broadcast(table):
-        return rows.join(table, F.expr(matches), how).drop(*shared.values())
+        return rows.join(table, matches, how).drop(*shared.values())
 
     hot = [] if hot_in is None else hot_keys(hot_in, *key)
     hot_in_table = set(hot_keys(table, *table_key)).difference(hot) if fan_out else set()
     if hot or hot_in_table:
         _require_same_types(rows, table, on)
 
-    hopeless = "false" if null_safe else " OR ".join(f"{name} IS NULL" for name in key)
-    repeated = f"NOT ({hopeless}) AND {is_hot(key, hot_in_table)}" if hot_in_table else None
-    rows = _salted(rows, "_salt", f"{hopeless} OR {is_hot(key, hot)}", repeated)
+    unmatchable = F.lit(False) if null_safe else any_null(key)
+    repeated = ~unmatchable & is_hot(key, hot_in_table) if hot_in_table else None
+    rows = _salted(rows, "_salt", unmatchable | is_hot(key, hot), repeated)
     table = _salted(table, "_table_salt", is_hot(table_key, hot_in_table), is_hot(table_key, hot))
 
-    joined = rows.join(table, F.expr(f"{matches} AND _salt = _table_salt"), how)
-    if repeated:
+    joined = rows.join(table, matches & (F.col("_salt") == F.col("_table_salt")), how)
+    if hot_in_table:
         # A repeated row has matches, but not necessarily under every salt.
-        joined = joined.where(f"_table_salt IS NOT NULL OR NOT ({repeated})")
+        joined = joined.where(F.isnotnull("_table_salt") | ~repeated)
     return joined.drop("_salt", "_table_salt", *shared.values())
 
 
@@ -107,28 +110,28 @@ def not_in(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataF
     A long list is compared with the distinct keys alone. As a rule few of them are missing, and
     their rows can then be picked out without a shuffle.
     """
-    listed = table.selectExpr(f"{table_key} AS _listed").distinct()
+    listed = table.select(table_key).distinct().toDF("_listed")
     # Null when the list is empty.
-    list_has_null = table.selectExpr(f"bool_or({table_key} IS NULL)").scalar()
+    list_has_null = table.select(F.bool_or(F.isnull(table_key))).scalar()
     decidable = F.when(list_has_null.isNull(), True).otherwise(~list_has_null & F.isnotnull(key))
 
     def unlisted(candidates: DataFrame) -> DataFrame:
-        return candidates.where(decidable).join(listed, F.expr(f"{key} = _listed"), "left_anti")
+        return candidates.where(decidable).join(listed, F.col(key) == F.col("_listed"), "anti")
 
     if can_broadcast(listed):
         return unlisted(rows)
     return having_keys(rows, materialize(unlisted(rows.select(key).distinct())))
 
 
-def _salted(rows: DataFrame, salt: str, scattered: str, repeated: str | None) -> DataFrame:
+def _salted(rows: DataFrame, salt: str, scattered: Column, repeated: Column | None) -> DataFrame:
     """Add ``salt``: any one salt where ``scattered``, every salt where ``repeated``, else 0."""
     salts = shuffle_partitions(rows.sparkSession)
     # The input partition is the salt: it separates exact copies and is the same on a task retry.
-    one = f"IF({scattered}, spark_partition_id() % {salts}, 0)"
+    one = F.when(scattered, F.spark_partition_id() % salts).otherwise(0)
     if repeated is None:
-        return rows.selectExpr("*", f"{one} AS {salt}")
-    every = f"sequence(0, {salts - 1})"
-    return rows.selectExpr("*", f"explode(IF({repeated}, {every}, array({one}))) AS {salt}")
+        return rows.withColumn(salt, one)
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    return rows.withColumn(salt, F.explode(F.when(repeated, every).otherwise(F.array(one))))
 
 
 def _require_same_types(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> None:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions import ColumnOrName
 from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import materialize
 
@@ -16,7 +17,7 @@ _POSITION_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[str | Column], name: str, first: int = 1
+    rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, first: int = 1
 ) -> DataFrame:
     """Add the leading bigint column ``name``, counting from ``first`` in ``order_by`` order.
 
@@ -29,22 +30,18 @@ def number_rows(
         .repartitionByRange(*order_by, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order_by)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() % {2**_POSITION_BITS} AS _position",
-        )
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_position", F.monotonically_increasing_id() % 2**_POSITION_BITS)
     )
     sizes = dict(ranged.groupBy("_range").count().collect())
     sizes_in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(sizes_in_order, initial=first))
-    return ranged.selectExpr(
-        f"array({starts})[_range] + _position AS {name}", "* EXCEPT (_range, _position)"
-    )
+    number = F.expr(f"array({starts})[_range] + _position").alias(name)
+    return ranged.select(number, "*").drop("_range", "_position")
 
 
 def rank_descending(rows: DataFrame, score: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a greater ``score``, which must not be null."""
     numbered = number_rows(rows, [F.desc(score)], "_row_no")
-    ranks = numbered.groupBy(score).agg(F.expr(f"min(_row_no) AS {name}"))
+    ranks = numbered.groupBy(score).agg(F.min("_row_no").alias(name))
     return lookup(numbered.drop("_row_no"), ranks, [score], hot_in=numbered)

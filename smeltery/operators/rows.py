@@ -5,52 +5,53 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import sql_text
+from smeltery.functions import ColumnOrName, as_column
 
 COPIES_PER_CHUNK = 100_000
 
 
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], count: int, rank: str
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each key, with their position in the column ``rank``.
 
-    ``order_by`` holds SQL sort expressions. For a ``count`` up to 1,000 Spark cuts each group
-    before the shuffle, so even a dominant key sends only ``count`` rows per input partition.
+    For a ``count`` up to 1,000 Spark cuts each group before the shuffle, so even a dominant key
+    sends only ``count`` rows per input partition.
     """
-    window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order_by)}"
-    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
-    return ranked.where(f"{rank} <= {count}")
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName]
+) -> DataFrame:
     """One whole row per key: the one that sorts first. See :func:`top_per_key`."""
     return top_per_key(rows, key, order_by, 1, "_rank").drop("_rank")
 
 
 def count_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
     """The distinct rows, with the number of times each occurs in the column ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {copies}"))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
 
 
 def repeat_rows(
-    rows: DataFrame, times: str, spread_by: Sequence[str], chunk: int = COPIES_PER_CHUNK
+    rows: DataFrame, times: ColumnOrName, spread_by: Sequence[str], chunk: int = COPIES_PER_CHUNK
 ) -> DataFrame:
-    """Repeat each row as often as the SQL expression ``times`` says; ``copy_no`` counts from 1.
+    """Repeat each row as often as ``times`` says; ``copy_no`` counts from 1.
 
     A large count is cut into chunks, which are dealt out to tasks by ``spread_by`` and their
     position before they are expanded. No task has to produce all copies of one row.
     """
-    chunks = rows.where(f"{times} > 0").selectExpr(
-        "*", f"explode(sequence(1L, {times}, {chunk}L)) AS _first_copy"
-    )
-    last_copy = f"least(_first_copy + {chunk - 1}, {times})"
+    times, first = as_column(times).cast("bigint"), F.col("_first_copy")
+    chunk_starts = F.sequence(F.lit(1), times, F.lit(chunk))
     return (
-        chunks.repartition(*spread_by, "_first_copy")
-        .selectExpr("*", f"explode(sequence(_first_copy, {last_copy})) AS copy_no")
+        rows.where(times > 0)
+        .withColumn("_first_copy", F.explode(chunk_starts))
+        .repartition(*spread_by, first)
+        .withColumn("copy_no", F.explode(F.sequence(first, F.least(first + chunk - 1, times))))
         .drop("_first_copy")
     )
 
@@ -62,7 +63,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """The rows behind leading text columns that say where they come from."""
-    return rows.selectExpr(*(f"{sql_text(text)} AS {name}" for name, text in labels.items()), "*")
+    return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
 
 
 def cells(rows: DataFrame, columns: Sequence[str], value: str) -> DataFrame:

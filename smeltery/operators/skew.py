@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.002
@@ -28,7 +28,7 @@ def hot_keys(rows: DataFrame, *key: str) -> list[int]:
     This computes the key columns once, so ``rows`` should be cheap to read. The keys come from a
     sample. They steer how work is spread over tasks, never what it returns.
     """
-    hashes = rows.selectExpr(f"{_key_hash(key)} AS key_hash")
+    hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
     # Spark takes a join for as large as the product of its sides, which would leave no sample.
     size = min(_estimated_bytes(hashes), _input_bytes(hashes))
     if size <= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
@@ -40,15 +40,9 @@ def hot_keys(rows: DataFrame, *key: str) -> list[int]:
     return [key_hash for key_hash, count in commonest.items() if count >= enough]
 
 
-def is_hot(key: Sequence[str], hot: Collection[int]) -> str:
-    """SQL for whether the columns ``key`` hold one of the keys that :func:`hot_keys` found."""
-    if not hot:
-        return "false"
-    return f"{_key_hash(key)} IN ({', '.join(f'{key_hash}L' for key_hash in sorted(hot))})"
-
-
-def _key_hash(key: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(key)})"
+def is_hot(key: Sequence[str], hot: Collection[int]) -> Column:
+    """Whether the columns ``key`` hold one of the keys that :func:`hot_keys` found."""
+    return F.xxhash64(*key).isin(sorted(hot)) if hot else F.lit(False)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

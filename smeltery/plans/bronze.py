@@ -45,8 +45,8 @@ def rejects(data: DataFrame) -> DataFrame:
 
 def judge_files(lines: DataFrame, max_rejects: int = MAX_REJECTS) -> DataFrame:
     """One row per file. It is accepted if its header is right and few enough lines are rejected."""
-    header = ascii_lower(f"regexp_replace(raw_line, r'{_BYTE_ORDER_MARK}', '')")
-    expected_header = _per_feed(lambda feed: f"'{','.join(feed.columns)}'")
+    header = ascii_lower(F.regexp_replace("raw_line", _BYTE_ORDER_MARK, ""))
+    expected_header = _per_feed(lambda feed: ",".join(feed.columns))
     files = (
         _measured(lines)
         .groupBy("feed", "file_name")
@@ -76,12 +76,11 @@ def _measured(lines: DataFrame) -> DataFrame:
     unterminated = r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
     counts = {
         "field_count": F.expr("octet_length(raw_line) - octet_length(replace(raw_line, ',')) + 1"),
-        "expected_count": _per_feed(lambda feed: str(len(feed.columns))),
+        "expected_count": _per_feed(lambda feed: len(feed.columns)),
     }
     measured = lines.withColumn("raw_line", F.expr(unterminated)).withColumns(counts)
     return measured.where("expected_count IS NOT NULL")
 
 
-def _per_feed(sql_value: Callable[[Feed], str]) -> Column:
-    branches = " ".join(f"WHEN '{feed.name}' THEN {sql_value(feed)}" for feed in FEEDS)
-    return F.expr(f"CASE feed {branches} END")
+def _per_feed(value: Callable[[Feed], str | int]) -> Column:
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, value(feed)) for feed in FEEDS))

@@ -8,6 +8,7 @@ always passes the gold checks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.functions import NOT_AVAILABLE
 from smeltery.operators.numbering import number_rows
@@ -19,13 +20,6 @@ from smeltery.sources.feeds import CATEGORIES, EXTRAS, LOCATIONS, SALES, Layer
 # The surrogate key of the dimension row for lines that name no customer, or no product.
 UNKNOWN_KEY = 0
 
-# The key of each ERP table, and how its repeated rows are ranked: the one that knows most wins.
-_ERP_PRECEDENCE = {
-    EXTRAS: ("cid", ["bdate IS NULL", f"gen = '{NOT_AVAILABLE}'", "bdate", "gen"]),
-    LOCATIONS: ("cid", [f"cntry = '{NOT_AVAILABLE}'", "cntry"]),
-    CATEGORIES: ("id", ["cat NULLS LAST", "subcat NULLS LAST", "maintenance NULLS LAST"]),
-}
-
 
 def conformed_star(silver: Layer) -> Star:
     """Dimensions with one row per business key, and the fact with one row per sales line.
@@ -33,8 +27,7 @@ def conformed_star(silver: Layer) -> Star:
     A key that only sales know gets a placeholder row, marked ``is_inferred``. Of several current
     products with one number, the newest stays.
     """
-    for feed, (key, best_first) in _ERP_PRECEDENCE.items():
-        silver = silver.replacing(feed, first_per_key(silver[feed], [key], best_first))
+    silver = _without_repeated_erp_rows(silver)
     sales = silver[SALES]
     buyers = sales.selectExpr("sls_cust_id AS customer_id")
     sold = sales.selectExpr("sls_prd_key AS product_number")
@@ -47,12 +40,24 @@ def conformed_star(silver: Layer) -> Star:
     return Star(customers, products, fact)
 
 
+def _without_repeated_erp_rows(silver: Layer) -> Layer:
+    """Of the ERP rows with one key, the one that knows most stays."""
+    lacks_gender, lacks_country = (F.col(name) == NOT_AVAILABLE for name in ("gen", "cntry"))
+    for feed, key, best_first in (
+        (EXTRAS, "cid", [F.isnull("bdate"), lacks_gender, "bdate", "gen"]),
+        (LOCATIONS, "cid", [lacks_country, "cntry"]),
+        (CATEGORIES, "id", [F.asc_nulls_last(name) for name in ("cat", "subcat", "maintenance")]),
+    ):
+        silver = silver.replacing(feed, first_per_key(silver[feed], [key], best_first))
+    return silver
+
+
 def _dimension(members: DataFrame, used: DataFrame, dated_by: str, surrogate: str) -> DataFrame:
     """The newest member, or else a placeholder, for each key of either frame and for null."""
     (key,) = used.columns
     unknown = small_frame(used.sparkSession, [(None,)], used.schema.toDDL())
-    placeholders = used.union(unknown).distinct().selectExpr("*", "true AS is_inferred")
-    known = members.dropna(subset=key).selectExpr("*", "false AS is_inferred")
+    placeholders = used.union(unknown).distinct().withColumn("is_inferred", F.lit(True))
+    known = members.dropna(subset=key).withColumn("is_inferred", F.lit(False))
     candidates = known.unionByName(placeholders, allowMissingColumns=True)
-    chosen = first_per_key(candidates, [key], ["is_inferred", f"{dated_by} DESC", *members.columns])
+    chosen = first_per_key(candidates, [key], ["is_inferred", F.desc(dated_by), *members.columns])
     return number_rows(chosen, [key], surrogate, first=UNKNOWN_KEY)

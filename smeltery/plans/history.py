@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from smeltery.operators.intervals import as_of_join
 from smeltery.operators.numbering import number_rows
 from smeltery.operators.rows import first_per_key
 from smeltery.plans.gold import product_versions
-from smeltery.plans.silver import CUSTOMER_ATTRIBUTES, CUSTOMER_PRECEDENCE
+from smeltery.plans.silver import CUSTOMER_ATTRIBUTES, customer_precedence
 from smeltery.sources.feeds import PRODUCTS, SALES, Layer
 
 
@@ -17,7 +18,7 @@ def product_history(silver: Layer) -> DataFrame:
     versions = product_versions(silver)
     order_by = list(dict.fromkeys(["product_number", "start_date", *versions.columns]))
     keyed = number_rows(versions, order_by, "version_key")
-    return keyed.selectExpr("*", "end_date IS NULL AS is_current")
+    return keyed.withColumn("is_current", F.isnull("end_date"))
 
 
 def customer_history(customers: DataFrame) -> DataFrame:
@@ -26,22 +27,22 @@ def customer_history(customers: DataFrame) -> DataFrame:
     Rows are first cut to one per customer and day, which bounds the window of any customer.
     """
     dated = customers.dropna(subset=["cst_id", "cst_create_date"])
-    daily = first_per_key(dated, ["cst_id", "cst_create_date"], CUSTOMER_PRECEDENCE)
-    in_time = "OVER (PARTITION BY cst_id ORDER BY cst_create_date)"
-    state = f"struct({', '.join(CUSTOMER_ATTRIBUTES)})"
-    compared = daily.selectExpr("*", f"{state} <=> lag({state}) {in_time} AS unchanged")
-    return compared.where("NOT unchanged").selectExpr(
+    daily = first_per_key(dated, ["cst_id", "cst_create_date"], customer_precedence())
+    in_time = Window.partitionBy("cst_id").orderBy("cst_create_date")
+    state, next_start = F.struct(*CUSTOMER_ATTRIBUTES), F.lead("cst_create_date").over(in_time)
+    compared = daily.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_time)))
+    return compared.where("changed").select(
         "cst_id",
-        f"row_number() {in_time} AS version_no",
+        F.row_number().over(in_time).alias("version_no"),
         *CUSTOMER_ATTRIBUTES,
-        "cst_create_date AS valid_from",
-        f"date_sub(lead(cst_create_date) {in_time}, 1) AS valid_to",
-        f"lead(cst_create_date) {in_time} IS NULL AS is_current",
+        F.col("cst_create_date").alias("valid_from"),
+        F.date_sub(next_start, 1).alias("valid_to"),
+        next_start.isNull().alias("is_current"),
     )
 
 
-def cost_versions(products: DataFrame) -> DataFrame:
-    """Product versions keyed like sales lines, for the as-of operators.
+def _cost_versions(products: DataFrame) -> DataFrame:
+    """Product versions keyed like sales lines, for the as-of join.
 
     Versions that were replaced on their first day are left out. The others follow each other
     without gaps, so the one that started last is always still valid.
@@ -56,6 +57,6 @@ def cost_versions(products: DataFrame) -> DataFrame:
 def sales_at_cost(silver: Layer) -> DataFrame:
     """Each sales line with the product version valid on its order date, and its margin."""
     lines = silver[SALES].drop("sls_ship_dt", "sls_due_dt", "sls_price")
-    costed = as_of_join(lines, cost_versions(silver[PRODUCTS]), "sls_prd_key", "sls_order_dt")
+    costed = as_of_join(lines, _cost_versions(silver[PRODUCTS]), "sls_prd_key", "sls_order_dt")
     margin = "sls_sales - bigint(sls_quantity) * version.prd_cost AS margin"
     return costed.selectExpr(*lines.columns, "version.*", margin)

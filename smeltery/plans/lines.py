@@ -87,7 +87,7 @@ def _weighing(
 
     def weigh(lines: DataFrame) -> DataFrame:
         linked = lookup(lines, stored, {line_key: key}, hot_in=silver[SALES])
-        measures = {name: F.expr(f"{name} * coalesce(copies, 1)") for name in MEASURES}
+        measures = {name: F.col(name) * F.coalesce("copies", F.lit(1)) for name in MEASURES}
         return linked.withColumns(measures).drop("copies", *{key}.difference(columns))
 
     return weigh

@@ -65,16 +65,10 @@ SPELLINGS = {
 
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
-# The latest row wins. Ties are broken by content, so the order of arrival never matters.
-CUSTOMER_PRECEDENCE = (
-    "cst_create_date DESC NULLS LAST",
-    *(f"{name} ASC NULLS LAST" for name in CUSTOMER_ATTRIBUTES),
-)
-
 
 def cleanse(bronze: Layer, as_of: date = DEFAULT_AS_OF) -> Layer:
     """The silver layer that follows from ``bronze``."""
-    return Layer(lambda feed: _cleansed(feed, bronze[feed], as_of).selectExpr(*feed.silver_columns))
+    return Layer(lambda feed: _cleansed(feed, bronze[feed], as_of).select(*feed.silver_columns))
 
 
 def stored_schema(feed: Feed) -> str:
@@ -111,9 +105,14 @@ def cleanse_customers(raw: DataFrame) -> DataFrame:
     )
 
 
+def customer_precedence() -> list[Column]:
+    """The latest row comes first. Ties are broken by content, so arrival order never matters."""
+    return [F.desc_nulls_last("cst_create_date"), *map(F.asc_nulls_last, CUSTOMER_ATTRIBUTES)]
+
+
 def latest_customers(customers: DataFrame) -> DataFrame:
     """The winning cleansed row of each customer id. Rows without an id are dropped."""
-    return first_per_key(customers.where("cst_id IS NOT NULL"), ["cst_id"], CUSTOMER_PRECEDENCE)
+    return first_per_key(customers.where("cst_id IS NOT NULL"), ["cst_id"], customer_precedence())
 
 
 def cleanse_products(raw: DataFrame) -> DataFrame:
@@ -125,8 +124,8 @@ def cleanse_products(raw: DataFrame) -> DataFrame:
     return raw.drop("prd_end_dt").withColumns(
         {
             SOURCE_KEY: F.col("prd_key"),
-            "cat_id": F.expr("translate(left(prd_key, 5), '-', '_')"),
-            "prd_key": F.expr("substr(prd_key, 7)"),
+            "cat_id": F.translate(F.substring("prd_key", 1, 5), "-", "_"),
+            "prd_key": F.substr("prd_key", F.lit(7)),
             "prd_id": to_bigint("prd_id"),
             "prd_cost": F.zeroifnull(to_int("prd_cost")),
             "prd_line": standard_value("prd_line"),
@@ -157,8 +156,8 @@ def cleanse_sales(raw: DataFrame) -> DataFrame:
     }
     figures = ("_sales", "sls_quantity", "_price")
     repaired = {
-        "sls_sales": repaired_sales(*figures, absent="sls_sales IS NULL"),
-        "sls_price": repaired_price(*figures, absent="sls_price IS NULL"),
+        "sls_sales": repaired_sales(*figures, absent=F.isnull("sls_sales")),
+        "sls_price": repaired_price(*figures, absent=F.isnull("sls_price")),
     }
     typed = raw.withColumns({name: evaluated_once(value) for name, value in parsed.items()})
     return typed.withColumns(repaired).drop("_sales", "_price")
@@ -169,19 +168,18 @@ def cleanse_extras(raw: DataFrame, as_of: date, *, loose_keys: bool = False) ->
 
     With ``loose_keys`` the prefix is recognized in any case.
     """
-    typed = raw.withColumns(
+    return raw.withColumns(
         {
             "cid": strip_prefix("cid", ERP_CUSTOMER_PREFIX, ignore_case=loose_keys),
-            "bdate": iso_date("bdate"),
+            "bdate": null_if_future(iso_date("bdate"), as_of),
             "gen": standard_value("gen"),
         }
     )
-    return typed.withColumn("bdate", null_if_future("bdate", as_of))
 
 
 def cleanse_locations(raw: DataFrame) -> DataFrame:
     """Remove the dashes that the CRM's customer numbers lack, and standardize the country."""
-    return raw.withColumns({"cid": F.expr("replace(cid, '-')"), "cntry": standard_value("cntry")})
+    return raw.withColumns({"cid": F.replace("cid", F.lit("-")), "cntry": standard_value("cntry")})
 
 
 def cleanse_categories(raw: DataFrame) -> DataFrame:

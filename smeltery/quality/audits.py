@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import (
@@ -34,39 +34,39 @@ def reconcile_layers(layers: Layers) -> DataFrame:
         counted_products(layers.silver).withColumnRenamed("copies", "product_rows"),
     )
     lines = link_sales(_with_delivered_figures(layers.bronze), customers, products)
-    fact_rows = "coalesce(customer_rows, 1) * coalesce(product_rows, 1)"
+    fact_rows = F.coalesce("customer_rows", F.lit(1)) * F.coalesce("product_rows", F.lit(1))
+    linked_rows = F.col("customer_rows") * F.col("product_rows")
     return lines.groupBy(month_of("sls_order_dt").alias("order_month")).agg(
-        F.expr("count(*) AS bronze_rows"),
+        F.count("*").alias("bronze_rows"),
         total("delivered_sales").alias("bronze_amount"),
-        F.expr("count(*) AS silver_rows"),
+        F.count("*").alias("silver_rows"),
         total("sls_sales").alias("silver_amount"),
         total(fact_rows).alias("gold_rows"),
-        total(f"sls_sales * {fact_rows}").alias("gold_amount"),
-        total("sls_sales * customer_rows * product_rows").alias("linked_amount"),
+        total(F.col("sls_sales") * fact_rows).alias("gold_amount"),
+        total(F.col("sls_sales") * linked_rows).alias("linked_amount"),
     )
 
 
 def sales_repairs(bronze: Layer) -> DataFrame:
     """How many lines had their amount and price kept, changed, filled or lost, and the effect."""
 
-    def action(before: str, after: str) -> str:
-        return f"""
-            CASE WHEN {before} = {after} THEN 'kept'
-                 WHEN {before} != {after} THEN 'changed'
-                 WHEN {after} IS NOT NULL THEN 'filled'
-                 WHEN {before} IS NOT NULL THEN 'lost'
-                 ELSE 'missing'
-            END
-        """
+    def action(before: Column, after: Column) -> Column:
+        return (
+            F.when(before == after, "kept")
+            .when(before != after, "changed")
+            .when(after.isNotNull(), "filled")
+            .when(before.isNotNull(), "lost")
+            .otherwise("missing")
+        )
 
     return (
         _with_delivered_figures(bronze)
         .groupBy(
-            F.expr(f"{action('delivered_sales', 'sls_sales')} AS sales_action"),
-            F.expr(f"{action('delivered_price', 'sls_price')} AS price_action"),
+            action(F.col("delivered_sales"), F.col("sls_sales")).alias("sales_action"),
+            action(F.col("delivered_price"), F.col("sls_price")).alias("price_action"),
         )
         .agg(
-            F.expr("count(*) AS line_count"),
+            F.count("*").alias("line_count"),
             total("delivered_sales").alias("amount_before"),
             total("sls_sales").alias("amount_after"),
         )
@@ -95,10 +95,10 @@ def repeated_sales_lines(sales: DataFrame) -> DataFrame:
         count_copies(sales.dropna(subset=grain))
         .groupBy(*grain)
         .agg(
-            F.expr("sum(copies) AS line_count"),
-            F.expr("count(*) AS distinct_lines"),
-            total("sls_sales * copies").alias("total_amount"),
-            total("sls_sales * (copies - 1)").alias("copied_amount"),
+            F.sum("copies").alias("line_count"),
+            F.count("*").alias("distinct_lines"),
+            total(F.col("sls_sales") * F.col("copies")).alias("total_amount"),
+            total(F.col("sls_sales") * (F.col("copies") - 1)).alias("copied_amount"),
         )
         .where("line_count > 1")
     )
@@ -107,18 +107,18 @@ def repeated_sales_lines(sales: DataFrame) -> DataFrame:
 def dropped_customer_rows(raw: DataFrame) -> DataFrame:
     """The cleansed customer rows that silver does not keep, each with the reason."""
     customers = cleanse_customers(raw)
-    whole_row = f"struct({', '.join(CUSTOMERS.columns)})"
-    kept = latest_customers(customers).selectExpr("cst_id", f"{whole_row} AS kept")
+    whole_row, kept_date = F.struct(*CUSTOMERS.columns), F.col("kept.cst_create_date")
+    kept = latest_customers(customers).select("cst_id", whole_row.alias("kept"))
     compared = lookup(count_copies(customers), kept, ["cst_id"], hot_in=customers)
-    dropped = repeat_rows(compared, f"copies - int(kept <=> {whole_row})", CUSTOMERS.columns)
-    reason = """
-        CASE WHEN cst_id IS NULL THEN 'no_id'
-             WHEN cst_create_date <=> kept.cst_create_date THEN 'tie'
-             ELSE 'older'
-        END AS reason
-    """
-    kept_date = "kept.cst_create_date AS kept_create_date"
-    return dropped.selectExpr(*CUSTOMERS.columns, kept_date, reason)
+    lost_copies = F.col("copies") - F.col("kept").eqNullSafe(whole_row).cast("int")
+    reason = (
+        F.when(F.isnull("cst_id"), "no_id")
+        .when(F.col("cst_create_date").eqNullSafe(kept_date), "tie")
+        .otherwise("older")
+    )
+    return repeat_rows(compared, lost_copies, CUSTOMERS.columns).select(
+        *CUSTOMERS.columns, kept_date.alias("kept_create_date"), reason.alias("reason")
+    )
 
 
 def gender_survivorship(silver: Layer) -> DataFrame:
@@ -126,13 +126,14 @@ def gender_survivorship(silver: Layer) -> DataFrame:
     crm = silver[CUSTOMERS].selectExpr("cst_key AS cid", "cst_gndr AS crm_gender")
     erp = silver[EXTRAS].selectExpr("cid", "gen AS erp_gender").distinct()
     combinations = count_copies(lookup(crm, erp, ["cid"], hot_in=crm).drop("cid"), "customer_count")
-    crm_knows, erp_knows = (f"{name} != '{NOT_AVAILABLE}'" for name in ("crm_gender", "erp_gender"))
-    return combinations.withColumn("gender", survivor("crm_gender", "erp_gender")).selectExpr(
+    crm_knows, erp_knows = (F.col(name) != NOT_AVAILABLE for name in ("crm_gender", "erp_gender"))
+    disagree = crm_knows & erp_knows & (F.col("crm_gender") != F.col("erp_gender"))
+    return combinations.select(
         "crm_gender",
         "erp_gender",
-        "gender",
-        f"IF({crm_knows}, 'crm', IF({erp_knows}, 'erp', 'none')) AS winning_source",
-        f"({crm_knows} AND {erp_knows} AND crm_gender != erp_gender) IS TRUE AS is_conflict",
+        survivor("crm_gender", "erp_gender").alias("gender"),
+        F.when(crm_knows, "crm").when(erp_knows, "erp").otherwise("none").alias("winning_source"),
+        disagree.eqNullSafe(True).alias("is_conflict"),
         "customer_count",
     )
 
@@ -162,9 +163,9 @@ def orphan_product_matches(silver: Layer) -> DataFrame:
     one. Lines and amount show what a correction in the source would link to the fact.
     """
     current = product_rows(silver).selectExpr("product_number AS sls_prd_key").dropna().distinct()
-    spelling = ascii_lower("trim(sls_prd_key)")
+    spelling = ascii_lower(F.trim("sls_prd_key"))
     candidates = current.groupBy(spelling.alias("spelling")).agg(
-        F.expr("count(*) AS candidates"), F.expr("min(sls_prd_key) AS candidate")
+        F.count("*").alias("candidates"), F.min("sls_prd_key").alias("candidate")
     )
     sold = _sold_by(silver, "sls_prd_key").where("sls_prd_key IS NOT NULL")
     orphans = sold.join(current, "sls_prd_key", "left_anti").withColumn("spelling", spelling)
@@ -179,8 +180,8 @@ def orphan_product_matches(silver: Layer) -> DataFrame:
 
 def key_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """Customers that a renumbered dimension adds or shifts, and who holds their old key now."""
-    old_keys = old.groupBy("customer_id").agg(F.expr("min(customer_key) AS old_key"))
-    new_keys = new.groupBy("customer_id").agg(F.expr("min(customer_key) AS new_key"))
+    old_keys = old.groupBy("customer_id").agg(F.min("customer_key").alias("old_key"))
+    new_keys = new.groupBy("customer_id").agg(F.min("customer_key").alias("new_key"))
     changed = new_keys.join(old_keys, "customer_id", "left").where("NOT old_key <=> new_key")
     holders = new.selectExpr("customer_key AS old_key", "customer_id AS old_key_now_customer_id")
     return lookup(changed, holders, ["old_key"]).selectExpr(
@@ -233,5 +234,5 @@ def _with_delivered_figures(bronze: Layer) -> DataFrame:
 
 
 def _sold_by(silver: Layer, key: str) -> DataFrame:
-    measures = F.expr("count(*) AS lines"), F.expr("sum(sls_sales) AS amount")
+    measures = F.count("*").alias("lines"), F.sum("sls_sales").alias("amount")
     return silver[SALES].groupBy(key).agg(*measures)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import (
@@ -108,7 +108,7 @@ def text_length(layers: Layers) -> DataFrame:
         labelled(cells(layers.bronze[feed], feed.columns, "raw_value"), table_name=feed.name)
         for feed in FEEDS
     )
-    measured = values.selectExpr("*", "length(raw_value) AS value_length")
+    measured = values.withColumn("value_length", F.length("raw_value"))
     return count_copies(measured.where(f"value_length > {MAX_TEXT_LENGTH}"), "row_count")
 
 
@@ -176,17 +176,17 @@ def product_version_overlap(layers: Layers) -> DataFrame:
     """
     versions = layers.silver[PRODUCTS].dropna(subset=["prd_key", "prd_start_dt"])
     steps = "stack(2, prd_start_dt, 1, date_add(prd_end_dt, 1), -1) AS (day, step)"
-    in_time = "OVER (PARTITION BY prd_key ORDER BY day)"
+    in_time = Window.partitionBy("prd_key").orderBy("day")
     return (
         versions.selectExpr("prd_key", steps)
         .groupBy("prd_key", "day")
-        .agg(F.expr("sum(step) AS step"))
+        .agg(F.sum("step").alias("step"))
         .where("day IS NOT NULL AND step != 0")
-        .selectExpr(
+        .select(
             "prd_key",
-            "day AS valid_from",
-            f"date_sub(lead(day) {in_time}, 1) AS valid_to",
-            f"sum(step) {in_time} AS version_count",
+            F.col("day").alias("valid_from"),
+            F.date_sub(F.lead("day").over(in_time), 1).alias("valid_to"),
+            F.sum("step").over(in_time).alias("version_count"),
         )
         .where("version_count > 1")
     )
@@ -224,9 +224,9 @@ def sales_amounts(layers: Layers) -> DataFrame:
     """Silver figures that still break sales = quantity x price, as a second repair sets them."""
     broken = layers.silver[SALES].where(breaks_amount_rule(*SALES_FIGURES))
     proposals = broken.select(
-        repaired_sales(*SALES_FIGURES, absent="sls_sales IS NULL").alias("proposed_sales"),
-        F.expr("sls_quantity AS quantity"),
-        repaired_price(*SALES_FIGURES, absent="sls_price IS NULL").alias("proposed_price"),
+        repaired_sales(*SALES_FIGURES, absent=F.isnull("sls_sales")).alias("proposed_sales"),
+        F.col("sls_quantity").alias("quantity"),
+        repaired_price(*SALES_FIGURES, absent=F.isnull("sls_price")).alias("proposed_price"),
     )
     return count_copies(proposals, "line_count").orderBy(*proposals.columns)
 
@@ -242,7 +242,7 @@ def sales_price_outliers(layers: Layers) -> DataFrame:
     lines = priced.withColumn("order_year", F.year("sls_order_dt"))
     prices = count_copies(lines.selectExpr(*period, "sls_price AS usual_price"))
     common = prices.where(f"copies >= {USUAL_PRICE_LINES}")
-    usual = first_per_key(common, period, ["copies DESC", "usual_price"]).drop("copies")
+    usual = first_per_key(common, period, [F.desc("copies"), "usual_price"]).drop("copies")
     compared = lookup(lines, materialize(usual), period, how="inner", hot_in=lines)
     ratio = F.greatest("sls_price", "usual_price") / F.least("sls_price", "usual_price")
     return compared.where(ratio > OUTLIER_FACTOR).drop("order_year")
@@ -286,8 +286,8 @@ def birthdate_range(layers: Layers) -> DataFrame:
         for name, rows in (("bronze", delivered), ("silver", layers.silver[EXTRAS]))
     )
     implausible = dates.where(~F.col("bdate").between(EARLIEST_BIRTHDATE, layers.as_of))
-    reason = f"IF(bdate < DATE '{EARLIEST_BIRTHDATE}', 'too_old', 'future') AS reason"
-    return implausible.selectExpr("*", reason)
+    reason = F.when(F.col("bdate") < EARLIEST_BIRTHDATE, "too_old").otherwise("future")
+    return implausible.withColumn("reason", reason)
 
 
 def unused_categories(layers: Layers) -> DataFrame:
@@ -298,8 +298,8 @@ def unused_categories(layers: Layers) -> DataFrame:
 
 def _unreadable(bronze: Layer, feed: Feed, columns: Sequence[str]) -> DataFrame:
     readers = {name: READERS[feed][name] for name in columns}
-    lost = {name: F.when(F.isnull(read(name)), F.expr(name)) for name, read in readers.items()}
-    types = ", ".join(f"'{name}', '{_TARGET_TYPES[read]}'" for name, read in readers.items())
+    lost = {name: F.when(F.isnull(read(name)), F.col(name)) for name, read in readers.items()}
+    types = (F.lit(word) for name, read in readers.items() for word in (name, _TARGET_TYPES[read]))
     values = cells(bronze[feed].withColumns(lost), columns, "raw_value").dropna()
-    typed = values.selectExpr("*", f"map({types})[column_name] AS target_type")
+    typed = values.withColumn("target_type", F.create_map(*types)[F.col("column_name")])
     return labelled(typed, table_name=feed.name)

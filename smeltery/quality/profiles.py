@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import is_untrimmed
@@ -59,14 +59,14 @@ def column_profile(bronze: Layer) -> DataFrame:
     )
     counted = count_copies(values).union(empty_columns).withColumn("padded", is_untrimmed("value"))
     return counted.groupBy("table_name", "column_name").agg(
-        F.expr("sum(copies) AS row_count"),
+        F.sum("copies").alias("row_count"),
         F.expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
         F.expr("sum(IF(trim(value) = '', copies, 0)) AS blank_count"),
         F.expr("sum(IF(padded, copies, 0)) AS untrimmed_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr("max(length(value)) AS max_length"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
+        F.count("value").alias("distinct_count"),
+        F.max(F.length("value")).alias("max_length"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 
@@ -94,7 +94,7 @@ def rule_preview(bronze: Layer) -> DataFrame:
     """Each raw spelling of a coded column beside the value that cleansing makes of it."""
     spellings = count_copies(_coded_cells(bronze, "old_value"), "row_count")
     by_column = (
-        F.when(F.expr(f"column_name = '{column}'"), standard_value(column, "old_value"))
+        F.when(F.col("column_name") == column, standard_value(column, "old_value"))
         for column in SPELLINGS
     )
     previews = spellings.select(
@@ -153,20 +153,21 @@ def delivery_drift(bronze: Layer, deltas: Mapping[Feed, DataFrame]) -> DataFrame
     def faults(feed: Feed, delta: DataFrame) -> DataFrame:
         rows = delta.unionByName(bronze[feed], allowMissingColumns=True)
         readable = (F.count(read(name)).alias(name) for name, read in READERS[feed].items())
-        counts = rows.groupBy("batch_no").agg(F.expr("count(*) AS row_count"), *readable)
+        counts = rows.groupBy("batch_no").agg(F.count("*").alias("row_count"), *readable)
         per_column = counts.unpivot(["batch_no", "row_count"], None, "column_name", "readable")
         return labelled(per_column, table_name=feed.name)
 
-    def of_extract(count: str) -> str:
-        return f"max(IF(batch_no IS NULL, {count}, 0)) OVER (PARTITION BY table_name, column_name)"
+    def of_extract(count: str) -> Column:
+        own = F.when(F.isnull("batch_no"), F.col(count)).otherwise(0)
+        return F.max(own).over(Window.partitionBy("table_name", "column_name"))
 
     pooled = "(faulty_rows + extract_faults) / (row_count + extract_rows)"
     variance = f"{pooled} * (1 - {pooled}) * (1 / row_count + try_divide(1, extract_rows))"
     return (
         stack(faults(feed, delta) for feed, delta in deltas.items())
         .withColumn("faulty_rows", F.expr("row_count - readable"))
-        .withColumn("extract_rows", F.expr(of_extract("row_count")))
-        .withColumn("extract_faults", F.expr(of_extract("faulty_rows")))
+        .withColumn("extract_rows", of_extract("row_count"))
+        .withColumn("extract_faults", of_extract("faulty_rows"))
         .where("batch_no IS NOT NULL")
         .selectExpr(
             "table_name",

@@ -83,7 +83,7 @@ def silver_checks(layers: Layers) -> DataFrame:
     return (
         stack([nothing_found, *found])
         .groupBy("check_name", "subject")
-        .agg(F.expr("sum(found) AS violations"), F.expr("sum(found) = 0 AS passed"))
+        .agg(F.sum("found").alias("violations"), F.expr("sum(found) = 0 AS passed"))
     )
 
 
@@ -107,8 +107,8 @@ def fact_orphans(star: Star) -> DataFrame:
 
 def gold_checks(star: Star) -> DataFrame:
     """Uniqueness of both surrogate keys and linkage of the fact; ``released`` if all three pass."""
-    customer_keys = star.dim_customers.groupBy("customer_key").agg(F.expr("count(*) AS customers"))
-    product_keys = star.dim_products.groupBy("product_key").agg(F.expr("count(*) AS products"))
+    customer_keys = star.dim_customers.groupBy("customer_key").agg(F.count("*").alias("customers"))
+    product_keys = star.dim_products.groupBy("product_key").agg(F.count("*").alias("products"))
     # Linking to distinct keys keeps a repeated key from inflating the fact's row count.
     keys = Star(customer_keys, product_keys, materialize(star.fact_sales.select(*SURROGATE_KEYS)))
     links = fact_with_attributes(keys, ["customers"], ["products"], fact_is_stored=True)

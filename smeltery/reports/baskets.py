@@ -56,7 +56,8 @@ def bought_together(
 
 def _frequent_products(items: DataFrame, in_large: DataFrame, min_orders: int) -> DataFrame:
     """Each ``product`` with enough ``orders``, and the few baskets that it has ``sat_out``."""
-    largest = top_per_key(in_large, ["product"], ["size DESC", "basket"], min_orders - 1, "place")
+    largest_first = [F.desc("size"), "basket"]
+    largest = top_per_key(in_large, ["product"], largest_first, min_orders - 1, "place")
     sat_out = largest.groupBy("product").agg(F.collect_list("basket").alias("baskets"))
     return (
         items.groupBy("product")

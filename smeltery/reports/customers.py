@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import month_of, null_if_future, total
@@ -27,13 +27,13 @@ def customer_report(silver: Layer, as_of: date) -> DataFrame:
     purchases = (
         lines_with_products(silver, "product_number")
         .withColumn("order_date", null_if_future("order_date", as_of))
-        .groupBy(F.expr("sls_cust_id AS customer_id"))
+        .groupBy(F.col("sls_cust_id").alias("customer_id"))
         .agg(
-            F.expr("count(DISTINCT order_number) AS orders"),
-            F.expr("count(DISTINCT product_number) AS products"),
-            F.expr("sum(sales_amount) AS amount"),
-            F.expr("min(order_date) AS first_order_date"),
-            F.expr("max(order_date) AS last_order_date"),
+            F.count_distinct("order_number").alias("orders"),
+            F.count_distinct("product_number").alias("products"),
+            F.sum("sales_amount").alias("amount"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
         )
     )
     report = (
@@ -56,19 +56,19 @@ def customer_report(silver: Layer, as_of: date) -> DataFrame:
 def cohort_retention(silver: Layer) -> DataFrame:
     """For each month's first-time buyers, the share who order in each later month."""
     months = sales_lines(silver).select(
-        F.expr("sls_cust_id AS customer_id"), month_of("order_date").alias("month")
+        F.col("sls_cust_id").alias("customer_id"), month_of("order_date").alias("month")
     )
     # From here on, a customer or a cohort has at most one row per calendar month.
-    counted = (
+    customer, cohort = Window.partitionBy("customer_id"), Window.partitionBy("cohort_month")
+    return (
         of_known_customers(months.dropna().distinct(), silver)
-        .selectExpr("month", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
-        .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
-        .agg(F.expr("count(*) AS active_customers"))
+        .withColumn("cohort_month", F.min("month").over(customer))
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_since")
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
-    sized = counted.selectExpr(
-        "*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size"
-    )
-    return sized.selectExpr("*", "active_customers / cohort_size AS retention")
 
 
 def demographic_cube(silver: Layer) -> DataFrame:
@@ -85,7 +85,7 @@ def demographic_cube(silver: Layer) -> DataFrame:
     per_profile = (
         lines_with_products(silver)
         .groupBy("sls_cust_id")
-        .agg(F.expr("sum(line_count) AS lines"), F.expr("sum(sales_amount) AS amount"))
+        .agg(F.sum("line_count").alias("lines"), F.sum("sales_amount").alias("amount"))
         .join(profiles, F.expr("sls_cust_id = customer_id"), "left")
         .groupBy(*traits, "birth_decade", F.expr("IF(is_split, customer_id, NULL) AS split_id"))
         .agg(
@@ -96,7 +96,7 @@ def demographic_cube(silver: Layer) -> DataFrame:
     )
     cube = per_profile.cube(*traits, "birth_decade").agg(
         F.expr("int(grouping_id()) AS rolled_up"),
-        F.expr("sum(lines) AS line_count"),
+        F.sum("lines").alias("line_count"),
         F.expr("sum(customers) + count(DISTINCT split_id) AS customer_count"),
         total("amount").alias("sales_amount"),
     )

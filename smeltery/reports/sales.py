@@ -6,17 +6,16 @@ partitions are bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import month_of, total
-from smeltery.operators.intervals import carry_forward
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import top_per_key
-from smeltery.plans.history import cost_versions
+from smeltery.plans.history import sales_at_cost
 from smeltery.plans.lines import attributed_lines
 from smeltery.session import small_frame
-from smeltery.sources.feeds import PRODUCTS, SALES, Layer
+from smeltery.sources.feeds import Layer
 from smeltery.sources.scratch import materialize
 
 
@@ -24,9 +23,9 @@ def monthly_aggregate(silver: Layer) -> DataFrame:
     """Lines, orders, buyers, units and sales per month, country and category."""
     lines = attributed_lines(silver, customer=["customer_id", "country"], product=["category"])
     return lines.groupBy(month_of("order_date").alias("order_month"), "country", "category").agg(
-        F.expr("sum(line_count) AS line_count"),
-        F.expr("count(DISTINCT order_number) AS order_count"),
-        F.expr("count(DISTINCT customer_id) AS customer_count"),
+        F.sum("line_count").alias("line_count"),
+        F.count_distinct("order_number").alias("order_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
         total("quantity").alias("quantity"),
         total("sales_amount").alias("sales_amount"),
     )
@@ -39,7 +38,7 @@ def category_rollup(silver: Layer) -> DataFrame:
     levels = materialize(
         lines.rollup(*hierarchy).agg(
             F.expr("3 - bit_count(grouping_id()) AS depth"),
-            F.expr("count(DISTINCT order_number) AS order_count"),
+            F.count_distinct("order_number").alias("order_count"),
             total("sales_amount").alias("sales_amount"),
         )
     )
@@ -68,16 +67,14 @@ def trend(silver: Layer) -> DataFrame:
         .groupBy("product_line", month_of("order_date").alias("order_month"))
         .agg(total("sales_amount").alias("sales_amount"))
     )
-    in_time = "PARTITION BY product_line ORDER BY year(order_month) * 12 + month(order_month)"
-    a_year_ago = f"{in_time} RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING"
-    compared = monthly.selectExpr(
+    month_no = F.year("order_month") * 12 + F.month("order_month")
+    in_time = Window.partitionBy("product_line").orderBy(month_no)
+    amount, a_year_ago = F.col("sales_amount"), F.col("prior_year_amount")
+    return monthly.select(
         "*",
-        f"sum(sales_amount) OVER ({in_time}) AS running_amount",
-        f"sum(sales_amount) OVER ({a_year_ago}) AS prior_year_amount",
-    )
-    return compared.selectExpr(
-        "*", "try_divide(sales_amount - prior_year_amount, prior_year_amount) AS growth"
-    )
+        F.sum(amount).over(in_time).alias("running_amount"),
+        F.sum(amount).over(in_time.rangeBetween(-12, -12)).alias("prior_year_amount"),
+    ).withColumn("growth", F.try_divide(amount - a_year_ago, a_year_ago))
 
 
 def top_products(silver: Layer, count: int = 10) -> DataFrame:
@@ -85,44 +82,30 @@ def top_products(silver: Layer, count: int = 10) -> DataFrame:
     yearly = (
         attributed_lines(silver, product=["category", "product_number"])
         .dropna(subset=["order_date", "product_number"])
-        .groupBy(F.expr("year(order_date) AS order_year"), "category", "product_number")
+        .groupBy(F.year("order_date").alias("order_year"), "category", "product_number")
         .agg(total("sales_amount").alias("sales_amount"))
     )
-    best_first = ["sales_amount DESC", "product_number"]
+    best_first = [F.desc("sales_amount"), "product_number"]
     best = top_per_key(yearly, ["order_year", "category"], best_first, count, "sales_rank")
     return best.select("order_year", "category", "sales_rank", "product_number", "sales_amount")
 
 
 def product_margins(silver: Layer) -> DataFrame:
-    """Yearly revenue and margin per product, at the cost that was valid on the day of each sale.
-
-    Cost is the same all day, so lines are summed per product and day before it is looked up.
-    """
-    product_day = ["sls_prd_key", "sls_order_dt"]
-    has_figures = "sls_sales IS NOT NULL AND sls_quantity IS NOT NULL"
-    daily = (
-        silver[SALES]
-        .dropna(subset=product_day)
-        .groupBy(*product_day)
+    """Yearly revenue and margin per product, at the cost that was valid on the day of each sale."""
+    return (
+        sales_at_cost(silver)
+        .dropna(subset=["sls_prd_key", "sls_order_dt"])
+        .withColumnRenamed("sls_prd_key", "product_number")
+        .groupBy("product_number", F.year("sls_order_dt").alias("order_year"))
         .agg(
-            F.expr("count(*) AS lines"),
-            F.expr("sum(sls_sales) AS amount"),
-            F.expr(f"count_if({has_figures}) AS full_lines"),
-            F.expr(f"sum(sls_sales) FILTER (WHERE {has_figures}) AS full_amount"),
-            F.expr(f"sum(sls_quantity) FILTER (WHERE {has_figures}) AS full_units"),
+            F.count("*").alias("line_count"),
+            total("sls_sales").alias("sales_amount"),
+            F.count("margin").alias("costed_lines"),
+            total(F.when(F.isnotnull("margin"), F.col("sls_sales"))).alias("costed_amount"),
+            total("margin").alias("margin"),
         )
+        .withColumn("margin_rate", F.try_divide("margin", "costed_amount"))
     )
-    costed = carry_forward(daily, cost_versions(silver[PRODUCTS]), *product_day)
-    yearly = costed.groupBy(
-        F.expr("sls_prd_key AS product_number"), F.expr("year(sls_order_dt) AS order_year")
-    ).agg(
-        total("lines").alias("line_count"),
-        total("amount").alias("sales_amount"),
-        total("IF(version.prd_cost IS NULL, 0, full_lines)").alias("costed_lines"),
-        total("IF(version.prd_cost IS NULL, 0, full_amount)").alias("costed_amount"),
-        total("full_amount - full_units * version.prd_cost").alias("margin"),
-    )
-    return yearly.selectExpr("*", "try_divide(margin, costed_amount) AS margin_rate")
 
 
 def shipping_performance(silver: Layer) -> DataFrame:
@@ -132,23 +115,29 @@ def shipping_performance(silver: Layer) -> DataFrame:
         .where("shipping_date >= order_date")
         .groupBy(
             "country",
-            F.expr("year(order_date) AS order_year"),
-            F.expr("datediff(shipping_date, order_date) AS days"),
+            F.year("order_date").alias("order_year"),
+            F.datediff("shipping_date", "order_date").alias("days"),
         )
         .agg(
-            F.expr("sum(line_count) AS lines"),
+            F.sum("line_count").alias("lines"),
             F.expr("sum(IF(shipping_date > due_date, line_count, 0)) AS overdue"),
         )
     )
-    cumulative = histogram.selectExpr(
+    group = Window.partitionBy("country", "order_year")
+    cumulative = histogram.select(
         "*",
-        "sum(lines) OVER (PARTITION BY country, order_year ORDER BY days) AS lines_so_far",
-        "sum(lines) OVER (PARTITION BY country, order_year) AS all_lines",
+        F.sum("lines").over(group.orderBy("days")).alias("lines_so_far"),
+        F.sum("lines").over(group).alias("all_lines"),
     )
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("lines_so_far") * 100 >= F.col("all_lines") * percent
+        return F.min(F.when(reached, F.col("days")))
+
     return cumulative.groupBy("country", "order_year").agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(days * lines) / sum(lines) AS mean_days"),
-        F.expr("min(days) FILTER (WHERE lines_so_far * 100 >= all_lines * 50) AS median_days"),
-        F.expr("min(days) FILTER (WHERE lines_so_far * 100 >= all_lines * 95) AS p95_days"),
-        F.expr("sum(overdue) AS shipped_after_due"),
+        F.sum("lines").alias("line_count"),
+        (F.sum(F.col("days") * F.col("lines")) / F.sum("lines")).alias("mean_days"),
+        percentile(50).alias("median_days"),
+        percentile(95).alias("p95_days"),
+        F.sum("overdue").alias("shipped_after_due"),
     )

@@ -33,18 +33,18 @@ def keep_latest(warehouse: Warehouse, delta: DataFrame, every: str | None = None
     The state is one row per customer, and a micro-batch writes only the customers that it touches.
     """
     table = warehouse.table(SILVER, CURRENT_CUSTOMERS)
-    # CUSTOMER_PRECEDENCE as one value that sorts lowest for the winner: structs put nulls first.
-    ranking = ("-unix_date(cst_create_date)", *CUSTOMER_ATTRIBUTES)
-    precedence = ", ".join(f"{value} IS NULL, {value}" for value in ranking)
-    row = f"struct({', '.join(CUSTOMER_ATTRIBUTES)}, cst_create_date)"
+    # customer_precedence as one value that sorts lowest for the winner: structs put nulls first.
+    ranking = (-F.unix_date("cst_create_date"), *CUSTOMER_ATTRIBUTES)
+    precedence = F.struct(*(part for value in ranking for part in (F.isnull(value), value)))
+    row = F.struct(*CUSTOMER_ATTRIBUTES, "cst_create_date")
     latest = (
         cleanse_customers(delta)
         .where("cst_id IS NOT NULL")
         .groupBy("cst_id")
         .agg(
-            F.expr(f"min_by({row}, struct({precedence})) AS winner"),
-            F.expr("count(*) AS rows_seen"),
-            F.expr("max(received_at) AS last_received_at"),
+            F.min_by(row, precedence).alias("winner"),
+            F.count("*").alias("rows_seen"),
+            F.max("received_at").alias("last_received_at"),
         )
         .select("cst_id", "winner.*", "rows_seen", "last_received_at")
     )
@@ -75,7 +75,7 @@ def match_early_sales(
     arrivals = warehouse.table(SILVER, "customer_arrivals")
     known = known_customers.selectExpr("cst_id AS customer_id")
     sale = ("change_id", "customer_id", "received_at")
-    deadline = F.col("received_at") + F.expr(f"INTERVAL '{max_wait.total_seconds():.6f}' SECOND")
+    deadline = F.col("received_at") + F.make_dt_interval(secs=F.lit(max_wait.total_seconds()))
 
     def apply(events: DataFrame, batch: int) -> None:
         if matches.has_batch(batch):
@@ -118,4 +118,4 @@ def _events(delta: DataFrame, customer_id: str, *, is_sale: bool) -> DataFrame:
 
 
 def _first_arrivals(customers: DataFrame) -> DataFrame:
-    return customers.groupBy("customer_id").agg(F.expr("min(arrived_at) AS arrived_at"))
+    return customers.groupBy("customer_id").agg(F.min("arrived_at").alias("arrived_at"))

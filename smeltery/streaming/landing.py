@@ -29,7 +29,7 @@ def land_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None)
         for feed in FEEDS:
             landed = with_fields(data.where(WELL_FORMED), feed)
             table = warehouse.table(BRONZE, feed.name)
-            targets[table] = landed.selectExpr(*feed.columns, "file_name")
+            targets[table] = landed.select(*feed.columns, "file_name")
         appends = (partial(append_once, table, rows, batch) for table, rows in targets.items())
         in_parallel(warehouse.spark, *appends)
 
@@ -51,8 +51,8 @@ def landed_files(warehouse: Warehouse) -> DataFrame:
         stack([*map(landed, FEEDS), rejected])
         .groupBy("feed", "file_name")
         .agg(
-            F.expr("count_if(landed) AS landed_rows"),
-            F.expr("sum(nulls) AS null_fields"),
+            F.count_if("landed").alias("landed_rows"),
+            F.sum("nulls").alias("null_fields"),
             F.expr("count_if(NOT landed) AS rejected_lines"),
         )
     )

@@ -46,8 +46,8 @@ def first_deliveries(rows: DataFrame, seen: StoredTable) -> DataFrame:
     A redelivered row is an exact copy, so only stored rows of the same days need to be read,
     however long ago those days are. ``seen`` must keep ``change_id`` and ``received_on``.
     """
-    arrived = rows.distinct().withColumn("received_on", F.expr("date(received_at)"))
+    arrived = rows.distinct().withColumn("received_on", F.to_date("received_at"))
     if not seen.exists:
         return arrived
-    days = [day for (day,) in rows.selectExpr("date(received_at)").distinct().collect()]
+    days = [day for (day,) in rows.select(F.to_date("received_at")).distinct().collect()]
     return new_to(seen.read().where(F.col("received_on").isin(days)), arrived, "change_id")

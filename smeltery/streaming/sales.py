@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions import breaks_amount_rule
@@ -79,7 +80,7 @@ def total_by_day(
     def apply(rows: DataFrame, batch: int) -> None:
         if counting.has_batch(batch):
             return
-        latest = first_per_key(rows, SALES_KEY, ["line DESC"])
+        latest = first_per_key(rows, SALES_KEY, [F.desc("line")])
         keys = rows.select(*SALES_KEY).distinct()
         stored = counting.read(having=keys) if counting.exists else latest.limit(0)
         compared = lookup(latest, stored.withColumnRenamed("line", "replaced"), SALES_KEY)

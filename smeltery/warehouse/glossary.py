@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from smeltery.functions.text import sql_text
 from smeltery.operators.rows import labelled, stack
 from smeltery.plans.gold import Star
 
@@ -51,20 +51,22 @@ GLOSSARY = {
 def data_catalog(star: Star) -> DataFrame:
     """Each gold column with its type, meaning, nulls and range, from one scan of each table."""
 
-    def entry(table: str, position: int, column: str, data_type: str) -> str:
-        return f"""
-            struct(
-                '{column}' AS column_name, {position} AS position, '{data_type}' AS data_type,
-                count(*) AS row_count, count(*) - count({column}) AS null_count,
-                string(min({column})) AS min_value, string(max({column})) AS max_value,
-                {sql_text(GLOSSARY[table][column])} AS description
-            )
-        """
+    def entry(table: str, position: int, column: str, data_type: str) -> Column:
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.min(column).cast("string").alias("min_value"),
+            F.max(column).cast("string").alias("max_value"),
+            F.lit(GLOSSARY[table][column]).alias("description"),
+        )
 
     def entries(table: str) -> DataFrame:
         rows = getattr(star, table)
         columns = (entry(table, place, *column) for place, column in enumerate(rows.dtypes, 1))
-        summary = rows.selectExpr(f"array({', '.join(columns)}) AS entries")
-        return labelled(summary.selectExpr("inline(entries)"), table_name=table)
+        summary = rows.agg(F.array(*columns).alias("entries"))
+        return labelled(summary.select(F.inline("entries")), table_name=table)
 
     return stack(map(entries, GLOSSARY))

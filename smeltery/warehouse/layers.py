@@ -85,12 +85,12 @@ class Warehouse:
 
     def bronze(self) -> Layer:
         """The feed columns of the stored bronze tables."""
-        return Layer(lambda feed: self.table(BRONZE, feed.name).read().selectExpr(*feed.columns))
+        return Layer(lambda feed: self.table(BRONZE, feed.name).read().select(*feed.columns))
 
     def silver(self) -> Layer:
         """The feed columns of the stored silver tables."""
         return Layer(
-            lambda feed: self.table(SILVER, feed.name).read().selectExpr(*feed.silver_columns)
+            lambda feed: self.table(SILVER, feed.name).read().select(*feed.silver_columns)
         )
 
     def create(self) -> None:
@@ -131,7 +131,7 @@ class Warehouse:
                 f"('{column}', {position}, '{data_type}')"
                 for position, (column, data_type) in enumerate(rows.dtypes, start=1)
             )
-            counted = rows.agg(F.expr("count(*) AS row_count")).selectExpr(
+            counted = rows.agg(F.count("*").alias("row_count")).selectExpr(
                 f"inline(array({columns})) AS (column_name, position, data_type)", "row_count"
             )
             return labelled(counted, layer=layer, table_name=name)

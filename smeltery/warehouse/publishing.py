@@ -10,11 +10,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from smeltery.functions.text import sql_text
 from smeltery.plans.gold import FACT_COLUMNS, Star, customer_dimension, product_dimension
 from smeltery.quality.suite import gold_checks
 from smeltery.sources.feeds import SALES
 from smeltery.sources.scratch import materialize
+from smeltery.warehouse.catalog import sql_text
 from smeltery.warehouse.glossary import GLOSSARY
 from smeltery.warehouse.layers import AUDIT, GOLD, SILVER, Warehouse
 from smeltery.warehouse.run_log import Run

@@ -90,7 +90,7 @@ class StoredTable:
         if not is_merged:
             return rows
         changed = self._loads(folders[1:]).groupBy(*key).agg(F.max("load_id").alias("_last_load"))
-        superseded = "load_id < _last_load"
+        superseded = F.col("load_id") < F.col("_last_load")
         current = lookup(
             rows, changed, key, how="left_anti", null_safe=True, condition=superseded, hot_in=stored
         )

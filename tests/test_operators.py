@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.jobs.specifications import specification
 from smeltery.operators.components import connected_components
@@ -64,7 +65,7 @@ def test_ties_share_a_rank(as_if_large):
 
 def test_first_per_key_cuts_groups_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).selectExpr("id % 2 AS k", "id")
-    latest = first_per_key(rows, ["k"], ["id DESC"])
+    latest = first_per_key(rows, ["k"], [F.desc("id")])
     assert_same_rows(latest, [(0, 98), (1, 99)])
     assert "row_number(), 1, Partial" in final_plan(latest)
 
