@@ -32,6 +32,9 @@ def evaluated_once(value: Column) -> Column:
 
     Spark pushes a filter below a projection by pasting the projected expressions into it. For rules
     stacked on parsed columns that means dozens of parses per row. It leaves expressions alone that
-    depend on the partition, which the always-null fallback here does.
+    depend on the partition, as the null here does.
+
+    Naming the value twice makes it a common subexpression, which gets a generated method of its
+    own. The JVM optimizes several small methods much sooner than a single large one.
     """
-    return F.coalesce(value, F.expr("IF(spark_partition_id() < 0, NULL, NULL)"))
+    return F.greatest(value, value, F.expr("IF(spark_partition_id() < 0, NULL, NULL)"))
