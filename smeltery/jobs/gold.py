@@ -61,9 +61,10 @@ def dim_products(
 def fact_sales(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the sales fact: cleansed lines under the surrogate keys of both dimensions."""
-    star = gold.star_schema(cleanse(read_extracts(spark, source_dir)))
-    return publish_table(warehouse or Warehouse.scratch(spark), "fact_sales", star.fact_sales)
+    """Publish the sales fact, with the two dimensions whose surrogate keys it carries."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publishing.publish_star(warehouse, gold.star_schema(cleanse(read_extracts(spark, source_dir))))
+    return publishing.published_star(warehouse).fact_sales
 
 
 def gold_quality_gate(

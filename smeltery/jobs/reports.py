@@ -12,14 +12,14 @@ from smeltery.reports import baskets, customers, estimates, sales
 from smeltery.sources.extracts import read_extracts
 from smeltery.sources.feeds import SALES, Layer
 from smeltery.warehouse import Warehouse
-from smeltery.warehouse.publishing import publish_table
+from smeltery.warehouse.publishing import in_date_order, publish_table
 
 
 def sales_flat_table(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish every fact row with the attributes of its customer and product, as one table."""
-    rows = flat_sales(_silver(spark, source_dir))
+    rows = in_date_order(flat_sales(_silver(spark, source_dir)))
     return publish_table(warehouse or Warehouse.scratch(spark), "sales_flat", rows)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import total
@@ -16,12 +16,16 @@ from smeltery.sources.scratch import materialize
 
 HISTORY_START = date(2021, 1, 1)
 
+# This many of a category's last twelve months are ignored at either extreme.
+TRIMMED_MONTHS = 2
+
 
 def category_forecast(silver: Layer, holdout: Holdout, since: date = HISTORY_START) -> DataFrame:
     """Each category's forecast for the months of ``holdout``, with actual and prior-year sales.
 
     One category's months are too noisy to show growth or seasons. So a trend and a seasonal index
     are fitted to all categories together, and that curve is scaled to each category's last year.
+    Every step takes a median or a trimmed mean, so a month that was loaded twice misleads none.
     """
     known = (holdout.first_day.year - since.year) * 12 + holdout.first_day.month - since.month
     if known < 12:
@@ -36,29 +40,44 @@ def category_forecast(silver: Layer, holdout: Holdout, since: date = HISTORY_STA
     totals = dict(monthly.where(f"month_no < {known}").groupBy("month_no").sum("amount").collect())
     history = np.array([totals.get(month, 0) for month in range(known)])
     curve = _seasonal_trend(history, holdout.months)
-    shares = curve[known:] / (curve[known - 12 : known].sum() or 1)
 
-    in_last_year = F.col("month_no").between(known - 12, known - 1)
     categories = monthly.groupBy("category").agg(
         F.min("month_no").alias("first_month"),
         F.map_from_entries(F.collect_list(F.struct("month_no", "amount"))).alias("amounts"),
-        total(F.when(in_last_year, F.col("amount"))).alias("last_year"),
     )
-    months = F.posexplode(F.lit(shares.tolist())).alias("ahead", "share")
-    per_month = categories.where(f"first_month < {known}").select("*", months)
-    return per_month.selectExpr(
+    months = F.posexplode(F.lit(curve[known:].tolist())).alias("ahead", "expected_total")
+    per_month = categories.where(F.col("first_month") < known).select("*", months)
+    ahead = F.col("ahead")
+    return per_month.select(
         "category",
-        f"add_months(DATE '{holdout.first_day}', ahead) AS order_month",
-        f"coalesce(amounts[{known} + ahead], 0) AS actual_amount",
-        f"coalesce(amounts[{known - 12} + ahead], 0) AS prior_year_amount",
-        "greatest(last_year, 0) * share AS forecast_amount",
+        F.add_months(F.lit(holdout.first_day), ahead).alias("order_month"),
+        _amount(known + ahead).alias("actual_amount"),
+        _amount(known - 12 + ahead).alias("prior_year_amount"),
+        (_usual_share(curve[:known]) * F.col("expected_total")).alias("forecast_amount"),
     )
 
 
+def _amount(month_no: Column) -> Column:
+    return F.zeroifnull(F.try_element_at("amounts", month_no))
+
+
+def _usual_share(curve: np.ndarray) -> Column:
+    """The trimmed mean of a category's shares of the last twelve months of ``curve``."""
+    shares = [
+        F.zeroifnull(F.try_divide(_amount(F.lit(month_no)), F.lit(expected)))
+        for month_no, expected in enumerate(curve[-12:].tolist(), start=len(curve) - 12)
+    ]
+    kept = 12 - 2 * TRIMMED_MONTHS
+    middle = F.slice(F.sort_array(F.array(*shares)), TRIMMED_MONTHS + 1, kept)
+    summed = F.aggregate(middle, F.lit(0.0), lambda so_far, share: so_far + share)
+    return F.greatest(summed / kept, F.lit(0.0))
+
+
 def _seasonal_trend(totals: np.ndarray, ahead: int) -> np.ndarray:
     """A straight trend times an index per calendar month, continued for ``ahead`` months."""
     known, months = np.arange(len(totals)), np.arange(len(totals) + ahead)
-    trend = np.polyval(np.polyfit(known, totals, deg=1), months).clip(min=0)
-    observed, expected = np.bincount(known % 12, totals), np.bincount(known % 12, trend[known])
-    index = np.divide(observed, expected, out=np.ones(12), where=expected > 0).clip(min=0)
+    slope = np.median(totals[12:] - totals[:-12]) / 12 if len(totals) > 12 else 0.0
+    trend = (np.median(totals - slope * known) + slope * months).clip(min=0)
+    ratios = np.divide(totals, trend[known], out=np.ones(len(totals)), where=trend[known] > 0)
+    index = np.array([np.median(ratios[month::12]) for month in range(12)]).clip(min=0)
     return trend * index[months % 12]

@@ -6,9 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions import any_null, total
 from smeltery.operators.rows import labelled, stack
 from smeltery.plans.gold import SURROGATE_KEYS, Star, fact_with_attributes
 from smeltery.quality import checks
@@ -61,10 +62,9 @@ SILVER_CHECKS = {
 def failing_rows(layers: Layers, check_name: str) -> DataFrame:
     """The findings that make one check of the silver suite fail, with their ``subject``."""
     check = SILVER_CHECKS[check_name]
-    subject = check.subject_column or f"'{check.subjects[0]}'"
-    subjects = ", ".join(f"'{name}'" for name in check.subjects)
-    findings = check.findings(layers).selectExpr(f"{subject} AS subject", "*")
-    return findings.where(f"subject IN ({subjects}) AND {check.counted}")
+    subject = F.col(check.subject_column) if check.subject_column else F.lit(check.subjects[0])
+    findings = check.findings(layers).select(subject.alias("subject"), "*")
+    return findings.where(F.col("subject").isin(*check.subjects)).where(check.counted)
 
 
 def silver_checks(layers: Layers) -> DataFrame:
@@ -95,14 +95,15 @@ def fact_orphans(star: Star) -> DataFrame:
         ["product_number", "true AS has_product"],
         fact_is_stored=True,
     )
-    missing_link = """
-        CASE WHEN has_customer IS NULL AND has_product IS NULL THEN 'both'
-             WHEN has_customer IS NULL THEN 'customer'
-             WHEN has_product IS NULL THEN 'product'
-        END AS missing_link
-    """
-    columns = [*star.fact_sales.columns, missing_link, "customer_id", "product_number"]
-    return linked.selectExpr(*columns).where("missing_link IS NOT NULL")
+    no_customer, no_product = F.isnull("has_customer"), F.isnull("has_product")
+    missing_link = (
+        F.when(no_customer & no_product, "both").when(no_customer, "customer").otherwise("product")
+    )
+    return (
+        linked.where(no_customer | no_product)
+        .withColumn("missing_link", missing_link)
+        .select(*star.fact_sales.columns, "missing_link", "customer_id", "product_number")
+    )
 
 
 def gold_checks(star: Star) -> DataFrame:
@@ -113,18 +114,16 @@ def gold_checks(star: Star) -> DataFrame:
     keys = Star(customer_keys, product_keys, materialize(star.fact_sales.select(*SURROGATE_KEYS)))
     links = fact_with_attributes(keys, ["customers"], ["products"], fact_is_stored=True)
 
-    def result(name: str, rows: DataFrame, weight: str, violated: str) -> DataFrame:
-        counts = rows.selectExpr(
-            f"coalesce(sum({weight}), 0) AS rows_checked", f"count_if({violated}) AS violations"
-        )
-        return labelled(counts, check_name=name)
+    def result(name: str, rows: DataFrame, checked: Column, violated: Column) -> DataFrame:
+        counts = rows.agg(checked.alias("rows_checked"), F.count_if(violated).alias("violations"))
+        return labelled(counts, check_name=name).withColumn("passed", F.col("violations") == 0)
 
     results = [
-        result("customer_key_unique", customer_keys, "customers", "customers > 1"),
-        result("product_key_unique", product_keys, "products", "products > 1"),
-        result("fact_linkage", links, "1", "customers IS NULL OR products IS NULL"),
+        result("customer_key_unique", customer_keys, total("customers"), F.col("customers") > 1),
+        result("product_key_unique", product_keys, total("products"), F.col("products") > 1),
+        result("fact_linkage", links, F.count("*"), any_null(["customers", "products"])),
     ]
-    # The window spans the three result rows only.
-    return stack(results).selectExpr(
-        "*", "violations = 0 AS passed", "sum(violations) OVER () = 0 AS released"
+    all_three = stack(results).agg(
+        F.collect_list(F.struct("*")).alias("results"), F.bool_and("passed").alias("released")
     )
+    return all_three.select(F.inline("results"), "released")

@@ -6,12 +6,14 @@ change only when a new star schema passes its checks. Each takes the names over
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from smeltery.plans.gold import FACT_COLUMNS, Star, customer_dimension, product_dimension
 from smeltery.quality.suite import gold_checks
+from smeltery.session import in_parallel
 from smeltery.sources.feeds import SALES
 from smeltery.sources.scratch import materialize
 from smeltery.warehouse.catalog import sql_text
@@ -54,20 +56,25 @@ def has_views(warehouse: Warehouse) -> bool:
 def release(warehouse: Warehouse, star: Star) -> DataFrame:
     """Check ``star``, and store it as the gold tables only if every check passes.
 
-    All three tables are written before any is shown. The results of the checks are recorded and
-    returned either way.
+    The results of the checks are recorded and returned either way.
     """
     results = materialize(gold_checks(star))
     record_checks(warehouse, GOLD_CHECKS, results)
     if results.first().released:
-        commits = [warehouse.table(GOLD, name).stage(getattr(star, name)) for name in GLOSSARY]
-        for commit in commits:
-            commit()
-        for name in _DIMENSIONS:
-            _numbered(warehouse, name).drop()
+        publish_star(warehouse, star)
     return results
 
 
+def publish_star(warehouse: Warehouse, star: Star) -> None:
+    """Store ``star`` as the gold tables. Their keys belong together, so all are written first."""
+    star = replace(star, fact_sales=in_date_order(star.fact_sales))
+    steps = (partial(warehouse.table(GOLD, name).stage, getattr(star, name)) for name in GLOSSARY)
+    for commit in in_parallel(warehouse.spark, *steps):
+        commit()
+    for name in _DIMENSIONS:
+        _numbered(warehouse, name).drop()
+
+
 def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Store ``rows`` under ``name`` in the gold layer, and return them as stored.
 
@@ -78,6 +85,15 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame
     return table.read()
 
 
+def in_date_order(sales: DataFrame) -> DataFrame:
+    """Sort rows by ``order_date`` for storing, so that a filter on it skips most of each file.
+
+    Folders per month would serve only readers who filter on an extra column, and would need another
+    shuffle to avoid small files.
+    """
+    return sales.sortWithinPartitions("order_date")
+
+
 def record_checks(warehouse: Warehouse, name: str, results: DataFrame) -> None:
     """Add check results to their history in the audit namespace."""
     warehouse.table(AUDIT, name).append(results.selectExpr("*", "now() AS checked_at"))

@@ -6,6 +6,7 @@ import pytest
 
 from smeltery.operators.skew import MIN_BYTES_SETTING
 from smeltery.session import local_session
+from smeltery.sources.scratch import SHARED_FOLDER_SETTING
 from smeltery.warehouse import Warehouse
 from tests import awkward_feeds
 
@@ -25,6 +26,8 @@ def spark(tmp_path_factory):
     }
     session = local_session(8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -9,11 +9,13 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.jobs import models as jobs
 from smeltery.jobs.specifications import specification
 from smeltery.models import customers, forecast, products
 from smeltery.models.periods import DEFAULT_HOLDOUT, Holdout
+from smeltery.operators.rows import repeat_rows
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse
 from smeltery.session import small_frame
 from smeltery.sources.extracts import read_extracts
@@ -97,6 +99,18 @@ def test_forecast_beats_last_years_sales(spark, source, sales):
     assert error < (result.prior_year_amount - result.actual_amount).abs().sum()
 
 
+@pytest.mark.parametrize("month", ["202209", "202403"])
+def test_a_month_of_repeated_lines_does_not_mislead_the_forecast(spark, source, month):
+    bronze = read_extracts(spark, source)
+    times = F.when(F.col("sls_order_dt").startswith(month), 20).otherwise(1)
+    inflated = repeat_rows(bronze[SALES], times, ["sls_ord_num"]).drop("copy_no")
+    silver = cleanse(bronze.replacing(SALES, inflated))
+    result = forecast.category_forecast(silver, DEFAULT_HOLDOUT).toPandas()
+
+    error = (result.forecast_amount - result.actual_amount).abs().sum()
+    assert error < (result.prior_year_amount - result.actual_amount).abs().sum()
+
+
 def test_imputed_lines_are_about_as_good_as_the_first_word_of_the_name(spark, source):
     result = jobs.product_line_imputation(spark, source).toPandas()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from smeltery.jobs.registry import JOBS
@@ -48,6 +49,18 @@ def test_the_code_for_cleansing_sales_is_small_enough_to_be_compiled(silver, cap
     assert 0 < max(map(int, sizes)) < JIT_LIMIT
 
 
+@pytest.mark.parametrize("job", ["fact_sales", "sales_flat_table"])
+def test_stored_sales_are_in_date_order_within_each_file(as_if_large, awkward, job):
+    files = JOBS[job](as_if_large, awkward).inputFiles()
+    dates = [pq.read_table(file)["order_date"].drop_null().to_pylist() for file in files]
+    assert len(dates) > 1 and all(days == sorted(days) for days in dates)
+
+
+def test_reports_shuffle_totals_rather_than_lines_when_dimensions_are_small(spark, awkward):
+    plan = final_plan(JOBS["sales_trend"](spark, awkward))
+    assert not re.search(r"hashpartitioning\(sls_", plan)
+
+
 def test_the_fact_forces_no_broadcast_and_no_single_task(as_if_large, awkward):
     plan = final_plan(star_schema(cleanse(read_extracts(as_if_large, awkward))).fact_sales)
     assert not re.search("Broadcast|SinglePartition|Cartesian", plan)

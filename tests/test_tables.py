@@ -163,7 +163,7 @@ def test_the_namespace_of_another_warehouse_is_refused(spark, warehouse, tmp_pat
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
-    shared_folder = spark.conf.get(SHARED_FOLDER_SETTING)
+    shared_folder = spark.conf.get(SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir())
     assert all(shared_folder in path for path in materialize(rows((1, "a"))).inputFiles())
 
 
