@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from smeltery.jobs.registry import JOBS
@@ -21,6 +22,7 @@ from smeltery.sources.scratch import materialize
 from smeltery.streaming.landing import land_lines
 from smeltery.warehouse import Warehouse, loads, publishing
 from smeltery.warehouse.run_log import LoadFailed, Run
+from smeltery.warehouse.tables import NotLoaded
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except (AnalysisException, NotLoaded) as mistake:
+        logger.error("%s", str(mistake).split(";\n")[0])
+        return 2
 
 
 def init(options: argparse.Namespace) -> int:

@@ -27,7 +27,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage like a checkpoint, and later readers also get column pruning and a true
     size for choosing a join strategy.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -36,16 +38,16 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a block, so that a stream leaves no litter."""
-    parent = _own_folder(_shared_folder(rows.sparkSession))
-    with Files(rows.sparkSession, parent).temporary_folder(parent) as folder:
-        yield _written(rows, f"{folder}/rows")
-
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream leaves no litter.
 
-def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    The result belongs to the session ``spark``, by default to that of ``rows``.
+    """
+    spark = spark or rows.sparkSession
+    parent = _own_folder(_shared_folder(spark))
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -27,7 +27,8 @@ def start(
     """
 
     def stage_and_apply(rows: DataFrame, batch: int) -> None:
-        with materialized(rows) as staged:
+        # The rows come in the stream's own session, which may have adaptive execution turned off.
+        with materialized(rows, warehouse.spark) as staged:
             apply(staged, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

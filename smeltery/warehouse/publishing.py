@@ -53,6 +53,11 @@ def has_views(warehouse: Warehouse) -> bool:
     return any(_numbered(warehouse, name).exists for name in _DIMENSIONS)
 
 
+def is_released(warehouse: Warehouse) -> bool:
+    """Whether the star schema is stored as tables, which a load leaves alone."""
+    return all(warehouse.table(GOLD, name).exists for name in GLOSSARY) and not has_views(warehouse)
+
+
 def release(warehouse: Warehouse, star: Star) -> DataFrame:
     """Check ``star``, and store it as the gold tables only if every check passes.
 

@@ -32,6 +32,10 @@ MIN_LOADS_TO_COMPACT = 8
 MAX_LOADS = 1_000
 
 
+class NotLoaded(LookupError):
+    """A table was read that has been neither declared nor written."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
@@ -82,7 +86,7 @@ class StoredTable:
         the result, it applies before merged loads are reconciled, so the others are never shuffled.
         """
         if not self.exists:
-            raise LookupError(f"The table {self.name} has not been loaded")
+            raise NotLoaded(f"The table {self.name} has not been loaded")
         is_merged = self.version.mode == "merge"
         folders, key, columns = self.version.folders, self.version.key, self._columns(hidden)
         stored = self._loads(folders) if is_merged else self._scan(folders, _ddl(columns))

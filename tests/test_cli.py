@@ -44,10 +44,19 @@ def test_watched_files_are_cleansed_and_released_once_every_line_links(spark, tm
 
     assert main(["release", *warehouse]) == 1
     assert main(["release", *warehouse, "--conformed"]) == 0
+    assert main(["refresh", *warehouse]) == 0
     customers = spark.table("watched_gold.dim_customers").select("customer_id", "is_inferred")
     assert_same_rows(customers, [(None, True), (1, False), (2, False), (9, True)])
 
 
+def test_a_mistake_is_reported_in_plain_words(tmp_path, caplog):
+    warehouse = [str(tmp_path), "--prefix", "unloaded_"]
+    assert main(["check", *warehouse]) == 2
+    assert "has not been loaded" in caplog.text
+    assert main(["sql", *warehouse, "SELECT * FROM fact_sails"]) == 2
+    assert "fact_sails" in caplog.text
+
+
 def test_jobs_are_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "silver_locations" in capsys.readouterr().out

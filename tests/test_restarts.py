@@ -17,10 +17,17 @@ from smeltery.session import small_frame
 from smeltery.sources.delivery import watch_delivery
 from smeltery.sources.extracts import read_delta
 from smeltery.sources.feeds import CUSTOMERS, PRODUCTS, SALES
-from smeltery.streaming import customers, landing
+from smeltery.streaming import customers, landing, runner
 from smeltery.warehouse import GOLD, SILVER, StoredTable
 from tests import awkward_feeds, small_delivery
-from tests.support import as_id, assert_matches_sql, assert_same_rows, in_duckdb, reopened
+from tests.support import (
+    as_id,
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    in_duckdb,
+    reopened,
+)
 
 # For each merge that sets rows aside: its feed, and which delta rows those are.
 SET_ASIDE = {
@@ -124,6 +131,17 @@ def test_a_stream_survives_cuts_and_a_crash(spark, warehouse, tmp_path, job, tab
     assert_matches_sql(deliver_and_run(2), source, specification(job))
 
 
+def test_micro_batches_are_applied_with_adaptive_execution(spark, warehouse, awkward):
+    counts = read_delta(spark, awkward, SALES, stream=True).groupBy("batch_no").count()
+    plans = []
+
+    def apply(rows, batch):
+        plans.append(final_plan(rows.distinct()))
+
+    runner.start(warehouse, "counts", counts, apply, every=None).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_sale_waits_until_its_customer_comes_or_time_runs_out(spark, warehouse, tmp_path):
     def delta(id_column, rows):
         times = [datetime(2025, 1, 1) + timedelta(hours=hour) for hour, _ in rows]
