@@ -12,33 +12,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, ship_package, workspace
 
 EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Each ``node`` that the two-column ``edges`` link to another, with its ``component``.
 
     A component is named after its smallest node. The graph is contracted in passes: each task finds
     the components of a bounded share of the edges, each node moves to the best-placed node that any
     task connected it to, and the edges follow. Places are drawn anew in each pass, so even a long
     chain needs a logarithmic number of passes (randomised contraction; Bögeholz, Brand and Todor,
-    2020). No task holds a whole component, and every pass is saved in the shared folder.
+    2020). No task holds more than about ``edges_per_task`` edges, by default ``EDGES_PER_TASK``.
+    Every pass is saved in the shared folder, where only the result stays.
     """
-    remaining = materialize(_simplified(edges))
-    labels = remaining.selectExpr("a AS node", "b AS label").limit(0)
-    for pass_no in itertools.count():
-        tasks = math.ceil(remaining.count() / edges_per_task)
-        if tasks == 0:
-            break
-        moves = materialize(_moves(remaining.repartitionByRange(tasks, "a", "b"), seed=pass_no))
-        labels = materialize(_moved(labels, moves, "label")) if pass_no else moves
-        if tasks == 1:
-            break
-        remaining = materialize(_simplified(_moved(remaining, moves, "a", "b")))
-    names = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return lookup(labels, names, ["label"], hot_in=labels).drop("label")
+    with workspace(edges.sparkSession) as store:
+        remaining, labels = store(_simplified(edges)), None
+        for pass_no in itertools.count():
+            tasks = math.ceil(remaining.count() / (edges_per_task or EDGES_PER_TASK))
+            if tasks <= 1:
+                break
+            moves = store(_moves(remaining.repartitionByRange(tasks, "a", "b"), seed=pass_no))
+            labels = moves if labels is None else store(_moved(labels, moves, "label"))
+            remaining = store(_simplified(_moved(remaining, moves, "a", "b")))
+
+        last_moves = _roots(remaining.coalesce(1), F.col("a"), F.col("b"))
+        if labels is None:
+            return materialize(last_moves.toDF("node", "component"))
+        labels = store(_moved(labels, store(last_moves), "label"))
+        names = labels.groupBy("label").agg(F.min("node").alias("component"))
+        return materialize(lookup(labels, names, ["label"], hot_in=labels).drop("label"))
+
+
+def smallest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes 0, 1, ..., the smallest node that the edges in the columns of ``ends`` lead to."""
+    root = np.arange(node_count)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, shortened := root[root]):
+            root = shortened
+        ends = root[ends]
+    return root
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -57,26 +72,27 @@ def _moved(stored: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``label`` of the best-placed node that a task connects it to."""
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = list(batches)
-        if not share:
-            return
-        columns = pa.Table.from_batches(share).columns
-        a, b, a_place, b_place = (column.to_numpy() for column in columns)
-        # The hash of a bigint is one-to-one, so sorting by place also numbers the nodes.
-        _, first, ends = np.unique(np.r_[a_place, b_place], return_index=True, return_inverse=True)
-        nodes, ends = np.r_[a, b][first], ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, shortened := root[root]):
-                root = shortened
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
-
     def place(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node).alias(f"{node}_place")
+        # The hash of a bigint is one-to-one.
+        return F.xxhash64(F.lit(seed), node)
 
-    placed = edges.select("a", "b", place("a"), place("b"))
-    roots = placed.mapInArrow(connect, "node bigint, root bigint")
+    roots = _roots(edges, place("a"), place("b"))
     return roots.groupBy("node").agg(F.min_by("root", place("root")).alias("label"))
+
+
+def _roots(edges: DataFrame, a_place: Column, b_place: Column) -> DataFrame:
+    """Per task, each ``node`` with the best-placed ``root`` in reach. Places must be unique."""
+    ship_package(edges.sparkSession.sparkContext)
+    placed = edges.select("a", "b", a_place.alias("a_place"), b_place.alias("b_place"))
+    return placed.mapInArrow(_connect, "node bigint, root bigint")
+
+
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share = list(batches)
+    if not share:
+        return
+    a, b, a_place, b_place = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
+    _, first, ends = np.unique(np.r_[a_place, b_place], return_index=True, return_inverse=True)
+    nodes = np.r_[a, b][first]
+    root = smallest_reachable(ends.reshape(2, -1), len(nodes))
+    yield pa.record_batch({"node": nodes, "root": nodes[root]})

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 0.002
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 # A key column that Spark estimates at no more bytes than this cannot overload a task.
 MIN_BYTES_SETTING = "spark.smeltery.skew.minBytes"
 DEFAULT_MIN_BYTES = 2**18
@@ -22,6 +24,15 @@ def can_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark a stored table of a few short columns for broadcast, unless it has too many rows.
+
+    Use it where a shuffle would have to move far more than keys, such as whole texts.
+    """
+    is_small = (keys.count() if count is None else count) <= MAX_BROADCAST_KEYS
+    return F.broadcast(keys) if is_small else keys
+
+
 def hot_keys(rows: DataFrame, *key: str) -> list[int]:
     """Hashes of the keys that hold at least ``HOT_SHARE`` of the rows, so 500 at most.
 

@@ -39,14 +39,14 @@ _LOCAL_JVM_OPTIONS = (
 )
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    options = {**DEFAULTS, **(settings or {})}
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session. Master and resources come from ``spark-submit`` or ``overrides``."""
+    options = {**DEFAULTS, **(overrides or {})}
     return SparkSession.builder.appName("smeltery").config(map=options).getOrCreate()
 
 
 def local_session(
-    cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
+    cores: int, memory: str = "4g", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or start a session sized for one machine."""
     sizing = {
@@ -56,7 +56,7 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
     }
-    return build_session({**sizing, **(settings or {})})
+    return build_session({**sizing, **(overrides or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -65,6 +65,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def started(
     spark: SparkSession, actions: Sequence[Callable[[], Result]]

@@ -55,12 +55,16 @@ class Files:
             stream.close()
 
     def create_text(self, folder: str, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all, and never overwrite one."""
+        """:meth:`create` a small text file."""
+        self.create(folder, name, text.encode())
+
+    def create(self, folder: str, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all, and never overwrite one."""
         draft = self._path(f"{folder}/.{uuid.uuid4().hex}")
         target = self._path(f"{folder}/{name}")
         stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

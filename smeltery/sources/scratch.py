@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache, partial
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.session import in_parallel
+from smeltery.session import in_parallel, settings
 from smeltery.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Shuffle files otherwise stay until the JVM that plans the jobs happens to collect its garbage.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Parquet normally sizes up a page only after 100 rows, which is too late for rows of megabytes.
+_WRITER_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(2**25)}
+
+# Computes rows once, and returns them as a stored table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the cluster's shared folder. It lasts as long as the Spark application."""
@@ -27,9 +41,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage like a checkpoint, and later readers also get column pruning and a true
     size for choosing a join strategy.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -50,12 +62,46 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` for a job of many steps, whose tables go away when the block ends.
+
+    Within the block, the shuffle files of each step are freed as soon as the step is over.
+    """
+    parent, numbers = _own_folder(_shared_folder(spark)), itertools.count()
+    with Files(spark, parent).temporary_folder(parent) as folder, settings(spark, FREE_SHUFFLES):
+        yield lambda rows: _written(rows, f"{folder}/step-{next(numbers)}")
+
+
+@cache
+def ship_package(context: SparkContext) -> None:
+    """Let Python workers import this package even where it is not installed."""
+    package = Path(__file__).parents[1]
+    if not package.is_dir():
+        # It was loaded from an archive, which is how ``spark-submit --py-files`` hands it out.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    spark = SparkSession.active()
+    folder, name = scratch_path(spark, "code"), f"{package.name}-{uuid.uuid4().hex[:12]}.zip"
+    Files(spark, folder).create(folder, name, content.getvalue())
+    context.addPyFile(f"{folder}/{name}")
+
+
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.options(**_WRITER_OPTIONS).parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     folder = configured or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        # All tasks run in this one process, so its own temporary folder is shared.
         return tempfile.gettempdir()
     raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

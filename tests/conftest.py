@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
             "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
         ),
     }
-    session = local_session(8, settings=settings)
+    session = local_session(8, overrides=settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
