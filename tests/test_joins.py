@@ -8,8 +8,8 @@ import pytest
 
 from smeltery.operators.joins import having_keys, lacking_keys, lookup, new_to, not_in
 from smeltery.operators.skew import hot_keys
-from smeltery.session import small_frame
-from tests.support import assert_balanced, assert_same_rows, failing, final_plan, settings
+from smeltery.session import settings, small_frame
+from tests.support import assert_balanced, assert_same_rows, failing, final_plan
 
 
 def keyed(spark, size, key, value):

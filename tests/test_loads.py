@@ -15,7 +15,7 @@ from smeltery.plans.gold import star_schema
 from smeltery.plans.silver import LOAD_TIME
 from smeltery.quality.checks import Layers
 from smeltery.quality.suite import fact_orphans, failing_rows
-from smeltery.session import small_frame
+from smeltery.session import settings, small_frame
 from smeltery.sources.delivery import read_delivery, write_delivery
 from smeltery.sources.extracts import read_extracts, read_line_archive
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, LOCATIONS, SALES
@@ -30,7 +30,6 @@ from tests.support import (
     in_duckdb,
     layer_sizes,
     reopened,
-    settings,
     tuples,
 )
 

@@ -18,7 +18,7 @@ from smeltery.operators.rows import first_per_key, repeat_rows
 from smeltery.operators.similarity import similar_texts
 from smeltery.plans.silver import cleanse
 from smeltery.reports.baskets import bought_together
-from smeltery.session import small_frame
+from smeltery.session import settings, small_frame
 from smeltery.sources.extracts import read_extracts
 from smeltery.sources.feeds import PRODUCTS, SALES, Layer
 from tests.support import (
@@ -26,7 +26,6 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     final_plan,
-    settings,
     tuples,
 )
 

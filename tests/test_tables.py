@@ -8,11 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from smeltery.session import small_frame
+from smeltery.session import settings, small_frame
 from smeltery.sources.feeds import FEEDS, LOCATIONS
 from smeltery.sources.scratch import SHARED_FOLDER_SETTING, materialize, materialized
 from smeltery.warehouse import AUDIT, BRONZE, GOLD, SILVER, Warehouse, tables
-from tests.support import assert_balanced, assert_same_rows, failing, reopened, settings, tuples
+from tests.support import assert_balanced, assert_same_rows, failing, reopened, tuples
 
 
 @pytest.fixture
