@@ -2,27 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
-
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
 from smeltery.warehouse import SILVER, Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, losing_tasks
 
 SIZE = 3_000
 
 
-def losing_tasks(rows):
-    """The same rows, but every task dies once after it has handed all of its rows on."""
-
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("made-up loss of a task")
-
-    return rows.mapInArrow(die_once, rows.schema)
-
-
 def test_a_stored_table_holds_each_row_once(spark, warehouse):
     table = warehouse.table(SILVER, "things")
     table.replace(losing_tasks(spark.range(SIZE)))
