@@ -45,7 +45,10 @@ SHARD_TOKENS = 2**20
 _CONTEXTS_PER_SHARD = 4
 
 # Log probabilities are summed as whole multiples of this, so that their order does not matter.
-_UNIT = 2.0**-32
+_UNIT = 2.0**-20
+
+# The answers of this many shards are about as much as one task should add up.
+_SHARDS_PER_TALLY = 8
 
 
 @dataclass(frozen=True)
@@ -172,13 +175,7 @@ def _written_tries(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
     def build(batches: Batches) -> Iterator[Columns]:
         for shard, steps in parcels.received(batches):
-            records, limit = np.empty((5, 0), np.int64), 2 * model.shard_tokens
-            for step in steps:
-                records = np.concatenate([records, step], axis=1)
-                if records.shape[1] > limit:
-                    records = _summed(records)
-                    limit = max(limit, 2 * records.shape[1])
-            _, *trigrams, counts = records
+            _, *trigrams, counts = _accumulated(steps, width=5, limit=2 * model.shard_tokens)
             with written_whole(model.folder, _trie_name(shard)) as stream:
                 size = write_trie(stream, model.roots, trigrams, counts, model.unigrams.probabilities)
             yield {"trigrams": [size]}
@@ -187,8 +184,19 @@ def _written_tries(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(parcels.gathered(sent, model.shards), build, "trigrams bigint")
 
 
+def _accumulated(steps: Iterator[np.ndarray], width: int, limit: int) -> np.ndarray:
+    """The records of all steps, :func:`_summed` whenever they outgrow ``limit``."""
+    records = np.empty((width, 0), np.int64)
+    for step in steps:
+        records = np.concatenate([records, step], axis=1)
+        if records.shape[1] > limit:
+            records = _summed(records)
+            limit = max(limit, 2 * records.shape[1])
+    return records
+
+
 def _summed(records: np.ndarray) -> np.ndarray:
-    """Fold records that agree in all but their last number, a count, into one."""
+    """Fold records that agree in all but their last number into one, which has the sum of those."""
     hashes = np.zeros(records.shape[1], np.int64)
     for column in records[:-1]:
         hashes = mixed(hashes + column)
@@ -202,7 +210,7 @@ def _summed(records: np.ndarray) -> np.ndarray:
 
 def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's unigram score, plus what each of its tokens gains from its context."""
-    unigrams = model.unigrams
+    unigrams, tallies = model.unigrams, model.shards // _SHARDS_PER_TALLY + 1
 
     def whole(logs: np.ndarray) -> np.ndarray:
         return np.rint(logs / _UNIT).astype(np.int64)
@@ -222,7 +230,7 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
         for block in unpacked_blocks(batches):
             yield model.trigrams(block, np.True_, block.first_row + row_of_each(block.bounds))
 
-    def search(batches: Batches) -> Iterator[Columns]:
+    def search(batches: Batches) -> Iterator[np.ndarray]:
         for shard, steps in parcels.received(batches):
             with opened(model.folder, _trie_name(shard)) as file:
                 trie = Trie(file)
@@ -230,10 +238,17 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
                     base = np.log10(unigrams.probabilities(word))
                     gains = whole(trie.log_probabilities((before, root, word), base) - base)
                     firsts = np.flatnonzero(np.diff(row_no, prepend=-1))
-                    yield {"row_no": row_no[firsts], "gain": np.add.reduceat(gains, firsts)}
+                    tally = mixed(row_no[firsts] >> 10) % tallies
+                    yield np.stack([tally, row_no[firsts], np.add.reduceat(gains, firsts)])
+
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        for _, steps in parcels.received(batches):
+            _, row_no, gain = _summed(_accumulated(steps, width=3, limit=parcels.RECORDS_PER_STEP))
+            yield {"row_no": row_no, "gain": gain}
 
     asked = parcels.spread(parcels.addressed(encoded, records_of, model.shards))
-    gains = map_batches(asked, search, "row_no bigint, gain bigint")
+    answered = parcels.spread(parcels.addressed(asked, search, tallies))
+    gains = map_batches(answered, add_up, "row_no bigint, gain bigint")
     totals = gains.groupBy("row_no").agg((F.sum("gain") * _UNIT).alias("gain"))
     schema = "row_no bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
     rows = map_batches(encoded, without_context, schema).join(totals, "row_no", "left")

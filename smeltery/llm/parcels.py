@@ -13,6 +13,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bounds_of
 from smeltery.llm.codecs import pack_columns, unpack_columns
@@ -47,9 +48,9 @@ def addressed(
 
 
 def gathered(parcels: DataFrame, shards: int) -> DataFrame:
-    """Bring all parcels of a shard to one task. A shard that has none is received all the same."""
+    """Give each shard a task with all its parcels. A shard that has none is received all the same."""
     notices = parcels.sparkSession.range(shards).selectExpr("id", "CAST(NULL AS binary)")
-    return parcels.union(notices).repartition("shard").sortWithinPartitions("shard")
+    return parcels.union(notices).repartitionById(max(shards, 1), F.col("shard").cast("int"))
 
 
 def spread(parcels: DataFrame) -> DataFrame:
