@@ -34,6 +34,9 @@ from smeltery.sources.scratch import materialize
 
 BUCKETS = 10_000
 
+# A bucket's ratio of target to raw text starts at 1, with the weight of this many target n-grams.
+PRIOR_COUNT = 4
+
 # A log weight is that of an average stretch of this many tokens. A very short text says little, and
 # is not scaled up by more than the given factor.
 COMMON_TOKENS, MAX_SCALE = 128, 4
@@ -60,8 +63,9 @@ def fit_importance(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
     """
     raw_counts, target_counts = _bucket_counts(raw, buckets), _bucket_counts(target, buckets)
     raw_model = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    target_model = (target_counts + buckets * raw_model) / (target_counts.sum() + buckets)
-    return ImportanceModel(np.log(target_model / raw_model))
+    expected = raw_model * target_counts.sum()
+    target_model = raw_model * (target_counts + PRIOR_COUNT) / (expected + PRIOR_COUNT)
+    return ImportanceModel(np.log(target_model / target_model.sum() / raw_model))
 
 
 def resample(
