@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import bounds_of
 from smeltery.llm.codecs import pack_columns, unpack_columns
 from smeltery.llm.frames import Batches, Columns, map_batches
+from smeltery.session import shuffle_partitions
 
 FAN_OUT = 256
 
@@ -48,9 +49,11 @@ def addressed(
 
 
 def gathered(parcels: DataFrame, shards: int) -> DataFrame:
-    """Give each shard a task with all its parcels. A shard that has none is received all the same."""
+    """Deal whole shards to the tasks in turn. A shard without parcels is received all the same."""
     notices = parcels.sparkSession.range(shards).selectExpr("id", "CAST(NULL AS binary)")
-    return parcels.union(notices).repartitionById(max(shards, 1), F.col("shard").cast("int"))
+    tasks = max(min(shards, shuffle_partitions(parcels.sparkSession)), 1)
+    dealt = parcels.union(notices).repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard")
 
 
 def spread(parcels: DataFrame) -> DataFrame:
