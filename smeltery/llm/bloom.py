@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 MAX_WORDS = 2**22
 MIN_WORDS = 2**14
 
-# A key picks a 64-bit word by its low bits, and a bit of it by the six bits at each of these places.
+# A key picks a 64-bit word by its low bits, and a bit of it by the six bits at each of these
+# places.
 _BIT_PLACES = (40, 46, 52, 58)
 
 

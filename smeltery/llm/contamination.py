@@ -1,4 +1,4 @@
-"""Benchmark passages in documents, found by a prefix-filtered set join (Xiao, Wang, Lin and Yu, 2008).
+"""Benchmark passages in documents, by a prefix-filtered set join (Xiao, Wang, Lin and Yu, 2008).
 
 An item's windows are runs of consecutive words, and a window is the set of its shingles, each with
 its position. A stretch of a document that contains enough of them must contain one of the window's
@@ -72,8 +72,9 @@ def find_contamination(
     text without words has no window and holds none. An item without an id marks words, but is not
     listed. Rows that share an ``item_id`` are listed once.
 
-    Returns ``n_words``, ``n_hit`` (the words inside any occurrence), ``contaminated``, the ascending
-    ``item_ids`` whose windows occur, and the hit ``spans``, as ``start`` and ``end`` in words.
+    Returns ``n_words``, ``n_hit`` (the words inside any occurrence), ``contaminated``, the
+    ascending ``item_ids`` whose windows occur, and the hit ``spans``, as ``start`` and ``end`` in
+    words.
     """
     with workspace(docs.sparkSession) as store:
         listed = store(_windows(benchmark, overlap))
@@ -81,7 +82,8 @@ def find_contamination(
         sizes = sorted(row.size for row in windows.select("size").distinct().collect())
         prefixes = store(_prefixes(windows, _frequencies(docs, windows, sizes), overlap))
         rows = docs.select(carried(keep), row_number(), "text")
-        probed = materialize(_probed(rows, BloomFilter.of(prefixes.select("token")), sizes, overlap))
+        wanted = BloomFilter.of(prefixes.select("token"))
+        probed = materialize(_probed(rows, wanted, sizes, overlap))
         occurrences = store(_occurrences(probed, prefixes, overlap))
         hits = materialize(_spans(occurrences).join(_items(occurrences, listed), "row_no"))
 
@@ -97,7 +99,7 @@ def find_contamination(
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each ``window`` of each item: a hash, its ``shingles`` in order, and their ``size`` in words."""
+    """Each ``window`` of each item: a hash, its ``shingles`` in order, and their ``size``."""
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):

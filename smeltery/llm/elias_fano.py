@@ -15,8 +15,9 @@ _HEADER = struct.Struct("<3q")
 class EliasFano:
     """A view of encoded values, which stay where they are, such as in a memory-mapped file.
 
-    The low bits of the values are stored side by side. Their high bits are gaps in unary. That takes
-    about ``2 + log2(largest / count)`` bits a value. Opening builds an index of the high bits alone.
+    The low bits of the values are stored side by side. Their high bits are gaps in unary. That
+    takes about ``2 + log2(largest / count)`` bits a value. Opening builds an index of the high bits
+    alone.
     """
 
     def __init__(self, encoded: bytes | memoryview):

@@ -13,9 +13,9 @@ def labelled_examples(
 ) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of the documents of at most ``max_examples`` ids.
 
-    The ids are a repeatable random sample of those in ``labels``. Being bounded, they are broadcast,
-    and no text is shuffled. Null ids and null labels are skipped. An id that is labelled several
-    times gets the label of the majority, or 1 on a tie.
+    The ids are a repeatable random sample of those in ``labels``. Being bounded, they are
+    broadcast, and no text is shuffled. Null ids and null labels are skipped. An id that is labelled
+    several times gets the label of the majority, or 1 on a tie.
     """
     votes = labels.select("doc_id", F.col(label).cast("int").alias("vote")).dropna()
     agreed = votes.groupBy("doc_id").agg((F.avg("vote") >= 0.5).cast("int").alias("label"))

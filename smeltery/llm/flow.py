@@ -77,7 +77,11 @@ class Network:
         """
         while sink in (distance := self._distances(source)):
             onward = {
-                node: deque(a for a in self._arcs[node] if distance.get(a.head) == (cost + a.cost, hops + 1))
+                node: deque(
+                    arc
+                    for arc in self._arcs[node]
+                    if distance.get(arc.head) == (cost + arc.cost, hops + 1)
+                )
                 for node, (cost, hops) in distance.items()
             }
             for arcs, amount in _walks(onward, source, sink, lambda arc: arc.capacity - arc.flow):

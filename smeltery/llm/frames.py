@@ -32,7 +32,7 @@ def map_batches(
     schema: str,
     passed: Sequence[str] = (),
 ) -> DataFrame:
-    """Let ``work`` turn each partition into the input columns ``passed`` and those of ``schema``."""
+    """Let ``work`` turn each partition into its columns ``passed`` and those of ``schema``."""
     ship_package(rows.sparkSession.sparkContext)
     result = StructType([*(rows.schema[name] for name in passed), *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result)
@@ -56,7 +56,7 @@ def text_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches:
 def describe_texts(
     rows: DataFrame, describe: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Replace the column ``text`` by those of ``schema``, for which ``describe`` gives the values."""
+    """Replace the column ``text`` by those of ``schema``, whose values ``describe`` gives."""
     passed = [name for name in rows.columns if name != "text"]
 
     def work(batches: Batches) -> Iterator[Columns]:
@@ -67,7 +67,7 @@ def describe_texts(
 
 
 def carried(keep: Sequence[str]) -> Column:
-    """The columns ``keep`` as one struct, ``carried``, in which no working column can shadow them."""
+    """The columns ``keep`` as one struct, ``carried``, where no working column can shadow them."""
     quoted = ("`{}`".format(name.replace("`", "``")) for name in keep)
     return F.struct(*quoted).alias("carried")
 

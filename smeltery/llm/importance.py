@@ -3,8 +3,8 @@
 Two generative models, bags of hashed unigrams and bigrams, are counted: one on target text and one
 on the raw corpus. A document's importance weight is the ratio of its probabilities under the two.
 Adding Gumbel noise to the log weights and taking the top k draws k documents without replacement,
-each in proportion to its weight. Weights are compared at one common length, or else a slight leaning
-of a long text would count for more than plain junk in a short one.
+each in proportion to its weight. Weights are compared at one common length, or else a slight
+leaning of a long text would count for more than plain junk in a short one.
 """
 
 from __future__ import annotations
@@ -56,10 +56,10 @@ class ImportanceModel:
 
 
 def fit_importance(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> ImportanceModel:
-    """Count the n-grams of every ``text`` of both tables. Only the ``buckets`` totals are collected.
+    """Count the n-grams of every ``text`` of both tables. Only a total per bucket is collected.
 
-    The target model is smoothed towards the raw one. So a bucket that a small target lacks by chance
-    costs little, and without any target text all weights are 1.
+    The target model is smoothed towards the raw one. So a bucket that a small target lacks by
+    chance costs little, and without any target text all weights are 1.
     """
     raw_counts, target_counts = _bucket_counts(raw, buckets), _bucket_counts(target, buckets)
     raw_model = (raw_counts + 1) / (raw_counts.sum() + buckets)

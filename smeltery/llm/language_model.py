@@ -1,12 +1,13 @@
 """Scoring texts with a trigram model that is kept in many small Elias-Fano tries.
 
 Every trigram of the training text is kept, so the model grows with the corpus, and no process ever
-holds it whole. It is sharded by the middle word, the context, because all that smoothing and scoring
-need for a trigram then lies in one shard. Training sends each trigram to the task that builds its
-shard. Scoring sends each token to a task that maps the shard's file into memory and searches it.
+holds it whole. It is sharded by the middle word, the context, because all that smoothing and
+scoring need for a trigram then lies in one shard. Training sends each trigram to the task that
+builds its shard. Scoring sends each token to a task that maps the shard's file into memory and
+searches it.
 
-A word that is too common for one shard becomes several contexts, chosen by a hash of the word before
-it. Its bigrams are then estimated for each of those classes, each of which has ample text.
+A word that is too common for one shard becomes several contexts, chosen by a hash of the word
+before it. Its bigrams are then estimated for each of those classes, each of which has ample text.
 """
 
 from __future__ import annotations
@@ -107,8 +108,8 @@ class LanguageModel:
 def train(docs: DataFrame, path: str, *, shard_tokens: int = SHARD_TOKENS) -> LanguageModel:
     """Train a model on all documents, into the new or empty folder ``path``.
 
-    Tokens are the words that ASCII white space separates, with A to Z lower-cased, and one end token
-    per document. A null or empty text is that token alone. Repeated rows count each time.
+    Tokens are the words that ASCII white space separates, with A to Z lower-cased, and one end
+    token per document. A null or empty text is that token alone. Repeated rows count each time.
     """
     with workspace(docs.sparkSession) as store:
         return _trained(docs, F.lit(True), path, shard_tokens, store)[0]
@@ -117,9 +118,9 @@ def train(docs: DataFrame, path: str, *, shard_tokens: int = SHARD_TOKENS) -> La
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """A row for each document, repeated or not, with its ``doc_id``.
 
-    ``score`` is the log10 probability of the text, and ``base_score`` the same under add-one unigram
-    counts. ``n_known`` of its ``n_tokens`` occur in the training text. A model that was trained on
-    nothing knows only the unknown word, and gives every text the score 0.
+    ``score`` is the log10 probability of the text, and ``base_score`` the same under add-one
+    unigram counts. ``n_known`` of its ``n_tokens`` occur in the training text. A model that was
+    trained on nothing knows only the unknown word, and gives every text the score 0.
     """
     with workspace(docs.sparkSession) as store:
         with workspace(docs.sparkSession) as store_briefly:
@@ -132,7 +133,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def train_and_score(
     docs: DataFrame, training: Column, path: str, *, shard_tokens: int = SHARD_TOKENS
 ) -> tuple[LanguageModel, DataFrame]:
-    """:func:`train` on the rows where ``training`` is true and :func:`score` all, in one reading."""
+    """:func:`train` on the rows where ``training`` holds and :func:`score` all, in one reading."""
     with workspace(docs.sparkSession) as store:
         model, encoded = _trained(docs, training, path, shard_tokens, store)
         return model, materialize(_scores(encoded, model))
@@ -177,7 +178,8 @@ def _written_tries(encoded: DataFrame, model: LanguageModel) -> DataFrame:
         for shard, steps in parcels.received(batches):
             _, *trigrams, counts = _accumulated(steps, width=5, limit=2 * model.shard_tokens)
             with written_whole(model.folder, _trie_name(shard)) as stream:
-                size = write_trie(stream, model.roots, trigrams, counts, model.unigrams.probabilities)
+                unigram = model.unigrams.probabilities
+                size = write_trie(stream, model.roots, trigrams, counts, unigram)
             yield {"trigrams": [size]}
 
     sent = parcels.addressed(encoded, records_of, model.shards, _summed)

@@ -2,8 +2,8 @@
 
 A table projects a vector at random onto a few blocks of eight dimensions, and moves each block to
 its nearest point of E8, whose cells are the roundest known in eight dimensions (Conway and Sloane,
-1982; Jégou, Amsaleg, Schmid and Gros, 2008). Close vectors that a wall separates lie near that wall,
-so a vector is also filed under the neighbouring cells whose walls are nearest.
+1982; Jégou, Amsaleg, Schmid and Gros, 2008). Close vectors that a wall separates lie near that
+wall, so a vector is also filed under the neighbouring cells whose walls are nearest.
 """
 
 from __future__ import annotations

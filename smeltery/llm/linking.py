@@ -1,8 +1,9 @@
 """From hash buckets to groups of similar items, without ever listing the pairs of a group.
 
-Equal items are first folded into one class, named by a bigint ``node``. A group of nodes is then cut
-into chunks, and a task compares two chunks at a time: a tile. Of the links in a tile it emits only
-enough to keep them connected. So rows and memory stay bounded when one group holds much of the data.
+Equal items are first folded into one class, named by a bigint ``node``. A group of nodes is then
+cut into chunks, and a task compares two chunks at a time: a tile. Of the links in a tile it emits
+only enough to keep them connected. So rows and memory stay bounded when one group holds much of the
+data.
 
 The members of a group have ``group``, ``node`` and an array of numbers, ``payload``.
 """
@@ -38,7 +39,8 @@ class ChunkSize:
 
     def count(self, members: Column | None = None) -> Column:
         """The aggregate that says how many chunks a group needs, or such ``members`` of it."""
-        load = F.least(F.greatest(F.size("payload"), F.lit(self.values // self.rows)), F.lit(self.values))
+        least, most = F.lit(self.values // self.rows), F.lit(self.values)
+        load = F.least(F.greatest(F.size("payload"), least), most)
         counted = load if members is None else F.when(members, load).otherwise(0)
         return F.ceil(F.sum(counted) / self.values).cast("int")
 
@@ -82,7 +84,9 @@ def link_small_groups(members: DataFrame, compare: Comparison) -> DataFrame:
     return _spanning_edges(_tiles(members, F.lit(0), F.array(F.lit(0))), compare)
 
 
-def link_groups(members: DataFrame, compare: Comparison, size: ChunkSize, store: Store) -> DataFrame:
+def link_groups(
+    members: DataFrame, compare: Comparison, size: ChunkSize, store: Store
+) -> DataFrame:
     """Each linked ``node`` of the stored ``members`` with its ``component``, over all groups.
 
     First each chunk is compared with itself and with its group's leader, the member with the lowest
@@ -112,7 +116,9 @@ def link_groups(members: DataFrame, compare: Comparison, size: ChunkSize, store:
     return connected_components(components.union(more))
 
 
-def count_links(members: DataFrame, compare: Comparison, size: ChunkSize, store: Store) -> DataFrame:
+def count_links(
+    members: DataFrame, compare: Comparison, size: ChunkSize, store: Store
+) -> DataFrame:
     """For each ``node``, ``n_links``: the ``copies`` of the other members that it is linked with.
 
     Pairs of members that are both ``settled`` are neither compared nor counted.
@@ -135,14 +141,16 @@ def count_links(members: DataFrame, compare: Comparison, size: ChunkSize, store:
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each ``node``. A node without links is its own."""
-    return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    placed = lookup(rows, components, ["node"])
+    return placed.withColumn("component", F.coalesce("component", "node"))
 
 
 def name_components(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest id in reach, to the rows that ``classes`` were made from.
 
-    ``classes`` are stored, have their ``component``, and may leave out lone rows. Their other columns
-    are added too. ``kept`` marks the rows with that id, and ``representative`` exactly one of them.
+    ``classes`` are stored, have their ``component``, and may leave out lone rows. Their other
+    columns are added too. ``kept`` marks the rows with that id, and ``representative`` exactly one
+    of them.
     """
     heads = classes.groupBy("component").agg(F.min("first").alias("head"))
     named = lookup(classes, heads, ["component"], hot_in=classes)

@@ -46,8 +46,8 @@ def find_near_duplicates(
     is empty, and linked with nothing.
 
     Returns ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to), ``kept``
-    (whether that is the document's own) and ``representative``, which differs from ``kept`` in being
-    true for only one of several rows with that id. A class without any id has a null
+    (whether that is the document's own) and ``representative``, which differs from ``kept`` in
+    being true for only one of several rows with that id. A class without any id has a null
     ``component_id``. ``chunk`` bounds the memory of a task and does not change the result.
     """
     with workspace(docs.sparkSession) as store:
@@ -85,7 +85,8 @@ def with_sketches(rows: DataFrame, resemblance: Resemblance) -> DataFrame:
             "sketch": to_lists(values[ranges(bounds[:-1], sizes)], bounds_of(sizes)),
         }
 
-    return describe_texts(rows, sketch, "n_shingles bigint, fingerprint binary, sketch array<bigint>")
+    schema = "n_shingles bigint, fingerprint binary, sketch array<bigint>"
+    return describe_texts(rows, sketch, schema)
 
 
 def _likely_clusters(
@@ -93,7 +94,8 @@ def _likely_clusters(
 ) -> DataFrame:
     """Each ``node`` that may have a link, and a ``component`` that holds all its links."""
     prefixes = store(_rarest_values(classes, resemblance, store))
-    lists = store(shared_buckets(prefixes.select(F.explode("values").alias("bucket"), "node"), store))
+    postings = prefixes.select(F.explode("values").alias("bucket"), "node")
+    lists = store(shared_buckets(postings, store))
     is_short = F.col("group_size") <= chunk.rows
     sketches = classes.select("node", F.col("sketch").alias("payload"))
     likely = link_small_groups(lists.where(is_short).join(sketches, "node"), resemblance.may_link)
@@ -145,8 +147,8 @@ def _without_misfits(
 ) -> DataFrame:
     """Rank the members of large clusters by how many shingles they share with no other member.
 
-    A set with too many of those can be linked with nothing and leaves. That disposes, exactly and in
-    linear time, of a crowd of different texts that all quote one long passage.
+    A set with too many of those can be linked with nothing and leaves. That disposes, exactly and
+    in linear time, of a crowd of different texts that all quote one long passage.
     """
     large = store(members.groupBy("group").agg(chunk.count().alias("chunks")).where("chunks > 1"))
     if large.isEmpty():

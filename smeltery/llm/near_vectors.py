@@ -66,7 +66,8 @@ def find_near_vectors(
 
         linked = store(classes.join(components, "node").withColumnRenamed("component", "group"))
         links = _link_counts(linked, hashing.min_cosine, chunk, store)
-        placed = lookup(with_component(classes.drop("scope", "payload"), components), links, ["node"])
+        placed = with_component(classes.drop("scope", "payload"), components)
+        placed = lookup(placed, links, ["node"])
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
         placed = materialize(placed.withColumn("n_links", n_links))
     named = name_components(rows, placed).fillna(0, ["n_links"])
@@ -105,8 +106,10 @@ def _cells(classes: DataFrame, hashing: LatticeHash) -> DataFrame:
     return map_batches(vectors, file, "cells array<bigint>", ["node", "scope"])
 
 
-def _link_counts(members: DataFrame, min_cosine: float, chunk: ChunkSize, store: Store) -> DataFrame:
-    """For each ``node`` of a component, ``n_links``: the rows of other nodes that it is linked with.
+def _link_counts(
+    members: DataFrame, min_cosine: float, chunk: ChunkSize, store: Store
+) -> DataFrame:
+    """For each ``node`` of a component, ``n_links``: the rows of other nodes that it links with.
 
     In a large component, vectors within half the threshold angle of the centre are all linked with
     each other. They are counted without being compared, so a tight crowd costs linear time.

@@ -60,15 +60,17 @@ def cut_pieces(docs: DataFrame, encoder: TokenEncoder, capacity: int) -> DataFra
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    ``pieces`` has ``doc_id``, ``piece``, a ``length`` from 1 to ``capacity``, and any other columns.
-    Another length raises a ``ValueError``. Equally long pieces take their places in the order of
-    ``doc_id`` and ``piece``, and repeated rows each get their own. Only the histogram is collected.
+    ``pieces`` has ``doc_id``, ``piece``, a ``length`` from 1 to ``capacity``, and any other
+    columns. Another length raises a ``ValueError``. Equally long pieces take their places in the
+    order of ``doc_id`` and ``piece``, and repeated rows each get their own. Only the histogram is
+    collected.
     """
     order = ["length", "doc_id", "piece", "row_no"]
     stored = materialize(pieces.select(carried(pieces.columns), *order[:-1], row_number()))
     misfit = ~F.col("length").between(1, capacity) | F.isnull("length")
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in stored.groupBy(F.when(misfit, 0).otherwise(F.col("length"))).count().collect():
+    lengths = stored.groupBy(F.when(misfit, 0).otherwise(F.col("length")))
+    for length, count in lengths.count().collect():
         histogram[length] = count
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {capacity}")
@@ -88,7 +90,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            F.expr("aggregate(parts.token_ids, X'', (a, b) -> a || b) AS token_ids"),
         )
     )
 

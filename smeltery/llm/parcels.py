@@ -1,8 +1,9 @@
 """Shuffling very many small integer records, in compressed parcels instead of a row each.
 
-Records are the columns of a two-dimensional array, whose first row names the shard that each is for.
-A task sorts its records into at most ``FAN_OUT`` parcels. With more shards than that, parcels go to
-ranges of shards first and are sorted again there, so that they stay large however many there are.
+Records are the columns of a two-dimensional array, whose first row names the shard that each is
+for. A task sorts its records into at most ``FAN_OUT`` parcels. With more shards than that, parcels
+go to ranges of shards first and are sorted again there, so that they stay large however many there
+are.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """The operators with their production settings, applied to the tables of a source folder.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
-Each function returns a compact row per document, page, vector or piece: checksums stand in for token
-ids, so that results can be compared between runs and clusters.
+Each function returns a compact row per document, page, vector or piece: checksums stand in for
+token ids, so that results can be compared between runs and clusters.
 """
 
 from __future__ import annotations
@@ -125,4 +125,5 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_vector_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each embedding with its links among those of the same label, and its class."""
     vectors = read_table(spark, source_dir, "embeddings")
-    return find_near_vectors(vectors, LatticeHash(MIN_COSINE), within="label").drop("representative")
+    classes = find_near_vectors(vectors, LatticeHash(MIN_COSINE), within="label")
+    return classes.drop("representative")

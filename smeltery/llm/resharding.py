@@ -1,7 +1,7 @@
 """Changing the number or the sizes of shards while moving as few bytes as possible.
 
 1. A minimum-cost flow from the old sizes to the new capacities says how many bytes go where.
-2. The last files of each giving shard are cut into blocks of rows, and the blocks fill the transfers.
+2. The last files of each giving shard are cut into blocks of rows, which fill the transfers.
 3. Only the files that lose a block are rewritten, without a shuffle. All others keep their place.
 
 Planning holds a row per file and about ``BLOCKS_PER_SHARD`` per giving shard, and no document.
@@ -105,7 +105,7 @@ def _blocks(shards: Shards, files: Sequence[ShardFile], shard_bytes: int) -> lis
 
 
 def _fill_transfers(blocks: Sequence[_Block], transfers: Sequence[Transfer], count: int) -> None:
-    """From the end of each shard, give each block to the first transfer that still has room for it."""
+    """From the end of each shard, give each block to the first transfer that has room for it."""
     room: dict[int, Counter[int]] = defaultdict(Counter)
     for source, target, size in transfers:
         room[source][target] += size
@@ -143,7 +143,7 @@ def _level(blocks: Sequence[_Block], sizes: Counter[int], capacities: Sequence[i
 
 
 def _redirected(shards: Shards, blocks: Sequence[_Block]) -> DataFrame:
-    """The rows of ``blocks`` with their new ``shard``, and their old file's number as ``_piece``."""
+    """The rows of ``blocks`` with their new ``shard``, and a ``_piece`` for each old file."""
     files = {file: piece for piece, file in enumerate(dict.fromkeys(b.file for b in blocks))}
     runs = []
     for (file, shard), run in groupby(blocks, key=lambda block: (block.file, block.shard)):

@@ -14,10 +14,11 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.functions import ColumnOrName
 from smeltery.operators.skew import broadcast_if_few, hot_keys, is_hot
 from smeltery.session import settings, small_frame
 from smeltery.sources.files import Files
@@ -61,7 +62,8 @@ class Shards:
             raise FileNotFoundError(f"{folder} holds no shards")
         manifest = json.loads(storage.read_text(f"{manifests}/{latest}"))
         files = tuple(ShardFile(*file) for file in manifest["files"])
-        return cls(spark, folder, StructType.fromJson(manifest["schema"]), manifest["version"], files)
+        schema = StructType.fromJson(manifest["schema"])
+        return cls(spark, folder, schema, manifest["version"], files)
 
     def sizes(self) -> Counter[int]:
         """The total size of each shard that has rows."""
@@ -71,7 +73,7 @@ class Shards:
         return sizes
 
     def read(self) -> DataFrame:
-        """All rows with their ``size``, their ``shard`` and their ``slot`` in it, gapless from 0."""
+        """All rows with their ``size``, ``shard`` and ``slot`` in it, which is gapless from 0."""
         places, filled = [], Counter()
         for file in self.files:
             places.append((file.name, file.shard, filled[file.shard]))
@@ -87,7 +89,9 @@ class Shards:
             return nothing.withColumns({"_file": F.lit(""), "_row": F.lit(0).cast("bigint")})
         return self._scan_paths([f"{self.folder}/{file.name}" for file in files])
 
-    def changed(self, kept: Sequence[ShardFile], rows: DataFrame, order: Sequence[Column]) -> Shards:
+    def changed(
+        self, kept: Sequence[ShardFile], rows: DataFrame, order: Sequence[ColumnOrName]
+    ) -> Shards:
         """Publish the next version: the files ``kept``, and after them ``rows``.
 
         ``rows`` have a ``shard`` and a ``_piece``. Each piece gets files of its own, in which the
@@ -118,7 +122,8 @@ class Shards:
     def _scan_paths(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         name = F.substring_index("_metadata.file_path", "/", -4)
-        return reader.parquet(*paths).withColumns({"_file": name, "_row": F.col("_metadata.row_index")})
+        places = {"_file": name, "_row": F.col("_metadata.row_index")}
+        return reader.parquet(*paths).withColumns(places)
 
 
 def write_shards(docs: DataFrame, folder: str, count: int, file_bytes: int = FILE_BYTES) -> Shards:
@@ -139,7 +144,9 @@ def write_shards(docs: DataFrame, folder: str, count: int, file_bytes: int = FIL
 
     # Copies of one whole row differ only in where they were read.
     origin = F.when(is_hot(["doc_id"], hot_keys(docs, "doc_id")), F.monotonically_increasing_id())
-    draw = F.when(is_hot(["text"], heavy), F.xxhash64("text", "doc_id", origin)).otherwise(text_hash)
+    scattered = F.xxhash64("text", "doc_id", origin)
+    draw = F.when(is_hot(["text"], heavy), scattered).otherwise(text_hash)
     dealt = sized.withColumn("_piece", F.pmod(draw, F.lit(files))).repartition("_piece")
     empty = Shards(docs.sparkSession, folder, sized.schema)
-    return empty.changed([], dealt.withColumn("shard", F.col("_piece") % count), [text_hash, "doc_id"])
+    placed = dealt.withColumn("shard", F.col("_piece") % count)
+    return empty.changed([], placed, [text_hash, "doc_id"])

@@ -22,7 +22,7 @@ _COLUMNS_PER_PRODUCT = 4096
 
 @dataclass(frozen=True)
 class Resemblance:
-    """What makes near duplicates: sets of ``shingle_words`` words that agree by ``percent`` or more.
+    """Near duplicates have sets of ``shingle_words`` words that agree by ``percent`` or more.
 
     Sketches hold ``k`` values. They overlook a pair that lies exactly at the threshold with a
     probability of about ``miss_rate``, and a closer pair more rarely.

@@ -161,7 +161,8 @@ def _read_block(stream: pa.NativeFile) -> tuple[pa.Array, np.ndarray, np.ndarray
             raise ValueError("A token file ends early")
         return np.frombuffer(content, data_type)
 
-    magic, documents, control_size, data_size = _BLOCK_HEADER.unpack(array("u1", _BLOCK_HEADER.size))
+    header = array("u1", _BLOCK_HEADER.size)
+    magic, documents, control_size, data_size = _BLOCK_HEADER.unpack(header)
     if magic != _MAGIC:
         raise ValueError("A token file is damaged or of another format")
     doc_ids = pa.array(array("<i8", documents).copy(), mask=array("?", documents))

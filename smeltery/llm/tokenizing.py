@@ -43,7 +43,10 @@ _WORDS = [
 ]
 _CUTTABLE = [
     (None, {**_BYTE_LEVEL, "use_regex": True}),
-    ({"type": "Sequence", "normalizers": _LOWER_CASE}, {"type": "Sequence", "pretokenizers": _WORDS}),
+    (
+        {"type": "Sequence", "normalizers": _LOWER_CASE},
+        {"type": "Sequence", "pretokenizers": _WORDS},
+    ),
 ]
 
 _LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()

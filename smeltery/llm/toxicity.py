@@ -110,7 +110,8 @@ def fit_toxicity(examples: DataFrame) -> ToxicityModel:
     """
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")
     with workspace(examples.sparkSession) as store:
-        originals = _without_copies(store(examples.select(row_number(), "label", fold, "text")), store)
+        stored = store(examples.select(row_number(), "label", fold, "text"))
+        originals = _without_copies(stored, store)
         lexicon = _lexicon(store(_term_counts(originals)))
         scanned = store(_scanned(originals, lexicon))
         law = _fitted_law(scanned.where("label = 0"))
@@ -123,14 +124,15 @@ def score_toxicity(
 ) -> DataFrame:
     """Each document with its ``score`` from 0 to 1, ``n_words`` and its significant ``passages``.
 
-    A passage has its ``start`` and ``end`` in UTF-8 bytes, and its ``log_odds``. All texts without a
-    significant passage, empty ones too, get the same lowest score, which is at most one half. The
+    A passage has its ``start`` and ``end`` in UTF-8 bytes, and its ``log_odds``. All texts without
+    a significant passage, empty ones too, get the same lowest score, which is at most one half. The
     score depends on the text alone, and nothing is shuffled.
     """
     rows = docs.select(carried(keep), F.lit(FOLDS).alias("fold"), "text")
     logit = model.intercept + model.slope * F.log1p("evidence")
     judged = model.law.judged(_scanned(rows, model.lexicon))
-    return with_carried(judged.withColumn("score", 1 / (1 + F.exp(-logit))), "score", "n_words", "passages")
+    scored = judged.withColumn("score", 1 / (1 + F.exp(-logit)))
+    return with_carried(scored, "score", "n_words", "passages")
 
 
 def _terms_of(words: Words) -> list[np.ndarray]:
@@ -143,7 +145,8 @@ def _without_copies(examples: DataFrame, store: Store) -> DataFrame:
     A hundred near copies of one toxic text would otherwise make each of its words look toxic.
     """
     sketched = with_sketches(examples.select("row_no", "label", "text"), Resemblance(k=6))
-    distinct = sketched.groupBy("fingerprint", "label", "sketch").agg(F.min("row_no").alias("row_no"))
+    equal = sketched.groupBy("fingerprint", "label", "sketch")
+    distinct = equal.agg(F.min("row_no").alias("row_no"))
     values = distinct.select("row_no", "fingerprint", "label", F.explode("sketch").alias("value"))
     is_first = F.row_number().over(Window.partitionBy("value").orderBy("fingerprint", "label")) == 1
     novelty = values.withColumn("is_first", is_first.cast("int")).groupBy("row_no").avg("is_first")
@@ -207,7 +210,7 @@ def _lexicon(counts: DataFrame) -> Lexicon:
 
 
 def _scanned(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace ``text`` by ``n_words`` and all its maximal ``passages`` under its ``fold``'s scores."""
+    """Replace ``text`` by ``n_words`` and all maximal ``passages`` under its ``fold``'s scores."""
 
     def scan(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"], ALPHANUMERIC)

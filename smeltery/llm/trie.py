@@ -93,8 +93,8 @@ class Trie:
 class _Level:
     """The children of all nodes of a level, each with a key and a value.
 
-    ``pointers`` say where the children of each parent start. Each key is raised by one more than the
-    last stored key of the parents before, which makes the keys of the whole level ascend.
+    ``pointers`` say where the children of each parent start. Each key is raised by one more than
+    the last stored key of the parents before, which makes the keys of the whole level ascend.
     """
 
     def __init__(self, parts: Mapping[str, memoryview], name: str):
@@ -152,7 +152,7 @@ def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, .
 def _interpolated(
     parent: np.ndarray, parents: int, counts: np.ndarray, shorter: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each child, and the weight that each parent gives its ``shorter`` context."""
+    """The probability of each child, and the weight of the ``shorter`` context in each parent."""
     totals = np.bincount(parent, counts, parents)
     freed = DISCOUNT * np.bincount(parent, minlength=parents)
     weights = np.divide(freed, totals, out=np.ones(parents), where=totals > 0)

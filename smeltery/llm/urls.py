@@ -1,8 +1,8 @@
 """URL verdicts from a few rules, and from the trust and distrust that spread from them over links.
 
-Trust is personalised PageRank from trusted hosts: it flows along links, since good hosts seldom link
-to bad ones (Gyöngyi, Garcia-Molina and Pedersen, 2004). Distrust starts at blocked hosts and flows
-against the links, to the hosts that promote them (Krishnan and Raj, 2006).
+Trust is personalised PageRank from trusted hosts: it flows along links, since good hosts seldom
+link to bad ones (Gyöngyi, Garcia-Molina and Pedersen, 2004). Distrust starts at blocked hosts and
+flows against the links, to the hosts that promote them (Krishnan and Raj, 2006).
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ class Propagation:
     """How scores spread, and when they block a host.
 
     A seed starts with a score of 1. At each step a host passes on ``damping`` of what it has just
-    received, in equal parts. That goes on until less than ``tolerance`` of the seeds' total is under
-    way. A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    received, in equal parts. That goes on until less than ``tolerance`` of the seeds' total is
+    under way. A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     damping: float = 0.85
@@ -64,10 +64,10 @@ def judge_urls(
 ) -> DataFrame:
     """Allow or block each page, given as ``url`` and ``html``.
 
-    The longest rule that fits decides, and of equally long ones a blocking one. Without such a rule,
-    the scores of the host decide. A host whose root a rule blocks is a seed of distrust. Any other
-    host with an allowed root or page is a seed of trust. ``seeds`` may list more, in any number, as
-    ``host`` and ``verdict``.
+    The longest rule that fits decides, and of equally long ones a blocking one. Without such a
+    rule, the scores of the host decide. A host whose root a rule blocks is a seed of distrust. Any
+    other host with an allowed root or page is a seed of trust. ``seeds`` may list more, in any
+    number, as ``host`` and ``verdict``.
 
     Returns ``host``, ``path``, the name of the ``rule`` or null, ``verdict``, ``trust`` and
     ``distrust``. A null URL, or one without ``://``, has an empty host and path. Nothing is known
@@ -129,7 +129,9 @@ def _seeds(pages: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFra
     return hosts.groupBy("host").agg(verdict.alias("verdict"))
 
 
-def _spread(links: DataFrame, seeds: DataFrame, propagation: Propagation, store: Store) -> DataFrame:
+def _spread(
+    links: DataFrame, seeds: DataFrame, propagation: Propagation, store: Store
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that either reaches.
 
     Both spread in the same steps, told apart by their ``verdict``. Each step is stored.
@@ -152,4 +154,5 @@ def _spread(links: DataFrame, seeds: DataFrame, propagation: Propagation, store:
         # Rounded, so that the order of addition cannot tip a tie.
         return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0)), 9)
 
-    return stack(steps).groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
+    hosts = stack(steps).groupBy("host")
+    return hosts.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))

@@ -60,7 +60,7 @@ class Unigrams:
         return self.first_ids.searchsorted(ids, "right") - 1
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """The probability of each id when every count, that of the unknown word too, is one more."""
+        """The probability of each id when every count, also the unknown word's, is one more."""
         return ((self.counts + 1) / (self.tokens + self.unknown_id + 1))[self.step_of(ids)]
 
 
@@ -88,7 +88,8 @@ def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
                 words = split_words(part["text"], NON_SPACE)
                 tokens.append(np.insert(words.hashes, words.bounds[1:], END))
                 lengths.append(words.counts + 1)
-            (codes, distinct), lengths = pd.factorize(np.concatenate(tokens)), np.concatenate(lengths)
+            codes, distinct = pd.factorize(np.concatenate(tokens))
+            lengths = np.concatenate(lengths)
             is_training = batch["is_training"].to_numpy()
             counted = codes[np.repeat(is_training == 1, lengths)]
             yield {
@@ -108,7 +109,7 @@ def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def ranked_words(blocks: DataFrame) -> DataFrame:
-    """Each training ``word``, as a hash, with its ``occurrences`` and its ``id``: 0 is commonest."""
+    """Each training ``word``, as a hash, with its ``occurrences`` and ``id``: 0 is commonest."""
     listed = blocks.select(F.inline(F.arrays_zip("words", "occurrences"))).toDF("word", "n")
     counted = listed.where("n > 0").groupBy("word").agg(F.sum("n").alias("occurrences"))
     return number_rows(counted, [F.desc("occurrences"), "word"], "id", first=0)
@@ -132,7 +133,8 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) -> Data
 
     asked = blocks.select("first_row", F.posexplode("words").alias("code", "word"))
     answered = lookup(asked, vocabulary.select("word", "id"), ["word"], how="inner")
-    answers = answered.groupBy("first_row").agg(F.collect_list(F.struct("code", "id")).alias("known"))
+    known = F.collect_list(F.struct("code", "id")).alias("known")
+    answers = answered.groupBy("first_row").agg(known)
     joined = blocks.select("first_row", "doc_ids", "content").join(answers, "first_row", "left")
     return map_batches(joined, translate, "first_row bigint, doc_ids array<bigint>, content binary")
 

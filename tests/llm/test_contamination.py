@@ -45,7 +45,7 @@ def test_hits_equal_brute_force(request, session):
         *((101, None), (102, "?!"), (103, "One"), (104, "la " * 15)),
     ]
     texts = [
-        *(f"{prose(-n, 9 * n)} {prose(n % 30, n // 2)}. {prose(-n - 99, n % 3)}" for n in range(60)),
+        *(f"{prose(-n, 9 * n)} {prose(n % 30, n // 2)}. {prose(n + 99, n % 3)}" for n in range(60)),
         *(" ".join(words[:12]), " ".join(words[12:]), "; ".join(words[7:]).upper(), "la " * 40),
         *(" ".join(reversed(words)), " ".join(words[:10] + words[11:]), f"{QUESTION} x {QUESTION}"),
         *(f"{QUESTION} {'x ' * filler}" for filler in (380, 381)),
@@ -70,7 +70,7 @@ def test_either_table_may_have_no_rows(spark):
 
 
 @pytest.mark.parametrize(("max_words", "strangers"), [(2**22, 0.001), (2**8, 1)])
-def test_the_filter_passes_every_member_however_small_it_is(spark, monkeypatch, max_words, strangers):
+def test_a_filter_of_any_size_passes_every_member(spark, monkeypatch, max_words, strangers):
     monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
     keys = spark.range(100_000).selectExpr("id", "xxhash64(id) AS key")
     members = bloom.BloomFilter.of(keys.where("id < 5000").select("key"))

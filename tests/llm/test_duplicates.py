@@ -28,6 +28,10 @@ from tests.support import assert_same_rows, generated, losing_tasks, tuples
 TINY_CHUNKS = ChunkSize(rows=8)
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
+at_both_sizes = pytest.mark.parametrize(
+    ("session", "chunk"), [("spark", ChunkSize()), ("as_if_large", TINY_CHUNKS)]
+)
+
 
 def text_classes(rows):
     def shingles(words):
@@ -49,7 +53,8 @@ def vector_classes(rows):
 
     def is_linked(one, other):
         comparable = labels[one] is not None and labels[one] == labels[other]
-        return comparable and len(units[one]) == len(units[other]) and units[one] @ units[other] >= 0.98
+        comparable &= len(units[one]) == len(units[other])
+        return comparable and units[one] @ units[other] >= 0.98
 
     ids, vectors, labels = zip(*rows)
     units = [unit(vector) for vector in vectors]
@@ -60,7 +65,7 @@ def vector_classes(rows):
 def assert_one_representative_each(found):
     chosen = Counter(tuples(found.where("representative").select("component_id", "kept")))
     assert all(kept for _, kept in chosen)
-    assert {least for least, _ in chosen} == {least for (least,) in tuples(found.select("component_id"))}
+    assert {(least,) for least, _ in chosen} == set(tuples(found.select("component_id")))
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +85,7 @@ def texts():
     ]
 
 
-@pytest.mark.parametrize(("session", "chunk"), [("spark", ChunkSize()), ("as_if_large", TINY_CHUNKS)])
+@at_both_sizes
 def test_text_classes_equal_brute_force(request, texts, session, chunk):
     rows = [*((7 * at % 1009, text) for at, text in enumerate(texts)), *odd_rows(2_000)]
     found = find_near_duplicates(documents(request.getfixturevalue(session), rows), chunk=chunk)
@@ -101,7 +106,8 @@ def test_a_crowd_that_is_all_linked_costs_linear_work(spark):
         comparisons.add(len(left) * len(right))
         return np.ones((len(left), len(right)), bool)
 
-    crowd = spark.range(4_000).selectExpr("0 AS group", "id AS node", "0 AS rank", "array(1) AS payload")
+    columns = "0 AS group", "id AS node", "0 AS rank", "array(1) AS payload"
+    crowd = spark.range(4_000).selectExpr(*columns)
     found = link_groups(crowd, always, TINY_CHUNKS, materialize)
     assert_same_rows(found, [(node, 0) for node in range(4_000)])
     assert comparisons.value < 20 * 4_000
@@ -121,7 +127,7 @@ def vectors():
     return [*numbered, numbered[75], (None, sound[76], 1), (None, sound[-1], 3)]
 
 
-@pytest.mark.parametrize(("session", "chunk"), [("spark", ChunkSize()), ("as_if_large", TINY_CHUNKS)])
+@at_both_sizes
 def test_vector_classes_and_links_equal_brute_force(request, vectors, session, chunk):
     rows = table(request.getfixturevalue(session), vectors, VECTORS)
     found = find_near_vectors(rows, LatticeHash(0.98), within="label", chunk=chunk)

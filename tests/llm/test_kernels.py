@@ -27,7 +27,8 @@ from tests.llm.corpus import ODD_TEXTS, plain_ids, prose, words_of
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
 
-# White space of every kind, marks that combine, and what contractions and special tokens are made of.
+# White space of every kind, marks that combine, and what contractions and special tokens are made
+# of.
 TRICKY = "aZsTt09 \t\n\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u3000'.,!<|>_\x00éİΣ\u0301\u0338日😀"
 texts = st.lists(st.none() | st.text(TRICKY, max_size=40), min_size=1, max_size=6)
 
@@ -56,11 +57,12 @@ def test_every_byte_of_a_long_word_counts():
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_fragments_give_the_ids_of_whole_texts(name):
     chance = np.random.default_rng(0)
-    noise = ["".join(TRICKY[at] for at in chance.integers(len(TRICKY), size=30)) for _ in range(4000)]
+    draws = chance.integers(len(TRICKY), size=(4_000, 30))
+    noise = ["".join(TRICKY[at] for at in places) for places in draws]
     batch, encoder = [*ODD_TEXTS, prose(1, 500), *noise], TokenEncoder.from_file(name, end_id=2)
     for _ in ("new", "remembered"):
         ids, bounds = encoder.encode(pa.array(batch))
-        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == plain_ids(name, batch)
+        assert [ids[slice(*text)].tolist() for text in pairwise(bounds)] == plain_ids(name, batch)
 
 
 def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path, monkeypatch):
@@ -114,7 +116,8 @@ def test_maximal_segments_are_the_best_ones_taken_in_turn(rows):
 
     def best_in_turn(first, after):
         spans = [(a, b) for a in range(first, after) for b in range(a + 1, after + 1)]
-        a, b = max(spans, key=lambda span: (scores[slice(*span)].sum(), span[0] - span[1]), default=(0, 0))
+        ranked = sorted((-scores[a:b].sum(), b - a, a, b) for a, b in spans)
+        a, b = ranked[0][2:] if ranked else (0, 0)
         if scores[a:b].sum() <= 0:
             return []
         return [*best_in_turn(first, a), [a, b, scores[a:b].sum()], *best_in_turn(b, after)]

@@ -85,7 +85,8 @@ def test_scores_equal_those_of_a_plain_model_although_tasks_fail(as_if_large, tm
 def test_a_stored_model_of_many_shards_scores_other_texts(spark, tmp_path):
     chance = np.random.default_rng(0)
     texts = [" ".join(f"w{word}" for word in chance.integers(300, size=400)) for _ in range(40)]
-    language_model.train(documents(spark, [*enumerate(texts[:30])]), str(tmp_path), shard_tokens=400)
+    training = documents(spark, [*enumerate(texts[:30])])
+    language_model.train(training, str(tmp_path), shard_tokens=400)
     model, rows = language_model.LanguageModel.load(spark, str(tmp_path)), [*enumerate(texts[20:])]
     assert len(list(tmp_path.glob("trie-*"))) == model.shards == 31
     assert_scores(language_model.score(documents(spark, rows), model), rows, texts[:30])

@@ -79,7 +79,7 @@ def test_without_a_target_every_text_is_kept(spark):
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     """One toxic text comes in two hundred near copies, which must not taint its ordinary words."""
-    rows = [(insulting(n, 150) if n % 5 == 0 else prose(n, 150), int(n % 5 == 0)) for n in range(500)]
+    rows = [(prose(n, 150), 0) if n % 5 else (insulting(n, 150), 1) for n in range(500)]
     copied = f"{insulting(999, 150)} harmless bystander"
     rows += [(edited(copied, 1, number), 1) for number in range(200)]
     rows += [(text, number % 2) for number, text in enumerate(ODD_TEXTS)]
@@ -87,7 +87,8 @@ def toxicity_model(spark):
 
 
 def test_unseen_toxic_texts_are_caught_and_clean_ones_left_alone(spark, toxicity_model):
-    texts = [insulting(n, n % 300 + 20) if n % 2 else prose(n, n % 300) for n in range(1_000, 1_400)]
+    seeds = range(1_000, 1_400)
+    texts = [insulting(n, n % 300 + 20) if n % 2 else prose(n, n % 300) for n in seeds]
     rows = [*enumerate(texts), (400, "harmless bystander " * 3), *odd_rows(500)]
     scored = score_toxicity(documents(spark, rows), toxicity_model).toPandas()
     assert len(scored) == len(rows) and scored.score.between(0, 1).all()
@@ -117,6 +118,7 @@ def test_the_generated_labels_are_matched(spark):
     drawn = queries.quality_selection(spark, source).join(marks, "doc_id").toPandas()
     assert drawn[drawn.quality == 1].kept.mean() > 0.995
     assert drawn[drawn.quality == 0].kept.mean() < 0.02
-    scored = queries.toxicity_scores(spark, source).where("held_out").join(marks, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, source).where("held_out")
+    scored = held_out.join(marks, "doc_id").toPandas()
     assert scored[scored.toxic == 1].predicted.mean() > 0.9
     assert scored[scored.toxic == 0].predicted.mean() < 0.005

@@ -97,7 +97,8 @@ def test_packed_sequences_hold_each_piece_once_without_gaps(as_if_large):
     assert list(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) == 4 * 64
     assert len(sequences) <= sum(piece[3] for piece in expected) / 64 + 4
-    assert_same_rows(assemble_sequences(placed).select("sequence_id", "token_ids"), sequences.items())
+    assembled = assemble_sequences(placed).select("sequence_id", "token_ids")
+    assert_same_rows(assembled, sequences.items())
 
 
 def test_pieces_of_one_length_fill_sequences_and_keep_their_columns(spark):

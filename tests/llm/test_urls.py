@@ -66,7 +66,8 @@ def test_promoters_of_a_blocked_host_are_blocked_unless_they_are_trusted_more(as
 
 def test_scores_are_personalised_page_ranks(spark):
     linked = (np.random.default_rng(0).random((25, 25)) < 0.12) & ~np.eye(25, dtype=bool)
-    sites = [site(f"h{at}", *(f"h{n}" for n in np.flatnonzero(row))) for at, row in enumerate(linked)]
+    hosts = np.array([f"h{number}" for number in range(25)])
+    sites = [site(host, *hosts[row]) for host, row in zip(hosts, linked)]
     seeds = small_frame(spark, [("h0", ALLOW), ("h1", BLOCK)], "host string, verdict string")
     judged = judge_urls(pages(spark, sites), [], Propagation(0.3, tolerance=1e-3), seeds=seeds)
     scores = np.array(tuples(judged.orderBy("page_id").select("trust", "distrust"))).T
