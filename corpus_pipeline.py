@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the source folder with
-the ``labels`` and ``benchmark`` tables. The first four return the documents that they keep, with all
-their columns and whatever those are called. A table without rows passes through as one.
+the ``labels`` and ``benchmark`` tables. The first four return the documents that they keep, with
+all their columns and whatever those are called. A table without rows passes through as one.
 """
 
 from __future__ import annotations
@@ -87,5 +87,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What operators read, and the whole row as ``document``, where no result can replace a column."""
+    """What operators read, and the whole row as ``document``, where no result can shadow it."""
     return docs.select("doc_id", "text", carried(docs.columns).alias("document"))
