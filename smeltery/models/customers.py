@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from statistics import median
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -23,6 +24,9 @@ from smeltery.plans.lines import (
 from smeltery.sources.feeds import Layer
 from smeltery.sources.scratch import materialize
 
+# A day with this many times the buyers of the median day is an event, not a habit.
+EVENT_FACTOR = 8
+
 
 def segments(silver: Layer, as_of: date, count: int = 4) -> DataFrame:
     """Cluster buyers by k-means on the standardized logarithms of recency, orders and spending."""
@@ -51,14 +55,21 @@ def segments(silver: Layer, as_of: date, count: int = 4) -> DataFrame:
 def repeat_purchase(silver: Layer, holdout: Holdout) -> DataFrame:
     """Each earlier buyer's probability of ordering in ``holdout``, and whether they did.
 
-    A logistic regression learns from the two periods before the holdout how the habits known at the
-    start of a period predict an order in it. Two periods even out the seasons.
+    A logistic regression learns from overlapping periods before the holdout how the habits known at
+    the start of a period predict an order in it. Several periods even out the seasons.
+
+    A sale or a bulk booking makes a great many customers look recent at once, and says little about
+    any of them. Such days count neither as habits nor as outcomes to learn from. A customer who has
+    ordered on no other day gets the average probability.
     """
-    periods = [holdout.shifted(-back * holdout.months) for back in range(3)]
-    habits = materialize(_habits(silver, periods)).withColumn(
-        "features", _logarithms("recency_days", "tenure_days", "order_days", "recent_order_days")
+    step = max(holdout.months // 2, 1)
+    months_back = range(holdout.months, 2 * holdout.months + 1, step)
+    periods = [holdout.shifted(-back) for back in months_back]
+    order_days = _order_days(silver, holdout.cutoff)
+    habits = materialize(_habits(order_days, [holdout, *periods])).withColumn(
+        "features", _logarithms("idle_days", "tenure_days", "order_days", "recent_order_days")
     )
-    earlier = habits.where(F.col("cutoff") < holdout.cutoff)
+    earlier = habits.where(F.col("cutoff") < holdout.cutoff).where("order_days > 0")
     training = earlier.selectExpr("features", "double(ordered_again) AS label")
     scored = habits.where(F.col("cutoff") == holdout.cutoff)
 
@@ -68,29 +79,43 @@ def repeat_purchase(silver: Layer, holdout: Holdout) -> DataFrame:
         probability = F.lit(0.5 if base_rate is None else base_rate)
     else:
         scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(scored)
-        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+        learnt = vector_to_array(F.col("probability"))[1]
+        probability = F.round(F.when(F.col("order_days") > 0, learnt).otherwise(base_rate), 6)
     return scored.select(
         "customer_id", "recency_days", "ordered_again", probability.alias("probability")
     )
 
 
-def _habits(silver: Layer, periods: list[Holdout]) -> DataFrame:
+def _order_days(silver: Layer, cutoff: date) -> DataFrame:
+    """Each known customer's days with an order. Up to ``cutoff``, a day may be ``is_event``."""
+    dated = sales_lines(silver).selectExpr("sls_cust_id AS customer_id", "order_date").distinct()
+    order_days = materialize(of_known_customers(dated.dropna(), silver))
+    # Bounded by the calendar.
+    days = order_days.where(F.col("order_date") <= cutoff).groupBy("order_date")
+    buyers = dict(days.count().collect())
+    usual = median(buyers.values()) if buyers else 0
+    events = [day for day, count in buyers.items() if count > EVENT_FACTOR * usual]
+    return order_days.withColumn("is_event", F.col("order_date").isin(events))
+
+
+def _habits(order_days: DataFrame, periods: list[Holdout]) -> DataFrame:
     """Per period and earlier buyer: what was known at its cutoff, and if they ordered in it."""
-    order_days = sales_lines(silver).selectExpr("sls_cust_id AS customer_id", "order_date")
     bounds = ", ".join(f"(DATE '{period.cutoff}', DATE '{period.last_day}')" for period in periods)
+    in_period = "order_date > cutoff AND order_date <= last_day"
     return (
-        of_known_customers(order_days.dropna().distinct(), silver)
-        .selectExpr("*", f"inline(array({bounds})) AS (cutoff, last_day)")
+        order_days.selectExpr("*", f"inline(array({bounds})) AS (cutoff, last_day)")
         .selectExpr("*", "IF(order_date <= cutoff, datediff(cutoff, order_date), NULL) AS days_ago")
+        .selectExpr("*", "IF(is_event, NULL, days_ago) AS habit_days_ago")
         .groupBy("customer_id", "cutoff")
         .agg(
             F.min("days_ago").alias("recency_days"),
-            F.max("days_ago").alias("tenure_days"),
-            F.count("days_ago").alias("order_days"),
-            F.expr("count_if(days_ago < 365) AS recent_order_days"),
-            F.expr("bool_or(order_date > cutoff AND order_date <= last_day) AS ordered_again"),
+            F.min("habit_days_ago").alias("idle_days"),
+            F.max("habit_days_ago").alias("tenure_days"),
+            F.count("habit_days_ago").alias("order_days"),
+            F.expr("count_if(habit_days_ago < 365) AS recent_order_days"),
+            F.expr(f"bool_or({in_period} AND NOT is_event) AS ordered_again"),
         )
-        .where("order_days > 0")
+        .where("recency_days IS NOT NULL")
     )
 
 

@@ -86,6 +86,19 @@ def test_repeat_purchase_beats_recency_and_a_constant(spark, source, sales):
     assert ((result.probability - outcomes) ** 2).mean() < outcomes.var(ddof=0)
 
 
+@pytest.mark.parametrize("day", ["20231124", "20240315"])
+def test_one_busy_day_does_not_mislead_repeat_purchase(spark, source, day):
+    bronze = read_extracts(spark, source)
+    moved = F.when(F.xxhash64("*") % 3 == 0, day).otherwise(F.col("sls_order_dt"))
+    silver = cleanse(bronze.replacing(SALES, bronze[SALES].withColumn("sls_order_dt", moved)))
+    result = customers.repeat_purchase(silver, DEFAULT_HOLDOUT).toPandas()
+
+    outcomes = result.ordered_again
+    by_recency = area_under_roc(-result.recency_days, outcomes)
+    assert area_under_roc(result.probability, outcomes) >= by_recency - 0.03
+    assert ((result.probability - outcomes) ** 2).mean() <= outcomes.var(ddof=0)
+
+
 def test_forecast_beats_last_years_sales(spark, source, sales):
     result = jobs.category_sales_forecast(spark, source).toPandas()
 
