@@ -5,17 +5,19 @@ or not ANSI mode is on.
 """
 
 from smeltery.functions.amounts import breaks_amount_rule, repaired_price, repaired_sales, total
-from smeltery.functions.columns import ColumnOrName, all_of, any_null, as_column, evaluated_once
+from smeltery.functions.columns import ColumnOrName, all_of, any_null, as_column, in_own_method
 from smeltery.functions.dates import month_of, null_if_future
-from smeltery.functions.parsing import digit_date, iso_date, to_bigint, to_int
+from smeltery.functions.parsing import digit_date, iso_date, to_bigint, to_int, to_int_or
 from smeltery.functions.text import (
     NOT_AVAILABLE,
     ascii_lower,
     is_untrimmed,
     loose_key,
+    split_key,
     standardize,
     strip_prefix,
     survivor,
+    trimmed,
 )
 
 __all__ = [
@@ -27,7 +29,7 @@ __all__ = [
     "ascii_lower",
     "breaks_amount_rule",
     "digit_date",
-    "evaluated_once",
+    "in_own_method",
     "is_untrimmed",
     "iso_date",
     "loose_key",
@@ -35,10 +37,13 @@ __all__ = [
     "null_if_future",
     "repaired_price",
     "repaired_sales",
+    "split_key",
     "standardize",
     "strip_prefix",
     "survivor",
     "to_bigint",
     "to_int",
+    "to_int_or",
     "total",
+    "trimmed",
 ]

@@ -22,19 +22,15 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
-def any_null(names: Iterable[str]) -> Column:
+def any_null(columns: Iterable[ColumnOrName]) -> Column:
     """Whether any of one or more columns is null."""
-    return reduce(or_, map(F.isnull, names))
+    return reduce(or_, map(F.isnull, columns))
 
 
-def evaluated_once(value: Column) -> Column:
-    """The same value, but computed once per row however often later filters mention it.
+def in_own_method(value: Column) -> Column:
+    """The same value, computed by a generated method of its own.
 
-    Spark pushes a filter below a projection by pasting the projected expressions into it. For rules
-    stacked on parsed columns that means dozens of parses per row. It leaves expressions alone that
-    depend on the partition, as the null here does.
-
-    Naming the value twice makes it a common subexpression, which gets a generated method of its
-    own. The JVM optimizes several small methods much sooner than a single large one.
+    Naming the value twice makes it a common subexpression. The JVM optimizes several small methods
+    much sooner than a single large one.
     """
-    return F.greatest(value, value, F.expr("IF(spark_partition_id() < 0, NULL, NULL)"))
+    return F.greatest(value, value)

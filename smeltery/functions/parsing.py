@@ -25,6 +25,11 @@ def to_int(text: ColumnOrName) -> Column:
     return _integer(as_column(text), "int")
 
 
+def to_int_or(text: ColumnOrName, default: int) -> Column:
+    """:func:`to_int`, with ``default`` in place of a missing or unreadable value."""
+    return F.coalesce(to_int(text), F.lit(default))
+
+
 def to_bigint(text: ColumnOrName) -> Column:
     """An optional sign and ASCII digits that fit 64 bits; surrounding spaces are allowed."""
     return _integer(as_column(text), "bigint")

@@ -55,3 +55,13 @@ def is_untrimmed(text: ColumnOrName) -> Column:
     """Whether the text starts or ends with a space."""
     text = as_column(text)
     return text.startswith(" ") | text.endswith(" ")
+
+
+def trimmed(*columns: str) -> dict[str, Column]:
+    """Each of the columns without leading and trailing spaces, for ``withColumns``."""
+    return {name: F.trim(name) for name in columns}
+
+
+def split_key(key: ColumnOrName, width: int) -> tuple[Column, Column]:
+    """The first ``width`` characters of a composite key, and what follows the next one."""
+    return F.substring(key, 1, width), F.substr(key, F.lit(width + 2))

@@ -23,7 +23,7 @@ _IDENTITY = (*_BLOCK, "full_name")
 def identity_clusters(raw: DataFrame) -> DataFrame:
     """Each customer id with the smallest id, and the size, of its chain of shared numbers."""
     ids = _numbers(raw).select("customer_id").distinct()
-    linked = materialize(connected_components(_number_links(raw)).toDF("customer_id", "master_id"))
+    linked = connected_components(_number_links(raw)).toDF("customer_id", "master_id")
     sizes = linked.groupBy("master_id").agg(F.count("*").alias("cluster_size"))
     sized = lookup(linked, sizes, ["master_id"], hot_in=linked)
     return ids.join(sized, "customer_id", "left").selectExpr(
@@ -42,7 +42,7 @@ def duplicate_candidates(silver: Layer) -> DataFrame:
     )
     return (
         _with_ids(name_pairs, people, fan_out=True)
-        .where("id_a != id_b")
+        .where("id_a < id_b OR (id_a > id_b AND distance > 0)")
         .groupBy(
             F.least("id_a", "id_b").alias("customer_id_a"),
             F.greatest("id_a", "id_b").alias("customer_id_b"),

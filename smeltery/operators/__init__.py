@@ -1,7 +1,7 @@
 """DataFrame operators that know nothing of the feeds, and stay parallel when one key dominates."""
 
 from smeltery.operators.components import connected_components
-from smeltery.operators.intervals import as_of_join, close_intervals
+from smeltery.operators.intervals import as_of_join, close_intervals, current_only
 from smeltery.operators.joins import having_keys, lacking_keys, lookup, not_in
 from smeltery.operators.numbering import number_rows, rank_descending
 from smeltery.operators.rows import first_per_key, top_per_key
@@ -11,6 +11,7 @@ __all__ = [
     "as_of_join",
     "close_intervals",
     "connected_components",
+    "current_only",
     "first_per_key",
     "having_keys",
     "lacking_keys",

@@ -43,6 +43,11 @@ def close_intervals(
     return rows.withColumn(end, last_day).drop("_origin", "_settled_in")
 
 
+def current_only(versions: DataFrame, end: str) -> DataFrame:
+    """The versions that have not ended, without the column ``end``."""
+    return versions.where(F.isnull(end)).drop(end)
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, day: str, short_history: int = SHORT_HISTORY
 ) -> DataFrame:

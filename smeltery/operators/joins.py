@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key, or null, holds a large share of the rows.
 
 Nothing is broadcast by force. A table within ``spark.sql.autoBroadcastJoinThreshold`` is left to
-Spark to broadcast, and needs nothing more.
+Spark to broadcast, and needs nothing more unless one of its keys multiplies the rows.
 
 Beyond that, two things work together. Rows with a null key or a known hot key are salted, and the
 matching rows of the other side are repeated for each salt. And since the salt is part of the join
@@ -11,13 +11,14 @@ other skewed partition: it skips joins that reuse the partitioning of an aggrega
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import all_of, any_null
-from smeltery.operators.skew import can_broadcast, hot_keys, is_hot
+from smeltery.operators.skew import can_broadcast, crowded_keys, hot_keys, is_hot
 from smeltery.session import shuffle_partitions
 from smeltery.sources.scratch import materialize
 
@@ -31,6 +32,7 @@ def lookup(
     null_safe: bool = False,
     condition: Column | None = None,
     hot_in: DataFrame | None = None,
+    hot: Collection[int] | None = None,
     fan_out: bool = False,
 ) -> DataFrame:
     """Attach every matching row of ``table`` to each of ``rows``.
@@ -43,41 +45,47 @@ def lookup(
         condition: What a pair of rows must satisfy too in order to match.
         hot_in: Where to look for the hot keys of ``rows``: the stored table that they were read or
             derived from. Without it, hot keys are left to adaptive execution.
-        fan_out: Whether one key may fill much of ``table`` too. Its hot keys are then looked for,
-            so ``table`` should be cheap to read twice.
+        hot: The hot keys of ``rows``, if they have been looked for already.
+        fan_out: Whether ``table`` may have many rows for one key. Their matches are spread over
+            the tasks, broadcast or not. ``table`` should be cheap to read twice.
     """
     if fan_out and (how not in ("left", "inner") or condition is not None):
         raise ValueError("Only a left or inner join on the key alone can be spread by fan_out")
     shared = {} if isinstance(on, Mapping) else {name: f"_table_{name}" for name in on}
     table, on = table.withColumnsRenamed(shared), shared or on
-    key, table_key = list(on), list(on.values())
-    sides = zip(map(F.col, key), map(F.col, table_key), strict=True)
+    key, table_key = _in_common_types(rows, table, on)
+    sides = zip(key, table_key, strict=True)
     matches = all_of(own.eqNullSafe(other) if null_safe else own == other for own, other in sides)
     if condition is not None:
         matches &= condition
-    if can_broadcast(table):
+    crowded = crowded_keys(table, *table_key) if fan_out else []
+    if not crowded and can_broadcast(table):
         return rows.join(table, matches, how).drop(*shared.values())
 
-    hot = [] if hot_in is None else hot_keys(hot_in, *key)
-    hot_in_table = set(hot_keys(table, *table_key)).difference(hot) if fan_out else set()
-    if hot or hot_in_table:
-        _require_same_types(rows, table, on)
-
+    if hot is None:
+        hot = [] if hot_in is None else hot_keys(hot_in, *key)
+    only_crowded = set(crowded).difference(hot)
     unmatchable = F.lit(False) if null_safe else any_null(key)
-    repeated = ~unmatchable & is_hot(key, hot_in_table) if hot_in_table else None
-    rows = _salted(rows, "_salt", unmatchable | is_hot(key, hot), repeated)
-    table = _salted(table, "_table_salt", is_hot(table_key, hot_in_table), is_hot(table_key, hot))
+    repeated = ~any_null(key) & is_hot(key, only_crowded) if only_crowded else None
+    salted = partial(_salted, by_content=bool(crowded))
+    rows = salted(rows, "_salt", unmatchable | is_hot(key, hot), repeated)
+    table = salted(table, "_table_salt", is_hot(table_key, only_crowded), is_hot(table_key, hot))
+    if crowded:
+        # Spark sizes tasks by their input, and would leave these few rows to one.
+        tasks = shuffle_partitions(rows.sparkSession)
+        rows = rows.repartition(tasks, *key, "_salt")
+        table = table.repartition(tasks, *table_key, "_table_salt")
 
     joined = rows.join(table, matches & (F.col("_salt") == F.col("_table_salt")), how)
-    if hot_in_table:
+    if only_crowded:
         # A repeated row has matches, but not necessarily under every salt.
         joined = joined.where(F.isnotnull("_table_salt") | ~repeated)
     return joined.drop("_salt", "_table_salt", *shared.values())
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def having_keys(rows: DataFrame, keys: DataFrame, hot: Collection[int] | None = None) -> DataFrame:
     """The rows that agree with one of the distinct ``keys`` in all columns. Null equals null."""
-    return lookup(rows, keys, keys.columns, how="left_semi", null_safe=True, hot_in=rows)
+    return lookup(rows, keys, keys.columns, how="left_semi", null_safe=True, hot_in=rows, hot=hot)
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -123,19 +131,33 @@ def not_in(rows: DataFrame, key: str, table: DataFrame, table_key: str) -> DataF
     return having_keys(rows, materialize(unlisted(rows.select(key).distinct())))
 
 
-def _salted(rows: DataFrame, salt: str, scattered: Column, repeated: Column | None) -> DataFrame:
-    """Add ``salt``: any one salt where ``scattered``, every salt where ``repeated``, else 0."""
+def _salted(
+    rows: DataFrame, salt: str, scattered: Column, repeated: Column | None, *, by_content: bool
+) -> DataFrame:
+    """Add ``salt``: any one salt where ``scattered``, every salt where ``repeated``, else 0.
+
+    The input partition makes a salt that separates exact copies, is the same on a task retry, and
+    leaves a task no more of a key than one partition held. Where a join multiplies rows that is too
+    much, and ``by_content`` hashes the whole row too, at the price of reading all its columns.
+    """
     salts = shuffle_partitions(rows.sparkSession)
-    # The input partition is the salt: it separates exact copies and is the same on a task retry.
-    one = F.when(scattered, F.spark_partition_id() % salts).otherwise(0)
+    draw = F.hash("*", F.spark_partition_id()) if by_content else F.spark_partition_id()
+    one = F.when(scattered, F.pmod(draw, F.lit(salts))).otherwise(0)
     if repeated is None:
         return rows.withColumn(salt, one)
     every = F.sequence(F.lit(0), F.lit(salts - 1))
     return rows.withColumn(salt, F.explode(F.when(repeated, every).otherwise(F.array(one))))
 
 
-def _require_same_types(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> None:
-    """Equal values of different types hash differently, and would get different salts."""
+def _in_common_types(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, str]
+) -> tuple[list[Column], list[Column]]:
+    """The key of each side. Equal values of different types would hash to different salts."""
+    pairs = []
     for name, table_name in on.items():
+        pair = F.col(name), F.col(table_name)
         if rows.schema[name].dataType != table.schema[table_name].dataType:
-            raise TypeError(f"Cannot salt a join of {name} and {table_name}: their types differ")
+            common = rows.select(name).union(table.select(table_name)).schema[name].dataType
+            pair = tuple(side.cast(common) for side in pair)
+        pairs.append(pair)
+    return [own for own, _ in pairs], [other for _, other in pairs]

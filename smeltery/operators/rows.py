@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import ColumnOrName, as_column
@@ -32,6 +32,17 @@ def first_per_key(
     return top_per_key(rows, key, order_by, 1, "_rank").drop("_rank")
 
 
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter by a ``condition`` on columns that are costly to compute, computing each only once.
+
+    Spark pushes a filter below a projection by pasting the projected expressions into it. For rules
+    stacked on parsed columns that means dozens of parses per row. It leaves a value alone that
+    depends on the partition, as this one seems to. Filters that come before it are still pushed.
+    """
+    passes = condition | (F.spark_partition_id() < 0)
+    return rows.withColumn("_passes", passes).where("_passes").drop("_passes")
+
+
 def count_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
     """The distinct rows, with the number of times each occurs in the column ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))

@@ -1,4 +1,7 @@
-"""Sizing up a table: whether it can be broadcast, and which keys hold too many rows for a task."""
+"""Sizing up a table: whether it can be broadcast, and which keys hold too many rows for a task.
+
+Keys are reported as hashes. They steer how work is spread over tasks, never what it returns.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions import ColumnOrName, any_null
+
 HOT_SHARE = 0.002
+_MAX_HOT_KEYS = int(1 / HOT_SHARE)
 
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -15,6 +21,10 @@ MAX_BROADCAST_KEYS = 1_000_000
 MIN_BYTES_SETTING = "spark.smeltery.skew.minBytes"
 DEFAULT_MIN_BYTES = 2**18
 
+# From this many rows of one key on, a join with them may overload a task however small the table.
+MIN_COPIES_SETTING = "spark.smeltery.skew.minCopies"
+DEFAULT_MIN_COPIES = 100
+
 # About 100,000 keys of a compressed Parquet table.
 _SAMPLE_BYTES = 2**17
 
@@ -33,35 +43,51 @@ def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(keys) if is_small else keys
 
 
-def hot_keys(rows: DataFrame, *key: str) -> list[int]:
-    """Hashes of the keys that hold at least ``HOT_SHARE`` of the rows, so 500 at most.
+def hot_keys(rows: DataFrame, *key: ColumnOrName) -> list[int]:
+    """The keys that hold at least ``HOT_SHARE`` of the rows, so 500 at most, by a sample.
 
-    This computes the key columns once, so ``rows`` should be cheap to read. The keys come from a
-    sample. They steer how work is spread over tasks, never what it returns.
+    This computes the key columns once, so ``rows`` should be cheap to read.
     """
-    hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
+    return hot_keys_of_each(rows, key)[0]
+
+
+def hot_keys_of_each(rows: DataFrame, *keys: Sequence[ColumnOrName]) -> list[list[int]]:
+    """The :func:`hot_keys` for each of several ``keys`` of one table, from a single pass."""
+    hashes = rows.select(*(F.xxhash64(*key).alias(f"hash_{n}") for n, key in enumerate(keys)))
     # Spark takes a join for as large as the product of its sides, which would leave no sample.
-    size = min(_estimated_bytes(hashes), _input_bytes(hashes))
+    size = min(_estimated_bytes(hashes), input_bytes(hashes))
     if size <= int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
-        return []
-    counts = hashes.sample(min(_SAMPLE_BYTES / size, 1.0), seed=0).rollup("key_hash").count()
-    commonest = dict(counts.orderBy(F.desc("count")).take(int(1 / HOT_SHARE) + 1))
-    sampled = commonest.pop(None, 0)
-    enough = max(HOT_SHARE * sampled, 2)
-    return [key_hash for key_hash, count in commonest.items() if count >= enough]
+        return [[] for _ in keys]
+    sample = hashes.sample(min(_SAMPLE_BYTES / size, 1.0), seed=0)
+    # The null that is added to each row counts the sample.
+    counts = sample.select(F.posexplode(F.array("*", F.lit(None)))).groupBy("pos", "col").count()
+    commonest = counts.orderBy(F.desc("count")).take(len(keys) * _MAX_HOT_KEYS + 1)
+    enough = max(HOT_SHARE * commonest[0]["count"], 2) if commonest else 0
+    return [
+        [key_hash for place, key_hash, count in commonest if place == n and count >= enough]
+        for n in range(len(keys))
+    ]
+
+
+def crowded_keys(table: DataFrame, *key: ColumnOrName) -> list[int]:
+    """The keys without a null that multiply a join's rows most, 500 at most, by exact count."""
+    enough = int(table.sparkSession.conf.get(MIN_COPIES_SETTING, str(DEFAULT_MIN_COPIES)))
+    hashes = table.where(~any_null(key)).select(F.xxhash64(*key).alias("key_hash"))
+    counts = hashes.groupBy("key_hash").count().where(F.col("count") >= enough)
+    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+
+
+def is_hot(key: Sequence[ColumnOrName], hot: Collection[int]) -> Column:
+    """Whether the columns ``key`` hold one of the keys with the hashes ``hot``."""
+    return F.xxhash64(*key).isin(sorted(hot)) if hot else F.lit(False)
 
 
-def is_hot(key: Sequence[str], hot: Collection[int]) -> Column:
-    """Whether the columns ``key`` hold one of the keys that :func:`hot_keys` found."""
-    return F.xxhash64(*key).isin(sorted(hot)) if hot else F.lit(False)
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` are computed from."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` prints. PySpark has no public way to ask for it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that ``rows`` are computed from."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))

@@ -37,6 +37,12 @@ def with_fields(data: DataFrame, feed: Feed) -> DataFrame:
     return split.selectExpr("* EXCEPT (_fields)", *fields)
 
 
+def landed(lines: DataFrame, *carried: str) -> Layer:
+    """The bronze layer that a landing would make of ``lines``, with their ``carried`` columns."""
+    data = data_lines(lines).where(WELL_FORMED)
+    return Layer(lambda feed: with_fields(data, feed).select(*feed.columns, *carried))
+
+
 def rejects(data: DataFrame) -> DataFrame:
     """The data lines that cannot land, with the reason."""
     reason = "IF(field_count < expected_count, 'too_few_fields', 'too_many_fields') AS reason"

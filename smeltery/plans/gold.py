@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import loose_key, survivor
+from smeltery.operators.intervals import current_only
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
+from smeltery.operators.skew import can_broadcast, hot_keys, hot_keys_of_each
 from smeltery.session import in_parallel
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES, Layer
 from smeltery.sources.scratch import materialize_all
@@ -77,9 +79,12 @@ def customer_rows(silver: Layer, *, loose_keys: bool = False) -> DataFrame:
     extras = silver[EXTRAS].withColumn("cid", match_key("cid"))
     locations = silver[LOCATIONS].withColumn("cid", match_key("cid"))
 
-    with_extras = lookup(customers, extras, ["cid"], hot_in=customers, fan_out=True)
+    # A number that is crowded among the extras is hot by the second join.
     numbers = customers.select("cid").union(extras.select("cid"))
-    combined = lookup(with_extras, locations, ["cid"], hot_in=numbers, fan_out=True)
+    hot = [] if can_broadcast(extras) and can_broadcast(locations) else hot_keys(numbers, "cid")
+    combined = customers
+    for table in (extras, locations):
+        combined = lookup(combined, table, ["cid"], hot=hot, fan_out=True)
     return combined.withColumn("gender", survivor("cst_gndr", "gen")).selectExpr(
         "cst_id AS customer_id",
         "cst_key AS customer_number",
@@ -119,7 +124,7 @@ def product_versions(silver: Layer) -> DataFrame:
 
 def product_rows(silver: Layer) -> DataFrame:
     """The product versions that are current."""
-    return product_versions(silver).where("end_date IS NULL").drop("end_date")
+    return current_only(product_versions(silver), "end_date")
 
 
 def product_dimension(silver: Layer) -> DataFrame:
@@ -161,26 +166,30 @@ def flat_sales(silver: Layer) -> DataFrame:
     return linked.selectExpr(*measures, *customers.columns, *products.columns)
 
 
-def fact_with_attributes(
-    star: Star,
-    customer_columns: Sequence[str],
-    product_columns: Sequence[str],
-    *,
-    fact_is_stored: bool = False,
+def sales_with_attributes(
+    sales: DataFrame, star: Star, customer_columns: Sequence[str], product_columns: Sequence[str]
 ) -> DataFrame:
-    """The fact with columns of both dimensions, found by surrogate key.
+    """:func:`fact_with_attributes` for a fact that is computed from ``sales`` when it is read.
 
-    A stored fact is searched for hot keys first. Searching a view would mean computing it twice,
-    so there they are left to adaptive execution.
+    The joins that find the surrogate keys bring the attributes along, which halves the joins.
     """
-    rows = star.fact_sales
-    searched = rows if fact_is_stored else None
-    for dimension, key, columns in (
-        (star.dim_customers, "customer_key", customer_columns),
-        (star.dim_products, "product_key", product_columns),
-    ):
-        rows = lookup(rows, dimension.selectExpr(key, *columns), [key], hot_in=searched)
-    return rows
+    linked = link_sales(
+        sales,
+        star.dim_customers.select(*sorted({"customer_id", "customer_key", *customer_columns})),
+        star.dim_products.select(*sorted({"product_number", "product_key", *product_columns})),
+        fan_out=True,
+    )
+    return linked.selectExpr(*FACT_COLUMNS, *customer_columns, *product_columns)
+
+
+def fact_with_attributes(
+    star: Star, customer_columns: Sequence[str], product_columns: Sequence[str]
+) -> DataFrame:
+    """A stored fact with columns of both dimensions, found by surrogate key."""
+    customers = star.dim_customers.selectExpr("customer_key AS _customer", *customer_columns)
+    products = star.dim_products.selectExpr("product_key AS _product", *product_columns)
+    links = [(customers, "customer_key", "_customer"), (products, "product_key", "_product")]
+    return _linked(star.fact_sales, links, fan_out=False).drop("_customer", "_product")
 
 
 def link_sales(
@@ -190,10 +199,17 @@ def link_sales(
 
     Best sellers and catch-all accounts are spread over many tasks. See ``lookup`` for ``fan_out``.
     """
-    lines = sales
-    for table, key, table_key in (
-        (products, "sls_prd_key", "product_number"),
-        (customers, "sls_cust_id", "customer_id"),
-    ):
-        lines = lookup(lines, table, {key: table_key}, hot_in=sales, fan_out=fan_out)
+    links = [(products, "sls_prd_key", "product_number"), (customers, "sls_cust_id", "customer_id")]
+    return _linked(sales, links, fan_out)
+
+
+def _linked(
+    lines: DataFrame, links: Sequence[tuple[DataFrame, str, str]], fan_out: bool
+) -> DataFrame:
+    """Look up each table by a key of the lines and its own. One pass finds all their hot keys."""
+    hot_keys_per_link = [[] for _ in links]
+    if not all(can_broadcast(table) for table, _, _ in links):
+        hot_keys_per_link = hot_keys_of_each(lines, *([key] for _, key, _ in links))
+    for (table, key, table_key), hot in zip(links, hot_keys_per_link, strict=True):
+        lines = lookup(lines, table, {key: table_key}, hot=hot, fan_out=fan_out)
     return lines

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import (
     digit_date,
-    evaluated_once,
+    in_own_method,
     iso_date,
     null_if_future,
     repaired_price,
     repaired_sales,
+    split_key,
     standardize,
     strip_prefix,
     to_bigint,
     to_int,
+    to_int_or,
+    trimmed,
 )
 from smeltery.operators.intervals import close_intervals
 from smeltery.operators.rows import first_per_key
@@ -96,8 +99,7 @@ def cleanse_customers(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {
             "cst_id": to_bigint("cst_id"),
-            "cst_firstname": F.trim("cst_firstname"),
-            "cst_lastname": F.trim("cst_lastname"),
+            **trimmed("cst_firstname", "cst_lastname"),
             "cst_marital_status": standard_value("cst_marital_status"),
             "cst_gndr": standard_value("cst_gndr"),
             "cst_create_date": iso_date("cst_create_date"),
@@ -121,22 +123,23 @@ def cleanse_products(raw: DataFrame) -> DataFrame:
     The whole key stays as ``SOURCE_KEY``, since it defines which versions belong together. The
     delivered end date is dropped: the source gets it wrong.
     """
+    category, product_number = split_key("prd_key", width=5)
     return raw.drop("prd_end_dt").withColumns(
         {
             SOURCE_KEY: F.col("prd_key"),
-            "cat_id": F.translate(F.substring("prd_key", 1, 5), "-", "_"),
-            "prd_key": F.substr("prd_key", F.lit(7)),
+            "cat_id": F.translate(category, "-", "_"),
+            "prd_key": product_number,
             "prd_id": to_bigint("prd_id"),
-            "prd_cost": F.zeroifnull(to_int("prd_cost")),
+            "prd_cost": to_int_or("prd_cost", 0),
             "prd_line": standard_value("prd_line"),
             "prd_start_dt": iso_date("prd_start_dt"),
         }
     )
 
 
-def close_product_versions(versions: DataFrame) -> DataFrame:
+def close_product_versions(versions: DataFrame, *last_resort: str) -> DataFrame:
     """End each cleansed version on the day before the next one of its source key starts."""
-    tie_break = ["prd_id", "prd_nm", "prd_cost", "prd_line"]
+    tie_break = ["prd_id", "prd_nm", "prd_cost", "prd_line", *last_resort]
     return close_intervals(versions, SOURCE_KEY, "prd_start_dt", "prd_end_dt", tie_break)
 
 
@@ -159,7 +162,7 @@ def cleanse_sales(raw: DataFrame) -> DataFrame:
         "sls_sales": repaired_sales(*figures, absent=F.isnull("sls_sales")),
         "sls_price": repaired_price(*figures, absent=F.isnull("sls_price")),
     }
-    typed = raw.withColumns({name: evaluated_once(value) for name, value in parsed.items()})
+    typed = raw.withColumns({name: in_own_method(value) for name, value in parsed.items()})
     return typed.withColumns(repaired).drop("_sales", "_price")
 
 
@@ -184,7 +187,7 @@ def cleanse_locations(raw: DataFrame) -> DataFrame:
 
 def cleanse_categories(raw: DataFrame) -> DataFrame:
     """Trim the descriptive text."""
-    return raw.withColumns({name: F.trim(name) for name in ("cat", "subcat", "maintenance")})
+    return raw.withColumns(trimmed("cat", "subcat", "maintenance"))
 
 
 def stamped(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import (
     NOT_AVAILABLE,
+    any_null,
     ascii_lower,
     breaks_amount_rule,
+    digit_date,
     month_of,
     survivor,
     to_int,
@@ -16,7 +18,7 @@ from smeltery.functions import (
 )
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import count_copies, labelled, repeat_rows, stack
-from smeltery.plans.gold import link_sales, product_rows
+from smeltery.plans.gold import SURROGATE_KEYS, Star, link_sales, product_rows
 from smeltery.plans.lines import counted_customers, counted_products
 from smeltery.plans.silver import cleanse_customers, cleanse_sales, latest_customers
 from smeltery.quality.checks import LACKS_A_DATE, ORDERED_TOO_LATE, SALES_FIGURES, Layers
@@ -25,7 +27,7 @@ from smeltery.sources.scratch import materialize_all
 
 
 def reconcile_layers(layers: Layers) -> DataFrame:
-    """Sales rows and amounts per order month as delivered, as cleansed and as the fact shows them.
+    """Sales rows and amounts per order month as delivered, and as a load would store and show them.
 
     The lines are read once. Each stands for as many fact rows as it has matching dimension rows.
     """
@@ -47,6 +49,27 @@ def reconcile_layers(layers: Layers) -> DataFrame:
     )
 
 
+def reconcile_stored_layers(layers: Layers, star: Star) -> DataFrame:
+    """:func:`reconcile_layers` with each layer counted on its own, so that a lost row shows."""
+    delivered = layers.bronze[SALES].select(digit_date("sls_order_dt"), to_int("sls_sales"))
+    linked = F.when(~any_null(SURROGATE_KEYS), F.col("sales_amount"))
+    tables = {
+        "bronze": delivered.select("*", F.lit(0)),
+        "silver": layers.silver[SALES].select("sls_order_dt", "sls_sales", F.lit(0)),
+        "gold": star.fact_sales.select("order_date", "sales_amount", linked),
+    }
+    lines = stack(
+        labelled(rows.toDF("day", "amount", "linked"), layer=name) for name, rows in tables.items()
+    )
+    figures = (
+        total(F.when(F.col("layer") == name, value)).alias(f"{name}_{measure}")
+        for name in tables
+        for measure, value in (("rows", 1), ("amount", F.col("amount")))
+    )
+    months = lines.groupBy(month_of("day").alias("order_month"))
+    return months.agg(*figures, total("linked").alias("linked_amount"))
+
+
 def sales_repairs(bronze: Layer) -> DataFrame:
     """How many lines had their amount and price kept, changed, filled or lost, and the effect."""
 

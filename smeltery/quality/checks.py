@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions import (
     breaks_amount_rule,
     digit_date,
-    evaluated_once,
     is_untrimmed,
     iso_date,
     repaired_price,
@@ -21,7 +20,14 @@ from smeltery.functions import (
     to_int,
 )
 from smeltery.operators.joins import lookup, not_in
-from smeltery.operators.rows import cells, count_copies, first_per_key, labelled, stack
+from smeltery.operators.rows import (
+    cells,
+    count_copies,
+    first_per_key,
+    labelled,
+    stack,
+    where_parsed,
+)
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse
 from smeltery.sources.feeds import (
     CATEGORIES,
@@ -87,11 +93,12 @@ class Layers:
     bronze: Layer
     silver: Layer
     as_of: date = DEFAULT_AS_OF
+    is_stored: bool = True
 
     @classmethod
     def of(cls, bronze: Layer, as_of: date = DEFAULT_AS_OF) -> Layers:
         """A bronze layer with the silver layer that a load would make of it."""
-        return cls(bronze, cleanse(bronze, as_of), as_of)
+        return cls(bronze, cleanse(bronze, as_of), as_of, is_stored=False)
 
     def by_name(self) -> dict[str, Layer]:
         """Both layers, for checks that run before and after cleansing."""
@@ -209,20 +216,24 @@ def sales_date_digits(layers: Layers) -> DataFrame:
     There are few different dates, so they are counted first and each is tested once.
     """
     values = count_copies(cells(layers.bronze[SALES], SALES_DATES, "raw_value"), "row_count")
-    numbers = values.dropna().withColumn("number", evaluated_once(to_bigint("raw_value")))
-    in_range = f"number BETWEEN {EARLIEST_DATE_DIGITS} AND {LATEST_DATE_DIGITS}"
-    plausible = f"length(rtrim(raw_value)) = 8 AND {in_range}"
-    return numbers.where(f"({plausible}) IS NOT TRUE").drop("number")
+    return where_parsed(values, has_implausible_digits("raw_value"))
+
+
+def has_implausible_digits(raw_date: str) -> Column:
+    """Whether the column holds something other than eight digits within the plausible range."""
+    in_range = to_bigint(raw_date).between(EARLIEST_DATE_DIGITS, LATEST_DATE_DIGITS)
+    is_plausible = (F.length(F.rtrim(raw_date)) == 8) & in_range
+    return F.isnotnull(raw_date) & ~is_plausible.eqNullSafe(True)
 
 
 def sales_date_order(layers: Layers) -> DataFrame:
     """Silver sales lines that were ordered after they were shipped or due."""
-    return layers.silver[SALES].where(ORDERED_TOO_LATE)
+    return where_parsed(layers.silver[SALES], F.expr(ORDERED_TOO_LATE))
 
 
 def sales_amounts(layers: Layers) -> DataFrame:
     """Silver figures that still break sales = quantity x price, as a second repair sets them."""
-    broken = layers.silver[SALES].where(breaks_amount_rule(*SALES_FIGURES))
+    broken = where_parsed(layers.silver[SALES], breaks_amount_rule(*SALES_FIGURES))
     proposals = broken.select(
         repaired_sales(*SALES_FIGURES, absent=F.isnull("sls_sales")).alias("proposed_sales"),
         F.col("sls_quantity").alias("quantity"),
@@ -238,7 +249,7 @@ def sales_price_outliers(layers: Layers) -> DataFrame:
     which no other check finds.
     """
     period = ["sls_prd_key", "order_year"]
-    priced = layers.silver[SALES].where("sls_price > 0")
+    priced = where_parsed(layers.silver[SALES], F.col("sls_price") > 0)
     lines = priced.withColumn("order_year", F.year("sls_order_dt"))
     prices = count_copies(lines.selectExpr(*period, "sls_price AS usual_price"))
     common = prices.where(f"copies >= {USUAL_PRICE_LINES}")

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions import any_null, total
-from smeltery.operators.rows import labelled, stack
+from smeltery.functions import any_null, breaks_amount_rule, total
+from smeltery.operators.joins import lookup
+from smeltery.operators.rows import count_copies, stack
 from smeltery.plans.gold import SURROGATE_KEYS, Star, fact_with_attributes
 from smeltery.quality import checks
 from smeltery.quality.checks import Layers
 from smeltery.session import in_parallel, small_frame
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, materialize_all
+
+# In a condensed sales table, the number of lines that a row stands for.
+_LINES = "_lines"
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,11 @@ def failing_rows(layers: Layers, check_name: str) -> DataFrame:
 
 
 def silver_checks(layers: Layers) -> DataFrame:
-    """One row per check and subject, also when nothing is found. One query counts them all."""
+    """One row per check and subject, also when nothing is found.
+
+    The sales lines of each layer are read once for all checks.
+    """
+    layers = _condensed(layers)
     expected = [
         (name, subject, 0) for name, check in SILVER_CHECKS.items() for subject in check.subjects
     ]
@@ -77,7 +85,8 @@ def silver_checks(layers: Layers) -> DataFrame:
 
     def marks(name: str) -> DataFrame:
         findings = failing_rows(layers, name)
-        return findings.selectExpr(f"'{name}' AS check_name", "subject", "1 AS found")
+        weight = _LINES if _LINES in findings.columns else "1"
+        return findings.selectExpr(f"'{name}' AS check_name", "subject", f"{weight} AS found")
 
     found = in_parallel(spark, *(partial(marks, name) for name in SILVER_CHECKS))
     return (
@@ -90,10 +99,7 @@ def silver_checks(layers: Layers) -> DataFrame:
 def fact_orphans(star: Star) -> DataFrame:
     """The rows of a stored fact that fail to link, with the business keys that they do lead to."""
     linked = fact_with_attributes(
-        star,
-        ["customer_id", "true AS has_customer"],
-        ["product_number", "true AS has_product"],
-        fact_is_stored=True,
+        star, ["customer_id", "true AS has_customer"], ["product_number", "true AS has_product"]
     )
     no_customer, no_product = F.isnull("has_customer"), F.isnull("has_product")
     missing_link = (
@@ -107,23 +113,63 @@ def fact_orphans(star: Star) -> DataFrame:
 
 
 def gold_checks(star: Star) -> DataFrame:
-    """Uniqueness of both surrogate keys and linkage of the fact; ``released`` if all three pass."""
-    customer_keys = star.dim_customers.groupBy("customer_key").agg(F.count("*").alias("customers"))
-    product_keys = star.dim_products.groupBy("product_key").agg(F.count("*").alias("products"))
-    # Linking to distinct keys keeps a repeated key from inflating the fact's row count.
-    keys = Star(customer_keys, product_keys, materialize(star.fact_sales.select(*SURROGATE_KEYS)))
-    links = fact_with_attributes(keys, ["customers"], ["products"], fact_is_stored=True)
-
-    def result(name: str, rows: DataFrame, checked: Column, violated: Column) -> DataFrame:
-        counts = rows.agg(checked.alias("rows_checked"), F.count_if(violated).alias("violations"))
-        return labelled(counts, check_name=name).withColumn("passed", F.col("violations") == 0)
-
-    results = [
-        result("customer_key_unique", customer_keys, total("customers"), F.col("customers") > 1),
-        result("product_key_unique", product_keys, total("products"), F.col("products") > 1),
-        result("fact_linkage", links, F.count("*"), any_null(["customers", "products"])),
-    ]
-    all_three = stack(results).agg(
-        F.collect_list(F.struct("*")).alias("results"), F.bool_and("passed").alias("released")
+    """Uniqueness of both surrogate keys and linkage of the fact; ``released`` if all three pass.
+
+    The tables should be stored. The fact is not joined: only its distinct keys meet the dimensions.
+    """
+    fact = star.fact_sales
+    dimensions = {"customer": star.dim_customers, "product": star.dim_products}
+    marks = (
+        rows.selectExpr(f"'{name}' AS dimension", f"{name}_key AS key", f"{member} AS member")
+        for name, dimension in dimensions.items()
+        for rows, member in ((dimension, 1), (fact, 0))
+    )
+    keys = stack(marks).groupBy("dimension", "key").agg(F.sum("member").alias("members"))
+    is_lost = F.expr("members = 0 AND key IS NOT NULL")
+    summaries = keys.groupBy("dimension").agg(
+        total("members"), F.count_if(F.col("members") > 1), F.bool_or(is_lost)
+    )
+    found = {name: summary for name, *summary in summaries.collect()}
+
+    results, links = [], fact.select(*SURROGATE_KEYS)
+    for name in dimensions:
+        members, repeated, has_lost_keys = found.get(name, (0, 0, False))
+        results.append((f"{name}_key_unique", members, repeated))
+        if has_lost_keys:
+            lost = materialize(keys.where(is_lost & (F.col("dimension") == name)).select("key"))
+            marked = lookup(links, lost, {f"{name}_key": "key"}, hot_in=fact)
+            links = marked.withColumn(f"{name}_key", F.nullif(f"{name}_key", "key")).drop("key")
+    linkage = links.agg(F.count("*"), F.count_if(any_null(SURROGATE_KEYS))).first()
+    results.append(("fact_linkage", *linkage))
+
+    released = not any(violations for *_, violations in results)
+    rows = [(name, checked, found, found == 0, released) for name, checked, found in results]
+    schema = "check_name string, rows_checked bigint, violations bigint, passed boolean"
+    return small_frame(fact.sparkSession, rows, f"{schema}, released boolean")
+
+
+def _condensed(layers: Layers) -> Layers:
+    """Layers with the same findings for the suite, in tables that are cheap to read many times.
+
+    Dates and figures that pass are made alike, and equal sales lines are then counted in
+    ``_LINES``. What is left is about a row per customer or product, and the faulty lines.
+    """
+    is_late, is_broken = F.expr(checks.ORDERED_TOO_LATE), breaks_amount_rule(*checks.SALES_FIGURES)
+    delivered = layers.bronze[SALES].select(
+        "sls_cust_id",
+        *(F.when(checks.has_implausible_digits(d), F.col(d)).alias(d) for d in checks.SALES_DATES),
+    )
+    cleansed = layers.silver[SALES].select(
+        "sls_prd_key",
+        *(F.when(is_late, F.col(name)).alias(name) for name in checks.SALES_DATES),
+        *(F.when(is_broken, F.col(name)).otherwise(1).alias(name) for name in checks.SALES_FIGURES),
     )
-    return all_three.select(F.inline("results"), "released")
+    silver = {SALES: count_copies(cleansed, _LINES)}
+    if not layers.is_stored:
+        silver |= {feed: layers.silver[feed] for feed in (CUSTOMERS, PRODUCTS)}
+    delivered, *stored = materialize_all(count_copies(delivered, _LINES), *silver.values())
+
+    layers = replace(layers, bronze=layers.bronze.replacing(SALES, delivered))
+    for feed, rows in zip(silver, stored, strict=True):
+        layers = replace(layers, silver=layers.silver.replacing(feed, rows))
+    return layers

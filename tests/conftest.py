@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from smeltery.operators.skew import MIN_BYTES_SETTING
+from smeltery.operators.skew import MIN_BYTES_SETTING, MIN_COPIES_SETTING
 from smeltery.session import local_session
 from smeltery.sources.scratch import SHARED_FOLDER_SETTING
 from smeltery.warehouse import Warehouse
@@ -40,6 +40,7 @@ def as_if_large(spark):
     session = spark.newSession()
     for name, value in {
         MIN_BYTES_SETTING: "0",
+        MIN_COPIES_SETTING: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.ansi.enabled": "false",

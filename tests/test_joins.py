@@ -61,10 +61,22 @@ def test_adaptive_execution_splits_a_key_that_was_not_known_to_be_hot(as_if_larg
         assert "skew=true" in final_plan(lookup(rows, totals, ["k"]).selectExpr("sum(a + count)"))
 
 
-def test_salting_refuses_keys_of_different_types(as_if_large):
-    rows, table = keyed(as_if_large, 10, "1", "a"), keyed(as_if_large, 1, "id", "b")
-    with pytest.raises(TypeError):
-        lookup(rows, table, ["k"], hot_in=rows)
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_keys_of_different_types_join_alike_at_every_size(request, session):
+    spark = request.getfixturevalue(session)
+    rows = keyed(spark, 300, "int(IF(id % 3 = 0, 1, id))", "a")
+    table = keyed(spark, 300, "IF(id < 150, 2, id - 150)", "b")
+    salted = lookup(rows, table, ["k"], hot_in=rows, fan_out=True)
+    assert_same_rows(salted, rows.join(table, "k", "left"))
+
+
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_the_pairs_of_a_crowded_key_are_spread_even_from_one_partition(request, session):
+    spark = request.getfixturevalue(session)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        rows, table = (keyed(spark, 3_000, "7", value).coalesce(1) for value in "ab")
+        assert_balanced(lookup(rows, table, ["k"], how="inner", fan_out=True), 0.3)
+        assert_balanced(lookup(rows, table, ["k"], how="inner", hot_in=rows, fan_out=True), 0.3)
 
 
 def test_a_small_table_is_joined_without_a_shuffle_or_a_search_for_hot_keys(spark):

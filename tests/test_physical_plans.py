@@ -6,8 +6,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.jobs.registry import JOBS
+from smeltery.operators.rows import where_parsed
 from smeltery.plans.gold import star_schema
 from smeltery.plans.silver import cleanse
 from smeltery.sources.extracts import read_extracts
@@ -37,8 +39,14 @@ def test_only_the_needed_sales_columns_are_read(silver):
     assert "ReadSchema: struct<sls_prd_key:string,sls_order_dt:string>" in plan
 
 
+def test_a_filter_on_a_key_reaches_the_scan_through_cleansing(silver):
+    plan = final_plan(silver[SALES].where("sls_prd_key = 'X'"))
+    assert "EqualTo(sls_prd_key,X)" in plan
+
+
 def test_a_filter_does_not_parse_its_columns_again(silver):
-    plan = final_plan(silver[SALES].where("sls_sales != bigint(sls_quantity) * sls_price"))
+    is_inconsistent = F.expr("sls_sales != bigint(sls_quantity) * sls_price")
+    plan = final_plan(where_parsed(silver[SALES], is_inconsistent))
     (condition,) = (line for line in plan.splitlines() if " Filter " in line)
     assert "RLIKE" not in condition
 
