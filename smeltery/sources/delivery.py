@@ -6,11 +6,12 @@ lines of tabs silently, while a landing has to account for every line.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.rows import labelled, stack
@@ -19,19 +20,28 @@ from smeltery.sources.feeds import FEEDS, Feed
 from smeltery.sources.files import Files
 from smeltery.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 LINES_PER_PART = 2_000_000
 
+# How the name of a CSV file ends, plain or compressed in a way that Spark reads.
+_CSV_ENDINGS = ".[cC][sS][vV]{,.gz,.bz2,.zst,.deflate,.lz4,.snappy}"
+
 
 def read_delivery(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The lines of one feed's files, as ``feed, file_name, raw_line, is_header``.
 
     The files of ``erp_loc_a101``, for example, may lie in the folder ``feed=erp_loc_a101``, start
-    with ``erp_loc_a101``, or start with ``loc_a101`` in a folder whose name ends in ``erp``.
-    A feed with no such file or folder is an error, so a lost file never empties a table.
+    with ``erp_loc_a101``, or start with ``loc_a101`` in a folder whose name ends in ``erp``. Files
+    that go by their names must end in ``.csv``, or in that and a compression suffix. Others, such
+    as backups, are reported in the log and not read. A feed with no file or folder is an error, so
+    a lost file never empties a table.
     """
     files = Files(spark, folder)
-    patterns = (f"{folder}/{name}" for name in (f"feed={feed.name}", *_file_names(feed)))
-    found = [path for pattern in patterns for path in files.matching(pattern)]
+    named = f"{folder}/{_file_names(feed)}"
+    found = files.matching(f"{folder}/feed={feed.name}") + files.matching(named + _CSV_ENDINGS)
+    for stray in sorted(set(files.matching(named)).difference(found)):
+        logger.warning("%s is named like a file of %s, but is no CSV file", stray, feed.name)
     if not found:
         raise FileNotFoundError(f"{folder} holds no files of the feed {feed.name}")
     return _as_lines(spark.read.text(found, lineSep="\n"), feed)
@@ -45,7 +55,7 @@ def watch_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
     def watch(feed: Feed) -> DataFrame:
         reader = spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-        pattern = f"{folder}/{{{','.join(_file_names(feed))}}}"
+        pattern = f"{folder}/{_file_names(feed)}{_CSV_ENDINGS}"
         return _as_lines(reader.text(pattern, lineSep="\n"), feed)
 
     return stack(map(watch, FEEDS))
@@ -84,40 +94,40 @@ def unpack_archive(spark: SparkSession, source_dir: str) -> str:
     return folder
 
 
-def _file_names(feed: Feed) -> tuple[str, str]:
+def _file_names(feed: Feed) -> str:
+    """A glob for how the names of the feed's files start."""
     system, entity = feed.name.split("_", 1)
-    return f"{_any_case(feed.name)}*", f"*{system}/{_any_case(entity)}*"
+    return f"{{{_any_case(feed.name)},*{system}/{_any_case(entity)}}}*"
 
 
 def _as_lines(text: DataFrame, feed: Feed) -> DataFrame:
     file_name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
-    lines = text.selectExpr(
-        f"string({file_name}) AS file_name",
-        "value AS raw_line",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split_id",
-        "_metadata.file_block_start = 0 AS opens_file",
+    lines = text.select(
+        F.col(file_name).cast("string").alias("file_name"),
+        F.col("value").alias("raw_line"),
+        _is_first_line().alias("is_header"),
     )
-    return labelled(_mark_headers(lines), feed=feed.name)
+    return labelled(lines, feed=feed.name)
 
 
-def _mark_headers(lines: DataFrame) -> DataFrame:
+def _is_first_line() -> Column:
     """Flag the first line of each file while the files are scanned.
 
     A task reads its splits one after another, so a header is a line that begins the split at the
-    start of a file. A window could tell the same, but only by shuffling the whole delivery.
+    start of a file. A window could tell the same, but only by shuffling the whole delivery. Python
+    sees one number per line, and none of the text.
     """
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def begins_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         last_split = None
-        for batch in batches:
-            splits = batch["split_id"].to_numpy()
-            begins_split = np.r_[splits[0] != last_split, splits[1:] != splits[:-1]]
+        for splits in (batch.to_numpy() for batch in batches):
+            yield pa.array(np.r_[splits[0] != last_split, splits[1:] != splits[:-1]])
             last_split = splits[-1]
-            is_header = begins_split & batch["opens_file"].to_numpy(zero_copy_only=False)
-            text = batch.select(["file_name", "raw_line"])
-            yield text.append_column("is_header", pa.array(is_header))
 
-    return lines.mapInArrow(mark, "file_name string, raw_line string, is_header boolean")
+    start = F.col("_metadata.file_block_start")
+    split = F.xxhash64("_metadata.file_path", start)
+    return begins_split.asNondeterministic()(split) & (start == 0)
 
 
 def _any_case(name: str) -> str:
