@@ -11,7 +11,9 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from smeltery.incremental.batches import LateDelivery
 from smeltery.jobs.registry import JOBS
+from smeltery.jobs.stored import reads_warehouses
 from smeltery.plans.conformed import conformed_star
 from smeltery.plans.gold import star_schema
 from smeltery.quality.checks import Layers
@@ -36,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(options)
-    except (AnalysisException, NotLoaded) as mistake:
+    except (AnalysisException, LateDelivery, NotLoaded, publishing.AlreadyReleased) as mistake:
         logger.error("%s", str(mistake).split(";\n")[0])
         return 2
 
@@ -115,15 +117,23 @@ def jobs(options: argparse.Namespace) -> int:
 
 
 def run(options: argparse.Namespace) -> int:
-    """Run a ready-made job on a folder of Parquet extracts."""
+    """Run a ready-made job on a folder of Parquet extracts, or on a warehouse as it is stored."""
     job = JOBS[options.job]
+    takes = inspect.signature(job).parameters.keys()
     chosen = {name: value for name in ("warehouse", "as_of") if (value := getattr(options, name))}
-    if unknown := chosen.keys() - inspect.signature(job).parameters.keys():
-        logger.error("The job %s takes no %s", options.job, " and no ".join(sorted(unknown)))
+    if not options.source and not (options.warehouse and reads_warehouses(options.job)):
+        alternative = " or --warehouse" if reads_warehouses(options.job) else ""
+        logger.error("The job %s needs a folder of extracts%s", options.job, alternative)
         return 2
-    if options.warehouse:
-        chosen["warehouse"] = _open(options)
-    _emit(job(build_session(), options.source, **chosen), options)
+    if not options.source and "warehouse" not in takes:
+        del chosen["warehouse"]
+    if unknown := chosen.keys() - takes:
+        logger.error("The job %s takes no %s here", options.job, " and no ".join(sorted(unknown)))
+        return 2
+    warehouse = _open(options) if options.warehouse else None
+    if "warehouse" in chosen:
+        chosen["warehouse"] = warehouse
+    _emit(job(build_session(), options.source or warehouse, **chosen), options)
     return 0
 
 
@@ -132,7 +142,7 @@ def _load(options: argparse.Namespace, delivery: str | None, max_rejects: int |
     try:
         loads.load_all(attempt, delivery, as_of, strict=options.strict, max_rejects=max_rejects)
     except LoadFailed as failure:
-        logger.error("%s: %s", failure, failure.__cause__)
+        logger.error("%s", failure)
         logger.error("Remove the cause, then repeat the command with --resume %d", attempt.number)
         return 1
     return 0
@@ -202,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
     running = add(run, named, shown)
     running.add_argument("job", choices=JOBS, metavar="JOB", help="see the command jobs")
-    running.add_argument("source", help="the folder of Parquet extracts")
-    running.add_argument("--warehouse", help="store tables here instead of in scratch space")
+    running.add_argument("source", nargs="?", help="the folder of Parquet extracts")
+    running.add_argument("--warehouse", help="store tables here, and read it if no source is given")
     running.add_argument("--as-of", type=date.fromisoformat, help="the day to take for today")
     return parser

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions import to_bigint
-from smeltery.incremental.batches import Deliveries
+from smeltery.incremental.batches import Deliveries, LateDelivery
 from smeltery.operators.joins import lookup, new_to
 from smeltery.operators.numbering import number_rows
 from smeltery.sources.feeds import SALES
@@ -25,10 +25,17 @@ _KEY_COLUMNS = ("customer_id", "customer_key", "batch_no AS first_batch")
 
 
 def maintain_customer_keys(
-    warehouse: Warehouse, extract: DataFrame, deliveries: Deliveries
+    warehouse: Warehouse, extract: DataFrame, deliveries: Deliveries, *, accept_late: bool = False
 ) -> StoredTable:
-    """Give a key to each customer id that has none: the extract's first, then batch by batch."""
+    """Give a key to each customer id that has none: the extract's first, then batch by batch.
+
+    A late batch cannot get the keys that were its turn, since no key ever changes. It raises
+    ``LateDelivery``, unless ``accept_late`` lets its new ids take the next free keys.
+    """
     keys = warehouse.table(GOLD, CUSTOMER_KEYS)
+    late = [batch for batch in deliveries.pending(keys) if keys.is_late(batch)]
+    if late and not accept_late:
+        raise LateDelivery(f"Batches {late} came after later ones got their keys; see accept_late")
     if not keys.exists:
         extracted = extract.selectExpr("cst_id", "int(NULL) AS batch_no")
         keys.append(_new_keys(keys, extracted).selectExpr(*_KEY_COLUMNS))
@@ -51,7 +58,7 @@ def link_late_customers(
     table = warehouse.table(GOLD, KEYED_SALES)
     if not table.exists:
         first_keys = keys.where("resolved_batch IS NULL")
-        table.replace(lookup(sales, first_keys, customer, hot_in=sales))
+        table.replace(lookup(sales, first_keys, customer, hot_in=sales), key=customer)
 
     if pending := deliveries.pending(table):
         orphans = materialize(table.read().where("customer_key IS NULL").select(*SALES.columns))

@@ -51,8 +51,8 @@ def add_to_totals(
 def refresh_monthly_sales(warehouse: Warehouse, delta: DataFrame) -> StoredTable:
     """Merge sales deliveries, and keep the gold totals per month and product in step with them.
 
-    The totals are built from the stored lines first, if they are missing or were left behind by a
-    load or a merge that ran without them.
+    The totals are first built from the stored lines, unless they stem from the same full load and
+    have had the same batches.
     """
     lines = warehouse.table(SILVER, SALES.name)
     totals = warehouse.table(GOLD, MONTHLY_PRODUCT_SALES)
@@ -62,9 +62,10 @@ def refresh_monthly_sales(warehouse: Warehouse, delta: DataFrame) -> StoredTable
         replaced = lines.read(having=arriving.select(*SALES_KEY))
         add_to_totals(totals, key, batch, _monthly_measures(arriving), _monthly_measures(replaced))
 
-    merged = lines.version.batch
-    if merged is None or not totals.has_batch(merged):
-        totals.replace(_summed(_monthly_measures(lines.read()), key), merged)
+    stored = lines.version
+    if (totals.version.source, totals.version.applied) != (stored.origin, stored.applied):
+        with materialized(_summed(_monthly_measures(lines.read()), key)) as groups:
+            totals.replace(groups, stored.batches, key=key, source=stored.origin)
     merge_sales(warehouse, delta, before_merge=apply)
     return totals
 

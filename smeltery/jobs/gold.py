@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.jobs.sources import Source, star_of
 from smeltery.plans import gold, history
+from smeltery.plans.bronze import landed
 from smeltery.plans.conformed import conformed_star
+from smeltery.plans.consolidation import consolidate
+from smeltery.plans.lineage import trace_gold
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse, cleanse_customers, cleanse_extras
+from smeltery.session import in_parallel
 from smeltery.sources.delivery import unpack_archive
-from smeltery.sources.extracts import read_extracts, read_extracts_with_deltas
-from smeltery.sources.feeds import CUSTOMERS, EXTRAS
-from smeltery.warehouse import Warehouse, glossary, loads, publishing
+from smeltery.sources.extracts import read_extracts, read_extracts_with_deltas, read_line_archive
+from smeltery.sources.feeds import CUSTOMERS, EXTRAS, SALES
+from smeltery.warehouse import SILVER, Warehouse, erasure, glossary, loads, publishing
 from smeltery.warehouse.publishing import publish_table
 from smeltery.warehouse.run_log import Run
 
+logger = logging.getLogger(__name__)
+
 SALES_BY_MARKET = """
     SELECT year(order_date) AS order_year, country, category,
            count(*) AS line_count, sum(quantity) AS quantity, sum(sales_amount) AS sales_amount
@@ -32,16 +41,63 @@ def warehouse_end_to_end(
     warehouse: Warehouse | None = None,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Take the archived CSV files through all layers; return the published fact with attributes."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    loads.load_all(Run(warehouse), unpack_archive(spark, source_dir), as_of)
-    return gold.fact_with_attributes(
+    """Take the archived CSV files through all layers; return the published fact with attributes.
+
+    A warehouse whose gold layer is a release is refused, since it would not show the load.
+    """
+    warehouse = _loaded_from_archive(spark, source_dir, warehouse, as_of)
+    return gold.sales_with_attributes(
+        warehouse.silver()[SALES],
         publishing.published_star(warehouse),
         ["customer_id", "country", "gender"],
         ["product_number", "category"],
     )
 
 
+def gold_lineage(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the archived CSV files, and publish which lines each gold row was made from."""
+    warehouse = _loaded_from_archive(spark, source_dir, warehouse, DEFAULT_AS_OF)
+    return publish_table(warehouse, "lineage", trace_gold(read_line_archive(spark, source_dir)))
+
+
+def warehouse_consolidation(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish one star schema for the extracts and a branch's archived files; return its fact."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    sites = read_extracts(spark, source_dir), landed(read_line_archive(spark, source_dir))
+    stars = in_parallel(spark, *(partial(gold.star_schema, cleanse(bronze)) for bronze in sites))
+    merged, branch_keys = consolidate(*stars)
+    tables = {**vars(merged), "branch_keys": branch_keys}
+    stored = publishing.publish_tables(warehouse, tables, prefix="consolidated_")
+    star = gold.Star(**{name: stored[name] for name in vars(merged)})
+    return gold.fact_with_attributes(star, ["customer_id", "country"], ["product_number", "cost"])
+
+
+def customer_data_erasure(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoff: date = erasure.DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Erase lapsed customers' names and birth dates from every layer; return what is left of all.
+
+    A warehouse without customers is loaded from the extracts first.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publishing.require_unreleased(warehouse)
+    if not warehouse.table(SILVER, CUSTOMERS.name).row_count():
+        run = Run(warehouse)
+        loads.land_tables(run, read_extracts(spark, source_dir))
+        loads.load_silver(run)
+        publishing.publish_views(run)
+    for folder in erasure.erase_lapsed_customers(warehouse, cutoff):
+        logger.warning("Delete %s to complete the erasure", folder)
+    return erasure.personal_data(warehouse)
+
+
 def dim_customers(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -100,9 +156,9 @@ def gold_adhoc_sql(
     return publishing.query_gold(warehouse, statement)
 
 
-def gold_data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_data_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Every column of the star schema with its type, meaning, nulls and range of values."""
-    return glossary.data_catalog(gold.star_schema(cleanse(read_extracts(spark, source_dir))))
+    return glossary.data_catalog(star_of(spark, source))
 
 
 def dim_customers_loose_keys(
@@ -131,3 +187,12 @@ def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """All delivered customer rows as a history of versions, in place of only the latest."""
     raw = read_extracts_with_deltas(spark, source_dir)[CUSTOMERS]
     return history.customer_history(cleanse_customers(raw))
+
+
+def _loaded_from_archive(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None, as_of: date
+) -> Warehouse:
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publishing.require_unreleased(warehouse)
+    loads.load_all(Run(warehouse), unpack_archive(spark, source_dir), as_of)
+    return warehouse

@@ -4,23 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.jobs.sources import Source, bronze_of, layers_of, silver_of
 from smeltery.mastering import customers
-from smeltery.plans.silver import cleanse
-from smeltery.sources.extracts import read_extracts
 from smeltery.sources.feeds import CUSTOMERS
 
 
-def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of customer ids that shared customer numbers tie together, however long the chain."""
-    return customers.identity_clusters(read_extracts(spark, source_dir)[CUSTOMERS])
+    return customers.identity_clusters(bronze_of(spark, source)[CUSTOMERS])
 
 
-def customer_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_duplicate_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of accounts that probably belong to one person, despite misspelt names."""
-    return customers.duplicate_candidates(cleanse(read_extracts(spark, source_dir)))
+    return customers.duplicate_candidates(silver_of(spark, source))
 
 
-def customer_golden_record(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_golden_record(spark: SparkSession, source: Source) -> DataFrame:
     """One master record per real customer, with the best known value of each attribute."""
-    bronze = read_extracts(spark, source_dir)
-    return customers.golden_records(bronze[CUSTOMERS], cleanse(bronze))
+    layers = layers_of(spark, source)
+    return customers.golden_records(layers.bronze[CUSTOMERS], layers.silver)

@@ -6,46 +6,41 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.jobs.sources import Source, silver_of
 from smeltery.models import customers, forecast, products
 from smeltery.models.periods import DEFAULT_HOLDOUT, Holdout
 from smeltery.plans.gold import product_dimension
-from smeltery.plans.silver import DEFAULT_AS_OF, cleanse
-from smeltery.sources.extracts import read_extracts
-from smeltery.sources.feeds import Layer
+from smeltery.plans.silver import DEFAULT_AS_OF
 
 
 def customer_segments(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Four customer segments, learned from recency, order frequency and spending."""
-    return customers.segments(_silver(spark, source_dir), as_of)
+    return customers.segments(silver_of(spark, source), as_of)
 
 
 def repeat_purchase_model(
-    spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT
+    spark: SparkSession, source: Source, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
     """Each customer's probability of ordering in the held-out months, and whether they did."""
-    return customers.repeat_purchase(_silver(spark, source_dir), holdout)
+    return customers.repeat_purchase(silver_of(spark, source), holdout)
 
 
 def category_sales_forecast(
-    spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT
+    spark: SparkSession, source: Source, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
     """Forecast sales per category for the held-out months, beside what was really sold."""
-    return forecast.category_forecast(_silver(spark, source_dir), holdout)
+    return forecast.category_forecast(silver_of(spark, source), holdout)
 
 
-def product_line_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_line_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """Proposed lines for products that lack one, and for held-out products to score them by."""
-    return products.impute_product_lines(product_dimension(_silver(spark, source_dir)))
+    return products.impute_product_lines(product_dimension(silver_of(spark, source)))
 
 
 def product_recommendations(
-    spark: SparkSession, source_dir: str, holdout: Holdout = DEFAULT_HOLDOUT
+    spark: SparkSession, source: Source, holdout: Holdout = DEFAULT_HOLDOUT
 ) -> DataFrame:
     """Five new products for each customer, and whether they bought them in the held-out months."""
-    return products.tested_recommendations(_silver(spark, source_dir), holdout)
-
-
-def _silver(spark: SparkSession, source_dir: str) -> Layer:
-    return cleanse(read_extracts(spark, source_dir))
+    return products.tested_recommendations(silver_of(spark, source), holdout)

@@ -1,4 +1,4 @@
-"""Jobs that check, profile and audit the extracts and what the warehouse makes of them."""
+"""Jobs that check, profile and audit a stored warehouse, or extracts before they are loaded."""
 
 from __future__ import annotations
 
@@ -8,156 +8,158 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.incremental.merges import latest_product_versions, revised_history
+from smeltery.jobs.sources import Source, bronze_of, layers_of, silver_of, star_of
 from smeltery.plans import gold
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse, cleanse_products
 from smeltery.quality import audits, checks, profiles, suite
-from smeltery.quality.checks import Layers
 from smeltery.session import in_parallel
 from smeltery.sources.extracts import read_delta, read_extracts, read_extracts_with_deltas
 from smeltery.sources.feeds import CRM_FEEDS, CUSTOMERS, FEEDS, PRODUCTS, SALES
 from smeltery.sources.scratch import materialize
-from smeltery.warehouse import AUDIT, SILVER, Warehouse
+from smeltery.warehouse import AUDIT, SILVER, Warehouse, publishing
 
 
 def silver_quality_suite(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """All pass-or-fail checks of a silver load, with the number of violations of each."""
-    return suite.silver_checks(_layers(spark, source_dir, as_of))
+    return suite.silver_checks(layers_of(spark, source, as_of))
 
 
-def check_cast_failures(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+def check_cast_failures(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Raw values that typing would lose. With ``strict``, losing an essential one is an error."""
-    layers = _layers(spark, source_dir)
+    layers = layers_of(spark, source)
     if strict:
         for feed in FEEDS:
             checks.require_readable(layers.bronze, feed)
     return checks.cast_failures(layers)
 
 
-def check_text_length(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_text_length(spark: SparkSession, source: Source) -> DataFrame:
     """Bronze values that are wider than the source systems' 50 characters."""
-    return checks.text_length(_layers(spark, source_dir))
+    return checks.text_length(layers_of(spark, source))
 
 
-def check_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Null and repeated primary keys of the master tables, before and after cleansing."""
-    return checks.duplicate_keys(_layers(spark, source_dir))
+    return checks.duplicate_keys(layers_of(spark, source))
 
 
-def check_untrimmed_text(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_untrimmed_text(spark: SparkSession, source: Source) -> DataFrame:
     """Names and category texts with stray spaces, before and after cleansing."""
-    return checks.untrimmed_text(_layers(spark, source_dir))
+    return checks.untrimmed_text(layers_of(spark, source))
 
 
-def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_product_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Product versions whose cleansed cost is negative or missing."""
-    return checks.product_cost(_layers(spark, source_dir))
+    return checks.product_cost(layers_of(spark, source))
 
 
-def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_product_date_order(spark: SparkSession, source: Source) -> DataFrame:
     """Product versions that end before they start, before and after cleansing."""
-    return checks.product_date_order(_layers(spark, source_dir))
+    return checks.product_date_order(layers_of(spark, source))
 
 
-def check_product_version_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_product_version_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Periods in which a product number has several valid versions, and so no single cost."""
-    return checks.product_version_overlap(_layers(spark, source_dir))
+    return checks.product_version_overlap(layers_of(spark, source))
 
 
-def check_sales_unknown_product(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_sales_unknown_product(spark: SparkSession, source: Source) -> DataFrame:
     """Cleansed sales lines whose product is in no product version."""
-    return checks.sales_unknown_product(_layers(spark, source_dir))
+    return checks.sales_unknown_product(layers_of(spark, source))
 
 
-def check_sales_unknown_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_sales_unknown_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Raw sales lines whose customer is not among the cleansed customers."""
-    return checks.sales_unknown_customer(_layers(spark, source_dir))
+    return checks.sales_unknown_customer(layers_of(spark, source))
 
 
-def check_sales_date_digits(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_sales_date_digits(spark: SparkSession, source: Source) -> DataFrame:
     """Raw sales dates that are not plausible eight-digit numbers."""
-    return checks.sales_date_digits(_layers(spark, source_dir))
+    return checks.sales_date_digits(layers_of(spark, source))
 
 
-def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_sales_date_order(spark: SparkSession, source: Source) -> DataFrame:
     """Cleansed sales lines that were ordered after they were shipped or due."""
-    return checks.sales_date_order(_layers(spark, source_dir))
+    return checks.sales_date_order(layers_of(spark, source))
 
 
-def check_sales_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_sales_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Proposed repairs for cleansed lines that still break sales = quantity x price."""
-    return checks.sales_amounts(_layers(spark, source_dir))
+    return checks.sales_amounts(layers_of(spark, source))
 
 
-def check_sales_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_sales_price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Cleansed sales lines priced far from what their product usually cost that year."""
-    return checks.sales_price_outliers(_layers(spark, source_dir))
+    return checks.sales_price_outliers(layers_of(spark, source))
 
 
-def check_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_order_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Orders whose lines disagree on the customer or the order date."""
-    return checks.order_consistency(_layers(spark, source_dir))
+    return checks.order_consistency(layers_of(spark, source))
 
 
-def check_erp_unknown_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_erp_unknown_customers(spark: SparkSession, source: Source) -> DataFrame:
     """ERP rows that match no CRM customer even after their keys are aligned."""
-    return checks.erp_unknown_customers(_layers(spark, source_dir))
+    return checks.erp_unknown_customers(layers_of(spark, source))
 
 
-def check_unused_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_unused_categories(spark: SparkSession, source: Source) -> DataFrame:
     """ERP categories that no product uses."""
-    return checks.unused_categories(_layers(spark, source_dir))
+    return checks.unused_categories(layers_of(spark, source))
 
 
 def check_birthdate_range(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Birth dates in the distant past or after ``as_of``, before and after cleansing."""
-    return checks.birthdate_range(_layers(spark, source_dir, as_of))
+    return checks.birthdate_range(layers_of(spark, source, as_of))
 
 
-def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_fact_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Fact rows that fail to link to the customer or the product dimension."""
-    star = gold.star_schema(_layers(spark, source_dir).silver)
-    # This fact has just taken its keys from these dimensions, so only a null key can fail.
-    suspects = materialize(star.fact_sales.where("customer_key IS NULL OR product_key IS NULL"))
-    return suite.fact_orphans(replace(star, fact_sales=suspects))
+    star = star_of(spark, source)
+    if not isinstance(source, Warehouse) or publishing.has_views(source):
+        # This fact takes its keys from these dimensions as it is read, so only a null key can fail.
+        suspects = star.fact_sales.where("customer_key IS NULL OR product_key IS NULL")
+        star = replace(star, fact_sales=materialize(suspects))
+    return suite.fact_orphans(star)
 
 
-def check_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     """The values of each coded column with their counts, to confirm standardization."""
-    return profiles.value_domains(_layers(spark, source_dir))
+    return profiles.value_domains(layers_of(spark, source))
 
 
-def landing_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+def landing_preview(spark: SparkSession, source: Source) -> DataFrame:
     """Ten rows of each bronze table, for a first look at what was landed."""
-    return profiles.preview(read_extracts(spark, source_dir))
+    return profiles.preview(bronze_of(spark, source))
 
 
-def landing_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def landing_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, blanks, padding, cardinality and extremes of every bronze column."""
-    return profiles.column_profile(read_extracts(spark, source_dir))
+    return profiles.column_profile(bronze_of(spark, source))
 
 
-def landing_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def landing_format_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The shapes of the values of every bronze column, to discover how a source writes them."""
-    return profiles.format_profile(read_extracts(spark, source_dir))
+    return profiles.format_profile(bronze_of(spark, source))
 
 
-def code_rule_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+def code_rule_preview(spark: SparkSession, source: Source) -> DataFrame:
     """Each raw code or country spelling beside the value that it becomes."""
-    return profiles.rule_preview(read_extracts(spark, source_dir))
+    return profiles.rule_preview(bronze_of(spark, source))
 
 
-def key_overlap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def key_overlap_report(spark: SparkSession, source: Source) -> DataFrame:
     """How well the keys of related silver tables overlap, in both directions."""
-    return profiles.key_overlap(_layers(spark, source_dir).silver)
+    return profiles.key_overlap(silver_of(spark, source))
 
 
-def key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+def key_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer number and category id of each silver table, with its number of rows."""
-    return profiles.key_inventory(_layers(spark, source_dir).silver)
+    return profiles.key_inventory(silver_of(spark, source))
 
 
 def delivery_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,52 +168,55 @@ def delivery_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.delivery_drift(read_extracts(spark, source_dir), deltas)
 
 
-def orphan_product_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_product_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Sold product numbers that match no product, with the product that was probably meant."""
-    return audits.orphan_product_matches(_layers(spark, source_dir).silver)
+    return audits.orphan_product_matches(silver_of(spark, source))
 
 
-def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Sales rows and amounts in bronze, silver and gold, month by month."""
-    return audits.reconcile_layers(_layers(spark, source_dir))
+    layers = layers_of(spark, source)
+    if layers.is_stored:
+        return audits.reconcile_stored_layers(layers, star_of(spark, source))
+    return audits.reconcile_layers(layers)
 
 
-def silver_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
     """Checksums of the silver tables, to prove that another warehouse holds the same rows."""
-    return audits.fingerprints(_layers(spark, source_dir).silver)
+    return audits.fingerprints(silver_of(spark, source))
 
 
-def sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_repair_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many amounts and prices the repairs changed, and what that did to revenue."""
-    return audits.sales_repairs(read_extracts(spark, source_dir))
+    return audits.sales_repairs(bronze_of(spark, source))
 
 
-def sales_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_repeated_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Orders that list one product on several lines, and the revenue in exact copies."""
-    return audits.repeated_sales_lines(_layers(spark, source_dir).silver[SALES])
+    return audits.repeated_sales_lines(silver_of(spark, source)[SALES])
 
 
-def customer_dedupe_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_dedupe_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer row that the silver load drops, with the reason."""
-    return audits.dropped_customer_rows(read_extracts(spark, source_dir)[CUSTOMERS])
+    return audits.dropped_customer_rows(bronze_of(spark, source)[CUSTOMERS])
 
 
-def gender_survivorship_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def gender_survivorship_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Where the CRM and the ERP disagree on gender, and which of them prevails."""
-    return audits.gender_survivorship(_layers(spark, source_dir).silver)
+    return audits.gender_survivorship(silver_of(spark, source))
 
 
-def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Business keys that occur twice in a dimension, and the revenue that they count too often."""
-    return audits.fact_fanout(_layers(spark, source_dir).silver)
+    return audits.fact_fanout(silver_of(spark, source))
 
 
 def sales_quarantine_split(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store sound and faulty sales lines apart, and return the faulty ones with their reasons."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    lines = audits.sales_faults(_layers(spark, source_dir).silver)
+    lines = audits.sales_faults(silver_of(spark, source))
     sound = warehouse.table(SILVER, "sound_sales")
     quarantine = warehouse.table(AUDIT, "faulty_sales")
     commit_sound, faulty = sound.stage_sifted(lines, "reasons = ''", SALES.columns)
@@ -232,12 +237,8 @@ def surrogate_key_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_products_refresh_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """What merging the product delta would change in the product dimension. Nothing is stored."""
-    layers = _layers(spark, source_dir)
+    layers = layers_of(spark, source_dir)
     arrived = latest_product_versions(read_delta(spark, source_dir, PRODUCTS))
     merged = revised_history(cleanse_products(layers.bronze[PRODUCTS]), arrived)
     refreshed = layers.silver.replacing(PRODUCTS, merged)
     return audits.row_differences(gold.product_rows(layers.silver), gold.product_rows(refreshed))
-
-
-def _layers(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> Layers:
-    return Layers.of(read_extracts(spark, source_dir), as_of)

@@ -6,102 +6,110 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.jobs.sources import Source, bronze_of, silver_of
 from smeltery.plans.gold import flat_sales
-from smeltery.plans.silver import DEFAULT_AS_OF, cleanse
-from smeltery.reports import baskets, customers, estimates, sales
-from smeltery.sources.extracts import read_extracts
-from smeltery.sources.feeds import SALES, Layer
+from smeltery.plans.silver import DEFAULT_AS_OF
+from smeltery.reports import backlog, baskets, customers, estimates, sales
+from smeltery.sources.feeds import SALES
 from smeltery.warehouse import Warehouse
 from smeltery.warehouse.publishing import in_date_order, publish_table
 
 
 def sales_flat_table(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish every fact row with the attributes of its customer and product, as one table."""
-    rows = in_date_order(flat_sales(_silver(spark, source_dir)))
+    rows = in_date_order(flat_sales(silver_of(spark, source)))
     return publish_table(warehouse or Warehouse.scratch(spark), "sales_flat", rows)
 
 
 def sales_monthly_aggregate(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish sales by month, country and product category."""
-    rows = sales.monthly_aggregate(_silver(spark, source_dir))
+    rows = sales.monthly_aggregate(silver_of(spark, source))
     return publish_table(warehouse or Warehouse.scratch(spark), "sales_monthly", rows)
 
 
-def sales_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_backlog_snapshot(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    first_day: date = backlog.FIRST_DAY,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Publish, for each day and category, the orders that were still waiting to be shipped."""
+    rows = backlog.daily_backlog(silver_of(spark, source), first_day, as_of)
+    return publish_table(warehouse or Warehouse.scratch(spark), "order_backlog", rows)
+
+
+def sales_category_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sales down the product hierarchy, with subtotals and each level's share of its parent."""
-    return sales.category_rollup(_silver(spark, source_dir))
+    return sales.category_rollup(silver_of(spark, source))
 
 
-def sales_demographic_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_demographic_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Sales and buyers by every combination of country, gender, marital status and birth decade."""
-    return customers.demographic_cube(_silver(spark, source_dir))
+    return customers.demographic_cube(silver_of(spark, source))
 
 
-def sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each product line's monthly sales, running total and growth over the previous year."""
-    return sales.trend(_silver(spark, source_dir))
+    return sales.trend(silver_of(spark, source))
 
 
-def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best-selling products of each category and year."""
-    return sales.top_products(_silver(spark, source_dir))
+    return sales.top_products(silver_of(spark, source))
 
 
-def shipping_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Days from order to shipping by country and year, and lines shipped after they were due."""
-    return sales.shipping_performance(_silver(spark, source_dir))
+    return sales.shipping_performance(silver_of(spark, source))
 
 
-def product_margin_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_margin_report(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's yearly revenue and margin, at the cost that was valid when it was sold."""
-    return sales.product_margins(_silver(spark, source_dir))
+    return sales.product_margins(silver_of(spark, source))
 
 
-def customer_report(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def customer_report(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every customer's orders, spending, recency and rank by revenue."""
-    return customers.customer_report(_silver(spark, source_dir), as_of)
+    return customers.customer_report(silver_of(spark, source), as_of)
 
 
-def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each month's first-time buyers order again in later months."""
-    return customers.cohort_retention(_silver(spark, source_dir))
+    return customers.cohort_retention(silver_of(spark, source))
 
 
 def products_bought_together(
-    spark: SparkSession, source_dir: str, min_orders: int = baskets.MIN_ORDERS
+    spark: SparkSession, source: Source, min_orders: int = baskets.MIN_ORDERS
 ) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with their lift."""
-    return baskets.bought_together(_silver(spark, source_dir), min_orders)
+    return baskets.bought_together(silver_of(spark, source), min_orders)
 
 
-def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct values of every bronze column, to tell keys from codes cheaply."""
-    return estimates.column_cardinality(read_extracts(spark, source_dir))
+    return estimates.column_cardinality(bronze_of(spark, source))
 
 
 def approx_active_customers(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a sketch of each country's monthly buyers, and estimate longer periods from those."""
-    sketches = estimates.buyer_sketches(_silver(spark, source_dir))
+    sketches = estimates.buyer_sketches(silver_of(spark, source))
     stored = publish_table(warehouse or Warehouse.scratch(spark), "buyer_sketches", sketches)
     return estimates.active_customers(stored)
 
 
-def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated yearly distribution of order values, for spotting implausible amounts."""
-    return estimates.order_value_quantiles(_silver(spark, source_dir)[SALES])
+    return estimates.order_value_quantiles(silver_of(spark, source)[SALES])
 
 
-def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Customer ids and product numbers that dominate the sales feed, such as catch-all accounts."""
-    lines = read_extracts(spark, source_dir)[SALES]
+    lines = bronze_of(spark, source)[SALES]
     return estimates.dominant_values(lines, ["sls_cust_id", "sls_prd_key"])
-
-
-def _silver(spark: SparkSession, source_dir: str) -> Layer:
-    return cleanse(read_extracts(spark, source_dir))

@@ -11,7 +11,6 @@ from smeltery.sources.delivery import unpack_archive
 from smeltery.sources.extracts import read_extracts
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES, Feed
 from smeltery.warehouse import SILVER, Warehouse, loads
-from smeltery.warehouse.publishing import refresh_views
 from smeltery.warehouse.run_log import Run
 
 
@@ -99,5 +98,4 @@ def _store(
     warehouse = warehouse or Warehouse.scratch(spark)
     rows = rows_to_store(feed, read_extracts(spark, source_dir)[feed], as_of)
     warehouse.table(SILVER, feed.name).replace(rows)
-    refresh_views(warehouse)
     return warehouse.silver()[feed]

@@ -2,12 +2,14 @@
 
 ``sql/<job>.sql`` specifies the job of that name, and ``sql/parts`` holds steps that several share.
 Within a file, ``{{name}}`` stands for another file as a subquery. A file can apply another one to
-different rows by defining a common table expression under the source table's name.
+different rows by defining a common table expression under the source table's name. With
+``{{name: step}}``, a common table expression stands in for a step of that file too.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
@@ -19,14 +21,19 @@ def specified_jobs() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
 
 
-def specification(name: str) -> str:
+def specification(name: str, given: Sequence[str] = ()) -> str:
     """The self-contained query that states the result of a job, or of a shared step."""
     path = _FOLDER / f"{name}.sql"
     if not path.is_file():
         path = _FOLDER / "parts" / f"{name}.sql"
-    return with_subqueries(path.read_text(encoding="utf-8"))
+    return with_subqueries(path.read_text(encoding="utf-8"), given)
 
 
-def with_subqueries(query: str) -> str:
-    """``query`` with every ``{{name}}`` filled in."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{specification(found[1])})", query)
+def with_subqueries(query: str, given: Sequence[str] = ()) -> str:
+    """``query`` with every ``{{name}}`` filled in, by a plain name if it is among ``given``."""
+
+    def filled(found: re.Match) -> str:
+        name, *steps = found[1].replace(":", " ").split()
+        return name if name in given else f"(\n{specification(name, [*given, *steps])})"
+
+    return re.sub(r"\{\{([\w: ]+)\}\}", filled, query)

@@ -1,30 +1,9 @@
 -- The star schema of the rows that land from the archived files.
-WITH landed AS (FROM {{load_bronze}}),
-crm_cust_info (
-    cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date
-) AS (
-    SELECT COLUMNS('field_[1-7]') FROM landed WHERE feed = 'crm_cust_info'
-),
-crm_prd_info (
-    prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt
-) AS (
-    SELECT COLUMNS('field_[1-7]') FROM landed WHERE feed = 'crm_prd_info'
-),
-crm_sales_details (
-    sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
-    sls_quantity, sls_price
-) AS (
-    SELECT COLUMNS('field_[1-9]') FROM landed WHERE feed = 'crm_sales_details'
-),
-erp_cust_az12 (cid, bdate, gen) AS (
-    SELECT COLUMNS('field_[1-3]') FROM landed WHERE feed = 'erp_cust_az12'
-),
-erp_loc_a101 (cid, cntry) AS (
-    SELECT COLUMNS('field_[1-2]') FROM landed WHERE feed = 'erp_loc_a101'
-),
-erp_px_cat_g1v2 (id, cat, subcat, maintenance) AS (
-    SELECT COLUMNS('field_[1-4]') FROM landed WHERE feed = 'erp_px_cat_g1v2'
-)
-SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date, sales_amount,
-       quantity, price, customer_id, country, gender, product_number, category
-FROM {{star_rows}}
+WITH star AS (FROM {{branch_star}})
+SELECT f.order_number, f.product_key, f.customer_key, f.order_date, f.shipping_date, f.due_date,
+       f.sales_amount, f.quantity, f.price, c.customer_id, c.country, c.gender, p.product_number,
+       p.category
+FROM star AS f
+LEFT JOIN star AS c ON c.part = 'dim_customers' AND c.customer_key = f.customer_key
+LEFT JOIN star AS p ON p.part = 'dim_products' AND p.product_key = f.product_key
+WHERE f.part = 'fact_sales'

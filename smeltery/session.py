@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -85,10 +86,25 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 def started(
     spark: SparkSession, actions: Sequence[Callable[[], Result]]
 ) -> Iterator[list[Future[Result]]]:
-    """Start independent Spark actions side by side. The block ends when all of them have."""
-    inheriting = inheritable_thread_target(spark)
+    """Start independent Spark actions side by side. The block ends when all of them have.
+
+    If the block raises, the Spark jobs of the actions that are still running are cancelled.
+    """
+    context, tag = spark.sparkContext, f"smeltery-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Result]) -> Result:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        yield [pool.submit(inheriting(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), one) for one in actions]
+        try:
+            yield futures
+        except BaseException:
+            # An action may be between two jobs just now, so once is not enough.
+            while wait(futures, timeout=0.1).not_done:
+                context.cancelJobsWithTag(tag)
+            raise
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

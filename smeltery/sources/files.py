@@ -87,7 +87,11 @@ class Files:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.delete_own(folder)
+
+    def delete_own(self, folder: str) -> None:
+        """Delete a folder that the caller itself named and created in this application."""
+        self._system.delete(self._path(folder), True)
 
     def _make_unique_folder(self, parent: str) -> str:
         folder = self.qualified(f"{parent}/smeltery-{uuid.uuid4().hex}")

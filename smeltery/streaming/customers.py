@@ -12,7 +12,7 @@ from smeltery.functions import to_bigint
 from smeltery.operators.joins import lacking_keys, lookup, narrowed, new_to
 from smeltery.operators.rows import stack
 from smeltery.plans.silver import CUSTOMER_ATTRIBUTES, cleanse_customers, stamped
-from smeltery.sources.scratch import materialized
+from smeltery.sources.scratch import materialize, materialized
 from smeltery.streaming.runner import start
 from smeltery.warehouse import SILVER, Warehouse
 
@@ -73,7 +73,7 @@ def match_early_sales(
     """
     matches = warehouse.table(SILVER, EARLY_SALES)
     arrivals = warehouse.table(SILVER, "customer_arrivals")
-    known = known_customers.selectExpr("cst_id AS customer_id")
+    known = materialize(known_customers.selectExpr("cst_id AS customer_id"))
     sale = ("change_id", "customer_id", "received_at")
     deadline = F.col("received_at") + F.make_dt_interval(secs=F.lit(max_wait.total_seconds()))
 

@@ -21,12 +21,11 @@ def comment_of(spark: SparkSession, name: str) -> str | None:
 
 
 def create_table(
-    spark: SparkSession, name: str, schema: str, folder: str, comment: str, partition_by: str = ""
+    spark: SparkSession, name: str, schema: str, folder: str, comment: str, layout: str = ""
 ) -> None:
-    """Name the Parquet files in ``folder``. ``partition_by`` declares a further column."""
-    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    """Name the Parquet files in ``folder``. ``layout`` declares partitions and buckets."""
     spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} "
+        f"CREATE TABLE {name} ({schema}) USING parquet {layout} "
         f"LOCATION '{folder}' COMMENT '{comment}'"
     )
 

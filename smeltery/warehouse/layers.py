@@ -5,17 +5,22 @@ from __future__ import annotations
 import re
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.rows import labelled, stack
+from smeltery.plans.gold import customer_dimension, product_dimension
 from smeltery.plans.silver import stored_schema
-from smeltery.sources.feeds import FEEDS, Layer
+from smeltery.session import in_parallel
+from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, FEEDS, LOCATIONS, PRODUCTS, Layer
 from smeltery.sources.files import Files
 from smeltery.sources.scratch import scratch_path
 from smeltery.warehouse.catalog import drop_names
-from smeltery.warehouse.tables import StoredTable
+from smeltery.warehouse.tables import Commit, StoredTable
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -24,6 +29,13 @@ AUDIT = "audit"
 
 _ALL_LAYERS = (BRONZE, SILVER, GOLD, AUDIT)
 
+# How each dimension is built, and from which silver tables.
+DIMENSIONS = {
+    "dim_customers": (customer_dimension, (CUSTOMERS, EXTRAS, LOCATIONS)),
+    "dim_products": (product_dimension, (PRODUCTS, CATEGORIES)),
+}
+_MASTER_TABLES = {(SILVER, feed.name) for _, feeds in DIMENSIONS.values() for feed in feeds}
+
 
 class Warehouse:
     """The warehouse in the folder ``root``, with namespaces such as ``<prefix>silver``.
@@ -42,6 +54,7 @@ class Warehouse:
         self._tables: dict[tuple[str, str], StoredTable] = {}
         self._claimed: set[str] = set()
         self._opening = threading.Lock()
+        self._is_changing_silver = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -72,9 +85,41 @@ class Warehouse:
         with self._opening:
             if (layer, name) not in self._tables:
                 full_name, path = f"{self.namespace(layer)}.{name}", f"{self.folder}/{layer}/{name}"
-                self._tables[layer, name] = StoredTable(self.spark, full_name, path)
+                followers = [self.renumber_dimensions] if (layer, name) in _MASTER_TABLES else []
+                self._tables[layer, name] = StoredTable(self.spark, full_name, path, *followers)
             return self._tables[layer, name]
 
+    def numbered(self, dimension: str) -> StoredTable:
+        """The stored rows that the gold view of a dimension shows."""
+        return self.table(SILVER, f"{dimension}__numbered")
+
+    def stage_dimension(self, dimension: str) -> Commit:
+        """Number a dimension anew, unless it was numbered from the present silver tables."""
+        (build, feeds), table = DIMENSIONS[dimension], self.numbered(dimension)
+        source = " ".join(str(self.table(SILVER, feed.name).version.number) for feed in feeds)
+        if table.version.source == source:
+            return lambda: None
+        return table.stage(build(self.silver()), source)
+
+    def renumber_dimensions(self) -> None:
+        """Let the published dimensions catch up with silver. Every change of a table calls this."""
+        if self._is_changing_silver:
+            return
+        published = (name for name in DIMENSIONS if self.numbered(name).exists)
+        steps = (partial(self.stage_dimension, name) for name in published)
+        for commit in in_parallel(self.spark, *steps):
+            commit()
+
+    @contextmanager
+    def changing_silver(self) -> Iterator[None]:
+        """Put off :meth:`renumber_dimensions` until a block of changes ends, well or not."""
+        was_changing, self._is_changing_silver = self._is_changing_silver, True
+        try:
+            yield
+        finally:
+            self._is_changing_silver = was_changing
+            self.renumber_dimensions()
+
     def stored_tables(self) -> list[StoredTable]:
         """Open every table of the warehouse, which also makes them all reachable in SQL."""
         return [

@@ -6,41 +6,52 @@ change only when a new star schema passes its checks. Each takes the names over
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from smeltery.plans.gold import FACT_COLUMNS, Star, customer_dimension, product_dimension
+from smeltery.plans.gold import FACT_COLUMNS, SURROGATE_KEYS, Star
 from smeltery.quality.suite import gold_checks
 from smeltery.session import in_parallel
 from smeltery.sources.feeds import SALES
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialized
 from smeltery.warehouse.catalog import sql_text
 from smeltery.warehouse.glossary import GLOSSARY
-from smeltery.warehouse.layers import AUDIT, GOLD, SILVER, Warehouse
+from smeltery.warehouse.layers import AUDIT, DIMENSIONS, GOLD, SILVER, Warehouse
 from smeltery.warehouse.run_log import Run
-from smeltery.warehouse.tables import Commit, StoredTable
+from smeltery.warehouse.tables import Commit
 
 GOLD_CHECKS = "gold_checks"
 
-_DIMENSIONS = {"dim_customers": customer_dimension, "dim_products": product_dimension}
+# What the gold tables note as their source when they have passed the checks.
+_RELEASE = "release"
+
+
+class AlreadyReleased(RuntimeError):
+    """A job has to show the latest load in gold, but gold is a release that must not be touched."""
 
 
 def publish_views(run: Run) -> None:
     """Create or replace the three gold views over the stored silver layer.
 
     The fact is computed whenever it is read. The dimensions show stored rows, because numbering
-    them inside a view would sort them in one task on every read. Loads and merges of silver
-    renumber them, so publishing once is enough.
+    them inside a view would sort them in one task on every read. Any change to a silver table
+    renumbers them, so publishing once is enough.
     """
     run.load(GOLD, [{name: partial(_stage_view, run.warehouse, name) for name in GLOSSARY}])
 
 
-def refresh_views(warehouse: Warehouse) -> None:
-    """Renumber the dimensions after a change to silver, if they are published as views."""
-    if has_views(warehouse):
-        publish_views(Run(warehouse))
+def publish_and_check(run: Run) -> None:
+    """Let the gold views show the latest silver rows, and record their checks. A release stays."""
+    warehouse = run.warehouse
+    if is_released(warehouse):
+        return
+    publish_views(run)
+    star = published_star(warehouse)
+    with materialized(star.fact_sales.select(*SURROGATE_KEYS)) as keys:
+        record_checks(warehouse, GOLD_CHECKS, gold_checks(replace(star, fact_sales=keys)))
 
 
 def is_published(warehouse: Warehouse) -> bool:
@@ -50,34 +61,37 @@ def is_published(warehouse: Warehouse) -> bool:
 
 def has_views(warehouse: Warehouse) -> bool:
     """Whether the star schema is published as views."""
-    return any(_numbered(warehouse, name).exists for name in _DIMENSIONS)
+    return any(warehouse.numbered(name).exists for name in DIMENSIONS)
 
 
 def is_released(warehouse: Warehouse) -> bool:
-    """Whether the star schema is stored as tables, which a load leaves alone."""
-    return all(warehouse.table(GOLD, name).exists for name in GLOSSARY) and not has_views(warehouse)
+    """Whether gold holds the three tables of a :func:`release`, which loads leave alone."""
+    return all(warehouse.table(GOLD, name).version.source == _RELEASE for name in GLOSSARY)
+
+
+def require_unreleased(warehouse: Warehouse) -> None:
+    """Raise if gold would not follow a load."""
+    if is_released(warehouse):
+        raise AlreadyReleased(f"Gold in {warehouse.root} changes only with the next release")
 
 
 def release(warehouse: Warehouse, star: Star) -> DataFrame:
-    """Check ``star``, and store it as the gold tables only if every check passes.
+    """Write ``star`` out of sight, check those rows, and show them as gold only if all checks pass.
 
     The results of the checks are recorded and returned either way.
     """
-    results = materialize(gold_checks(star))
+    commit, staged = _stage_star(warehouse, star, _RELEASE)
+    results = gold_checks(staged)
     record_checks(warehouse, GOLD_CHECKS, results)
     if results.first().released:
-        publish_star(warehouse, star)
+        commit()
     return results
 
 
 def publish_star(warehouse: Warehouse, star: Star) -> None:
-    """Store ``star`` as the gold tables. Their keys belong together, so all are written first."""
-    star = replace(star, fact_sales=in_date_order(star.fact_sales))
-    steps = (partial(warehouse.table(GOLD, name).stage, getattr(star, name)) for name in GLOSSARY)
-    for commit in in_parallel(warehouse.spark, *steps):
-        commit()
-    for name in _DIMENSIONS:
-        _numbered(warehouse, name).drop()
+    """Store ``star`` unchecked as the gold tables, until the next full load publishes views."""
+    commit, _ = _stage_star(warehouse, star)
+    commit()
 
 
 def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -90,6 +104,15 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame
     return table.read()
 
 
+def publish_tables(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], prefix: str
+) -> dict[str, DataFrame]:
+    """:func:`publish_table` for tables that belong together, each under ``prefix`` and its name."""
+    commit, staged = _stage_tables(warehouse, tables, prefix=prefix)
+    commit()
+    return staged
+
+
 def in_date_order(sales: DataFrame) -> DataFrame:
     """Sort rows by ``order_date`` for storing, so that a filter on it skips most of each file.
 
@@ -111,9 +134,13 @@ def published_star(warehouse: Warehouse) -> Star:
 
 
 def attach(warehouse: Warehouse) -> None:
-    """Make all tables and views reachable in SQL, in a session whose catalog does not know them."""
+    """Make all tables and views reachable in SQL, in a session whose catalog does not know them.
+
+    Dimensions that a killed job left behind silver are renumbered.
+    """
     warehouse.stored_tables()
     if has_views(warehouse):
+        warehouse.renumber_dimensions()
         for name in _missing_names(warehouse):
             _create_view(warehouse, name)
 
@@ -129,8 +156,33 @@ def query_gold(warehouse: Warehouse, statement: str, **parameters: object) -> Da
         catalog.setCurrentDatabase(previous)
 
 
-def _numbered(warehouse: Warehouse, dimension: str) -> StoredTable:
-    return warehouse.table(SILVER, f"{dimension}__numbered")
+def _stage_tables(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], prefix: str = "", source: str = ""
+) -> tuple[Commit, dict[str, DataFrame]]:
+    """Write gold tables side by side, so that all are complete before any is shown."""
+    steps = (
+        partial(warehouse.table(GOLD, prefix + name).stage_for_review, rows, source)
+        for name, rows in tables.items()
+    )
+    commits, staged = zip(*in_parallel(warehouse.spark, *steps))
+
+    def commit() -> None:
+        for commit_table in commits:
+            commit_table()
+
+    return commit, dict(zip(tables, staged))
+
+
+def _stage_star(warehouse: Warehouse, star: Star, source: str = "") -> tuple[Commit, Star]:
+    star = replace(star, fact_sales=in_date_order(star.fact_sales))
+    commit_tables, staged = _stage_tables(warehouse, vars(star), source=source)
+
+    def commit() -> None:
+        commit_tables()
+        for name in DIMENSIONS:
+            warehouse.numbered(name).drop()
+
+    return commit, Star(**staged)
 
 
 def _missing_names(warehouse: Warehouse) -> list[str]:
@@ -139,8 +191,7 @@ def _missing_names(warehouse: Warehouse) -> list[str]:
 
 
 def _stage_view(warehouse: Warehouse, name: str) -> Commit:
-    build = _DIMENSIONS.get(name)
-    commit_rows = _numbered(warehouse, name).stage(build(warehouse.silver())) if build else None
+    commit_rows = warehouse.stage_dimension(name) if name in DIMENSIONS else None
 
     def commit() -> None:
         if commit_rows:
@@ -153,8 +204,8 @@ def _stage_view(warehouse: Warehouse, name: str) -> Commit:
 
 def _create_view(warehouse: Warehouse, name: str) -> None:
     gold = warehouse.namespace(GOLD)
-    if name in _DIMENSIONS:
-        query = f"SELECT * FROM {_numbered(warehouse, name).name}"
+    if name in DIMENSIONS:
+        query = f"SELECT * FROM {warehouse.numbered(name).name}"
     else:
         # All three sides are plain scans, so adaptive execution can split a dominant key.
         query = f"""

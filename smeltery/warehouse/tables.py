@@ -2,7 +2,7 @@
 
 Overwriting a Parquet table in place loses its rows when the write fails. So every load is staged:
 Spark writes it to a new folder, ``load_id=<n>``. Only then does a small version file list the
-folders that now make up the table, and the catalog is pointed at them. Nothing is deleted, so
+folders that now make up the table, and the catalog is pointed at them. A change deletes nothing, so
 running readers are never hurt.
 """
 
@@ -11,19 +11,24 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import having_keys, lookup
+from smeltery.operators.joins import having_keys
+from smeltery.operators.skew import broadcast_if_few
 from smeltery.sources.files import Files
 from smeltery.warehouse import catalog
+from smeltery.warehouse.buckets import SLOT, Buckets
 
 # Makes a staged load visible.
 Commit = Callable[[], None]
 
+# The number of the batch that a change comes from, or of several.
+Batch = int | Sequence[int]
+
 # A boolean column for ``merge``: such a row only removes the stored rows of its key.
 REMOVED = "_removed"
 
@@ -40,8 +45,13 @@ class NotLoaded(LookupError):
 class Version:
     """One state of a table.
 
-    ``mode`` is the kind of change that led to it, and ``key`` the columns that a merge goes by.
-    ``layout`` is the number of the version in which the mode or the columns last changed.
+    Attributes:
+        layout: The number of the version that last needed new entries in the catalog.
+        mode: The kind of change that the table is laid out for.
+        origin: Names the full load that the rows go back to, through any merges and compactions.
+        source: The writer's own note of what that load was made from.
+        applied: The batches applied since that load, as ranges from a first to a last.
+        batch: The batch that was applied last, which need not be the greatest.
     """
 
     number: int = 0
@@ -49,9 +59,33 @@ class Version:
     mode: str = "drop"
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    buckets: Buckets | None = None
+    origin: str = ""
+    source: str = ""
+    applied: list[list[int]] = field(default_factory=list)
     batch: int | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        """The version that a version file describes."""
+        fields = json.loads(text)
+        return cls(**{**fields, "buckets": fields["buckets"] and Buckets(**fields["buckets"])})
+
+    @property
+    def batches(self) -> list[int]:
+        """The applied batches, ascending."""
+        return [batch for first, last in self.applied for batch in range(first, last + 1)]
+
+    def having_applied(self, batch: Batch) -> Version:
+        """The same version with more applied batches."""
+        batches, applied = [batch] if isinstance(batch, int) else batch, []
+        for first, last in sorted([*self.applied, *([number, number] for number in batches)]):
+            if applied and first <= applied[-1][1] + 1:
+                applied[-1][1] = max(applied[-1][1], last)
+            else:
+                applied.append([first, last])
+        return replace(self, applied=applied, batch=max(batches, default=self.batch))
+
 
 class StoredTable:
     """A table in the folder ``path`` that SQL users reach as ``name``. It has one writer at a time.
@@ -59,14 +93,18 @@ class StoredTable:
     A change may carry the number of the ``batch`` that it comes from. The number is committed with
     the rows, so a restarted job can ask :meth:`has_batch` instead of applying a batch twice.
     Columns whose names start with an underscore are bookkeeping, and hidden from readers.
+    ``after_change`` is called after each commit.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(
+        self, spark: SparkSession, name: str, path: str, after_change: Commit = lambda: None
+    ):
         self.spark, self.name, self.path = spark, name, path
-        self._files = Files(spark, path)
-        latest = self._files.last_name(f"{path}/_versions")
-        text = self._files.read_text(f"{path}/_versions/{latest}") if latest else "{}"
-        self.version = Version(**json.loads(text))
+        self._files, self._after_change = Files(spark, path), after_change
+        self._own_folders: set[str] = set()
+        self.version = Version()
+        if latest := self._files.last_name(f"{path}/_versions"):
+            self.version = Version.from_json(self._files.read_text(f"{path}/_versions/{latest}"))
         if self.exists:
             self._register(self.version.folders)
 
@@ -76,29 +114,37 @@ class StoredTable:
         return bool(self.version.folders)
 
     def has_batch(self, batch: int) -> bool:
-        """Whether this batch, or a later one, has been applied."""
-        return self.version.batch is not None and batch <= self.version.batch
+        """Whether this very batch has been applied. A later one says nothing about it."""
+        return any(first <= batch <= last for first, last in self.version.applied)
+
+    def is_late(self, batch: int) -> bool:
+        """Whether a batch with a greater number has been applied."""
+        return any(last > batch for _, last in self.version.applied)
 
     def read(self, *, having: DataFrame | None = None, hidden: bool = False) -> DataFrame:
         """The rows of the current version. Later changes do not affect the result.
 
-        ``having`` keeps only the rows that agree with one of its distinct keys. Unlike a join of
-        the result, it applies before merged loads are reconciled, so the others are never shuffled.
+        ``having`` keeps only the rows that agree with one of its distinct keys. For the key that
+        the table is merged by, only those keys are shuffled. Other keys are broadcast if they are
+        few.
         """
         if not self.exists:
             raise NotLoaded(f"The table {self.name} has not been loaded")
-        is_merged = self.version.mode == "merge"
-        folders, key, columns = self.version.folders, self.version.key, self._columns(hidden)
-        stored = self._loads(folders) if is_merged else self._scan(folders, _ddl(columns))
-        rows = stored if having is None else having_keys(stored, having)
-        if not is_merged:
-            return rows
-        changed = self._loads(folders[1:]).groupBy(*key).agg(F.max("load_id").alias("_last_load"))
-        superseded = F.col("load_id") < F.col("_last_load")
-        current = lookup(
-            rows, changed, key, how="left_anti", null_safe=True, condition=superseded, hot_in=stored
-        )
-        return current.where(f"{REMOVED} IS NOT TRUE").selectExpr(*columns)
+        columns, buckets = self._columns(hidden), self.version.buckets
+        if buckets:
+            loads = ", ".join(str(_load_id(folder)) for folder in self.version.folders)
+            rows = self.spark.sql(self._current_rows_sql([*columns, SLOT], f"load_id IN ({loads})"))
+        else:
+            rows = self._scan(self.version.folders, _ddl(columns))
+
+        if having is not None and buckets and having.columns == buckets.key:
+            types = self.version.columns
+            typed = having.select(*(F.col(name).cast(types[name]) for name in buckets.key))
+            wanted, matches = buckets.in_every_slot(typed), buckets.same_key("stored", "wanted")
+            rows = rows.alias("stored").join(wanted.alias("wanted"), F.expr(matches), "left_semi")
+        elif having is not None:
+            rows = having_keys(rows, broadcast_if_few(having), hot=())
+        return rows.drop(SLOT)
 
     def row_count(self) -> int:
         """The number of rows that a reader gets; 0 if the table does not exist."""
@@ -108,11 +154,16 @@ class StoredTable:
         """Make the table an empty one with the DDL ``schema``."""
         folder = self._new_folder()
         self._files.make_folder(f"{self.path}/{folder}")
-        self._commit("replace", self._scan([folder], schema), [folder])
+        self._commit(_full_load(self._scan([folder], schema), folder))
 
-    def stage(self, rows: DataFrame, batch: int | None = None) -> Commit:
+    def stage(self, rows: DataFrame, source: str = "") -> Commit:
         """Write ``rows`` out of sight. Calling the result lets them replace the stored ones."""
-        return partial(self._commit, "replace", rows, [self._write(rows)], batch=batch)
+        return partial(self._commit, _full_load(rows, self._write(rows), source=source))
+
+    def stage_for_review(self, rows: DataFrame, source: str = "") -> tuple[Commit, DataFrame]:
+        """:meth:`stage` ``rows``, and also return them as written, to be checked first."""
+        version = _full_load(rows, self._write(rows), source=source)
+        return partial(self._commit, version), self._scan(version.folders, _ddl(version.columns))
 
     def stage_sifted(
         self, rows: DataFrame, keep: str, columns: Sequence[str]
@@ -125,74 +176,113 @@ class StoredTable:
         kept, left_out = f"{folder}/kept=true", f"{folder}/kept=false"
         for part in (kept, left_out):
             self._files.make_folder(f"{self.path}/{part}")
-        commit = partial(self._commit, "replace", rows.selectExpr(*columns), [kept])
+        commit = partial(self._commit, _full_load(rows.selectExpr(*columns), kept))
         return commit, self._scan([left_out], _ddl(dict(rows.dtypes)))
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Replace all rows. If the write fails, readers keep the earlier ones."""
-        commit = self.stage(rows, batch)
-        commit()
+    def replace(
+        self, rows: DataFrame, batch: Batch = (), *, key: Sequence[str] = (), source: str = ""
+    ) -> None:
+        """Replace all rows. If the write fails, readers keep the earlier ones.
+
+        Give the ``key`` of later merges to spare the first of them a rewrite of the table.
+        """
+        self._commit(replace(self._written_whole(rows, key), source=source).having_applied(batch))
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch = ()) -> None:
         """Add rows. They may bring new columns, which are null in the stored rows."""
         self._require_stored_columns(rows)
-        if self.version.mode == "merge" or self._is_fragmented():
-            self.compact()
-        self._commit("append", rows, [*self.version.folders, self._write(rows)], batch=batch)
+        if self.version.buckets or self._is_fragmented():
+            self.rewrite(key=())
+        self._commit(self._extended("append", rows, self._write(rows)).having_applied(batch))
 
-    def merge(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
+    def merge(self, rows: DataFrame, key: Sequence[str], batch: Batch = ()) -> None:
         """Let ``rows`` replace all stored rows that share their ``key``. Null equals null.
 
-        Only ``rows`` are written. Readers skip what they supersede until the table is compacted.
+        Only ``rows`` are shuffled and written. Readers skip what they supersede, bucket by bucket
+        and without a shuffle, until the table is compacted.
         """
         if not self.exists:
             live = rows.where(f"{REMOVED} IS NOT TRUE") if REMOVED in rows.columns else rows
-            self.replace(live, batch)
+            self.replace(live, batch, key=key)
             return
         self._require_stored_columns(rows)
-        if not self._can_merge_by(key) or self._is_fragmented():
+        self.bucket_by(key)
+        if self._is_fragmented():
             self.compact()
-        self._commit("merge", rows, [*self.version.folders, self._write(rows)], key, batch)
+        buckets = self.version.buckets
+        changes = buckets.slotted(rows)
+        if buckets.hot:
+            crowded = buckets.in_every_slot(rows.select(*key).where(buckets.is_hot()).distinct())
+            cleared = crowded.withColumn(REMOVED, F.lit(True))
+            changes = changes.unionByName(cleared, allowMissingColumns=True)
+        folder = self._write_buckets(changes, buckets)
+        self._commit(self._extended("merge", rows, folder).having_applied(batch))
+
+    def bucket_by(self, key: Sequence[str]) -> None:
+        """Lay the table out for merges and reads by ``key``, unless it is. This shuffles it."""
+        if self._key != list(key):
+            self.rewrite(key=key)
 
     def compact(self) -> None:
         """Rewrite the table as a single load with the same rows."""
-        self.replace(self.read(hidden=True), self.version.batch)
+        self.rewrite()
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: Sequence[str] | None = None,
+    ) -> None:
+        """Store what ``change`` makes of the rows. Unlike :meth:`replace`, batches stay applied."""
+        rows, previous = change(self.read(hidden=True)), self.version
+        version = self._written_whole(rows, self._key if key is None else key)
+        history = ("origin", "source", "applied", "batch")
+        self._commit(replace(version, **{name: getattr(previous, name) for name in history}))
 
     def drop(self) -> None:
         """Take the table out of the warehouse. Its files stay."""
         if self.exists:
+            loads = self._loads_name
             self._record(Version(self.version.number + 1))
-            catalog.drop_names(self.spark, self.name, f"{self.name}__loads")
+            catalog.drop_names(self.spark, self.name, loads)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. They can go once no job uses them."""
         used = {_load_of(folder) for folder in self.version.folders} | {"_versions"}
         return [f"{self.path}/{name}" for name in self._files.names(self.path) if name not in used]
 
+    def discard_own_history(self) -> None:
+        """Delete the folders that this very object wrote and has since superseded."""
+        for folder in self._own_folders - {_load_of(folder) for folder in self.version.folders}:
+            self._files.delete_own(f"{self.path}/{folder}")
+
+    @property
+    def _key(self) -> list[str]:
+        return self.version.buckets.key if self.version.buckets else []
+
+    @property
+    def _loads_name(self) -> str:
+        """The bucketed table behind a merged one. Each layout has its own, for running readers."""
+        return f"{self.name}__loads_{self.version.layout}"
+
     def _columns(self, hidden: bool) -> dict[str, str]:
         columns = self.version.columns.items()
         return {name: data_type for name, data_type in columns if hidden or name[0] != "_"}
 
-    def _scan(self, folders: Sequence[str], schema: str, **options: str) -> DataFrame:
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
-
-    def _loads(self, folders: Sequence[str]) -> DataFrame:
-        schema = _ddl({**self.version.columns, REMOVED: "boolean", "load_id": "bigint"})
-        return self._scan(folders, schema, basePath=self.path)
+    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _current_rows_sql(self, loads: str) -> str:
-        """What :meth:`read` does for a merged table, as a query over the catalog's ``loads``."""
-        key = ", ".join(self.version.key)
-        same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in self.version.key)
+    def _current_rows_sql(self, columns: Sequence[str], loads: str = "true") -> str:
+        """The rows of a merged table that none of the later ``loads`` supersedes."""
+        buckets = self.version.buckets
         return f"""
-            WITH changed AS (
-                SELECT {key}, max(load_id) AS load_id
-                FROM {loads} WHERE NOT {self.version.folders[0]} GROUP BY {key}
+            WITH stored AS (SELECT * FROM {self._loads_name} WHERE {loads}),
+            changed AS (
+                SELECT {SLOT}, {", ".join(buckets.key)}, max(load_id) AS load_id
+                FROM stored WHERE NOT {self.version.folders[0]} GROUP BY ALL
             )
-            SELECT {", ".join(self._columns(hidden=False))}
-            FROM {loads} AS stored
-            ANTI JOIN changed ON {same_key} AND stored.load_id < changed.load_id
+            SELECT {", ".join(columns)}
+            FROM stored ANTI JOIN changed
+            ON {buckets.same_key("stored", "changed")} AND stored.load_id < changed.load_id
             WHERE {REMOVED} IS NOT TRUE
         """
 
@@ -201,11 +291,6 @@ class StoredTable:
         if lacking := dict(sorted(self.version.columns.items() - set(rows.dtypes))):
             raise TypeError(f"Rows for {self.name} must have the columns {_ddl(lacking)}")
 
-    def _can_merge_by(self, key: Sequence[str]) -> bool:
-        """Whether the stored loads would still give the same rows when reconciled by ``key``."""
-        first, *later = self.version.folders
-        return first == _load_of(first) and (not later or list(key) == self.version.key)
-
     def _is_fragmented(self) -> bool:
         folders = self.version.folders
         if len(folders) >= MAX_LOADS:
@@ -217,27 +302,41 @@ class StoredTable:
         return sum(later) > first
 
     def _new_folder(self) -> str:
-        used = (int(_load_of(folder).removeprefix("load_id=")) for folder in self.version.folders)
-        return f"load_id={max(max(used, default=0) + 1, time.time_ns() // 1000)}"
+        used = max(map(_load_id, self.version.folders), default=0)
+        return f"load_id={max(used + 1, time.time_ns() // 1000)}"
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = self._new_folder()
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        self._own_folders.add(folder)
         return folder
 
-    def _commit(
-        self,
-        mode: str,
-        rows: DataFrame,
-        folders: list[str],
-        key: Sequence[str] = (),
-        batch: int | None = None,
-    ) -> None:
+    def _write_buckets(self, slotted: DataFrame, buckets: Buckets) -> str:
+        folder = self._new_folder()
+        buckets.write(slotted, f"{self.path}/{folder}", f"{self.name}__staged")
+        self._own_folders.add(folder)
+        return folder
+
+    def _written_whole(self, rows: DataFrame, key: Sequence[str]) -> Version:
+        if not key:
+            return _full_load(rows, self._write(rows))
+        buckets = Buckets.of(rows, key)
+        version = _full_load(rows, self._write_buckets(buckets.slotted(rows), buckets))
+        return replace(version, mode="merge", buckets=buckets)
+
+    def _extended(self, mode: str, rows: DataFrame, folder: str) -> Version:
+        folders = [*self.version.folders, folder]
+        return replace(self.version, mode=mode, columns=_columns_of(rows), folders=folders)
+
+    def _commit(self, version: Version) -> None:
+        def catalog_needs(version: Version) -> tuple:
+            return version.mode, version.columns, version.buckets and version.folders[0]
+
         previous, number = self.version, self.version.number + 1
-        columns = {name: data_type for name, data_type in rows.dtypes if name != REMOVED}
-        layout = previous.layout if (mode, columns) == (previous.mode, previous.columns) else number
-        self._record(Version(number, layout, mode, columns, folders, list(key), batch))
-        self._register(folders[-1:])
+        layout = previous.layout if catalog_needs(version) == catalog_needs(previous) else number
+        self._record(replace(version, number=number, layout=layout))
+        self._register(version.folders[-1:])
+        self._after_change()
 
     def _record(self, version: Version) -> None:
         text = json.dumps(asdict(version))
@@ -246,12 +345,12 @@ class StoredTable:
 
     def _register(self, new_folders: Sequence[str]) -> None:
         """Bring the catalog up to date: a plain table, a partitioned one, or a view over one."""
-        spark, version, loads = self.spark, self.version, f"{self.name}__loads"
+        spark, version = self.spark, self.version
         visible, comment = self._columns(hidden=False), f"Layout {version.layout} of {self.path}"
         registered = catalog.comment_of(spark, self.name)
         is_new = registered != comment
-        if is_new and (registered is not None or version.mode == "merge"):
-            catalog.drop_names(spark, self.name, loads)
+        if is_new and (registered is not None or version.buckets):
+            catalog.drop_names(spark, self.name, self._loads_name)
 
         if version.mode == "replace":
             folder = f"{self.path}/{version.folders[0]}"
@@ -261,15 +360,26 @@ class StoredTable:
                 catalog.move_table(spark, self.name, folder)
             return
 
-        is_merged = version.mode == "merge"
-        name = loads if is_merged else self.name
+        name, columns, layout = self.name, visible, "PARTITIONED BY (load_id bigint)"
+        if version.buckets:
+            name = self._loads_name
+            columns = {**version.columns, REMOVED: "boolean", SLOT: "bigint"}
+            layout += f" CLUSTERED BY ({SLOT}) INTO {version.buckets.count} BUCKETS"
         if is_new:
-            columns = {**version.columns, REMOVED: "boolean"} if is_merged else visible
-            catalog.create_table(spark, name, _ddl(columns), self.path, comment, "load_id bigint")
+            catalog.create_table(spark, name, _ddl(columns), self.path, comment, layout)
         folders = version.folders if is_new else new_folders
         catalog.add_partitions(spark, name, {_load_of(f): f"{self.path}/{f}" for f in folders})
-        if is_new and is_merged:
-            catalog.create_view(spark, self.name, self._current_rows_sql(loads), comment)
+        if is_new and version.buckets:
+            catalog.create_view(spark, self.name, self._current_rows_sql(visible), comment)
+
+
+def _full_load(rows: DataFrame, folder: str, source: str = "") -> Version:
+    columns = _columns_of(rows)
+    return Version(mode="replace", columns=columns, folders=[folder], origin=folder, source=source)
+
+
+def _columns_of(rows: DataFrame) -> dict[str, str]:
+    return {name: data_type for name, data_type in rows.dtypes if name != REMOVED}
 
 
 def _ddl(columns: dict[str, str]) -> str:
@@ -279,3 +389,7 @@ def _ddl(columns: dict[str, str]) -> str:
 def _load_of(folder: str) -> str:
     """The ``load_id=<n>`` that ``folder`` is or lies in. In SQL it names the load's partition."""
     return folder.split("/")[0]
+
+
+def _load_id(folder: str) -> int:
+    return int(_load_of(folder).removeprefix("load_id="))

@@ -25,6 +25,16 @@ def test_a_warehouse_is_created_loaded_checked_and_queried(spark, tmp_path, caps
     assert main(["check", *warehouse, "--rows-of", "check_unused_categories"]) == 0
     assert "WI_SK" in capsys.readouterr().out
 
+    for job, shown in {
+        "check_fact_orphans": "missing_link",
+        "check_value_domains": "Married",
+        "silver_fingerprints": "erp_loc_a101",
+        "sales_category_rollup": "Tents",
+    }.items():
+        assert main(["run", job, "--warehouse", *warehouse]) == 0
+        assert shown in capsys.readouterr().out
+    assert main(["run", "sales_upsert", "--warehouse", *warehouse]) == 2
+
     assert main(["compact", *warehouse]) == 0
     assert "/audit/run_log/load_id=" in capsys.readouterr().out
 

@@ -8,6 +8,7 @@ import pytest
 
 from smeltery.jobs.registry import JOBS
 from smeltery.jobs.specifications import specification, specified_jobs
+from smeltery.operators import components
 from tests import awkward_feeds
 from tests.support import assert_matches_sql, generated
 
@@ -56,5 +57,12 @@ def test_job_matches_its_specification(comparisons, job, case):
     comparisons[job, case].result()
 
 
+@pytest.mark.parametrize("job", ["customer_identity_clusters", "customer_golden_record"])
+def test_clusters_are_the_same_when_many_tasks_share_the_links(spark, monkeypatch, job):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 3)
+    source = generated("sf0.001")
+    assert_matches_sql(JOBS[job](spark, source), source, specification(job))
+
+
 def test_every_job_says_what_it_does():
     assert [name for name, job in JOBS.items() if not job.__doc__] == []

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import re
+import time
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.jobs import silver as jobs
+from smeltery.jobs.registry import JOBS
 from smeltery.jobs.specifications import specification
 from smeltery.plans.gold import star_schema
 from smeltery.plans.silver import LOAD_TIME
@@ -23,6 +27,7 @@ from smeltery.warehouse import AUDIT, BRONZE, GOLD, SILVER, Warehouse, loads, pu
 from smeltery.warehouse.run_log import RUN_LOG, LoadFailed, Run
 from tests import small_delivery
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     failing,
     final_plan,
@@ -113,6 +118,32 @@ def test_the_log_times_every_table_and_layer(loaded):
     assert [whole[layer].rows_after for layer in (BRONZE, SILVER)] == [14, 13]
 
 
+def test_a_slow_table_does_not_lengthen_the_time_of_the_next(warehouse):
+    def stage(seconds):
+        time.sleep(seconds)
+        return lambda: None
+
+    run = Run(warehouse)
+    run.load(SILVER, [{"slow": partial(stage, 2), "fast": partial(stage, 0)}])
+    durations = dict(tuples(run.entries().select("table_name", "duration_s")))
+    assert durations["fast"] < 1 < durations["slow"] <= durations["all"]
+
+
+def test_a_failure_cancels_the_writes_of_later_tables(spark, warehouse):
+    sleep = "reflect('java.lang.Thread', 'sleep', 100L + id * 0) AS slept"
+    steps = {
+        "broken": partial(warehouse.table(SILVER, "broken").stage, failing(spark.range(1))),
+        "endless": partial(
+            warehouse.table(SILVER, "endless").stage, spark.range(0, 1_200, 1, 1).selectExpr(sleep)
+        ),
+    }
+    run = Run(warehouse)
+    with pytest.raises(LoadFailed):
+        run.load(SILVER, [steps])
+    assert statuses(run) == ["failed", "not_run"]
+    assert run.entries().where("table_name = 'all'").first().duration_s < 60
+
+
 def test_failed_checks_are_recorded_and_their_rows_can_be_fetched(loaded):
     failed = loaded.table(AUDIT, loads.SILVER_CHECKS).read().where("NOT passed")
     expected = [("check_sales_date_digits", 1), ("check_unused_categories", 1)]
@@ -194,6 +225,17 @@ def test_a_missing_file_fails_the_load_instead_of_emptying_a_table(warehouse, tm
     assert warehouse.table(AUDIT, loads.REJECTED_LINES).row_count() == 1
 
 
+def test_only_csv_files_are_landed(spark, tmp_path, caplog):
+    content = b"cid,cntry\nK-1,DE\n"
+    (tmp_path / "erp_loc_a101.CSV").write_bytes(content)
+    (tmp_path / "erp_loc_a101.csv.bak").write_bytes(content)
+    (tmp_path / "erp_loc_a101_more.csv.gz").write_bytes(gzip.compress(content))
+    read = read_delivery(spark, str(tmp_path), LOCATIONS).where("NOT is_header")
+    expected = [("erp_loc_a101.CSV",), ("erp_loc_a101_more.csv.gz",)]
+    assert_same_rows(read.select("file_name"), expected)
+    assert "erp_loc_a101.csv.bak" in caplog.text
+
+
 def test_the_gate_lands_only_accepted_files(warehouse, tmp_path):
     delivery = small_delivery.write(tmp_path)
     (tmp_path / "erp_loc_a101_renamed.csv").write_text("id,country\nK-3,FR\n")
@@ -248,3 +290,14 @@ def test_a_key_that_left_its_dimension_makes_an_orphan(loaded):
     shrunk = replace(star, dim_customers=star.dim_customers.where("customer_id = 1"))
     orphans = fact_orphans(shrunk).select("order_number", "missing_link", "product_number")
     assert tuples(orphans) == [("O2", "customer", "PEG-1")]
+
+
+def test_a_full_run_replaces_unchecked_gold_tables_but_refuses_a_release(spark, warehouse, awkward):
+    job = "warehouse_end_to_end"
+    JOBS["fact_sales"](spark, awkward, warehouse)
+    assert_matches_sql(JOBS[job](spark, awkward, warehouse), awkward, specification(job))
+    assert warehouse.table(AUDIT, publishing.GOLD_CHECKS).row_count() == 3
+
+    JOBS["fact_sales_conformed"](spark, awkward, warehouse)
+    with pytest.raises(publishing.AlreadyReleased):
+        JOBS[job](spark, awkward, warehouse)

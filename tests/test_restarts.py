@@ -6,25 +6,29 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from smeltery.incremental.batches import LateDelivery
 from smeltery.incremental.merges import merge_products, quarantine_of
+from smeltery.incremental.refresh import APPLIED_DELIVERIES
 from smeltery.incremental.totals import add_to_totals
 from smeltery.jobs.registry import JOBS
 from smeltery.jobs.specifications import specification
 from smeltery.session import small_frame
 from smeltery.sources.delivery import watch_delivery
 from smeltery.sources.extracts import read_delta
-from smeltery.sources.feeds import CUSTOMERS, PRODUCTS, SALES
+from smeltery.sources.feeds import CRM_FEEDS, CUSTOMERS, PRODUCTS, SALES
 from smeltery.streaming import customers, landing, runner
-from smeltery.warehouse import GOLD, SILVER, StoredTable
+from smeltery.warehouse import AUDIT, GOLD, SILVER, StoredTable, publishing
 from tests import awkward_feeds, small_delivery
 from tests.support import (
     as_id,
     assert_matches_sql,
     assert_same_rows,
     final_plan,
+    generated,
     in_duckdb,
     reopened,
 )
@@ -81,6 +85,61 @@ def test_a_merge_resumes_and_applies_no_batch_twice(spark, warehouse, awkward, j
         assert_same_rows(quarantine_of(resumed, feed).read(), expected)
 
 
+@pytest.fixture(scope="module")
+def without_second_batch(tmp_path_factory):
+    """The awkward tables as they stand while the second delivery is still on its way."""
+    tables = awkward_feeds.tables(seed=1)
+    for feed in CRM_FEEDS:
+        tables[feed.delta] = tables[feed.delta].filter(pc.field("batch_no") != 2)
+    return awkward_feeds.write(tmp_path_factory.mktemp("early"), tables)
+
+
+@pytest.mark.parametrize("job", [*SET_ASIDE, "monthly_aggregate_refresh"])
+def test_a_late_batch_gives_the_result_of_the_right_order(
+    spark, warehouse, awkward, without_second_batch, job
+):
+    JOBS[job](spark, without_second_batch, warehouse)
+    assert_matches_sql(JOBS[job](spark, awkward, warehouse), awkward, specification(job))
+    if job in SET_ASIDE:
+        feed, unusable = SET_ASIDE[job]
+        expected = in_duckdb(awkward, f"FROM {feed.delta} WHERE {unusable}")
+        assert_same_rows(quarantine_of(warehouse, feed).read(), expected)
+
+
+def test_a_late_batch_gets_keys_only_on_request(spark, warehouse, awkward, without_second_batch):
+    given = JOBS["stable_customer_keys"](spark, without_second_batch, warehouse)
+    for job in ("stable_customer_keys", "late_dimension_repair"):
+        with pytest.raises(LateDelivery, match=r"\[2\]"):
+            JOBS[job](spark, awkward, warehouse)
+    keys = JOBS["stable_customer_keys"](spark, awkward, warehouse, accept_late=True)
+    in_order = in_duckdb(awkward, specification("stable_customer_keys"))
+    assert given.exceptAll(keys).isEmpty()
+    for column in ("customer_id", "customer_key"):
+        assert_same_rows(keys.select(column), in_order.select([column]))
+
+
+def test_totals_of_an_earlier_load_are_rebuilt(spark, warehouse, awkward):
+    job, reloaded = "monthly_aggregate_refresh", generated("sf0.001")
+    JOBS[job](spark, awkward, warehouse)
+    for step in ("silver_sales", "sales_upsert"):
+        JOBS[step](spark, reloaded, warehouse)
+    assert_matches_sql(JOBS[job](spark, reloaded, warehouse), reloaded, specification(job))
+
+
+def test_a_weekly_refresh_resumes_between_two_tables_of_a_late_delivery(spark, warehouse, awkward):
+    job = "warehouse_weekly_refresh"
+    with crashing(SALES.name, batch=2, committed=False):
+        JOBS[job](spark, awkward, warehouse, batches=[5, 5, 2])
+    resumed = reopened(warehouse)
+    assert_matches_sql(JOBS[job](spark, awkward, resumed), awkward, specification(job))
+
+    applied = resumed.table(AUDIT, APPLIED_DELIVERIES).read().orderBy("applied_at").collect()
+    assert [delivery.batch_no for delivery in applied] == [5, 1, 2]
+    assert resumed.table(AUDIT, publishing.GOLD_CHECKS).row_count() == 3 * len(applied)
+    fact = in_duckdb(awkward, specification(job)).select(range(9))
+    assert_same_rows(publishing.published_star(resumed).fact_sales, fact)
+
+
 def test_products_can_be_merged_into_a_new_warehouse(spark, warehouse, awkward):
     warehouse.create()
     merge_products(warehouse, read_delta(spark, awkward, PRODUCTS))

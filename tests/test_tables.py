@@ -12,7 +12,7 @@ from smeltery.session import settings, small_frame
 from smeltery.sources.feeds import FEEDS, LOCATIONS
 from smeltery.sources.scratch import SHARED_FOLDER_SETTING, materialize, materialized
 from smeltery.warehouse import AUDIT, BRONZE, GOLD, SILVER, Warehouse, tables
-from tests.support import assert_balanced, assert_same_rows, failing, reopened, tuples
+from tests.support import assert_balanced, assert_same_rows, failing, final_plan, reopened, tuples
 
 
 @pytest.fixture
@@ -53,7 +53,7 @@ def test_staged_rows_show_only_once_committed_and_do_not_disturb_readers(table,
 
 
 def test_a_merge_replaces_all_rows_of_a_key_and_writes_no_others(warehouse, table, rows):
-    table.replace(rows((1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "d"), (None, "e")))
+    table.replace(rows((1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "d"), (None, "e")), key=["k"])
     first_load = table.version.folders[0]
     table.merge(rows((1, "f"), (None, "g"), (4, "h")), ["k"], batch=1)
     changes = rows((3, None), (4, "i"), (4, "j"))
@@ -93,6 +93,33 @@ def test_a_dominant_key_of_a_merged_table_is_read_by_many_tasks(as_if_large):
         table.replace(numbers.selectExpr("IF(id % 3 = 0, NULL, id) AS k"))
         table.merge(numbers.where("id < 9").toDF("k"), ["k"])
         assert_balanced(table.read(), 0.15)
+        nothing = small_frame(as_if_large, [(None,)], "k bigint")
+        assert table.read(having=nothing).count() == 10_000
+        table.merge(nothing, ["k"])
+        assert (table.read(having=nothing).count(), table.row_count()) == (1, 20_004)
+
+
+def test_no_reader_of_a_merged_table_shuffles_it(as_if_large):
+    table = Warehouse.scratch(as_if_large).table(SILVER, "things")
+    numbers = as_if_large.range(1_000).selectExpr("id AS k", "nullif(id % 2, 0) AS j", "'old' AS v")
+    table.replace(numbers, key=["k", "j"])
+    table.merge(numbers.where("k < 10").replace("old", "new"), ["k", "j"])
+    for whole in (table.read(), as_if_large.table(table.name)):
+        assert "Exchange" not in final_plan(whole)
+    wanted = table.read(having=numbers.where("k IN (8, 11)").drop("v"))
+    assert final_plan(wanted).count("Exchange") == 1
+    assert_same_rows(wanted, [(8, None, "new"), (11, 1, "old")])
+
+
+def test_each_applied_batch_is_remembered_until_the_next_full_load(warehouse, table, rows):
+    for batch in (1, 4, [3, 7]):
+        table.append(rows((1, "a")), batch)
+    table.compact()
+    later = reopened(warehouse).table(SILVER, "things")
+    assert [batch for batch in range(9) if later.has_batch(batch)] == [1, 3, 4, 7]
+    assert later.is_late(2) and not later.is_late(8)
+    table.replace(rows())
+    assert table.version.batches == []
 
 
 @pytest.mark.parametrize("columns", [["k"], ["k", "7 AS v"]])
