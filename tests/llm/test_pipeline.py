@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from smeltery.llm import verdicts
 from smeltery.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, odd_rows, prose, table
 from tests.llm.test_selection import insulting, junk
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 CLEAN = [(number, prose(number, 120)) for number in range(200)]
 PLANTED = {
@@ -32,6 +34,18 @@ def write_source(spark, folder, rows):
     return str(folder)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_verdicts_reach_their_rows_broadcast_or_not(as_if_large, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(verdicts, "MAX_BROADCAST_KEYS", broadcast_keys)
+    staying = [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (3, None)]
+    going = [(1, "b"), (2, "b"), (2, "b"), (None, None), (4, "a")]
+    marked = [*((*row, True) for row in staying), *((*row, False) for row in going)]
+    judged = table(as_if_large, marked, "doc_id bigint, text string, stays boolean")
+    keys = judged.select(verdicts.document_key(), "stays")
+    kept = verdicts.surviving(judged.drop("stays"), keys, F.col("stays"))
+    assert_same_rows(kept, documents(as_if_large, staying))
+
+
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
     remaining = [*CLEAN, *(row for rows in PLANTED.values() for row in rows)]
     source, docs = write_source(spark, tmp_path, remaining), documents(spark, remaining)
