@@ -28,36 +28,36 @@ from smeltery.llm.queries import (
 )
 from smeltery.llm.tokenizing import TokenEncoder
 from smeltery.llm.toxicity import fit_toxicity, score_toxicity
-from smeltery.sources.scratch import materialize
+from smeltery.llm.verdicts import KEY, keyed, surviving
+from smeltery.sources.scratch import materialize, workspace
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-_WHOLE = ["document"]
-
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws. Null and blank texts go."""
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return resample(_wrapped(docs), model, keep=_WHOLE).where("kept").select("document.*")
+    return surviving(docs, resample(keyed(docs), model, keep=[KEY]), F.col("kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score as not toxic. Texts without words stay."""
     model = fit_toxicity(labelled_examples(docs, read_table(spark, sf_dir, "labels"), "toxic"))
-    scored = score_toxicity(_wrapped(docs), model, keep=_WHOLE)
+    # Scoring stores and shuffles nothing, so whole rows can ride along.
+    whole = docs.select("text", carried(docs.columns).alias("document"))
+    scored = score_toxicity(whole, model, keep=["document"])
     return scored.where(F.col("score") < TOXIC_SCORE).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, with its smallest id. Blank texts all stay."""
-    classes = find_near_duplicates(_wrapped(docs), keep=_WHOLE)
-    return classes.where("representative").select("document.*")
+    return surviving(docs, find_near_duplicates(keyed(docs), keep=[KEY]), F.col("representative"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which less than a twentieth is benchmark text. Blank texts stay."""
-    found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"), keep=_WHOLE)
-    return found.where("NOT contaminated").select("document.*")
+    found = find_contamination(keyed(docs), read_table(spark, sf_dir, "benchmark"), keep=[KEY])
+    return surviving(docs, found, ~F.col("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,11 +81,8 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
-
-
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """What operators read, and the whole row as ``document``, where no result can shadow it."""
-    return docs.select("doc_id", "text", carried(docs.columns).alias("document"))
+    *filters, (_, last) = STAGES
+    with workspace(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
