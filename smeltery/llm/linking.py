@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import from_lists
 from smeltery.llm.frames import Batches, Columns, map_batches
-from smeltery.operators import connected_components, first_per_key, lookup
+from smeltery.operators import connected_components, lookup
 from smeltery.operators.components import smallest_reachable
 from smeltery.sources.scratch import Store
 
@@ -85,21 +85,28 @@ def link_small_groups(members: DataFrame, compare: Comparison) -> DataFrame:
 
 
 def link_groups(
-    members: DataFrame, compare: Comparison, size: ChunkSize, store: Store
+    members: DataFrame,
+    compare: Comparison,
+    size: ChunkSize,
+    store: Store,
+    sift: Callable[[DataFrame], DataFrame] = lambda members: members,
 ) -> DataFrame:
     """Each linked ``node`` of the stored ``members`` with its ``component``, over all groups.
 
     First each chunk is compared with itself and with its group's leader, the member with the lowest
-    ``rank``. That connects most of a large group of near copies in linear time. Then the members
-    outside the group's largest component are compared with all others, so that no link is lost.
+    ``rank``. A member lies in two chunks, which ties them together. That connects most of a large
+    group in linear time. Then the members outside the group's largest component are compared with
+    all others, so that no link is lost. Before that, ``sift`` may take out those that cannot link
+    beyond their ``component``.
     """
     leader = F.min_by("node", F.struct("rank", "node")).alias("leader")
-    groups = members.groupBy("group").agg(size.count().alias("chunks"), leader)
-    large = store(groups.where("chunks > 1"))
+    groups = members.groupBy("group").agg((2 * size.count()).alias("chunks"), leader)
+    large = store(groups.where("chunks > 2"))
     if large.isEmpty():
         return connected_components(link_small_groups(members, compare))
 
-    own = F.array(F.coalesce(F.pmod(F.hash("node"), "chunks"), F.lit(0)))
+    draws = (F.pmod(F.hash("node", F.lit(draw)), F.coalesce("chunks", F.lit(1))) for draw in (0, 1))
+    own = F.array_distinct(F.array(*draws))
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
     chunk = F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own))
     dealt = lookup(members, large, ["group"], hot_in=members).withColumn("chunk", chunk)
@@ -108,9 +115,12 @@ def link_groups(
 
     crowded = lookup(members, large.select("group"), ["group"], how="left_semi", hot_in=members)
     crowded = store(with_component(crowded, components))
-    sizes = crowded.groupBy("group", F.col("component").alias("largest")).count()
-    largest = first_per_key(sizes, ["group"], [F.desc("count"), "largest"]).drop("count")
-    judged = lookup(crowded, store(largest), ["group"], hot_in=crowded)
+    sizes = crowded.groupBy("group", "component").count().groupBy("group")
+    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    divided = store(sizes.agg(largest, F.count("*").alias("parts")).where("parts > 1"))
+    if divided.isEmpty():
+        return components
+    judged = sift(lookup(crowded, divided, ["group"], how="inner", hot_in=crowded))
     judged = judged.withColumn("settled", F.col("component") == F.col("largest"))
     more = _spanning_edges(_unsettled_tiles(judged, size, store), compare)
     return connected_components(components.union(more))

@@ -10,10 +10,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bounds_of, ranges, to_lists
@@ -28,6 +29,7 @@ from smeltery.llm.linking import (
     with_component,
 )
 from smeltery.llm.sketches import Resemblance, fingerprints
+from smeltery.llm.verdicts import KEY, document_key
 from smeltery.operators import connected_components, first_per_key, lookup
 from smeltery.sources.scratch import Store, materialize, workspace
 
@@ -51,26 +53,15 @@ def find_near_duplicates(
     ``component_id``. ``chunk`` bounds the memory of a task and does not change the result.
     """
     with workspace(docs.sparkSession) as store:
-        rows = materialize(_sketched(docs, resemblance, keep))
-        classes = store(equal_classes(rows, "source", "sketch"))
+        rows = store(_sketched(docs, resemblance, keep))
+        classes = store(equal_classes(rows, KEY, "sketch"))
         clusters = _likely_clusters(classes, resemblance, chunk, store)
         members = store(_whole_sets(docs, classes, clusters, resemblance))
-        members = _without_misfits(members, resemblance, chunk, store)
-        components = link_groups(members, resemblance.links, chunk, store)
-        placed = materialize(with_component(classes.drop("source", "sketch"), components))
-    named = name_components(rows, placed)
-    return with_carried(named, "n_shingles", "component_id", "kept", "representative")
-
-
-def _source() -> Column:
-    """What finds a text again in the input, however that is partitioned."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("source")
-
-
-def _sketched(docs: DataFrame, resemblance: Resemblance, keep: Sequence[str]) -> DataFrame:
-    rows = docs.select(carried(keep), F.col("doc_id").alias("id"), row_number(), _source(), "text")
-    sketched = with_sketches(rows, resemblance)
-    return sketched.withColumn("fingerprint", F.when(F.col("n_shingles") > 0, F.col("fingerprint")))
+        sift = partial(_able_to_link_outwards, resemblance.percent, store)
+        components = link_groups(members, resemblance.links, chunk, store, sift)
+        placed = store(with_component(classes.drop(KEY, "sketch"), components))
+        results = ("n_shingles", "component_id", "kept", "representative")
+        return materialize(with_carried(name_components(rows, placed), *results))
 
 
 def with_sketches(rows: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -89,10 +80,17 @@ def with_sketches(rows: DataFrame, resemblance: Resemblance) -> DataFrame:
     return describe_texts(rows, sketch, schema)
 
 
+def _sketched(docs: DataFrame, resemblance: Resemblance, keep: Sequence[str]) -> DataFrame:
+    identity = F.col("doc_id").alias("id"), row_number(), document_key()
+    rows = docs.select(carried(keep), *identity, "text")
+    sketched = with_sketches(rows, resemblance)
+    return sketched.withColumn("fingerprint", F.when(F.col("n_shingles") > 0, F.col("fingerprint")))
+
+
 def _likely_clusters(
     classes: DataFrame, resemblance: Resemblance, chunk: ChunkSize, store: Store
 ) -> DataFrame:
-    """Each ``node`` that may have a link, and a ``component`` that holds all its links."""
+    """Each ``node`` that may have a link, with its ``rank`` and the ``groups`` that hold them."""
     prefixes = store(_rarest_values(classes, resemblance, store))
     postings = prefixes.select(F.explode("values").alias("bucket"), "node")
     lists = store(shared_buckets(postings, store))
@@ -100,17 +98,23 @@ def _likely_clusters(
     sketches = classes.select("node", F.col("sketch").alias("payload"))
     likely = link_small_groups(lists.where(is_short).join(sketches, "node"), resemblance.may_link)
 
-    # A list that is too long for one task goes on whole, to be cut up by the exact comparison.
-    long = lists.where(~is_short)
+    # A list that is too long for one task goes on whole, to be cut up by the exact comparison. Its
+    # nodes are complemented, so that such crowds do not swallow the small clusters of their
+    # members.
+    long = lists.where(~is_short).select("group", F.bitwise_not("node").alias("node"))
     hubs = long.groupBy("group").agg(F.min("node").alias("hub"))
     spokes = lookup(long, hubs, ["group"], hot_in=long).select("node", "hub")
-    return connected_components(likely.union(spokes))
+    clusters = connected_components(likely.union(spokes))
+    by_node = clusters.groupBy(F.greatest("node", F.bitwise_not("node")).alias("node"))
+    groups = by_node.agg(F.collect_list("component").alias("groups"))
+    return groups.join(prefixes.drop("values"), "node")
 
 
 def _rarest_values(classes: DataFrame, resemblance: Resemblance, store: Store) -> DataFrame:
     """For each ``node``, the retained ``values`` of which every linked set has at least one.
 
     If two sketches share n values, the rarest of those is not among the n - 1 commonest of either.
+    The ``rank`` is lowest for a set of common values, which is the most typical of its crowd.
     """
     within_small_sets = F.ceil(F.size("sketch") * resemblance.percent / 100)
     needed = F.least(within_small_sets, F.lit(resemblance.min_shared)).cast("int").alias("needed")
@@ -124,7 +128,8 @@ def _rarest_values(classes: DataFrame, resemblance: Resemblance, store: Store) -
     )
     spare = F.size("ranked") - F.col("needed")
     values = F.slice("ranked.value", 1, spare + 1).alias("values")
-    return by_rarity.where(spare >= 0).select("node", values)
+    rank = F.expr("aggregate(ranked.count, 0L, (total, count) -> total - count) AS rank")
+    return by_rarity.where(spare >= 0).select("node", values, rank)
 
 
 def _whole_sets(
@@ -135,31 +140,27 @@ def _whole_sets(
     def shingle(batch: pa.RecordBatch) -> Columns:
         return {"payload": to_lists(*resemblance.sets_of(batch["text"]))}
 
-    wanted = classes.join(clusters, "node").selectExpr("source", "component AS group", "node")
-    texts = docs.select(_source(), "text")
-    found = lookup(texts, wanted, ["source"], how="inner", hot_in=texts)
-    once = first_per_key(found.select("group", "node", "text"), ["node"], ["group"])
-    return describe_texts(once, shingle, "payload array<bigint>")
+    wanted = classes.join(clusters, "node").select(KEY, "groups", "node", "rank")
+    texts = docs.select(document_key(), "text")
+    found = lookup(texts, wanted, [KEY], how="inner", hot_in=texts)
+    once = first_per_key(found.drop(KEY), ["node"], ["rank"])
+    sets = describe_texts(once, shingle, "payload array<bigint>")
+    return sets.select(F.explode("groups").alias("group"), "node", "rank", "payload")
 
 
-def _without_misfits(
-    members: DataFrame, resemblance: Resemblance, chunk: ChunkSize, store: Store
-) -> DataFrame:
-    """Rank the members of large clusters by how many shingles they share with no other member.
+def _able_to_link_outwards(percent: int, store: Store, members: DataFrame) -> DataFrame:
+    """The members that share enough shingles with other components of their cluster.
 
-    A set with too many of those can be linked with nothing and leaves. That disposes, exactly and
-    in linear time, of a crowd of different texts that all quote one long passage.
+    A shingle that only one component has is private. It adds to the union of any pair across
+    components, and never to the intersection. That disposes, exactly and in linear time, of crowds
+    of texts that all quote one passage, and of several families of copies of one template.
     """
-    large = store(members.groupBy("group").agg(chunk.count().alias("chunks")).where("chunks > 1"))
-    if large.isEmpty():
-        return members.withColumn("rank", F.lit(0))
-    crowded = lookup(members, large, ["group"], how="left_semi", hot_in=members)
-    holders = (
-        crowded.select("group", "node", F.explode("payload").alias("shingle"))
-        .groupBy("group", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-    )
-    private = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("rank"))
-    ranked = lookup(members, private, ["node"]).fillna(0, ["rank"])
-    size = F.size("payload").cast("bigint")
-    return store(ranked.where(100 * (size - F.col("rank")) >= resemblance.percent * size))
+    members, key = store(members), ["group", "shingle"]
+    shingles = members.select("group", "component", "node", F.explode("payload").alias("shingle"))
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    shared = store(shingles.groupBy(*key).agg(is_shared).where("is_shared").select(*key))
+    found = lookup(shingles, shared, key, how="left_semi", hot_in=shingles)
+    counted = store(members.join(found.groupBy("group", "node").count(), ["group", "node"]))
+    fewest = counted.groupBy("group").agg(F.min(F.expr("size(payload) - count")).alias("private"))
+    bounded = lookup(counted, store(fewest), ["group"], hot_in=counted)
+    return bounded.where(100 * F.col("count") >= percent * (F.size("payload") + F.col("private")))

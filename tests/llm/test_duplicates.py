@@ -13,6 +13,7 @@ from smeltery.llm.lattice import LatticeHash
 from smeltery.llm.linking import ChunkSize, link_groups
 from smeltery.llm.near_duplicates import find_near_duplicates
 from smeltery.llm.near_vectors import find_near_vectors
+from smeltery.llm.sketches import Resemblance
 from smeltery.sources.scratch import materialize
 from tests.llm.corpus import (
     components_by_brute_force,
@@ -26,6 +27,10 @@ from tests.llm.corpus import (
 from tests.support import assert_same_rows, generated, losing_tasks, tuples
 
 TINY_CHUNKS = ChunkSize(rows=8)
+
+# A member lies in two chunks, each with some eight others and the leader.
+COMPARISONS_PER_MEMBER = 25
+
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 at_both_sizes = pytest.mark.parametrize(
@@ -110,7 +115,25 @@ def test_a_crowd_that_is_all_linked_costs_linear_work(spark):
     crowd = spark.range(4_000).selectExpr(*columns)
     found = link_groups(crowd, always, TINY_CHUNKS, materialize)
     assert_same_rows(found, [(node, 0) for node in range(4_000)])
-    assert comparisons.value < 20 * 4_000
+    assert comparisons.value < COMPARISONS_PER_MEMBER * 4_000
+
+
+def test_families_and_quotes_of_one_template_cost_linear_work(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(Resemblance):
+        def links(self, left, right):
+            comparisons.add(len(left) * len(right))
+            return Resemblance.links(self, left, right)
+
+    template = prose("template", 100)
+    texts = [f"{template} {prose(n % 2, 20)} copy{n}" for n in range(1_000)]
+    texts += [f"{template} {prose(n, 25)}" for n in range(2, 502)]
+    docs = documents(spark, [*enumerate(texts)])
+    found = find_near_duplicates(docs, Counting(), chunk=TINY_CHUNKS)
+    expected = [(n, n % 2 if n < 1_000 else n) for n in range(len(texts))]
+    assert_same_rows(found.select("doc_id", "component_id"), expected)
+    assert comparisons.value < COMPARISONS_PER_MEMBER * len(texts)
 
 
 @pytest.fixture(scope="module")
