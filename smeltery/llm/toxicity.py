@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import row_of_each, to_lists
@@ -145,12 +145,10 @@ def _without_copies(examples: DataFrame, store: Store) -> DataFrame:
     A hundred near copies of one toxic text would otherwise make each of its words look toxic.
     """
     sketched = with_sketches(examples.select("row_no", "label", "text"), Resemblance(k=6))
-    equal = sketched.groupBy("fingerprint", "label", "sketch")
-    distinct = equal.agg(F.min("row_no").alias("row_no"))
-    values = distinct.select("row_no", "fingerprint", "label", F.explode("sketch").alias("value"))
-    is_first = F.row_number().over(Window.partitionBy("value").orderBy("fingerprint", "label")) == 1
-    novelty = values.withColumn("is_first", is_first.cast("int")).groupBy("row_no").avg("is_first")
-    novel = store(novelty.where(F.col("avg(is_first)") > 0.5).select("row_no"))
+    values = sketched.withColumns({"size": F.size("sketch"), "value": F.explode("sketch")})
+    first = F.min(F.struct("fingerprint", "label", "row_no", "size")).alias("first")
+    firsts = values.groupBy("value").agg(first).groupBy("first.row_no", "first.size").count()
+    novel = store(firsts.where("2 * count > size").select("row_no"))
     return examples.join(broadcast_if_few(novel), "row_no").drop("row_no")
 
 
