@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from smeltery.llm import queries
+from smeltery.llm.__main__ import main
 from smeltery.llm.urls import ALLOW, BLOCK, Propagation, Rule, host_links, judge_urls
 from smeltery.session import small_frame
 from tests.llm.corpus import table
@@ -76,7 +77,8 @@ def test_scores_are_personalised_page_ranks(spark):
         assert scores[seed] == pytest.approx(np.linalg.inv(np.eye(25) - step)[seed], abs=1e-3)
 
 
-def test_no_pages_get_no_verdicts_and_generated_ones_one_each(spark):
+def test_no_pages_get_no_verdicts_and_generated_ones_one_each(spark, tmp_path):
     assert judge_urls(pages(spark, []), queries.URL_RULES).count() == 0
-    verdicts = queries.url_verdicts(spark, generated("sf0.01")).toPandas()
+    main(["url_verdicts", generated("sf0.01"), str(tmp_path / "verdicts")])
+    verdicts = spark.read.parquet(str(tmp_path / "verdicts")).toPandas()
     assert len(verdicts) == 250 and set(verdicts.verdict) == {ALLOW, BLOCK}
