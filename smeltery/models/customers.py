@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
-from statistics import median
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -24,7 +24,7 @@ from smeltery.plans.lines import (
 from smeltery.sources.feeds import Layer
 from smeltery.sources.scratch import materialize
 
-# A day with this many times the buyers of the median day is an event, not a habit.
+# A day with this many times the buyers of a usual day is an event, not a habit.
 EVENT_FACTOR = 8
 
 
@@ -93,7 +93,9 @@ def _order_days(silver: Layer, cutoff: date) -> DataFrame:
     # Bounded by the calendar.
     days = order_days.where(F.col("order_date") <= cutoff).groupBy("order_date")
     buyers = dict(days.count().collect())
-    usual = median(buyers.values()) if buyers else 0
+    # Weighed by buyers, so that any number of mistyped dates with one buyer each do not count.
+    counts = [*buyers.values(), 1]
+    usual = np.quantile(counts, 0.25, weights=counts, method="inverted_cdf")
     events = [day for day, count in buyers.items() if count > EVENT_FACTOR * usual]
     return order_days.withColumn("is_event", F.col("order_date").isin(events))
 
