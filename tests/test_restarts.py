@@ -118,12 +118,14 @@ def test_a_late_batch_gets_keys_only_on_request(spark, warehouse, awkward, witho
         assert_same_rows(keys.select(column), in_order.select([column]))
 
 
-def test_totals_of_an_earlier_load_are_rebuilt(spark, warehouse, awkward):
+def test_totals_and_quarantine_of_an_earlier_load_are_rebuilt(spark, warehouse, awkward):
     job, reloaded = "monthly_aggregate_refresh", generated("sf0.001")
     JOBS[job](spark, awkward, warehouse)
     for step in ("silver_sales", "sales_upsert"):
         JOBS[step](spark, reloaded, warehouse)
     assert_matches_sql(JOBS[job](spark, reloaded, warehouse), reloaded, specification(job))
+    unusable = in_duckdb(reloaded, f"FROM {SALES.delta} WHERE {SET_ASIDE['sales_upsert'][1]}")
+    assert_same_rows(quarantine_of(warehouse, SALES).read(), unusable)
 
 
 def test_a_weekly_refresh_resumes_between_two_tables_of_a_late_delivery(spark, warehouse, awkward):
