@@ -39,8 +39,11 @@ class Buckets:
     def of(cls, rows: DataFrame, key: Sequence[str]) -> Buckets:
         """A layout that suits ``rows``, whose key columns should be cheap to read."""
         spark = rows.sparkSession
-        least = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
-        count = min(max(math.ceil(input_bytes(rows) / BUCKET_BYTES), least), MAX_BUCKETS)
+        tasks, needed = shuffle_partitions(spark), math.ceil(input_bytes(rows) / BUCKET_BYTES)
+        if needed > MAX_BUCKETS:
+            # Spark also takes a table of unknown size for a huge one.
+            needed = min(tasks, MAX_BUCKETS)
+        count = max(needed, min(tasks, 2 * spark.sparkContext.defaultParallelism))
         return cls(list(key), count, hot_keys(rows, *key))
 
     def slotted(self, rows: DataFrame) -> DataFrame:

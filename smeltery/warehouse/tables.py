@@ -8,10 +8,9 @@ running readers are never hurt.
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +21,11 @@ from smeltery.operators.skew import broadcast_if_few
 from smeltery.sources.files import Files
 from smeltery.warehouse import catalog
 from smeltery.warehouse.buckets import SLOT, Buckets
+from smeltery.warehouse.versions import Batch, Version
 
 # Makes a staged load visible.
 Commit = Callable[[], None]
 
-# The number of the batch that a change comes from, or of several.
-Batch = int | Sequence[int]
-
 # A boolean column for ``merge``: such a row only removes the stored rows of its key.
 REMOVED = "_removed"
 
@@ -41,52 +38,6 @@ class NotLoaded(LookupError):
     """A table was read that has been neither declared nor written."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table.
-
-    Attributes:
-        layout: The number of the version that last needed new entries in the catalog.
-        mode: The kind of change that the table is laid out for.
-        origin: Names the full load that the rows go back to, through any merges and compactions.
-        source: The writer's own note of what that load was made from.
-        applied: The batches applied since that load, as ranges from a first to a last.
-        batch: The batch that was applied last, which need not be the greatest.
-    """
-
-    number: int = 0
-    layout: int = 0
-    mode: str = "drop"
-    columns: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    buckets: Buckets | None = None
-    origin: str = ""
-    source: str = ""
-    applied: list[list[int]] = field(default_factory=list)
-    batch: int | None = None
-
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        """The version that a version file describes."""
-        fields = json.loads(text)
-        return cls(**{**fields, "buckets": fields["buckets"] and Buckets(**fields["buckets"])})
-
-    @property
-    def batches(self) -> list[int]:
-        """The applied batches, ascending."""
-        return [batch for first, last in self.applied for batch in range(first, last + 1)]
-
-    def having_applied(self, batch: Batch) -> Version:
-        """The same version with more applied batches."""
-        batches, applied = [batch] if isinstance(batch, int) else batch, []
-        for first, last in sorted([*self.applied, *([number, number] for number in batches)]):
-            if applied and first <= applied[-1][1] + 1:
-                applied[-1][1] = max(applied[-1][1], last)
-            else:
-                applied.append([first, last])
-        return replace(self, applied=applied, batch=max(batches, default=self.batch))
-
-
 class StoredTable:
     """A table in the folder ``path`` that SQL users reach as ``name``. It has one writer at a time.
 
@@ -339,8 +290,8 @@ class StoredTable:
         self._after_change()
 
     def _record(self, version: Version) -> None:
-        text = json.dumps(asdict(version))
-        self._files.create_text(f"{self.path}/_versions", f"{version.number:010d}.json", text)
+        name = f"{version.number:010d}.json"
+        self._files.create_text(f"{self.path}/_versions", name, version.to_json())
         self.version = version
 
     def _register(self, new_folders: Sequence[str]) -> None:
