@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -19,6 +22,8 @@ from smeltery.sources.extracts import LINE_ARCHIVE
 from smeltery.sources.feeds import CUSTOMERS, FEEDS, Feed
 from smeltery.warehouse import Warehouse
 
+CONCURRENT_JOBS = 6
+
 SOURCE_TABLES = [
     *(feed.name for feed in FEEDS),
     *(feed.delta for feed in FEEDS if feed.delta),
@@ -124,6 +129,23 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def worked_ahead(request, work: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``work`` for the parameters of each selected test that uses the requesting fixture.
+
+    Several run at a time, because small jobs mostly wait for planning.
+    """
+    names = inspect.signature(work).parameters
+    selected = [
+        tuple(item.callspec.params[name] for name in names)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    yield {arguments: pool.submit(work, *arguments) for arguments in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def _bag(rows: Iterable[Sequence]) -> Counter:
     return Counter(
         tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)

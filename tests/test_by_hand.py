@@ -10,7 +10,7 @@ import pytest
 from smeltery.jobs.registry import JOBS
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, EXTRAS, LOCATIONS, PRODUCTS, SALES
 from tests import awkward_feeds
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, worked_ahead
 
 LONG_NAME = "P" * 51
 
@@ -200,9 +200,17 @@ def source(tmp_path_factory):
     return awkward_feeds.write(tmp_path_factory.mktemp("by_hand"), tables)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, source):
+    def result(job):
+        columns, _, condition = EXPECTED[job][0].partition(" WHERE ")
+        rows = JOBS[job](spark, source).where(condition or "true")
+        return rows.selectExpr(f"struct({columns}) AS row").select("row.*").toArrow()
+
+    with worked_ahead(request, result) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_gives_the_rows_worked_out_by_hand(spark, source, job):
-    view, expected = EXPECTED[job]
-    columns, _, condition = view.partition(" WHERE ")
-    query = f"SELECT {columns} FROM {{result}} WHERE {condition or 'true'}"
-    assert_same_rows(spark.sql(query, result=JOBS[job](spark, source)), expected)
+def test_job_gives_the_rows_worked_out_by_hand(results, job):
+    assert_same_rows(results[job,].result(), EXPECTED[job][1])

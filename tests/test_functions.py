@@ -8,6 +8,7 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery import functions
 from smeltery.plans.silver import cleanse_sales, standard_value
@@ -134,6 +135,14 @@ def test_a_prefix_is_stripped_once(spark, ignore_case, lower_case):
     assert applied(spark, rule, expected) == expected
 
 
+def test_a_composite_key_is_split_and_an_invalid_number_defaulted(spark):
+    parts = F.concat_ws("|", *functions.split_key("text", width=2))
+    expected = {"AB-CD-1": "AB|CD-1", "AB-": "AB|", "A": "A|", None: ""}
+    assert applied(spark, parts, expected) == expected
+    expected = {" 7": 7, "7.5": -1, None: -1}
+    assert applied(spark, functions.to_int_or("text", -1), expected) == expected
+
+
 def test_loose_keys_ignore_only_ascii_case_and_trailing_spaces(spark):
     expected = {"Kn1  ": "kn1", " KN1": " kn1", "KÉ": "kÉ", "K\t": "k\t", None: None}
     assert applied(spark, functions.loose_key("text"), expected) == expected

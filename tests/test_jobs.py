@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from smeltery.jobs.registry import JOBS
 from smeltery.jobs.specifications import specification, specified_jobs
 from smeltery.operators import components
 from tests import awkward_feeds
-from tests.support import assert_matches_sql, generated
-
-CONCURRENT_JOBS = 6
+from tests.support import assert_matches_sql, generated, worked_ahead
 
 
 @pytest.fixture(scope="module")
@@ -32,23 +28,15 @@ def cases(spark, as_if_large, awkward, empty, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def comparisons(request, cases):
-    """The selected comparisons, running several at a time: small jobs mostly wait for planning."""
-
     def compare(job, case):
         session, source = cases[case]
         assert_matches_sql(JOBS[job](session, source), source, specification(job))
 
-    selected = [
-        (item.callspec.params["job"], item.callspec.params["case"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     # PySpark prepares its first stream in a way that is not safe to do from two threads at once.
-    if any(job.startswith("stream_") for job, _ in selected):
+    if any("stream_" in item.name for item in request.session.items):
         JOBS["stream_silver_sales"](*cases["empty"])
-    yield {pair: pool.submit(compare, *pair) for pair in selected}
-    pool.shutdown(cancel_futures=True)
+    with worked_ahead(request, compare) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("job", specified_jobs())
