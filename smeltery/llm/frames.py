@@ -40,6 +40,9 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        # The worker lives on, and its allocators would hold the peak of every task that it has run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, result)
 

@@ -1,7 +1,7 @@
 """Token ids of whole texts from the ``tokenizers`` library, at a fraction of its cost per byte.
 
 Most of a corpus is words that have been seen before. So texts are cut at places that no token
-spans, the library encodes each distinct fragment once, and the ids are put together in NumPy.
+spans, the library encodes each distinct fragment once, and the ids are put together by Arrow.
 """
 
 from __future__ import annotations
@@ -12,18 +12,18 @@ import string
 import uuid
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from smeltery.llm.arrays import bounds_of, from_texts, ranges, to_binaries
+from smeltery.llm.arrays import from_lists, from_texts, to_binaries, to_lists
 
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers this many fragments, of this many bytes at most: about 150 MB.
+# A Python worker remembers this many fragments, of this many bytes at most: about 40 MB.
 _REMEMBERED_FRAGMENTS = 1_000_000
 _REMEMBERED_BYTES = 32
 _FRAGMENTS_PER_CALL = 128
@@ -81,12 +81,9 @@ class TokenEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = to_binaries(np.frombuffer(content, np.uint8), cuts).dictionary_encode()
-
-        known = fragment_ids.of(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // ID_TYPE.itemsize
-        order = fragments.indices.to_numpy()
-        ids = np.frombuffer(b"".join(known), ID_TYPE)[ranges(bounds_of(sizes)[order], sizes[order])]
-        bounds = bounds_of(sizes[order])[cuts.searchsorted(text_bounds)]
+        per_fragment = fragment_ids.of(fragments.dictionary).take(fragments.indices)
+        ids, fragment_bounds = from_lists(per_fragment)
+        bounds = fragment_bounds[cuts.searchsorted(text_bounds)]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -101,25 +98,34 @@ class _FragmentIds:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
-
-    def of(self, fragments: list[bytes]) -> list[bytes]:
-        """The ids of each fragment, as the bytes of an array."""
-        found = list(map(self._remembered.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _FRAGMENTS_PER_CALL):
-            has_room = len(self._remembered) < _REMEMBERED_FRAGMENTS
-            for place, ids in zip(places, self._encoded([fragments[p].decode() for p in places])):
-                found[place] = ids
-                if has_room and len(fragments[place]) <= _REMEMBERED_BYTES:
-                    self._remembered[fragments[place]] = ids
-        return found
-
-    def _encoded(self, fragments: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
-        return [ids[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
+        # Two arrays take a quarter of the memory of a Python dictionary.
+        self._fragments = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
+    def of(self, fragments: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``fragments``."""
+        wanted_at = pc.index_in(self._fragments, fragments)
+        known = wanted_at.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(fragments)), known)
+        known_ids, new = self._ids.filter(wanted_at.is_valid()), fragments.take(missing)
+        new_ids = self._encoded(new.cast(pa.large_string()).to_pylist())
+        if len(self._fragments) < _REMEMBERED_FRAGMENTS:
+            is_short = pc.less_equal(pc.binary_length(new), _REMEMBERED_BYTES)
+            self._fragments, self._ids = (
+                pa.concat_arrays([self._fragments, new.filter(is_short)]),
+                pa.concat_arrays([self._ids, new_ids.filter(is_short)]),
+            )
+        return pa.concat_arrays([known_ids, new_ids]).take(np.r_[known, missing].argsort())
+
+    def _encoded(self, fragments: list[str]) -> pa.ListArray:
+        ids, owners = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+            some = fragments[first : first + _FRAGMENTS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            owners.append(first + np.array(encoding.word_ids, np.int64))
+        bounds = np.concatenate(owners).searchsorted(np.arange(len(fragments) + 1))
+        return to_lists(np.concatenate(ids), bounds)
 
 
 @lru_cache(maxsize=1)
