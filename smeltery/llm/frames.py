@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -25,6 +25,13 @@ Columns = Mapping[str, Any]
 # Working arrays take some twenty times the memory of the text that they are made from.
 BATCH_BYTES = 2**21
 
+# What a row counts for besides its text, so that a batch of empty texts is bounded too.
+_ROW_BYTES = 32
+
+# By default an executor sends Python up to 64 MB at a time, and keeps several buffers of that size
+# outside its heap for each task.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
+
 
 def map_batches(
     rows: DataFrame,
@@ -32,8 +39,14 @@ def map_batches(
     schema: str,
     passed: Sequence[str] = (),
 ) -> DataFrame:
-    """Let ``work`` turn each partition into its columns ``passed`` and those of ``schema``."""
-    ship_package(rows.sparkSession.sparkContext)
+    """Let ``work`` turn each partition into its columns ``passed`` and those of ``schema``.
+
+    A session that has no limit of its own on the size of Arrow transfers is given a small one.
+    """
+    spark = rows.sparkSession
+    ship_package(spark.sparkContext)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     result = StructType([*(rows.schema[name] for name in passed), *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result)
 
@@ -48,12 +61,20 @@ def map_batches(
 
 
 def text_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches:
-    """Cut batches so that each holds at most ``batch_bytes`` of ``text``, plus one text."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // batch_bytes, prepend=-1))
-        for start, end in pairwise([*firsts, len(batch)]):
-            yield batch.slice(start, end - start)
+    """Cut and join batches so that each holds ``batch_bytes`` of ``text``, give or take a text."""
+
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        done = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
+            offsets = done + bounds_of(sizes)
+            numbers, done = offsets[:-1] // batch_bytes, offsets[-1]
+            firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+            for start, end in pairwise([*firsts, len(batch)]):
+                yield numbers[start], batch.slice(start, end - start)
+
+    for _, parts in groupby(numbered_slices(), key=lambda part: part[0]):
+        yield pa.concat_batches([batch for _, batch in parts])
 
 
 def describe_texts(

@@ -17,6 +17,7 @@ from smeltery.llm import codecs, patterns
 from smeltery.llm.arrays import bounds_of
 from smeltery.llm.elias_fano import EliasFano
 from smeltery.llm.flow import Network, plan_transfers
+from smeltery.llm.frames import text_batches
 from smeltery.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_e8
 from smeltery.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from smeltery.llm.segments import maximal_segments
@@ -49,6 +50,16 @@ def test_words_and_shingles_share_a_hash_exactly_when_they_are_equal(alphabet, p
         assert len(set(zip(runs, hashes))) == len(set(runs)) == len(set(hashes))
 
 
+@repeatable
+@given(st.lists(texts, max_size=6))
+def test_batches_are_cut_and_joined_to_one_size_without_losing_a_text(given_batches):
+    arriving = (pa.record_batch({"text": pa.array(batch, pa.string())}) for batch in given_batches)
+    resized = [batch["text"].to_pylist() for batch in text_batches(arriving, batch_bytes=400)]
+    assert sum(resized, []) == sum(given_batches, [])
+    sizes = [sum(len((text or "").encode()) + 32 for text in batch) for batch in resized]
+    assert all(size < 600 for size in sizes) and all(size > 200 for size in sizes[:-1])
+
+
 def test_every_byte_of_a_long_word_counts():
     words = ["a" * at + "b" + "a" * (size - at) for size in range(40) for at in range(size + 1)]
     assert len(set(split_words(pa.array(words), NON_SPACE).hashes)) == len(words)

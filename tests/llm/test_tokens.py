@@ -11,12 +11,11 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from smeltery.llm import queries
+from smeltery.llm import queries, token_files
 from smeltery.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from smeltery.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from smeltery.llm.token_files import MANIFEST, read_token_files, write_token_files
 from smeltery.llm.tokenizing import TokenEncoder
-from smeltery.session import settings
 from tests.llm.corpus import documents, odd_rows, plain_ids, prose, table
 from tests.support import assert_same_rows, generated, losing_tasks, tuples
 
@@ -36,11 +35,10 @@ def expected_documents(tokenizer, rows):
     return [(doc_id, tuple(ids)) for (doc_id, _), ids in zip(rows, all_ids)]
 
 
-def test_token_files_come_back_in_order_although_tasks_fail(as_if_large, tmp_path):
-    folder = tmp_path / "with space"
-    with settings(as_if_large, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        docs = losing_tasks(documents(as_if_large, ROWS).drop("a.b"))
-        write_token_files(docs, TokenEncoder.from_file(WORD_TOKENIZER, 2), str(folder))
+def test_token_files_come_back_in_order_although_tasks_fail(as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "_BLOCK_TEXT_BYTES", 2_000)
+    folder, docs = tmp_path / "with space", losing_tasks(documents(as_if_large, ROWS).drop("a.b"))
+    write_token_files(docs, TokenEncoder.from_file(WORD_TOKENIZER, 2), str(folder))
     stored = tuples(read_token_files(as_if_large, str(folder)).orderBy("start"))
     doc_ids, starts, lengths, contents = zip(*stored)
 
