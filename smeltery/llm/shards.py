@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.functions import ColumnOrName
+from smeltery.llm.storage import new_folder
 from smeltery.operators.skew import broadcast_if_few, hot_keys, is_hot
 from smeltery.session import settings, small_frame
 from smeltery.sources.files import Files
@@ -127,12 +128,13 @@ class Shards:
 
 
 def write_shards(docs: DataFrame, folder: str, count: int, file_bytes: int = FILE_BYTES) -> Shards:
-    """Deal all documents, with all their columns, to ``count`` shards by a hash of their text.
+    """Deal all documents to ``count`` shards in a new or empty folder, by a hash of their text.
 
     A row's ``size`` is the UTF-8 bytes of its text, none if that is null, plus ``ROW_BYTES``. Equal
     texts lie side by side in one file. Only a text whose copies would fill a quarter of a file is
     scattered. Shards come out roughly equal; :func:`~smeltery.llm.resharding.reshard` evens them.
     """
+    folder = new_folder(docs.sparkSession, folder)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
     sized, text_hash = docs.drop(*RESERVED).withColumn("size", size), F.xxhash64("text")
     groups = sized.groupBy(text_hash.alias("hash")).agg(F.sum("size").alias("size"))
@@ -146,7 +148,8 @@ def write_shards(docs: DataFrame, folder: str, count: int, file_bytes: int = FIL
     origin = F.when(is_hot(["doc_id"], hot_keys(docs, "doc_id")), F.monotonically_increasing_id())
     scattered = F.xxhash64("text", "doc_id", origin)
     draw = F.when(is_hot(["text"], heavy), scattered).otherwise(text_hash)
-    dealt = sized.withColumn("_piece", F.pmod(draw, F.lit(files))).repartition("_piece")
+    pieces = sized.withColumn("_piece", F.pmod(draw, F.lit(files)).cast("int"))
+    dealt = pieces.repartitionById(files, "_piece")
     empty = Shards(docs.sparkSession, folder, sized.schema)
     placed = dealt.withColumn("shard", F.col("_piece") % count)
     return empty.changed([], placed, [text_hash, "doc_id"])
