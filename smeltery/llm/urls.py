@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.frames import carried, with_carried
 from smeltery.operators import lookup
 from smeltery.operators.rows import stack
+from smeltery.operators.skew import hot_keys
 from smeltery.sources.scratch import Store, materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
@@ -139,12 +140,13 @@ def _spread(
     along = links.select(F.lit(ALLOW).alias("verdict"), F.col("source").alias("host"), "target")
     routes, key = along.union(links.select(F.lit(BLOCK), "target", "source")), ["verdict", "host"]
     shares = routes.groupBy(*key).agg((propagation.damping / F.count("*")).alias("share"))
-    routes = store(lookup(routes, shares, key, hot_in=routes))
+    hot = hot_keys(routes, *key)
+    routes = store(lookup(routes, shares, key, hot=hot))
 
     steps = [store(seeds.dropna().distinct().withColumn("score", F.lit(1.0)))]
     enough = propagation.tolerance * steps[0].count()
     for _ in range(math.ceil(math.log(propagation.tolerance, propagation.damping))):
-        sent = lookup(routes, steps[-1], key, how="inner", hot_in=routes)
+        sent = lookup(routes, steps[-1], key, how="inner", hot=hot)
         received = sent.groupBy(F.col("target").alias("host"), "verdict")
         steps.append(store(received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))))
         if (steps[-1].select(F.sum("score")).first()[0] or 0) <= enough:
