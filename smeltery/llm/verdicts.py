@@ -26,8 +26,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 def surviving(docs: DataFrame, judged: DataFrame, stays: Column) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``KEY`` in ``judged`` ``stays``.
 
-    Of rows with equal id and text, one survives if only some of them stay. Only the keys of the rows
-    that go are joined. Texts are shuffled only if those are too many to broadcast.
+    Of rows with equal id and text, one survives if only some of them stay. Only the keys of the
+    rows that go are joined. Texts are shuffled only if those are too many to broadcast.
     """
     tallies = judged.groupBy(KEY).agg(F.bool_and(stays).alias("all"), F.bool_or(stays).alias("one"))
     going = materialize(tallies.where(~F.col("all")).select(KEY, "one"))
