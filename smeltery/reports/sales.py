@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import month_of, total
 from smeltery.operators.joins import lookup
+from smeltery.operators.rollups import distinct_rollup
 from smeltery.operators.rows import top_per_key
+from smeltery.operators.skew import hot_keys
 from smeltery.plans.history import sales_at_cost
 from smeltery.plans.lines import attributed_lines
 from smeltery.session import small_frame
-from smeltery.sources.feeds import Layer
+from smeltery.sources.feeds import SALES, Layer
 from smeltery.sources.scratch import materialize
 
 
@@ -35,13 +37,8 @@ def category_rollup(silver: Layer) -> DataFrame:
     """Sales from the grand total (depth 0) to products (depth 3), with shares of the parent."""
     hierarchy = ["category", "subcategory", "product_number"]
     lines = attributed_lines(silver, product=hierarchy)
-    levels = materialize(
-        lines.rollup(*hierarchy).agg(
-            F.expr("3 - bit_count(grouping_id()) AS depth"),
-            F.count_distinct("order_number").alias("order_count"),
-            total("sales_amount").alias("sales_amount"),
-        )
-    )
+    hot = hot_keys(silver[SALES], "sls_ord_num")
+    levels = materialize(distinct_rollup(lines, hierarchy, "order_number", ["sales_amount"], hot))
     if levels.isEmpty():
         grand_total = (None, None, None, 0, 0, 0)
         levels = small_frame(lines.sparkSession, [grand_total], levels.schema.toDDL())
@@ -53,7 +50,7 @@ def category_rollup(silver: Layer) -> DataFrame:
     return lookup(children, parents, ["parent"]).selectExpr(
         "depth",
         *hierarchy,
-        "order_count",
+        "distinct_count AS order_count",
         "sales_amount",
         "try_divide(sales_amount, parent_amount) AS share_of_parent",
     )

@@ -56,6 +56,8 @@ def logged_stages(spark, folder):
         # One shuffle buckets the extract. No batch and no reader adds another.
         ("sales_upsert", 3, 1),
         ("monthly_aggregate_refresh", 7, 1),
+        # A shuffle for each dimension and one for all four levels. Each samples its key first.
+        ("sales_category_rollup", 4, 3),
     ],
 )
 def test_a_job_stays_within_its_budget(as_if_large, tmp_path, job, reads, shuffles):
