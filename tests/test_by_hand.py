@@ -40,6 +40,25 @@ FEEDS = {
     CATEGORIES: ["CA_TE,Camping,Tents,Yes", "WI_SK,Winter,Skis,Yes"],
 }
 
+# The tent is listed under two categories and once costs a hundred times its usual price. Order O11
+# names two customers.
+CONFLICTING_FEEDS = {
+    **FEEDS,
+    PRODUCTS: [
+        "1,CA-TE-TENT,Tent,10,M,2022-01-01,",
+        "2,WI-SK-TENT,Tent,12,M,2023-03-01,",
+        "3,CA-TE-PEG,Peg,1,S,2022-01-01,",
+        "4,CA-TE-PEG,Peg,2,S,2023-01-01,",
+    ],
+    SALES: [
+        *(f"O{order},TENT,1,20240301,20240303,20240310,30,1,30" for order in range(10)),
+        *(f"O{order},PEG,1,20240301,20240303,20240310,5,1,5" for order in range(4)),
+        "O10,TENT,1,20240301,20240303,20240310,3000,1,3000",
+        "O11,PEG,1,20240301,20240303,20240310,5,1,5",
+        "O11,PEG,2,20240301,20240303,20240310,5,1,5",
+    ],
+}
+
 MARCH_2023, MARCH, APRIL = date(2023, 3, 1), date(2024, 3, 1), date(2024, 4, 1)
 
 # For each job: the columns to look at, perhaps a filter, and the rows to find.
@@ -88,6 +107,31 @@ EXPECTED = {
         "rows_checked, violations, released",
         [(3, 0, False), (2, 0, False), (7, 1, False)],
     ),
+    "landing_preview": ("count(*)", [(21,)]),
+    "landing_column_profile": (
+        "row_count, null_count, untrimmed_count, distinct_count, max_length, min_value, max_value "
+        "WHERE column_name IN ('cst_firstname', 'sls_price')",
+        [(4, 0, 1, 4, 4, " Ada", "Cy"), (6, 1, 0, 3, 2, "-5", "5")],
+    ),
+    "landing_format_profile": (
+        "table_name, shape, row_count WHERE column_name = 'cid'",
+        [
+            (EXTRAS.name, "AAAA9", 1),
+            (EXTRAS.name, "A9", 2),
+            (LOCATIONS.name, "A-9", 2),
+            (LOCATIONS.name, "A9", 1),
+        ],
+    ),
+    "key_inventory": (
+        "table_name, key_value, row_count WHERE key_value IN ('K2', 'CA_TE')",
+        [
+            (CUSTOMERS.name, "K2", 1),
+            (EXTRAS.name, "K2", 1),
+            (LOCATIONS.name, "K2", 2),
+            (PRODUCTS.name, "CA_TE", 3),
+            (CATEGORIES.name, "CA_TE", 1),
+        ],
+    ),
     "code_rule_preview": (
         "old_value, new_value, row_count WHERE column_name = 'cst_gndr'",
         [("F", "Female", 2), ("M", "Male", 1), (None, "n/a", 1)],
@@ -132,6 +176,10 @@ EXPECTED = {
         "sls_ord_num, reasons",
         [("O3", "date"), ("O4", "amount,customer,date,product")],
     ),
+    "sales_flat_table": (
+        "order_number, country, product_line, sales_amount WHERE order_number > 'O2'",
+        [("O3", "USA", "other Sales", 5), ("O3", "FR", "other Sales", 5), ("O4", None, None, 8)],
+    ),
     "sales_monthly_aggregate": (
         "*",
         [
@@ -189,21 +237,32 @@ EXPECTED = {
     ),
 }
 
+EXPECTED_OF_CONFLICTS = {
+    "check_product_version_overlap": ("*", [("TENT", MARCH_2023, None, 2)]),
+    "check_sales_price_outliers": ("sls_ord_num, sls_price, usual_price", [("O10", 3000, 30)]),
+    "check_order_consistency": ("*", [("O11", 2, 1, 2, MARCH, MARCH)]),
+    "products_bought_together": ("*", [("PEG", "TENT", 4, 5, 11, 4 * 12 / (5 * 11))]),
+}
+CASES = EXPECTED | EXPECTED_OF_CONFLICTS
 
-@pytest.fixture(scope="module")
-def source(tmp_path_factory):
+
+def written(folder, feeds):
     def parsed(feed, lines):
         fields = zip(*([value or None for value in line.split(",")] for line in lines))
         return pa.table([pa.array(values, pa.string()) for values in fields], names=feed.columns)
 
-    tables = {feed.name: parsed(feed, lines) for feed, lines in FEEDS.items()}
-    return awkward_feeds.write(tmp_path_factory.mktemp("by_hand"), tables)
+    tables = {feed.name: parsed(feed, lines) for feed, lines in feeds.items()}
+    return awkward_feeds.write(folder, tables)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, source):
+def results(request, spark, tmp_path_factory):
+    usual = written(tmp_path_factory.mktemp("by_hand"), FEEDS)
+    conflicting = written(tmp_path_factory.mktemp("conflicting"), CONFLICTING_FEEDS)
+
     def result(job):
-        columns, _, condition = EXPECTED[job][0].partition(" WHERE ")
+        columns, _, condition = CASES[job][0].partition(" WHERE ")
+        source = usual if job in EXPECTED else conflicting
         rows = JOBS[job](spark, source).where(condition or "true")
         return rows.selectExpr(f"struct({columns}) AS row").select("row.*").toArrow()
 
@@ -211,6 +270,6 @@ def results(request, spark, source):
         yield futures
 
 
-@pytest.mark.parametrize("job", EXPECTED)
+@pytest.mark.parametrize("job", CASES)
 def test_job_gives_the_rows_worked_out_by_hand(results, job):
-    assert_same_rows(results[job,].result(), EXPECTED[job][1])
+    assert_same_rows(results[job,].result(), CASES[job][1])
