@@ -4,7 +4,7 @@
 2. Linked sets share many retained values, so they share one of their rarer ones. Only those go into
    inverted lists, which keeps out the lines and passages that many documents have in common.
 3. Within each list, union sketches estimate the resemblance. The pairs that pass form clusters.
-4. Only the texts in clusters are read again. Exact Jaccard similarity then decides every link.
+4. Only the texts in clusters are shingled again. Exact Jaccard similarity then decides every link.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from smeltery.llm.linking import (
     with_component,
 )
 from smeltery.llm.sketches import Resemblance, fingerprints
-from smeltery.llm.verdicts import KEY, document_key
+from smeltery.llm.verdicts import KEY, document_key, matched
 from smeltery.operators import connected_components, first_per_key, lookup
+from smeltery.operators.skew import broadcast_if_few
 from smeltery.sources.scratch import Store, materialize, workspace
 
 
@@ -56,7 +57,9 @@ def find_near_duplicates(
         rows = store(_sketched(docs, resemblance, keep))
         classes = store(equal_classes(rows, KEY, "sketch"))
         clusters = _likely_clusters(classes, resemblance, chunk, store)
-        members = store(_whole_sets(docs, classes, clusters, resemblance))
+        wanted = store(classes.select("node", KEY).join(clusters, "node"))
+        texts = matched(docs.select(document_key(), "text"), wanted, "inner", hot_in=rows)
+        members = store(_whole_sets(texts.drop(KEY), resemblance))
         sift = partial(_able_to_link_outwards, resemblance.percent, store)
         components = link_groups(members, resemblance.links, chunk, store, sift)
         placed = store(with_component(classes.drop(KEY, "sketch"), components))
@@ -95,7 +98,8 @@ def _likely_clusters(
     postings = prefixes.select(F.explode("values").alias("bucket"), "node")
     lists = store(shared_buckets(postings, store))
     is_short = F.col("group_size") <= chunk.rows
-    sketches = classes.select("node", F.col("sketch").alias("payload"))
+    listed = classes.join(broadcast_if_few(prefixes.select("node")), "node", "left_semi")
+    sketches = listed.select("node", F.col("sketch").alias("payload"))
     likely = link_small_groups(lists.where(is_short).join(sketches, "node"), resemblance.may_link)
 
     # A list that is too long for one task goes on whole, to be cut up by the exact comparison. Its
@@ -132,18 +136,13 @@ def _rarest_values(classes: DataFrame, resemblance: Resemblance, store: Store) -
     return by_rarity.where(spare >= 0).select("node", values, rank)
 
 
-def _whole_sets(
-    docs: DataFrame, classes: DataFrame, clusters: DataFrame, resemblance: Resemblance
-) -> DataFrame:
-    """The members of the clusters, each with all its shingles as ``payload``."""
+def _whole_sets(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each ``node`` once in each of its ``groups``, with all its shingles as ``payload``."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         return {"payload": to_lists(*resemblance.sets_of(batch["text"]))}
 
-    wanted = classes.join(clusters, "node").select(KEY, "groups", "node", "rank")
-    texts = docs.select(document_key(), "text")
-    found = lookup(texts, wanted, [KEY], how="inner", hot_in=texts)
-    once = first_per_key(found.drop(KEY), ["node"], ["rank"])
+    once = first_per_key(texts, ["node"], ["rank"])
     sets = describe_texts(once, shingle, "payload array<bigint>")
     return sets.select(F.explode("groups").alias("group"), "node", "rank", "payload")
 

@@ -23,24 +23,28 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", document_key())
 
 
+def matched(rows: DataFrame, keys: DataFrame, how: str, hot_in: DataFrame) -> DataFrame:
+    """Join ``rows`` that hold texts with the short stored rows ``keys``, by ``KEY``.
+
+    Texts are shuffled only if ``keys`` are too many to broadcast. Hot keys are then looked for in
+    ``hot_in``, which has the ``KEY`` of all rows and is cheaper to read.
+    """
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), KEY, how)
+    return lookup(rows, keys, [KEY], how=how, hot_in=hot_in)
+
+
 def surviving(docs: DataFrame, judged: DataFrame, stays: Column) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``KEY`` in ``judged`` ``stays``.
 
     Of rows with equal id and text, one survives if only some of them stay. Only the keys of the
-    rows that go are joined. Texts are shuffled only if those are too many to broadcast.
+    rows that go are :func:`matched`.
     """
     tallies = judged.groupBy(KEY).agg(F.bool_and(stays).alias("all"), F.bool_or(stays).alias("one"))
     going = materialize(tallies.where(~F.col("all")).select(KEY, "one"))
-    count, has_copies = going.select(F.count("*"), F.bool_or("one")).first()
-    rows = docs.select(document_key(), carried(docs.columns))
-
-    def matched(keys: DataFrame, how: str) -> DataFrame:
-        if count <= MAX_BROADCAST_KEYS:
-            return rows.join(F.broadcast(keys), KEY, how)
-        return lookup(rows, keys, [KEY], how=how, hot_in=judged)
-
-    kept = matched(going, "left_anti")
-    if has_copies:
-        copies = matched(going.where("one"), "left_semi")
+    rows, repeated = docs.select(document_key(), carried(docs.columns)), going.where("one")
+    kept = matched(rows, going, "left_anti", hot_in=judged)
+    if not repeated.isEmpty():
+        copies = matched(rows, repeated, "left_semi", hot_in=judged)
         kept = kept.union(first_per_key(copies, [KEY], [F.col("carried").cast("string")]))
     return kept.select("carried.*")

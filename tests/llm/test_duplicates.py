@@ -8,12 +8,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from smeltery.llm import queries
+from smeltery.llm import queries, verdicts
 from smeltery.llm.lattice import LatticeHash
 from smeltery.llm.linking import ChunkSize, link_groups
 from smeltery.llm.near_duplicates import find_near_duplicates
 from smeltery.llm.near_vectors import find_near_vectors
 from smeltery.llm.sketches import Resemblance
+from smeltery.operators import skew
 from smeltery.sources.scratch import materialize
 from tests.llm.corpus import (
     components_by_brute_force,
@@ -25,6 +26,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import assert_same_rows, generated, losing_tasks, tuples
+from tests.test_job_costs import logged_stages
 
 TINY_CHUNKS = ChunkSize(rows=8)
 
@@ -91,13 +93,26 @@ def texts():
 
 
 @at_both_sizes
-def test_text_classes_equal_brute_force(request, texts, session, chunk):
+def test_text_classes_equal_brute_force(request, monkeypatch, texts, session, chunk):
+    if session == "as_if_large":
+        for module in (skew, verdicts):
+            monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", 0)
     rows = [*((7 * at % 1009, text) for at, text in enumerate(texts)), *odd_rows(2_000)]
     found = find_near_duplicates(documents(request.getfixturevalue(session), rows), chunk=chunk)
     assert_same_rows(found.drop("representative"), text_classes(rows))
     assert_one_representative_each(found)
 
 
+def test_texts_without_a_candidate_partner_are_not_shuffled(as_if_large, tmp_path):
+    short = prose("short", 100)
+    rows = [*((n, prose(n, 30_000)) for n in range(8)), (8, short), (9, edited(short, 1, seed=0))]
+    docs = materialize(documents(as_if_large, rows))
+    with logged_stages(as_if_large, tmp_path) as stages:
+        assert_same_rows(find_near_duplicates(docs).where("NOT kept").select("doc_id"), [(9,)])
+    largest = max(stage["internal.metrics.shuffle.write.bytesWritten"] for stage in stages)
+    assert 0 < largest < sum(len(text) for _, text in rows) / 10
+
+
 def test_of_repeated_rows_one_is_the_representative_although_tasks_fail(spark):
     docs = losing_tasks(documents(spark, [(2, "same"), (1, "same"), (1, "same")]).drop("a.b"))
     found = find_near_duplicates(docs).select("doc_id", "kept", "representative")
