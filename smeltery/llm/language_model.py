@@ -7,7 +7,10 @@ builds its shard. Scoring sends each token to a task that maps the shard's file
 searches it.
 
 A word that is too common for one shard becomes several contexts, chosen by a hash of the word
-before it. Its bigrams are then estimated for each of those classes, each of which has ample text.
+before it. That only shares out its trigrams: its bigram counts are summed over all its contexts
+before the tries are built. Each such bigram is kept in the contexts that have seen it, and in a
+home context, chosen by a hash of its second word. A token whose own context lacks its bigram is
+passed on to that home.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from smeltery.llm import parcels
 from smeltery.llm.arrays import bounds_of, mixed, row_of_each, row_sums
 from smeltery.llm.frames import Batches, Columns, map_batches
 from smeltery.llm.storage import new_folder, opened, written_whole
-from smeltery.llm.trie import Trie, write_trie
+from smeltery.llm.trie import MergedCounts, Trie, continuation_counts, write_trie
 from smeltery.llm.vocabulary import (
     Block,
     Unigrams,
@@ -51,6 +54,9 @@ _UNIT = 2.0**-20
 # The answers of this many shards are about as much as one task should add up.
 _SHARDS_PER_TALLY = 8
 
+# Merged counts travel with the trigrams. These stand for the word before, to tell them apart.
+_FOLLOWER, _CONTEXT = -1, -2
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -75,7 +81,23 @@ class LanguageModel:
     @property
     def roots(self) -> int:
         """The number of contexts that each trie has room for."""
-        return -(-int(self._first_contexts[-1]) // self.shards)
+        return -(-int(self._first_contexts[-1]) // max(self.shards, 1))
+
+    @property
+    def split_words(self) -> int:
+        """The number of words that make several contexts. They have the lowest ids."""
+        return int(self.unigrams.first_ids[np.count_nonzero(self._parts > 1)])
+
+    def siblings(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first context of the same word as each ``context``, and how many that word makes."""
+        step = self._first_contexts.searchsorted(context, "right") - 1
+        parts = self._parts[step]
+        return context - (context - self._first_contexts[step]) % parts, parts
+
+    def home(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The sibling of each ``context`` that has ``word`` as a follower if any of them has."""
+        first, parts = self.siblings(context)
+        return first + mixed(word) % parts
 
     def trigrams(self, block: Block, wanted: np.ndarray, payload: np.ndarray) -> np.ndarray:
         """Records of shard, word before, root, word and ``payload`` for the ``wanted`` tokens.
@@ -160,29 +182,82 @@ def _trained(
         vocabulary = _vocabulary(spark, folder)
         model = LanguageModel(folder, Unigrams.of(vocabulary), shard_tokens)
         encoded = store(id_blocks(blocks, vocabulary, model.unigrams.unknown_id))
-    trigrams = store(_written_tries(encoded, model)).select(F.sum("trigrams")).first()[0]
+    with workspace(spark) as store_briefly:
+        sent = _sent_trigrams(encoded, model, model.unigrams.unknown_id)
+        if model.split_words:
+            sent = sent.union(_sent_merged_counts(encoded, model, store_briefly))
+        trigrams = store_briefly(_written_tries(sent, model)).select(F.sum("trigrams")).first()[0]
     manifest = {"shard_tokens": shard_tokens, "shards": model.shards, "trigrams": trigrams or 0}
     Files(spark, folder).create_text(folder, MANIFEST, json.dumps(manifest))
     return model, encoded
 
 
-def _written_tries(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    """Build and write the trie of each shard, and give its number of ``trigrams``."""
+def _sent_trigrams(encoded: DataFrame, model: LanguageModel, words: int) -> DataFrame:
+    """Parcels of the training trigrams whose middle word has an id below ``words``."""
 
     def records_of(batches: Batches) -> Iterator[np.ndarray]:
         for block in unpacked_blocks(batches):
             is_training = np.repeat(block.is_training, np.diff(block.bounds))
-            yield model.trigrams(block, is_training, np.ones_like(block.ids))
+            wanted = is_training & np.roll(block.ids < words, 1)
+            yield model.trigrams(block, wanted, np.ones_like(block.ids))
+
+    return parcels.addressed(encoded, records_of, model.shards, _summed)
+
+
+def _sent_merged_counts(encoded: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
+    """Parcels of the :class:`MergedCounts` that each context of a split word needs."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for shard, steps in parcels.received(batches):
+            _, *trigrams, _ = _accumulated(steps, width=5, limit=2 * model.shard_tokens)
+            root, word, continuations = continuation_counts(trigrams)
+            context = root * model.shards + shard
+            first, parts = model.siblings(context)
+            yield {
+                "first": first,
+                "last": first + parts - 1,
+                "home": model.home(context, word),
+                "word": word,
+                "context": context,
+                "n": continuations,
+            }
+
+    def records_of(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            context, kind, key, n = (column.to_numpy() for column in batch.columns)
+            root, shard = np.divmod(context, model.shards)
+            yield np.stack([shard, kind, root, key, n])
+
+    split = parcels.gathered(_sent_trigrams(encoded, model, model.split_words), model.shards)
+    schema = "first bigint, last bigint, home bigint, word bigint, context bigint, n bigint"
+    counted = map_batches(split, count, schema).groupBy("first", "last", "home", "word")
+    # Each word before belongs to one context alone, so the counts of distinct ones add up.
+    total = F.sum("n").alias("n")
+    bigrams = store(counted.agg(total, F.collect_list("context").alias("contexts")))
+    sums = bigrams.groupBy("first", "last").agg(F.count("*").alias("followers"), total)
+
+    holders = F.explode(F.array_union("contexts", F.array("home"))).alias("context")
+    siblings = F.explode(F.sequence("first", "last"))
+    merged = bigrams.select(holders, F.lit(_FOLLOWER).alias("kind"), "word", "n")
+    merged = merged.union(sums.select(siblings, F.lit(_CONTEXT), "followers", "n"))
+    return parcels.addressed(merged, records_of, model.shards)
+
+
+def _written_tries(sent: DataFrame, model: LanguageModel) -> DataFrame:
+    """Build and write the trie of each shard, and give its number of ``trigrams``."""
 
     def build(batches: Batches) -> Iterator[Columns]:
         for shard, steps in parcels.received(batches):
-            _, *trigrams, counts = _accumulated(steps, width=5, limit=2 * model.shard_tokens)
+            records = _accumulated(steps, width=5, limit=2 * model.shard_tokens)
+            followers, contexts = (records[2:, records[1] == n] for n in (_FOLLOWER, _CONTEXT))
+            merged = MergedCounts(followers, contexts)
+            records = records[1:].compress(records[1] >= 0, axis=1)
+            *trigrams, counts = records
             with written_whole(model.folder, _trie_name(shard)) as stream:
                 unigram = model.unigrams.probabilities
-                size = write_trie(stream, model.roots, trigrams, counts, unigram)
+                size = write_trie(stream, model.roots, trigrams, counts, unigram, merged)
             yield {"trigrams": [size]}
 
-    sent = parcels.addressed(encoded, records_of, model.shards, _summed)
     return map_batches(parcels.gathered(sent, model.shards), build, "trigrams bigint")
 
 
@@ -213,6 +288,7 @@ def _summed(records: np.ndarray) -> np.ndarray:
 def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's unigram score, plus what each of its tokens gains from its context."""
     unigrams, tallies = model.unigrams, model.shards // _SHARDS_PER_TALLY + 1
+    bigram_shape = model.roots, unigrams.unknown_id + 1
 
     def whole(logs: np.ndarray) -> np.ndarray:
         return np.rint(logs / _UNIT).astype(np.int64)
@@ -232,16 +308,43 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
         for block in unpacked_blocks(batches):
             yield model.trigrams(block, np.True_, block.first_row + row_of_each(block.bounds))
 
+    def tallied(row_no: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        firsts = np.flatnonzero(np.diff(row_no, prepend=-1))
+        tally = mixed(row_no[firsts] >> 10) % tallies
+        return np.stack([tally, row_no[firsts], np.add.reduceat(whole(gains), firsts)])
+
     def search(batches: Batches) -> Iterator[np.ndarray]:
+        """Gains for the tallies, and bigrams for their home shards, numbered after the tallies."""
         for shard, steps in parcels.received(batches):
             with opened(model.folder, _trie_name(shard)) as file:
                 trie = Trie(file)
                 for _, before, root, word, row_no in steps:
                     base = np.log10(unigrams.probabilities(word))
-                    gains = whole(trie.log_probabilities((before, root, word), base) - base)
-                    firsts = np.flatnonzero(np.diff(row_no, prepend=-1))
-                    tally = mixed(row_no[firsts] >> 10) % tallies
-                    yield np.stack([tally, row_no[firsts], np.add.reduceat(gains, firsts)])
+                    logs, log_bigrams, seen = trie.search((before, root, word), base)
+                    unseen = np.flatnonzero(~seen)
+                    context = root[unseen] * model.shards + shard
+                    home = model.home(context, word[unseen])
+                    away = unseen[home != context]
+                    # These gain only the back-off weight here, and their bigram's part at its home.
+                    base[away] = log_bigrams[away]
+                    yield tallied(row_no, logs - base)
+                    home_root, home_shard = np.divmod(home[home != context], model.shards)
+                    bigram = np.ravel_multi_index((home_root, word[away]), bigram_shape)
+                    yield np.stack([tallies + home_shard, row_no[away], bigram])
+
+    def search_homes(batches: Batches) -> Iterator[np.ndarray]:
+        for address, steps in parcels.received(batches):
+            if address < tallies:
+                yield _summed(_accumulated(steps, width=3, limit=parcels.RECORDS_PER_STEP))
+                continue
+            with opened(model.folder, _trie_name(address - tallies)) as file:
+                trie = Trie(file)
+                for _, row_no, bigram in steps:
+                    root, word = np.unravel_index(bigram, bigram_shape)
+                    # After an unknown word, the bigram alone decides.
+                    before = np.full_like(word, unigrams.unknown_id)
+                    base = np.log10(unigrams.probabilities(word))
+                    yield tallied(row_no, trie.log_probabilities((before, root, word), base) - base)
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         for _, steps in parcels.received(batches):
@@ -249,7 +352,8 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
             yield {"row_no": row_no, "gain": gain}
 
     asked = parcels.spread(parcels.addressed(encoded, records_of, model.shards))
-    answered = parcels.spread(parcels.addressed(asked, search, tallies))
+    searched = parcels.spread(parcels.addressed(asked, search, tallies + model.shards))
+    answered = parcels.spread(parcels.addressed(searched, search_homes, tallies))
     gains = map_batches(answered, add_up, "row_no bigint, gain bigint")
     totals = gains.groupBy("row_no").agg((F.sum("gain") * _UNIT).alias("gain"))
     schema = "row_no bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double"

@@ -13,6 +13,7 @@ than its id. Probabilities are smoothed by interpolated Kneser-Ney and quantised
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +27,57 @@ _LEVELS = ("followers", "histories", "trigrams")
 _STEPS = 255
 
 
+class MergedCounts(NamedTuple):
+    """Bigram counts of the whole corpus, for contexts that hold only part of a word's trigrams.
+
+    ``followers`` has the rows context, word and continuations, and covers at least the bigrams of
+    those trigrams. ``contexts`` has the rows context, distinct followers and all continuations.
+    """
+
+    followers: np.ndarray = np.empty((3, 0), np.int64)
+    contexts: np.ndarray = np.empty((3, 0), np.int64)
+
+
+def continuation_counts(
+    trigrams: tuple[np.ndarray, np.ndarray, np.ndarray],
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context and word of each distinct bigram, and how many words it has been seen after."""
+    before, context, word = trigrams
+    follower_root, follower_word, follower_of = _distinct_pairs(context, word)
+    follower, _, _ = _distinct_pairs(follower_of, before)
+    return follower_root, follower_word, np.bincount(follower)
+
+
 def write_trie(
     stream: pa.NativeFile,
     roots: int,
     trigrams: tuple[np.ndarray, np.ndarray, np.ndarray],
     counts: np.ndarray,
     unigram: Callable[[np.ndarray], np.ndarray],
+    merged: MergedCounts = MergedCounts(),
 ) -> int:
     """Estimate and write the trie of ``trigrams``, which may repeat. Returns how many are distinct.
 
     ``unigram`` gives the probabilities of words without any context.
     """
     before, context, word = trigrams
-    follower_root, follower_word, follower_of = _distinct_pairs(context, word)
+    merged_context, merged_word, merged_continuations = merged.followers
+    follower_root, follower_word, follower_of = _distinct_pairs(
+        np.r_[context, merged_context], np.r_[word, merged_word]
+    )
+    follower_of, merged_follower = np.split(follower_of, [len(word)])
     history_root, history_word, history_of = _distinct_pairs(context, before)
     history, follower, trigram_of = _distinct_pairs(history_of, follower_of)
 
     # A bigram counts once for each word that it has been seen after.
     continuations = np.bincount(follower, minlength=len(follower_root))
-    bigram, root_weight = _interpolated(follower_root, roots, continuations, unigram(follower_word))
+    continuations[merged_follower] = merged_continuations
+    sums = _sums(follower_root, roots, continuations)
+    sums[:, merged.contexts[0]] = merged.contexts[1:]
+    bigram, root_weight = _interpolated(follower_root, sums, continuations, unigram(follower_word))
     occurrences = np.bincount(trigram_of, counts, len(history))
-    trigram, weight = _interpolated(history, len(history_root), occurrences, bigram[follower])
+    sums = _sums(history, len(history_root), occurrences)
+    trigram, weight = _interpolated(history, sums, occurrences, bigram[follower])
 
     relative = follower - bounds_of(np.bincount(follower_root))[follower_root[follower]]
     levels = (
@@ -76,18 +107,25 @@ class Trie:
         self, trigrams: tuple[np.ndarray, np.ndarray, np.ndarray], log_unigrams: np.ndarray
     ) -> np.ndarray:
         """log10 P(word | before, context), given that of each word without context."""
+        return self.search(trigrams, log_unigrams)[0]
+
+    def search(
+        self, trigrams: tuple[np.ndarray, np.ndarray, np.ndarray], log_unigrams: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """:meth:`log_probabilities`, log10 P(word | context), and whether the bigram is here."""
         before, context, word = trigrams
-        result = self._root_weights[context] + log_unigrams
+        bigram = self._root_weights[context] + log_unigrams
         follower, relative = self._followers.find(context, word)
         seen = follower >= 0
-        result[seen] = self._followers.values[follower[seen]]
+        bigram[seen] = self._followers.values[follower[seen]]
 
+        result = bigram.copy()
         history, _ = self._histories.find(context, before)
         result[history >= 0] += self._histories.values[history[history >= 0]]
         possible = np.flatnonzero(seen & (history >= 0))
         trigram, _ = self._trigrams.find(history[possible], relative[possible])
         result[possible[trigram >= 0]] = self._trigrams.values[trigram[trigram >= 0]]
-        return result
+        return result, bigram, seen
 
 
 class _Level:
@@ -117,11 +155,23 @@ class _Level:
 
     def find(self, parent: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each child in the level, or -1, and its place among its siblings."""
-        first, after = self._pointers[parent], self._pointers[parent + 1]
+        parents = len(self._pointers) - 1
+        if parents < len(parent):
+            # Decoding each parent once is then less work than decoding it for each question.
+            first, after, base = (part.take(parent) for part in self._children(np.arange(parents)))
+        else:
+            first, after, base = self._children(parent)
+        # Common words are asked for many times. In order, the searches also stay close in memory.
+        targets, target_of = np.unique(base + key + 1, return_inverse=True)
+        places = np.minimum(self._keys.successor(targets), len(self._keys) - 1)
+        child = np.where(self._keys[places] == targets, places - 1, -1).take(target_of)
+        return np.where(child < after, child, -1), child - first
+
+    def _children(self, parent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the children of each parent start and end, and the stored key before them."""
+        first = self._pointers[parent]
         # The keys start with a 0, so key n + 1 is that of child n.
-        target = self._keys[first] + key + 1
-        place = np.minimum(self._keys.successor(target), after)
-        return np.where(self._keys[place] == target, place - 1, -1), place - 1 - first
+        return first, self._pointers[parent + 1], self._keys[first]
 
 
 class _Quantised:
@@ -149,11 +199,15 @@ def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, .
     return *np.divmod(distinct, base), places
 
 
+def _sums(parent: np.ndarray, parents: int, counts: np.ndarray) -> np.ndarray:
+    """Two rows: the number of children of each parent, and the total of their ``counts``."""
+    return np.stack([np.bincount(parent, minlength=parents), np.bincount(parent, counts, parents)])
+
+
 def _interpolated(
-    parent: np.ndarray, parents: int, counts: np.ndarray, shorter: np.ndarray
+    parent: np.ndarray, sums: np.ndarray, counts: np.ndarray, shorter: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each child, and the weight of the ``shorter`` context in each parent."""
-    totals = np.bincount(parent, counts, parents)
-    freed = DISCOUNT * np.bincount(parent, minlength=parents)
-    weights = np.divide(freed, totals, out=np.ones(parents), where=totals > 0)
+    children, totals = sums
+    weights = np.divide(DISCOUNT * children, totals, out=np.ones(len(totals)), where=totals > 0)
     return (counts - DISCOUNT) / totals[parent] + weights[parent] * shorter, weights

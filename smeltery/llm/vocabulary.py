@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ END = 0
 
 _BLOCK_TEXT_BYTES = 2**23
 
+# The steps of this many of the commonest ids are listed. Those of the others are searched for.
+_LISTED_IDS = 2**18
+
 
 @dataclass(frozen=True)
 class Unigrams:
@@ -57,12 +61,18 @@ class Unigrams:
 
     def step_of(self, ids: np.ndarray) -> np.ndarray:
         """The step that each id lies on."""
-        return self.first_ids.searchsorted(ids, "right") - 1
+        steps, rare = self._listed_steps.take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_IDS)
+        steps[rare] = self.first_ids.searchsorted(ids[rare], "right") - 1
+        return steps
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each id when every count, also the unknown word's, is one more."""
         return ((self.counts + 1) / (self.tokens + self.unknown_id + 1))[self.step_of(ids)]
 
+    @cached_property
+    def _listed_steps(self) -> np.ndarray:
+        return self.first_ids.searchsorted(np.arange(_LISTED_IDS), "right") - 1
+
 
 @dataclass(frozen=True)
 class Block:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from smeltery.llm import language_model, parcels, queries
 from smeltery.llm.frames import map_batches
 from smeltery.llm.trie import DISCOUNT, Trie, write_trie
+from smeltery.llm.vocabulary import Unigrams
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, generated, losing_tasks, tuples
 
@@ -75,6 +76,12 @@ def test_probabilities_after_any_two_words_add_up_to_one():
     assert (10**logs).reshape(-1, 30).sum(axis=1) == pytest.approx(1, abs=0.03)
 
 
+def test_each_id_of_a_large_vocabulary_lies_on_its_step():
+    unigrams = Unigrams(np.array([0, 3, 200_000, 500_000, 900_000]), np.array([9, 5, 2, 1, 0]))
+    expected = np.repeat(np.arange(5), [3, 199_997, 300_000, 400_000, 1])
+    assert np.array_equal(unigrams.step_of(np.arange(900_001)), expected)
+
+
 def test_scores_equal_those_of_a_plain_model_although_tasks_fail(as_if_large, tmp_path):
     rows = [*((number, prose(number % 150, 40)) for number in range(200)), *odd_rows(200)]
     docs = losing_tasks(documents(as_if_large, rows).drop("a.b"))
@@ -102,6 +109,18 @@ def test_a_word_that_is_half_of_the_text_is_shared_out_and_still_predicted(spark
     assert scored.where(~training).where("score <= base_score").isEmpty()
 
 
+@pytest.mark.parametrize("shard_tokens", [6, 400])
+def test_words_that_are_shared_out_score_as_in_a_plain_model(as_if_large, tmp_path, shard_tokens):
+    # Each word after "the" is seen with four words before it, and is asked for with the others.
+    texts = [f"a{n} the b{n % 40}" for n in range(160)] * 3
+    asked = [f"a{n} the b{(n + 1) % 40}" for n in range(160)]
+    rows = [*enumerate([*texts[:160], *asked, "new the b1", "a1 the new", "the the", "the b2", ""])]
+    training = documents(as_if_large, [*enumerate(texts)])
+    language_model.train(training, str(tmp_path), shard_tokens=shard_tokens)
+    model = language_model.LanguageModel.load(as_if_large, str(tmp_path))
+    assert_scores(language_model.score(documents(as_if_large, rows), model), rows, texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "two words"), (2, None)]])
 def test_a_model_of_nothing_scores_every_text_zero(spark, tmp_path, rows):
     _, scored = language_model.train_and_score(documents(spark, rows), F.lit(False), str(tmp_path))
