@@ -7,7 +7,6 @@ flows against the links, to the hosts that promote them (Krishnan and Raj, 2006)
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -26,6 +25,10 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
+# Scores are rounded to this many digits, so that the order of addition cannot tip a tie.
+_DIGITS = 9
+_NEGLIGIBLE = 0.1 ** (_DIGITS + 1)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -46,14 +49,19 @@ class Propagation:
     """How scores spread, and when they block a host.
 
     A seed starts with a score of 1. At each step a host passes on ``damping`` of what it has just
-    received, in equal parts. That goes on until less than ``tolerance`` of the seeds' total is
-    under way. A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    received, in equal parts. A host is blocked if its distrust reaches ``min_distrust`` and exceeds
+    its trust. The steps go on until all further ones together could neither add ``tolerance`` to
+    any score nor change any verdict, however many seeds there are.
     """
 
     damping: float = 0.85
     tolerance: float = 0.01
     min_distrust: float = 0.25
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.damping < 1:
+            raise ValueError("Scores settle only with a damping from 0 to below 1")
+
 
 def judge_urls(
     pages: DataFrame,
@@ -143,18 +151,35 @@ def _spread(
     hot = hot_keys(routes, *key)
     routes = store(lookup(routes, shares, key, hot=hot))
 
-    steps = [store(seeds.dropna().distinct().withColumn("score", F.lit(1.0)))]
-    enough = propagation.tolerance * steps[0].count()
-    for _ in range(math.ceil(math.log(propagation.tolerance, propagation.damping))):
-        sent = lookup(routes, steps[-1], key, how="inner", hot=hot)
+    step = store(seeds.dropna().distinct().withColumn("score", F.lit(1.0)))
+    steps, enough = [step], propagation.tolerance
+    while True:
+        sent = lookup(routes, step, key, how="inner", hot=hot)
         received = sent.groupBy(F.col("target").alias("host"), "verdict")
-        steps.append(store(received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))))
-        if (steps[-1].select(F.sum("score")).first()[0] or 0) <= enough:
-            break
+        step = store(received.agg(F.sum(F.col("score") * F.col("share")).alias("score")))
+        steps.append(step)
+        under_way = step.select(F.sum("score")).first()[0] or 0
+        # Each step carries at most ``damping`` of the one before, and all of it may reach one host.
+        to_come = under_way * propagation.damping / (1 - propagation.damping)
+        if _NEGLIGIBLE <= to_come < enough:
+            steps = [store(stack(steps).groupBy(*key).agg(F.sum("score").alias("score")))]
+            enough = _narrowest_margin(_totals(steps), propagation.min_distrust)
+        if to_come < max(enough, _NEGLIGIBLE):
+            return _totals(steps)
+
+
+def _narrowest_margin(scores: DataFrame, min_distrust: float) -> float:
+    """The least score that could tip the verdict of a host, also of one that has none yet."""
+    margin = F.abs(F.col("distrust") - F.greatest("trust", F.lit(min_distrust)))
+    return scores.select(F.least(F.min(margin), F.lit(min_distrust))).first()[0]
+
+
+def _totals(steps: Sequence[DataFrame]) -> DataFrame:
+    """The ``trust`` and ``distrust`` that each ``host`` has received in ``steps``."""
 
     def total(verdict: str) -> Column:
-        # Rounded, so that the order of addition cannot tip a tie.
-        return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0)), 9)
+        score = F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0)
+        return F.round(F.sum(score), _DIGITS)
 
     hosts = stack(steps).groupBy("host")
     return hosts.agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))

@@ -65,6 +65,31 @@ def test_promoters_of_a_blocked_host_are_blocked_unless_they_are_trusted_more(as
     assert_same_rows(judged.select("host", "distrust"), expected)
 
 
+@pytest.mark.parametrize("unlinked", [0, 3_000])
+def test_unlinked_seeds_change_no_verdict(spark, unlinked):
+    sites = [site("farm.com", "promoter.com"), site("promoter.com", "spam.net")]
+    sites += [site(f"other{number}.net") for number in range(unlinked)]
+    judged = judge_urls(pages(spark, sites), queries.URL_RULES).where("rule IS NULL")
+    expected = [("farm.com", BLOCK, 0.7225), ("promoter.com", BLOCK, 0.85)]
+    assert_same_rows(judged.select("host", "verdict", "distrust"), expected)
+
+
+def test_the_distrust_of_many_seeds_reaches_the_end_of_a_long_chain(spark):
+    sites = [site("h0", *(f"spam{number}.net" for number in range(512)))]
+    sites += [site(f"h{number + 1}", f"h{number}") for number in range(11)]
+    judged = judge_urls(pages(spark, sites), queries.URL_RULES, Propagation(0.5))
+    expected = [(f"h{n}", BLOCK if n <= 10 else ALLOW, 256 / 2**n) for n in range(12)]
+    assert_same_rows(judged.select("host", "verdict", "distrust"), expected)
+
+
+def test_a_score_just_above_the_threshold_is_followed_until_it_blocks(spark):
+    sites = [site("one.com", "spam.net", "two.com"), site("two.com", "one.com")]
+    # The distrust of two.com tends to a third.
+    propagation = Propagation(0.5, min_distrust=0.3333)
+    judged = judge_urls(pages(spark, sites), queries.URL_RULES, propagation)
+    assert_same_rows(judged.select("host", "verdict"), [("one.com", BLOCK), ("two.com", BLOCK)])
+
+
 def test_scores_are_personalised_page_ranks(spark):
     linked = (np.random.default_rng(0).random((25, 25)) < 0.12) & ~np.eye(25, dtype=bool)
     hosts = np.array([f"h{number}" for number in range(25)])
