@@ -2,6 +2,7 @@
 
 Most of a corpus is words that have been seen before. So texts are cut at places that no token
 spans, the library encodes each distinct fragment once, and the ids are put together by Arrow.
+The rare text that holds an added token, such as ``<|endoftext|>``, goes to the library uncut.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import json
 import os
 import string
 import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
@@ -59,8 +61,8 @@ _STARTS_OF_NON_SPACE = _VISIBLE + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 class TokenEncoder:
     """A tokenizer, given by the text of its JSON file, and the id that ends each document.
 
-    It travels with the tasks, so executors need no copy of the file. The names of special tokens
-    are ordinary text when they occur in a document.
+    It travels with the tasks, so executors need no copy of the file. The name of a special token
+    in a document gives that token's id, as it does in the library.
     """
 
     definition: str = field(repr=False, compare=False)
@@ -78,6 +80,8 @@ class TokenEncoder:
         fragment_ids = _fragment_ids(self)
         content, text_bounds = from_texts(texts)
         is_cut = _safe_cuts(content) if fragment_ids.cuttable else np.zeros(len(content) + 1, bool)
+        for start, end in _texts_holding(fragment_ids.added_tokens, content, text_bounds):
+            is_cut[start:end] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = to_binaries(np.frombuffer(content, np.uint8), cuts).dictionary_encode()
@@ -92,10 +96,12 @@ class _FragmentIds:
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        only_special = all(token["special"] for token in parts["added_tokens"])
-        self.cuttable = only_special and (parts["normalizer"], parts["pre_tokenizer"]) in _CUTTABLE
+        added = parts["added_tokens"]
+        self.added_tokens = [token["content"].encode() for token in added if token["content"]]
+        # A token that is matched after normalizing cannot be found by its bytes.
+        verbatim = all(token["special"] and not token["normalized"] for token in added)
+        self.cuttable = verbatim and (parts["normalizer"], parts["pre_tokenizer"]) in _CUTTABLE
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         # Two arrays take a quarter of the memory of a Python dictionary.
@@ -134,6 +140,18 @@ def _fragment_ids(encoder: TokenEncoder) -> _FragmentIds:
     return _FragmentIds(encoder.definition)
 
 
+def _texts_holding(
+    tokens: Sequence[bytes], content: bytes, bounds: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """The start and end of each text in which one of ``tokens`` begins."""
+    for token in tokens:
+        end = 0
+        while (found := content.find(token, end)) >= 0:
+            after = bounds.searchsorted(found, "right")
+            start, end = bounds[after - 1], bounds[after]
+            yield start, end
+
+
 def _safe_cuts(content: bytes) -> np.ndarray:
     """For each position up to the end of ``content``, whether no token can span it."""
 

@@ -78,7 +78,6 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
 def plain_ids(tokenizer_file: str, texts: Iterable[str | None]) -> list[list[int]]:
     """What the library itself makes of each whole text, followed by the id 2."""
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], tokenizer_file)))
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 

@@ -76,6 +76,15 @@ def test_fragments_give_the_ids_of_whole_texts(name):
         assert [ids[slice(*text)].tolist() for text in pairwise(bounds)] == plain_ids(name, batch)
 
 
+@pytest.mark.parametrize(("name", "special"), [(WORD_TOKENIZER, 49407), (BYTE_TOKENIZER, 50256)])
+def test_the_name_of_a_special_token_gives_its_one_id(name, special):
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", " a", ""]
+    batch = ["<|endoftext|>", None, *map("".join, product(parts, repeat=3)), *parts]
+    ids, bounds = TokenEncoder.from_file(name, end_id=2).encode(pa.array(batch))
+    assert ids[: bounds[1]].tolist() == [special, 2]
+    assert [ids[slice(*text)].tolist() for text in pairwise(bounds)] == plain_ids(name, batch)
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path, monkeypatch):
     definition = TokenEncoder.from_file(BYTE_TOKENIZER, end_id=2).definition
     parts = {**json.loads(definition), "normalizer": {"type": "Prepend", "prepend": "#"}}
