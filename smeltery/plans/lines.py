@@ -13,8 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions import any_null
 from smeltery.operators.joins import lookup
-from smeltery.operators.rows import count_copies
+from smeltery.operators.rows import count_copies, where_parsed
+from smeltery.operators.skew import task_count
 from smeltery.plans.gold import customer_rows, product_rows
 from smeltery.session import in_parallel
 from smeltery.sources.feeds import CUSTOMERS, SALES, Layer
@@ -67,10 +69,22 @@ def counted_products(silver: Layer, *columns: str) -> DataFrame:
     return count_copies(product_rows(silver).selectExpr(*wanted))
 
 
+def distinct_complete(lines: DataFrame) -> DataFrame:
+    """The distinct ``lines`` without a null. Each task holds a bounded share of them."""
+    complete = where_parsed(lines, ~any_null(lines.columns))
+    return complete.repartition(task_count(lines), *lines.columns).distinct()
+
+
 def of_known_customers(rows: DataFrame, silver: Layer) -> DataFrame:
-    """The rows whose ``customer_id`` is in the dimension. No id may have very many of them."""
-    known = silver[CUSTOMERS].selectExpr("cst_id AS customer_id")
-    return rows.join(known, "customer_id", "left_semi")
+    """The rows whose ``customer_id`` is in the dimension. No id may have very many of them.
+
+    This is no semi join, because Spark would move that ahead of the grouping that made the rows
+    few, and sort all lines of a catch-all account in one task.
+    """
+    tasks = task_count(silver[SALES])
+    ids = silver[CUSTOMERS].selectExpr("cst_id AS customer_id")
+    known = ids.repartition(tasks, "customer_id").distinct()
+    return rows.repartition(tasks, "customer_id").join(known, "customer_id")
 
 
 def _weighing(

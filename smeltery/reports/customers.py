@@ -15,6 +15,7 @@ from smeltery.functions import month_of, null_if_future, total
 from smeltery.operators.numbering import rank_descending
 from smeltery.plans.lines import (
     counted_customers,
+    distinct_complete,
     lines_with_products,
     of_known_customers,
     sales_lines,
@@ -61,7 +62,7 @@ def cohort_retention(silver: Layer) -> DataFrame:
     # From here on, a customer or a cohort has at most one row per calendar month.
     customer, cohort = Window.partitionBy("customer_id"), Window.partitionBy("cohort_month")
     return (
-        of_known_customers(months.dropna().distinct(), silver)
+        of_known_customers(distinct_complete(months), silver)
         .withColumn("cohort_month", F.min("month").over(customer))
         .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
         .groupBy("cohort_month", "months_since")

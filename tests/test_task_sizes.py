@@ -79,3 +79,9 @@ def test_the_flat_table_is_sorted_in_small_parts(session, source):
     files = flat.groupBy("_metadata.file_name").count()
     assert max(lines for _, lines in files.collect()) < 0.3 * LINES
     assert_matches_sql(flat, source, specification("sales_flat_table"))
+
+
+def test_cohorts_find_the_months_of_customers_before_they_meet_the_dimension(spark, source):
+    cohorts = JOBS["customer_cohort_retention"](spark, source)
+    _, joined = cohorts._jdf.queryExecution().optimizedPlan().toString().split("Join ")
+    assert "Aggregate" in joined.partition("Relation")[0]
