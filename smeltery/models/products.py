@@ -12,7 +12,8 @@ from smeltery.functions import NOT_AVAILABLE
 from smeltery.models.periods import Holdout
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
-from smeltery.operators.rows import repeat_rows, top_per_key
+from smeltery.operators.rows import repeat_rows, top_per_key, where_parsed
+from smeltery.operators.skew import task_count
 from smeltery.plans.gold import link_sales, product_rows
 from smeltery.sources.feeds import CUSTOMERS, SALES, Layer
 from smeltery.sources.scratch import materialize, materialize_all
@@ -61,21 +62,25 @@ def impute_product_lines(products: DataFrame) -> DataFrame:
 def tested_recommendations(silver: Layer, holdout: Holdout, count: int = 5) -> DataFrame:
     """:func:`recommend` from the purchases before ``holdout``, and if each was bought in it."""
     pair = ["customer_id", "product_number"]
+    sales = silver[SALES].select("sls_cust_id", "sls_prd_key", "sls_order_dt")
+    tasks = task_count(sales)
     lines = link_sales(
-        silver[SALES].where(F.col("sls_order_dt") <= holdout.last_day),
+        where_parsed(sales, F.col("sls_order_dt") <= holdout.last_day),
         silver[CUSTOMERS].selectExpr("cst_id AS customer_id"),
         materialize(product_rows(silver).select("product_number", "category").distinct()),
     )
     purchases = materialize(
         lines.dropna(subset=pair)
+        .repartition(tasks, *pair)
         .groupBy(*pair, "category")
         .agg(
             (F.min("sls_order_dt") <= holdout.cutoff).alias("earlier"),
             (F.max("sls_order_dt") > holdout.cutoff).alias("later"),
         )
     )
-    later = purchases.where("later").select(*pair, "later").distinct()
-    return lookup(recommend(purchases.where("earlier"), count), later, pair).selectExpr(
+    later = purchases.where("later").select(*pair, "later").repartition(tasks, *pair).distinct()
+    recommended = recommend(purchases.where("earlier"), count)
+    return lookup(recommended, later, pair, tasks=tasks).selectExpr(
         "customer_id", "recommendation_rank", "product_number", "later IS NOT NULL AS bought_later"
     )
 
@@ -92,8 +97,13 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
     first ``count`` plus as many as the customer has from it, so scoring those is exact.
     """
     shelf = "explode(array('all', concat_ws(':', 'category', category))) AS shelf"
-    shelved = history.selectExpr("customer_id", "product_number", shelf)
-    popularity = shelved.groupBy("shelf", "product_number").agg(F.count("*").alias("buyers"))
+    tasks = task_count(history, growth=2)
+
+    def per_shelf(key: str, name: str) -> DataFrame:
+        shelved = history.repartition(tasks, key).selectExpr(key, shelf)
+        return shelved.groupBy("shelf", key).agg(F.count("*").alias(name))
+
+    popularity = per_shelf("product_number", "buyers")
     places = number_rows(popularity, ["shelf", F.desc("buyers"), "product_number"], "place")
     shelves, owned = materialize_all(
         places.groupBy("shelf").agg(
@@ -101,7 +111,7 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
             F.count("*").alias("products"),
             F.sum("buyers").alias("purchases"),
         ),
-        shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")),
+        per_shelf("customer_id", "owned"),
     )
     popularity_weight = f"{POPULARITY_WEIGHT} / {history.count() or 1}"
     interests = lookup(owned, shelves, ["shelf"], how="inner", hot_in=owned).selectExpr(
@@ -113,12 +123,14 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
     slots = repeat_rows(interests, "depth", ["customer_id", "first_place"]).selectExpr(
         "customer_id", "weight", "first_place + copy_no - 1 AS place"
     )
-    candidates = lookup(slots, places, ["place"], how="inner", hot_in=slots).selectExpr(
+    placed = lookup(slots, places, ["place"], how="inner", hot_in=slots, tasks=tasks)
+    candidates = placed.selectExpr(
         "customer_id", "product_number", "weight * buyers AS score", "false AS bought"
     )
     bought = history.selectExpr("customer_id", "product_number", "0D", "true")
     new = (
         candidates.union(bought)
+        .repartition(2 * tasks, "customer_id", "product_number")
         .groupBy("customer_id", "product_number")
         .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
         .where("NOT bought")

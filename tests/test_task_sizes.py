@@ -85,3 +85,8 @@ def test_cohorts_find_the_months_of_customers_before_they_meet_the_dimension(spa
     cohorts = JOBS["customer_cohort_retention"](spark, source)
     _, joined = cohorts._jdf.queryExecution().optimizedPlan().toString().split("Join ")
     assert "Aggregate" in joined.partition("Relation")[0]
+
+
+def test_recommendations_are_scored_in_small_parts(largest_task, session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert largest_task("product_recommendations") < 0.25
