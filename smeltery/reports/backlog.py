@@ -7,8 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions import any_null
+from smeltery.operators.rows import where_parsed
+from smeltery.operators.skew import hot_keys, task_count
 from smeltery.plans.lines import attributed_lines
-from smeltery.sources.feeds import Layer
+from smeltery.sources.feeds import SALES, Layer
 
 FIRST_DAY = date(2021, 1, 1)
 
@@ -20,36 +23,44 @@ def daily_backlog(silver: Layer, first_day: date, last_day: date) -> DataFrame:
 
     A line is open from its order date until before its shipping date. It is not repeated for each
     such day: it gives a step when it opens, falls due and ships, and running totals follow the
-    steps. A window therefore holds a row per day at most, however large an order or a category is.
+    steps, so a category has a row per day at most. A line counts for its order on the days that no
+    earlier line of that order covers. If an order is very large, lines with equal dates are summed
+    before they are compared.
     """
     end = last_day + timedelta(days=1)
     opens = F.greatest("order_date", F.lit(first_day))
     closes = F.least("shipping_date", F.lit(end))
     overdue = F.when(F.isnotnull("due_date"), F.greatest(opens, F.date_add("due_date", 1)))
-    lines = (
-        attributed_lines(silver, product=["category"])
-        .dropna(subset=["order_date", "shipping_date"])
-        .withColumns({"opens": opens, "closes": closes, "overdue": F.least(overdue, closes)})
-        .where("opens < closes")
-        .fillna(0, ["sales_amount"])
+    dated = attributed_lines(silver, product=["category"]).withColumns(
+        {"opens": opens, "closes": closes, "overdue": F.least(overdue, closes)}
     )
-    steps = lines.selectExpr(
-        "category",
-        "order_number",
-        """stack(3, opens, line_count, sales_amount, 0L,
-                    overdue, 0L, 0L, line_count,
-                    closes, -line_count, -sales_amount, -line_count
-           ) AS (day, open_lines, open_amount, past_due_lines)""",
+    is_ever_open = ~any_null(["order_date", "shipping_date"]) & F.expr("opens < closes")
+    order, dates = ["category", "order_number"], ["opens", "closes", "overdue"]
+    lines = where_parsed(dated, is_ever_open).selectExpr(
+        *order, *dates, "line_count", "coalesce(sales_amount, 0) AS sales_amount"
     )
+    tasks = task_count(silver[SALES])
+    if hot_keys(silver[SALES], "sls_ord_num"):
+        lines = _summed(lines.repartition(tasks, *order, *dates), *order, *dates)
 
-    order = ["category", "order_number"]
-    lines_after = F.sum("open_lines").over(Window.partitionBy(*order).orderBy("day"))
-    order_step = (lines_after > 0).cast("int") - (lines_after > F.col("open_lines")).cast("int")
-    counted = F.when(F.isnull("order_number"), 0).otherwise(order_step)
-    per_order = _summed(steps, *order, "day").withColumn("open_orders", counted)
+    earlier = Window.partitionBy(*order).orderBy("opens").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.when(F.isnull("order_number"), F.col("closes")).otherwise(F.col("covered_until"))
+    steps = (
+        lines.repartition(tasks, *order)
+        .withColumn("covered_until", F.max("closes").over(earlier))
+        .withColumn("uncovered", F.least(F.greatest("opens", covered), "closes"))
+        .selectExpr(
+            "category",
+            """stack(4, opens, line_count, 0L, sales_amount, 0L,
+                        uncovered, 0L, 1L, 0L, 0L,
+                        overdue, 0L, 0L, 0L, line_count,
+                        closes, -line_count, -1L, -sales_amount, -line_count
+               ) AS (day, open_lines, open_orders, open_amount, past_due_lines)""",
+        )
+    )
 
     in_time = Window.partitionBy("category").orderBy("day")
-    levels = _summed(per_order.drop("order_number"), "category", "day").withColumns(
+    levels = _summed(steps, "category", "day").withColumns(
         {name: F.sum(name).over(in_time) for name in _MEASURES}
         | {"until": F.lead("day").over(in_time)}
     )

@@ -90,3 +90,9 @@ def test_cohorts_find_the_months_of_customers_before_they_meet_the_dimension(spa
 def test_recommendations_are_scored_in_small_parts(largest_task, session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
     assert largest_task("product_recommendations") < 0.25
+
+
+def test_the_backlog_follows_orders_in_small_parts(largest_task, session, source):
+    job = "order_backlog_snapshot"
+    assert largest_task(job) < 0.6
+    assert_matches_sql(JOBS[job](session, source), source, specification(job))
