@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from smeltery.functions import total
 from smeltery.models.periods import Holdout
+from smeltery.operators.skew import task_count
 from smeltery.plans.lines import (
     counted_customers,
+    distinct_complete,
     lines_with_products,
     of_known_customers,
     sales_lines,
 )
-from smeltery.sources.feeds import Layer
+from smeltery.sources.feeds import SALES, Layer
 from smeltery.sources.scratch import materialize
 
 # A day with this many times the buyers of a usual day is an event, not a habit.
@@ -66,7 +68,8 @@ def repeat_purchase(silver: Layer, holdout: Holdout) -> DataFrame:
     months_back = range(holdout.months, 2 * holdout.months + 1, step)
     periods = [holdout.shifted(-back) for back in months_back]
     order_days = _order_days(silver, holdout.cutoff)
-    habits = materialize(_habits(order_days, [holdout, *periods])).withColumn(
+    by_customer = order_days.repartition(task_count(silver[SALES]), "customer_id")
+    habits = materialize(_habits(by_customer, [holdout, *periods])).withColumn(
         "features", _logarithms("idle_days", "tenure_days", "order_days", "recent_order_days")
     )
     earlier = habits.where(F.col("cutoff") < holdout.cutoff).where("order_days > 0")
@@ -88,8 +91,8 @@ def repeat_purchase(silver: Layer, holdout: Holdout) -> DataFrame:
 
 def _order_days(silver: Layer, cutoff: date) -> DataFrame:
     """Each known customer's days with an order. Up to ``cutoff``, a day may be ``is_event``."""
-    dated = sales_lines(silver).selectExpr("sls_cust_id AS customer_id", "order_date").distinct()
-    order_days = materialize(of_known_customers(dated.dropna(), silver))
+    dated = sales_lines(silver).selectExpr("sls_cust_id AS customer_id", "order_date")
+    order_days = materialize(of_known_customers(distinct_complete(dated), silver))
     # Bounded by the calendar.
     days = order_days.where(F.col("order_date") <= cutoff).groupBy("order_date")
     buyers = dict(days.count().collect())

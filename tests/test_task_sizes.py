@@ -96,3 +96,7 @@ def test_the_backlog_follows_orders_in_small_parts(largest_task, session, source
     job = "order_backlog_snapshot"
     assert largest_task(job) < 0.6
     assert_matches_sql(JOBS[job](session, source), source, specification(job))
+
+
+def test_buying_habits_are_summed_in_small_parts(largest_task):
+    assert largest_task("repeat_purchase_model") < 0.25
