@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.incremental.merges import latest_product_versions, revised_history
 from smeltery.jobs.sources import Source, bronze_of, layers_of, silver_of, star_of
+from smeltery.operators.skew import task_count
 from smeltery.plans import gold
 from smeltery.plans.silver import DEFAULT_AS_OF, cleanse, cleanse_products
 from smeltery.quality import audits, checks, profiles, suite
@@ -216,7 +217,9 @@ def sales_quarantine_split(
 ) -> DataFrame:
     """Store sound and faulty sales lines apart, and return the faulty ones with their reasons."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    lines = audits.sales_faults(silver_of(spark, source))
+    silver = silver_of(spark, source)
+    # Each task sorts its lines to tell the two kinds apart, and a whole file split is too many.
+    lines = audits.sales_faults(silver).repartition(task_count(silver[SALES]), *SALES.columns)
     sound = warehouse.table(SILVER, "sound_sales")
     quarantine = warehouse.table(AUDIT, "faulty_sales")
     commit_sound, faulty = sound.stage_sifted(lines, "reasons = ''", SALES.columns)

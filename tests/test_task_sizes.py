@@ -14,6 +14,7 @@ from smeltery.jobs.registry import JOBS
 from smeltery.jobs.specifications import specification
 from smeltery.operators.skew import MIN_BYTES_SETTING
 from smeltery.sources.feeds import CUSTOMERS, PRODUCTS, SALES
+from smeltery.warehouse import SILVER, Warehouse
 from tests import awkward_feeds
 from tests.support import assert_matches_sql
 from tests.test_job_costs import logged_stages
@@ -100,3 +101,11 @@ def test_the_backlog_follows_orders_in_small_parts(largest_task, session, source
 
 def test_buying_habits_are_summed_in_small_parts(largest_task):
     assert largest_task("repeat_purchase_model") < 0.25
+
+
+def test_sound_and_faulty_lines_are_told_apart_in_small_parts(session, source):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    warehouse = Warehouse.scratch(session)
+    JOBS["sales_quarantine_split"](session, source, warehouse)
+    files = warehouse.table(SILVER, "sound_sales").read().groupBy("_metadata.file_name").count()
+    assert max(lines for _, lines in files.collect()) < 0.1 * LINES
