@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions import is_untrimmed
+from smeltery.functions import is_untrimmed, total
 from smeltery.operators.rows import cells, count_copies, labelled, stack
 from smeltery.plans.bronze import side_by_side
 from smeltery.plans.silver import SPELLINGS, standard_value
@@ -50,24 +50,28 @@ def preview(bronze: Layer, rows: int = 10) -> DataFrame:
 
 
 def column_profile(bronze: Layer) -> DataFrame:
-    """Nulls, blanks, padding, exact cardinality and extremes of every bronze column."""
-    values = _all_cells(bronze)
-    empty_columns = small_frame(
-        values.sparkSession,
-        [(feed.name, column, None, 0) for feed in FEEDS for column in feed.columns],
-        "table_name string, column_name string, value string, copies bigint",
-    )
-    counted = count_copies(values).union(empty_columns).withColumn("padded", is_untrimmed("value"))
-    return counted.groupBy("table_name", "column_name").agg(
-        F.sum("copies").alias("row_count"),
-        F.expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
-        F.expr("sum(IF(trim(value) = '', copies, 0)) AS blank_count"),
-        F.expr("sum(IF(padded, copies, 0)) AS untrimmed_count"),
-        F.count("value").alias("distinct_count"),
-        F.max(F.length("value")).alias("max_length"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    """Nulls, blanks, padding, exact cardinality and extremes of every bronze column.
+
+    Each column is read and counted by itself. A task thus holds the bare values of one column
+    only, and none has to sort them.
+    """
+
+    def profile(feed: Feed, column: str) -> DataFrame:
+        counted = count_copies(bronze[feed].select(F.col(column).alias("value")))
+        copies = F.col("copies")
+        figures = counted.agg(
+            total(copies).alias("row_count"),
+            total(F.when(F.isnull("value"), copies)).alias("null_count"),
+            total(F.when(F.trim("value") == "", copies)).alias("blank_count"),
+            total(F.when(is_untrimmed("value"), copies)).alias("untrimmed_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(F.length("value")).alias("max_length"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+        return labelled(figures, table_name=feed.name, column_name=column)
+
+    return stack(profile(feed, column) for feed in FEEDS for column in feed.columns)
 
 
 def format_profile(bronze: Layer) -> DataFrame:

@@ -16,7 +16,7 @@ from smeltery.operators.skew import MIN_BYTES_SETTING
 from smeltery.sources.feeds import CUSTOMERS, PRODUCTS, SALES
 from smeltery.warehouse import SILVER, Warehouse
 from tests import awkward_feeds
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 from tests.test_job_costs import logged_stages
 
 LINES = 20_000
@@ -109,3 +109,7 @@ def test_sound_and_faulty_lines_are_told_apart_in_small_parts(session, source):
     JOBS["sales_quarantine_split"](session, source, warehouse)
     files = warehouse.table(SILVER, "sound_sales").read().groupBy("_metadata.file_name").count()
     assert max(lines for _, lines in files.collect()) < 0.1 * LINES
+
+
+def test_the_column_profile_sorts_no_values(spark, source):
+    assert "Sort [" not in final_plan(JOBS["landing_column_profile"](spark, source))
