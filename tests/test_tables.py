@@ -99,6 +99,27 @@ def test_a_dominant_key_of_a_merged_table_is_read_by_many_tasks(as_if_large):
         assert (table.read(having=nothing).count(), table.row_count()) == (1, 20_004)
 
 
+def test_a_merged_table_is_sorted_only_if_its_changes_are_large(as_if_large, monkeypatch):
+    table = Warehouse.scratch(as_if_large).table(SILVER, "things")
+    table.replace(as_if_large.range(100).selectExpr("id AS k", "'old' AS v"), key=["k"])
+    table.merge(as_if_large.range(3).selectExpr("id AS k", "'new' AS v"), ["k"])
+    expected = [(k, "new" if k < 3 else "old") for k in range(100)]
+    assert "Sort" not in final_plan(table.read())
+    assert_same_rows(table.read(), expected)
+    monkeypatch.setattr("smeltery.warehouse.tables.BUCKET_BYTES", 1)
+    assert "SortMergeJoin" in final_plan(table.read())
+    assert_same_rows(table.read(), expected)
+
+
+def test_each_version_is_counted_once(table, rows, monkeypatch):
+    table.replace(rows((1, "a"), (2, "a")))
+    assert table.row_count() == 2
+    table.merge(rows((2, "b"), (3, "b")), ["k"])
+    assert table.row_count() == 3
+    monkeypatch.setattr(table, "read", lambda: pytest.fail("The table was read again"))
+    assert table.row_count() == 3
+
+
 def test_no_reader_of_a_merged_table_shuffles_it(as_if_large):
     table = Warehouse.scratch(as_if_large).table(SILVER, "things")
     numbers = as_if_large.range(1_000).selectExpr("id AS k", "nullif(id % 2, 0) AS j", "'old' AS v")
