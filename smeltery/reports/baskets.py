@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.rows import stack, top_per_key
+from smeltery.operators.skew import task_count
 from smeltery.sources.feeds import PRODUCTS, SALES, Layer
 from smeltery.sources.scratch import materialize
 
@@ -34,21 +35,26 @@ def bought_together(
     """
     lines = silver[SALES].selectExpr("sls_ord_num AS basket", "sls_prd_key AS product").dropna()
     known = silver[PRODUCTS].selectExpr("prd_key AS product").distinct()
-    items = materialize(lookup(lines, known, ["product"], how="left_semi", hot_in=lines).distinct())
-    sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")))
+    # A task that forms pairs holds each item twice, once for either side.
+    tasks, pair_tasks = task_count(lines), task_count(lines, growth=2)
+    sold = lookup(lines, known, ["product"], how="left_semi", hot_in=lines, tasks=tasks)
+    items = materialize(sold.repartition(tasks, "basket", "product").distinct())
+    baskets = items.repartition(tasks, "basket").groupBy("basket")
+    sizes = materialize(baskets.agg(F.count("*").alias("size")))
     large = materialize(sizes.where(f"size > {products_per_tile}"))
     in_large = lookup(items, large, ["basket"], how="inner", hot_in=items)
 
     frequent = materialize(_frequent_products(items, in_large, min_orders))
-    described = lookup(items, frequent, ["product"], how="inner", hot_in=items)
+    described = lookup(items, frequent, ["product"], how="inner", hot_in=items, tasks=tasks)
     pairing = described.where("NOT array_contains(sat_out, basket)")
-    pairs = _pairs(lookup(pairing, large, ["basket"], hot_in=items), products_per_tile)
-    formed = pairs.groupBy(*pairs.columns).count()
+    pairs = _pairs(lookup(pairing, large, ["basket"], hot_in=items), products_per_tile, pair_tasks)
+    # Few pairs repeat within a task, so counting them before the shuffle would only fill memory.
+    formed = pairs.repartition(pair_tasks, "product_a", "product_b").groupBy(*pairs.columns).count()
     promising = materialize(formed.where(f"count + size(sat_out_a || sat_out_b) >= {min_orders}"))
 
     lift = f"double(pair_orders) * {sizes.count()} / (double(orders_a) * orders_b) AS lift"
     return (
-        _credited(promising, in_large)
+        _credited(promising, in_large, tasks)
         .where(f"pair_orders >= {min_orders}")
         .selectExpr("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift)
     )
@@ -68,26 +74,27 @@ def _frequent_products(items: DataFrame, in_large: DataFrame, min_orders: int) -
     )
 
 
-def _pairs(items: DataFrame, products_per_tile: int) -> DataFrame:
+def _pairs(items: DataFrame, products_per_tile: int, tasks: int) -> DataFrame:
     """The descriptions of two different products of one basket, suffixed ``_a`` and ``_b``."""
     tiled = items.selectExpr(
         "*",
         f"coalesce(ceil(size / {products_per_tile}), 1) AS tiles",
         "pmod(xxhash64(product), tiles) AS tile",
     )
+    meeting = ["basket", "tile_a", "tile_b"]
 
     def side(own: str, other: str) -> DataFrame:
         fields = (f"{name} AS {name}_{own}" for name in ("product", "orders", "sat_out"))
         every_tile = f"explode(sequence(0L, tiles - 1)) AS tile_{other}"
-        return tiled.selectExpr("basket", f"tile AS tile_{own}", every_tile, *fields)
+        rows = tiled.selectExpr("basket", f"tile AS tile_{own}", every_tile, *fields)
+        return rows.repartition(tasks, *meeting)
 
-    meeting = ["basket", "tile_a", "tile_b"]
     # Spark's size estimate overlooks exploded rows, and would have them broadcast.
     met = side("a", "b").join(side("b", "a").hint("merge"), meeting)
     return met.where("product_a < product_b").drop(*meeting)
 
 
-def _credited(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+def _credited(pairs: DataFrame, in_large: DataFrame, tasks: int) -> DataFrame:
     """``pair_orders``: the ``count``, plus the baskets that hold both but that either sat out."""
     both_sat_out = "size(array_intersect(sat_out_a, sat_out_b))"
     certain = pairs.selectExpr(*_PAIR, f"count + {both_sat_out} AS count")
@@ -100,5 +107,5 @@ def _credited(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
         for own, other in ("ab", "ba")
     )
     held = lookup(stack(doubtful), in_large, ["basket", "product"], how="left_semi")
-    counts = certain.union(held.selectExpr(*_PAIR, "1L"))
+    counts = certain.union(held.selectExpr(*_PAIR, "1L")).repartition(tasks, *_PAIR)
     return counts.groupBy(*_PAIR).agg(F.sum("count").alias("pair_orders"))

@@ -93,6 +93,11 @@ def test_recommendations_are_scored_in_small_parts(largest_task, session):
     assert largest_task("product_recommendations") < 0.25
 
 
+def test_pairs_of_products_are_formed_and_counted_in_small_parts(largest_task, session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert largest_task("products_bought_together") < 0.25
+
+
 def test_the_backlog_follows_orders_in_small_parts(largest_task, session, source):
     job = "order_backlog_snapshot"
     assert largest_task(job) < 0.6
