@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.jobs.sources import Source, star_of
+from smeltery.operators.parts import in_parts
 from smeltery.plans import gold, history
 from smeltery.plans.bronze import landed
 from smeltery.plans.conformed import conformed_star
@@ -70,7 +71,7 @@ def warehouse_consolidation(
     sites = read_extracts(spark, source_dir), landed(read_line_archive(spark, source_dir))
     stars = in_parallel(spark, *(partial(gold.star_schema, cleanse(bronze)) for bronze in sites))
     merged, branch_keys = consolidate(*stars)
-    tables = {**vars(merged), "branch_keys": branch_keys}
+    tables = {**vars(merged), "fact_sales": in_parts(merged.fact_sales), "branch_keys": branch_keys}
     stored = publishing.publish_tables(warehouse, tables, prefix="consolidated_")
     star = gold.Star(**{name: stored[name] for name in vars(merged)})
     return gold.fact_with_attributes(star, ["customer_id", "country"], ["product_number", "cost"])

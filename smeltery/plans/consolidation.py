@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.numbering import number_rows
+from smeltery.operators.parts import in_parts, lookup_by_part, write_parts
 from smeltery.operators.rows import labelled
 from smeltery.plans.gold import Star
 from smeltery.session import in_parallel
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, scratch_path
 
 
 def consolidate(main: Star, branch: Star) -> tuple[Star, DataFrame]:
@@ -20,16 +21,17 @@ def consolidate(main: Star, branch: Star) -> tuple[Star, DataFrame]:
     main's first such row. The others are numbered after main's. Every fact row of either stays,
     with its ``site``. The dimensions should be stored.
     """
+    spark = main.fact_sales.sparkSession
     (customers, customer_keys), (products, product_keys), lines = in_parallel(
-        main.fact_sales.sparkSession,
+        spark,
         lambda: _merged(main.dim_customers, branch.dim_customers, "customer_key", "customer_id"),
         lambda: _merged(main.dim_products, branch.dim_products, "product_key", "product_number"),
-        lambda: materialize(branch.fact_sales),
+        lambda: write_parts(in_parts(branch.fact_sales), scratch_path(spark, "rows")),
     )
-    rekeyed = lines
-    for key, key_map in (("customer_key", customer_keys), ("product_key", product_keys)):
-        mapped = lookup(rekeyed, key_map, {key: "old_key"}, hot_in=lines)
-        rekeyed = mapped.withColumn(key, F.col("merged_key")).select(*lines.columns)
+    maps = {"customer_key": customer_keys, "product_key": product_keys}
+    links = [(keys.toDF("old_key", f"merged_{key}"), key, "old_key") for key, keys in maps.items()]
+    mapped = lookup_by_part(lines, links).withColumns({key: F.col(f"merged_{key}") for key in maps})
+    rekeyed = mapped.select(*branch.fact_sales.columns)
     fact = labelled(main.fact_sales, site="main").union(labelled(rekeyed, site="branch"))
     key_maps = labelled(customer_keys, dimension="dim_customers").union(
         labelled(product_keys, dimension="dim_products")

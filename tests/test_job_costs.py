@@ -58,6 +58,8 @@ def logged_stages(spark, folder):
         ("monthly_aggregate_refresh", 7, 1),
         # A shuffle for each dimension and one for all four levels. Each samples its key first.
         ("sales_category_rollup", 4, 3),
+        # Two shuffles find the surrogate keys. The stored fact is read for each key and as a whole.
+        ("warehouse_consolidation", 5, 2),
     ],
 )
 def test_a_job_stays_within_its_budget(as_if_large, tmp_path, job, reads, shuffles):

@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from smeltery.operators.joins import having_keys, lacking_keys, lookup, new_to, not_in
-from smeltery.operators.skew import hot_keys
+from smeltery.operators.joins import having_keys, lacking_keys, lookup, lookup_each, new_to, not_in
+from smeltery.operators.skew import MIN_COPIES_SETTING, hot_keys
 from smeltery.session import settings, small_frame
 from tests.support import assert_balanced, assert_same_rows, failing, final_plan
 
@@ -118,3 +118,17 @@ def test_key_filters_take_null_for_a_key(spark):
     keys = small_frame(spark, [(1,), (None,)], "k int")
     assert_same_rows(having_keys(rows, keys), [(1, "a"), (1, "b"), (None, "c")])
     assert_same_rows(lacking_keys(rows, keys), [(2, "d")])
+
+
+@pytest.mark.parametrize(("crowded_from", "shuffles"), [(100, 3), (2, 4)])
+def test_lookups_by_one_key_share_a_shuffle_unless_it_is_crowded(
+    as_if_large, crowded_from, shuffles
+):
+    rows = keyed(as_if_large, 2_000, "IF(id % 4 < 2, 0, IF(id % 4 = 2, NULL, id))", "a")
+    first = keyed(as_if_large, 90, "nullif(id % 40, 1)", "b")
+    second = keyed(as_if_large, 90, "nullif(id % 70, 3)", "c")
+    with settings(as_if_large, {MIN_COPIES_SETTING: str(crowded_from)}):
+        found = lookup_each(rows, [first, second], "k", hot_keys(rows, "k"))
+    assert_same_rows(found, rows.join(first, "k", "left").join(second, "k", "left"))
+    assert final_plan(found).count("Exchange") == shuffles
+    assert_balanced(found, 0.6)
