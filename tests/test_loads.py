@@ -9,12 +9,14 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.jobs import silver as jobs
 from smeltery.jobs.registry import JOBS
 from smeltery.jobs.specifications import specification
+from smeltery.operators.skew import input_bytes
 from smeltery.plans.gold import star_schema
 from smeltery.plans.silver import LOAD_TIME
 from smeltery.quality.checks import Layers
@@ -92,6 +94,15 @@ def test_a_dominant_customer_is_split_when_the_fact_view_is_read(as_if_large):
         assert re.search(r"skew=true\) \[sls_cust_id", final_plan(fact))
 
 
+def test_silver_sales_take_less_room_than_in_plain_parquet(spark, warehouse, tmp_path):
+    loads.load_silver(Run(warehouse), read_extracts(spark, generated("sf0.01")))
+    stored = warehouse.table(SILVER, SALES.name).read()
+    stored.write.parquet(str(tmp_path / "plain"))
+    plain = spark.read.parquet(str(tmp_path / "plain"))
+    assert input_bytes(stored) < 0.9 * input_bytes(plain)
+    assert sum(pq.read_table(file).num_rows for file in stored.inputFiles()) == plain.count()
+
+
 def test_malformed_lines_are_quarantined(loaded):
     expected = [(SALES.name, "sales_details.csv", "O3,cut off", 2, 9, "too_few_fields")]
     assert_same_rows(loaded.table(AUDIT, loads.REJECTED_LINES).read(), expected)
