monthly_aggregate_refresh: search the stored tables once for all batches

Symptom: The refresh read 54.8M rows to load 5.0M sales lines and apply 0.3M delivered ones, and every further batch cost another pass over both stored tables.
Evidence: Each of four batches scanned and sorted all stored lines (5.1M to 5.5M rows) and all totals (2.3M to 2.6M). The first totals were also sampled for hot keys, although each key is one row.
Fix: Look up the replaced lines and the affected totals once, and work out each batch's changes and opening totals from them. Batches are still committed one by one, writing only the groups they touch. merge_sales takes a follower, which sees all pending lines, in place of before_merge. The totals are no longer sampled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2349 -> 1820 s, shuffle 4.71 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 4.40 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 476 -> 369 MB; at 6 GB of input CPU 10374 -> 7650 s, shuffle 29.60 -> 30.59 GB, spill 0.00 -> 0.00 GB, read 61.87 -> 27.11 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 546 -> 503 MB; with hot keys, at 1 GB of input CPU 2246 -> 1852 s, shuffle 4.40 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 4.13 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 476 -> 436 MB.

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from smeltery.functions import month_of, total
+from smeltery.incremental.batches import MERGED_BATCH
 from smeltery.incremental.merges import SALES_KEY, merge_sales
 from smeltery.sources.feeds import SALES
-from smeltery.sources.scratch import materialized
+from smeltery.sources.scratch import materialize, materialized
 from smeltery.warehouse import GOLD, SILVER, StoredTable, Warehouse
 from smeltery.warehouse.tables import REMOVED
 
 MONTHLY_PRODUCT_SALES = "monthly_product_sales"
 
+_MONTHLY_KEY = ("order_month", "product_number")
+_MONTHLY_MEASURES = ("line_count", "quantity", "sales_amount")
+
 
 def add_to_totals(
     totals: StoredTable,
@@ -22,12 +27,16 @@ def add_to_totals(
     batch: int,
     added: DataFrame,
     taken_back: DataFrame | None = None,
+    *,
+    so_far: DataFrame | None = None,
 ) -> None:
     """Apply one batch to ``totals``, unless it has been applied. Other groups are not rewritten.
 
     ``added`` and ``taken_back`` hold ``key`` and the measures to sum. The first measure counts
     rows: a group in which it falls to zero is removed. Call this before the lines themselves are
     stored, so that a restart in between still finds the lines to take back.
+
+    ``so_far`` spares the scan of ``totals``: it holds their present rows for the batch's groups.
     """
     if totals.has_batch(batch):
         return
@@ -43,35 +52,85 @@ def add_to_totals(
 
     if not totals.exists:
         store(changes)
-        return
-    with materialized(_summed(changes, key)) as net:
-        store(net.unionByName(totals.read(having=net.select(*key))))
+    elif so_far is not None:
+        store(changes.unionByName(so_far))
+    else:
+        with materialized(_summed(changes, key)) as net:
+            store(net.unionByName(totals.read(having=net.select(*key))))
 
 
 def refresh_monthly_sales(warehouse: Warehouse, delta: DataFrame) -> StoredTable:
     """Merge sales deliveries, and keep the gold totals per month and product in step with them.
 
     The totals are first built from the stored lines, unless they stem from the same full load and
-    have had the same batches.
+    have had the same batches. Each batch is committed by itself, but the stored lines and totals
+    are searched only once for all of them.
     """
     lines = warehouse.table(SILVER, SALES.name)
     totals = warehouse.table(GOLD, MONTHLY_PRODUCT_SALES)
-    key = ["order_month", "product_number"]
+    key = _MONTHLY_KEY
 
-    def apply(batch: int, arriving: DataFrame) -> None:
+    def follow(arriving: DataFrame) -> Callable[[int], None]:
         replaced = lines.read(having=arriving.select(*SALES_KEY))
-        add_to_totals(totals, key, batch, _monthly_measures(arriving), _monthly_measures(replaced))
+        changes = materialize(_changes_per_batch(arriving, replaced), MERGED_BATCH)
+        affected = totals.read(having=changes.select(*key))
+        opening = materialize(_totals_before_each_batch(changes, affected), MERGED_BATCH)
+
+        def apply(batch: int) -> None:
+            added, so_far = _of_batch(changes, batch), _of_batch(opening, batch)
+            add_to_totals(totals, key, batch, added, so_far=so_far)
+
+        return apply
 
     stored = lines.version
     if (totals.version.source, totals.version.applied) != (stored.origin, stored.applied):
         with materialized(_summed(_monthly_measures(lines.read()), key)) as groups:
-            totals.replace(groups, stored.batches, key=key, source=stored.origin)
-    merge_sales(warehouse, delta, before_merge=apply)
+            # A group is a single row, so no key can be hot.
+            totals.replace(groups, stored.batches, key=key, hot=(), source=stored.origin)
+    merge_sales(warehouse, delta, follower=follow)
     return totals
 
 
-def _monthly_measures(lines: DataFrame) -> DataFrame:
+def _changes_per_batch(arriving: DataFrame, replaced: DataFrame) -> DataFrame:
+    """What each batch adds to each monthly group, less what it takes back.
+
+    A line counts from its own batch until the next one that has its order and product. The stored
+    lines that are ``replaced`` count already, and so have no batch here.
+    """
+    # Summed first, a key with very many stored lines brings the window only one row a month.
+    stored = _summed(_monthly_measures(replaced, *SALES_KEY), [*SALES_KEY, *_MONTHLY_KEY])
+    delivered = _monthly_measures(arriving, *SALES_KEY, MERGED_BATCH)
+    in_turn = f"PARTITION BY {', '.join(SALES_KEY)} ORDER BY {MERGED_BATCH} NULLS FIRST"
+    history = delivered.unionByName(stored, allowMissingColumns=True).selectExpr(
+        "*", f"lead({MERGED_BATCH}) IGNORE NULLS OVER ({in_turn}) AS replaced_in"
+    )
+    entries = history.selectExpr(
+        f"stack(2, {MERGED_BATCH}, 1, replaced_in, -1) AS ({MERGED_BATCH}, sign)",
+        *_MONTHLY_KEY,
+        *_MONTHLY_MEASURES,
+    ).where(F.isnotnull(MERGED_BATCH))
+    signed = entries.withColumns({name: F.col(name) * F.col("sign") for name in _MONTHLY_MEASURES})
+    return _summed(signed.drop("sign"), [MERGED_BATCH, *_MONTHLY_KEY])
+
+
+def _totals_before_each_batch(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The groups that each batch changes, as it finds them: ``stored`` plus earlier ``changes``."""
+    in_turn = Window.partitionBy(*_MONTHLY_KEY).orderBy(F.asc_nulls_first(MERGED_BATCH))
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        changes.unionByName(stored, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(earlier) for name in _MONTHLY_MEASURES})
+        .where(f"{MERGED_BATCH} IS NOT NULL AND line_count > 0")
+    )
+
+
+def _of_batch(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.where(F.col(MERGED_BATCH) == batch).drop(MERGED_BATCH)
+
+
+def _monthly_measures(lines: DataFrame, *carried: str) -> DataFrame:
     return lines.withColumn("order_month", month_of("sls_order_dt")).selectExpr(
+        *carried,
         "order_month",
         "sls_prd_key AS product_number",
         "1 AS line_count",

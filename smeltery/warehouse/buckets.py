@@ -8,7 +8,7 @@ bucket. Such a key has several slots for each bucket.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,15 +37,15 @@ class Buckets:
     hot: list[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> Buckets:
-        """A layout that suits ``rows``, whose key columns should be cheap to read."""
+    def of(cls, rows: DataFrame, key: Sequence[str], hot: Collection[int] | None = None) -> Buckets:
+        """A layout that suits ``rows``. Their key columns are read unless ``hot`` is given."""
         spark = rows.sparkSession
         tasks, needed = shuffle_partitions(spark), math.ceil(input_bytes(rows) / BUCKET_BYTES)
         if needed > MAX_BUCKETS:
             # Spark also takes a table of unknown size for a huge one.
             needed = min(tasks, MAX_BUCKETS)
         count = max(needed, min(tasks, 2 * spark.sparkContext.defaultParallelism))
-        return cls(list(key), count, hot_keys(rows, *key))
+        return cls(list(key), count, hot_keys(rows, *key) if hot is None else list(hot))
 
     def slotted(self, rows: DataFrame) -> DataFrame:
         """Give each row one of the slots of its key."""

@@ -9,7 +9,7 @@ running readers are never hurt.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from functools import cache, partial
 
@@ -153,13 +153,21 @@ class StoredTable:
         return commit, self._scan([left_out], _ddl(dict(rows.dtypes)))
 
     def replace(
-        self, rows: DataFrame, batch: Batch = (), *, key: Sequence[str] = (), source: str = ""
+        self,
+        rows: DataFrame,
+        batch: Batch = (),
+        *,
+        key: Sequence[str] = (),
+        hot: Collection[int] | None = None,
+        source: str = "",
     ) -> None:
         """Replace all rows. If the write fails, readers keep the earlier ones.
 
-        Give the ``key`` of later merges to spare the first of them a rewrite of the table.
+        Give the ``key`` of later merges to spare the first of them a rewrite of the table, and its
+        ``hot`` values, if they are known, to spare a pass over ``rows``.
         """
-        self._commit(replace(self._written_whole(rows, key), source=source).having_applied(batch))
+        version = self._written_whole(rows, key, hot)
+        self._commit(replace(version, source=source).having_applied(batch))
 
     def append(self, rows: DataFrame, batch: Batch = ()) -> None:
         """Add rows. They may bring new columns, which are null in the stored rows."""
@@ -297,10 +305,12 @@ class StoredTable:
         self._own_folders.add(folder)
         return folder
 
-    def _written_whole(self, rows: DataFrame, key: Sequence[str]) -> Version:
+    def _written_whole(
+        self, rows: DataFrame, key: Sequence[str], hot: Collection[int] | None = None
+    ) -> Version:
         if not key:
             return _full_load(rows, self._write(rows))
-        buckets = Buckets.of(rows, key)
+        buckets = Buckets.of(rows, key, hot)
         version = _full_load(rows, self._write_buckets(buckets.slotted(rows), buckets))
         return replace(version, mode="merge", buckets=buckets)
 

@@ -55,7 +55,8 @@ def logged_stages(spark, folder):
         ("warehouse_end_to_end", 14, 5),
         # One shuffle buckets the extract. No batch and no reader adds another.
         ("sales_upsert", 3, 1),
-        ("monthly_aggregate_refresh", 7, 1),
+        # The stored lines are read to build the totals, and once for all batches together.
+        ("monthly_aggregate_refresh", 4, 1),
         # A shuffle for each dimension and one for all four levels. Each samples its key first.
         ("sales_category_rollup", 4, 3),
         # Two shuffles find the surrogate keys. The stored fact is read for each key and as a whole.
