@@ -39,6 +39,7 @@ from tests.support import (
     reopened,
     tuples,
 )
+from tests.test_job_costs import READ, logged_stages
 
 
 @pytest.fixture(scope="module")
@@ -129,6 +130,36 @@ def test_the_log_times_every_table_and_layer(loaded):
     assert [whole[layer].rows_after for layer in (BRONZE, SILVER)] == [14, 13]
 
 
+def test_the_log_counts_a_load_without_reading_its_rows(spark, warehouse, tmp_path):
+    run, table = Run(warehouse), warehouse.table(SILVER, "things")
+    with logged_stages(spark, tmp_path) as stages:
+        run.load(SILVER, [{"things": partial(table.stage, spark.range(10_000))}])
+    assert tuples(run.entries().select("rows_before", "rows_after")) == [(0, 10_000)] * 2
+    assert sum(stage[READ] for stage in stages) < 10_100
+
+
+def test_the_log_counts_what_readers_of_each_kind_of_table_get(spark, warehouse):
+    table = partial(warehouse.table, SILVER)
+    rows = small_frame(spark, [(1,), (1,), (None,), (None,)], "k int")
+    table("declared").declare("k int")
+    table("empty").replace(rows.limit(0))
+    for _ in range(2):
+        table("replaced").replace(rows)
+        table("appended").append(rows)
+        table("merged").merge(rows, ["k"])
+    commit, _ = table("sifted").stage_sifted(rows, "k IS NULL", ["k"])
+    commit()
+    sizes = dict(missing=0, declared=0, empty=0, replaced=4, appended=8, merged=4, sifted=2)
+
+    run, before = Run(warehouse), spark.conf.getAll
+    # A file counts once, however many splits it has.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        run.load(SILVER, [dict.fromkeys(sizes, lambda: lambda: None)])
+    logged = run.entries().where("step IS NOT NULL").select("table_name", "rows_after")
+    assert dict(tuples(logged)) == sizes
+    assert spark.conf.getAll == before
+
+
 def test_a_slow_table_does_not_lengthen_the_time_of_the_next(warehouse):
     def stage(seconds):
         time.sleep(seconds)
